@@ -17,6 +17,7 @@ from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
+from lintel.sources.tables import Table
 
 MEDIAN, GROUP_MODE, GLOBAL_MODE = "median", "group_mode", "global_mode"
 COUNT_KEYS = ("column_name", "group_value", "text", "number")
@@ -38,6 +39,15 @@ class FillValues:
     global_modes: Mapping[str, str]
     group_modes: DataFrame | None = None
 
+    def save(self, table: Table) -> None:
+        notes = {"medians": self.medians, "global_modes": self.global_modes, "by_group": self.group_modes is not None}
+        table.replace(self.group_modes if notes["by_group"] else table.spark.range(0), notes=notes)
+
+    @classmethod
+    def load(cls, table: Table, version: int | None = None) -> FillValues:
+        rows, notes = table.read(version), table.notes(version)
+        return cls(notes["medians"], notes["global_modes"], rows if notes["by_group"] else None)
+
 
 @dataclass(frozen=True)
 class Imputer:
@@ -89,8 +99,6 @@ class Imputer:
         With ``source_suffix``, each column gets a companion that says where its value came from: ``given``, the name
         of a statistic, ``constant`` or ``none``.
         """
-        if values.group_modes is not None:
-            rows = join_on(rows, values.group_modes, [self.group], "left")
         filled = {}
         for name in self.rules:
             offers = self._offers(name, values)
@@ -98,38 +106,46 @@ class Imputer:
             if source_suffix:
                 sources = (F.when(offer.isNotNull(), source) for source, offer in offers.items())
                 filled[name + source_suffix] = F.coalesce(*sources, F.lit("none"))
-        return rows.withColumns(filled).drop("modes")
+        return self._with_group_modes(rows, values).withColumns(filled).drop("_modes")
+
+    def preview(self, rows: DataFrame, values: FillValues, column: str) -> DataFrame:
+        """Leave the rows unfilled, and add a struct ``column`` of what ``fill`` would make of the ruled columns."""
+        filled = F.struct(*(F.coalesce(*self._offers(name, values).values()).alias(name) for name in self.rules))
+        return self._with_group_modes(rows, values).withColumn(column, filled).drop("_modes")
+
+    def _with_group_modes(self, rows: DataFrame, values: FillValues) -> DataFrame:
+        return rows if values.group_modes is None else join_on(rows, values.group_modes, [self.group], "left")
 
     def _offers(self, name: str, values: FillValues) -> dict[str, Column]:
         learned = {
             MEDIAN: lambda: F.lit(values.medians.get(name)).cast("double"),
-            GROUP_MODE: lambda: F.col("modes")[name],
+            GROUP_MODE: lambda: F.col("_modes")[name],
             GLOBAL_MODE: lambda: F.lit(values.global_modes.get(name)),
         }
         rule = self.rules[name]
         statistics = {statistic: learned[statistic]() for statistic in rule.statistics}
         return {"given": F.col(name), **statistics, "constant": F.lit(rule.constant)}
 
-    def columns_using(self, statistic: str) -> list[str]:
+    def _columns_using(self, statistic: str) -> list[str]:
         return [name for name, rule in self.rules.items() if statistic in rule.statistics]
 
     def _medians(self, counts: DataFrame) -> dict[str, float]:
-        if not self.columns_using(MEDIAN):
+        if not self._columns_using(MEDIAN):
             return {}
         per_column = quantiles(counts, ["column_name"], F.col("number"), {"median": 0.5}, "occurrences")
         return dict(per_column.select("column_name", "median").collect())
 
     def _global_modes(self, counts: DataFrame) -> dict[str, str]:
-        if not (columns := self.columns_using(GLOBAL_MODE)):
+        if not (columns := self._columns_using(GLOBAL_MODE)):
             return {}
         totals = _text_counts(counts).groupBy("column_name", "text").agg(F.sum("occurrences").alias("occurrences"))
         return totals.agg(*map(_most_common, columns)).first().asDict()
 
     def _group_modes(self, counts: DataFrame) -> DataFrame | None:
-        if not (columns := self.columns_using(GROUP_MODE)):
+        if not (columns := self._columns_using(GROUP_MODE)):
             return None
         per_group = _text_counts(counts).groupBy(F.col("group_value").alias(self.group))
-        return stage(per_group.agg(F.struct(*map(_most_common, columns)).alias("modes")))
+        return stage(per_group.agg(F.struct(*map(_most_common, columns)).alias("_modes")))
 
 
 def add_up_counts(counts: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ class Groups:
 
     keys: tuple[str, ...]
     hot: DataFrame | None
+    all_hot: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -41,13 +42,16 @@ class Groups:
         hot = stage(sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).drop("_rows"))
         return cls(tuple(keys), None if hot.isEmpty() else hot)
 
-    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
-        return rows if self.hot is None else join_on(rows, self.hot, self.keys, "left_anti")
-
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows, self.hot, self.keys, "left_semi")
-
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size and stack the results."""
-        result = ordinary(self.ordinary_rows(rows))
-        return result if self.hot is None else result.unionByName(hot(self.hot_rows(rows)))
+        if self.hot is None:
+            return ordinary(rows)
+        if self.all_hot:
+            return hot(rows)
+        ordinary_rows, hot_rows = (join_on(rows, self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
+        return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+    def separately(self, rows: DataFrame, steps: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Split the rows once for several ``steps`` over the same groups, instead of splitting and stacking in each."""
+        ordinary, hot = Groups(self.keys, None), Groups(self.keys, self.hot, all_hot=True)
+        return self.route(rows, lambda part: steps(part, ordinary), lambda part: steps(part, hot))

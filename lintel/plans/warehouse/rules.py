@@ -67,6 +67,10 @@ class SilverRules:
     price_noise: str = PRICE_NOISE
     date_formats: Sequence[str] = DATE_FORMATS
 
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Standardize and type the listing columns that ``rows`` has."""
+        return convert(standardize(rows), self.price_noise, self.date_formats)
+
     @property
     def imputer(self) -> Imputer:
         """How gaps are filled: by the listed statistics in turn, then by the constant. Modes are local to a city."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.numbers import round_cents
@@ -17,7 +17,7 @@ from lintel.operators.bounds import broken_bounds, within_bounds
 from lintel.operators.columns import wall_clock
 from lintel.operators.dedup import keep_earliest, keep_latest
 from lintel.plans.warehouse.layout import Warehouse
-from lintel.plans.warehouse.rules import DEFAULT_AS_OF, MEASURED_COLUMNS, SilverRules, convert, standardize
+from lintel.plans.warehouse.rules import DEFAULT_AS_OF, MEASURED_COLUMNS, SilverRules
 from lintel.schema import ATTRIBUTE_COLUMNS, COUNT_COLUMNS, TEXT_COLUMNS
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import scratch_scope, stage
@@ -36,8 +36,7 @@ def first_versions(bronze: DataFrame) -> DataFrame:
 def typed_listings(bronze: DataFrame, rules: SilverRules, columns: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Id, load time and ``columns`` of one version per listing, standardized and typed, with the gaps still open."""
     versions = first_versions(bronze) if rules.keep_first_version else latest_versions(bronze)
-    wanted = versions.select("listing_id", *columns, "ingestion_timestamp")
-    return convert(standardize(wanted), rules.price_noise, rules.date_formats)
+    return rules.clean(versions.select("listing_id", *columns, "ingestion_timestamp"))
 
 
 def filled_listings(
@@ -49,7 +48,7 @@ def filled_listings(
     return imputer.fill(typed, imputer.fit(typed), source_suffix)
 
 
-def with_metrics(filled: DataFrame, as_of: date) -> DataFrame:
+def with_metrics(filled: DataFrame, as_of: date, *extra: Column) -> DataFrame:
     """The silver columns. Metrics are taken from the unrounded values; only then do sizes become whole numbers."""
     whole = {name: F.round(name).try_cast("int").alias(name) for name in ("surface_m2", *COUNT_COLUMNS)}
     return filled.select(
@@ -61,6 +60,7 @@ def with_metrics(filled: DataFrame, as_of: date) -> DataFrame:
         (as_of.year - F.col("year_built")).alias("property_age"),
         F.datediff(F.lit(as_of), "listing_date").alias("days_on_market"),
         "ingestion_timestamp",
+        *extra,
     )
 
 

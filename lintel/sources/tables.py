@@ -56,8 +56,9 @@ class Table:
         """Small JSON values that were committed together with the rows."""
         return self._load(version).notes
 
-    def has_batch(self, batch: str | None) -> bool:
-        return batch is not None and batch in self._load().batches
+    def batches(self) -> list[str]:
+        """The names of the batches applied most recently, oldest first."""
+        return list(self._load().batches)
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the current rows."""
@@ -104,14 +105,16 @@ class Table:
             commit.hidden[part] = sorted({*commit.hidden.get(part, []), condition})
         self._add(commit, rows.where(condition), None, None)
 
+    def rewrite(self, rows: DataFrame, *, batch: str | None = None) -> None:
+        """Store ``rows`` as the table's next state. Unlike ``replace``, this keeps track of applied batches."""
+        commit = self._load()
+        if batch not in commit.batches:
+            commit.parts, commit.hidden = [], {}
+            self._add(commit, rows, batch, None)
+
     def compact(self) -> None:
         """Rewrite the current rows as one folder."""
-        self._rewrite(self.read())
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        commit = self._load_existing()
-        commit.parts, commit.hidden = [], {}
-        self._add(commit, rows, None, None)
+        self.rewrite(self.read())
 
     def _add(self, commit: _Commit, rows: DataFrame, batch: str | None, notes: Mapping | None) -> None:
         commit.schema = commit.schema or rows.schema.jsonValue()
@@ -166,20 +169,26 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         commit = self._load_existing(version)
+        if len(commit.parts) <= 1:
+            return self._scan(commit, commit.parts).where(~F.col(RETIRED)).drop(RETIRED)
         writes = [self._scan(commit, [part]).withColumn("_write", F.lit(n)) for n, part in enumerate(commit.parts)]
-        rows = reduce(DataFrame.union, writes).where(~F.col(RETIRED))
-        if len(writes) > 1:
-            touched = reduce(DataFrame.union, writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
-            rows = join_on(rows, touched, self.keys, "left").where("_last IS NULL OR _last = _write")
-        return rows.drop(RETIRED, "_write", "_last")
+        touched = reduce(DataFrame.union, writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
+        rows = join_on(reduce(DataFrame.union, writes).where(~F.col(RETIRED)), touched, self.keys, "left")
+        return rows.where("_last IS NULL OR _last = _write").drop(RETIRED, "_write", "_last")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``."""
         return join_on(self.read(), keys, self.keys, "left_semi")
 
+    def create(self, schema: str) -> None:
+        super().create(f"{schema}, {RETIRED} boolean")
+
     def replace(self, rows: DataFrame, **options) -> None:
         super().replace(_live(rows), **options)
 
+    def rewrite(self, rows: DataFrame, **options) -> None:
+        super().rewrite(_live(rows), **options)
+
     def upsert(self, rows: DataFrame, *, removing: DataFrame | None = None, **options) -> None:
         """Let ``rows`` replace all stored rows of their keys, and drop the other keys found in ``removing``."""
         changes = _live(rows)
@@ -194,9 +203,6 @@ class KeyedTable(Table):
         if len(self._load().parts) > self.compact_after:
             self.compact()
 
-    def compact(self) -> None:
-        self._rewrite(_live(self.read()))
-
 
 def scratch_table(spark: SparkSession, purpose: str) -> Table:
     """A table that lasts as long as the application, for jobs that are run without a target of their own."""
