@@ -42,12 +42,17 @@ class Groups:
         hot = stage(sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).drop("_rows"))
         return cls(tuple(keys), None if hot.isEmpty() else hot)
 
+    @classmethod
+    def whole_table(cls) -> Groups:
+        """All rows as one group, which is taken to be hot."""
+        return cls((), None, all_hot=True)
+
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size and stack the results."""
-        if self.hot is None:
-            return ordinary(rows)
         if self.all_hot:
             return hot(rows)
+        if self.hot is None:
+            return ordinary(rows)
         ordinary_rows, hot_rows = (join_on(rows, self.hot, self.keys, how) for how in ("left_anti", "left_semi"))
         return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
