@@ -20,16 +20,15 @@ def neighbours(rows: DataFrame, keys: Sequence[str], reach: Mapping[str, float])
     position should be merged beforehand, because they are all neighbours of one another.
     """
     probes, residents = rows, rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias("other"))
-    tiles = [f"_tile_{name}" for name in reach]
+    tiles, is_near = [f"_tile_{name}" for name in reach], F.lit(True)
     for tile, (name, distance) in zip(tiles, reach.items()):
+        here, there = F.col(name).cast("double"), F.col("other")[name].cast("double")
         width = distance * _TILE_WIDTH_IN_REACHES
-        first, last = F.floor((F.col(name) - distance) / width), F.floor((F.col(name) + distance) / width)
-        probes = probes.withColumn(tile, F.explode(F.sequence(first, last)))
-        residents = residents.withColumn(tile, F.floor(F.col("other")[name] / width))
-    pairs = probes.join(residents, [*keys, *tiles]).drop(*tiles)
-    for name, distance in reach.items():
-        pairs = pairs.where(F.abs(F.col(name) - F.col("other")[name]) <= distance)
-    return pairs
+        overlapped = F.sequence(F.floor((here - distance) / width), F.floor((here + distance) / width))
+        probes = probes.withColumn(tile, F.explode(overlapped))
+        residents = residents.withColumn(tile, F.floor(there / width))
+        is_near &= F.abs(here - there) <= distance
+    return probes.join(residents, [*keys, *tiles]).where(is_near).drop(*tiles)
 
 
 def similar_spellings(

@@ -8,17 +8,26 @@ line such as ``-- uses: silver_listings, bronze_csv_load AS raw_listings``.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_equivalent_sql(name: str) -> bool:
+    return name in _files()
+
+
 def equivalent_sql(name: str) -> str:
     """The statement of that name, with those it uses as common table expressions."""
-    (path,) = Path(__file__).parent.rglob(f"sql/{name}.sql")
-    statement = path.read_text(encoding="utf-8")
+    statement = _files()[name].read_text(encoding="utf-8")
     used = [entry.split(" AS ") for line in _USES.findall(statement) for entry in line.split(", ")]
     if not used:
         return statement
     definitions = ",\n".join(f"{names[-1]} AS (\n{equivalent_sql(names[0])})" for names in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})\n"
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}

@@ -4,6 +4,7 @@ import pytest
 
 from lintel.operators.skew import HOT_GROUP_SETTING
 from lintel.session import build_session, session_settings
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,22 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """Run a test on the ordinary and on the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["ordinary", "hot"])
 def any_route(request, spark):
     """Run a test twice: as usual, and with every group of more than two rows treated as hot."""
