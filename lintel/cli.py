@@ -130,7 +130,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.target, {layer: getattr(args, f"{layer}_namespace") for layer in NAMESPACE_LAYERS})
+    namespaces = {layer: getattr(args, f"{layer}_namespace") for layer in NAMESPACE_LAYERS}
+    return Warehouse(_session(args), args.target, namespaces)
 
 
 def _dated_rules(args: argparse.Namespace) -> SilverRules:

@@ -14,6 +14,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
 def plain_text(content: Column) -> Column:
@@ -45,7 +46,7 @@ def unquote(field: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The column names in a header record, in upper case and without outer white space."""
-    return F.transform(split_fields(record), lambda name: F.upper(F.regexp_replace(unquote(name), r"(?U)\A\s+|\s+\z", "")))
+    return F.transform(split_fields(record), lambda name: F.upper(F.regexp_replace(unquote(name), _OUTER_SPACE, "")))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:

@@ -50,6 +50,7 @@ def day_of_week(day: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """True on Saturdays and Sundays."""
     return F.weekday(day) >= 5
 
 

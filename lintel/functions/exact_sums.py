@@ -27,4 +27,5 @@ def to_units(value: Column, exponent: Column) -> Column:
 
 
 def from_units(units: Column, exponent: Column) -> Column:
+    """A sum of units as a double again."""
     return units.cast("double") * F.pow(2.0, exponent)

@@ -9,6 +9,7 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def is_on_earth(latitude: Column, longitude: Column) -> Column:
+    """Whether both are valid degrees, which placeholders such as 999 are not."""
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from string import ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lintel.functions.numbers import finite, parse_double
+from lintel.functions.numbers import finite, is_plain_integer, parse_double
 from lintel.functions.text import upper_case, with_synonyms
 
 # Characters dropped from a price before it is read: upper-case currency codes, spaces and thousands separators.
-PRICE_NOISE = "[A-Z ,]"
-PRICE_NOISE_WITH_SIGNS = "[A-Z ,$€£]"
+PRICE_NOISE = f"{ascii_uppercase} ,"
+PRICE_NOISE_WITH_SIGNS = f"{PRICE_NOISE}$€£"
 
 CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP"}
 
@@ -25,6 +26,8 @@ _AMOUNT = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
 class Money(NamedTuple):
+    """The parts of a price text."""
+
     amount: Column
     currency: Column
     status: Column
@@ -32,7 +35,7 @@ class Money(NamedTuple):
 
 def parse_price(text: Column, noise: str = PRICE_NOISE) -> Column:
     """The number that is left when the ``noise`` characters are dropped. The currency is not kept."""
-    return parse_double(F.regexp_replace(text, noise, ""))
+    return F.when(is_plain_integer(text), _whole_amount(text)).otherwise(parse_double(F.translate(text, noise, "")))
 
 
 def parse_money(text: Column) -> Money:
@@ -41,9 +44,11 @@ def parse_money(text: Column) -> Money:
     ``status`` is ``ok``, ``missing`` or ``invalid``; amount and currency are null unless it is ``ok``.
     """
     compact = F.replace(F.replace(text, F.lit(" ")), F.lit(","))
+    is_plain = is_plain_integer(text)
     well_formed = compact.rlike(rf"\A(?:{_AMOUNT}{_MARKER}?|{_MARKER}{_AMOUNT})\z")
-    amount = F.when(well_formed, finite(F.regexp_extract(compact, _AMOUNT, 0).try_cast("double")))
-    currency = with_synonyms(upper_case(F.regexp_extract(compact, _MARKER, 0)), CURRENCY_SIGNS)
+    marked_amount = finite(F.regexp_extract(compact, _AMOUNT, 0).try_cast("double"))
+    amount = F.when(is_plain, _whole_amount(text)).when(well_formed, marked_amount)
+    currency = F.when(~is_plain, with_synonyms(upper_case(F.regexp_extract(compact, _MARKER, 0)), CURRENCY_SIGNS))
     status = F.when(amount.isNotNull(), "ok").when(compact != "", "invalid").otherwise("missing")
     return Money(amount, F.when(amount.isNotNull(), currency), status)
 
@@ -51,3 +56,7 @@ def parse_money(text: Column) -> Money:
 def price_segment(price: Column) -> Column:
     """The name of the price's segment."""
     return F.coalesce(*(F.when(price < end, name) for name, end in PRICE_SEGMENTS.items()), F.lit(TOP_SEGMENT))
+
+
+def _whole_amount(digits: Column) -> Column:
+    return digits.try_cast("bigint").cast("double")

@@ -25,6 +25,11 @@ def positive(number: Column) -> Column:
     return F.when((number > 0) & is_finite(number), number)
 
 
+def is_plain_integer(text: Column) -> Column:
+    """True for nothing but digits, few enough for 64 bits. Most numbers are written so, and need only a cast."""
+    return text.rlike(_SHORT_DIGITS)
+
+
 def parse_double(text: Column) -> Column:
     """A signed decimal number with an optional exponent."""
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
@@ -38,7 +43,7 @@ def parse_integer(text: Column) -> Column:
     """
     size = F.abs(parse_double(text))
     return (
-        F.when(text.rlike(_SHORT_DIGITS), text.try_cast("bigint"))
+        F.when(is_plain_integer(text), text.try_cast("bigint"))
         .when(size < 0.25, 0)
         .when(size < 1e19, text.try_cast("decimal(38, 0)").try_cast("bigint"))
     )

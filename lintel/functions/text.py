@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Characters after which a new word starts: ASCII white space and punctuation except ' ` and =.
 _WORD_BREAKS = r"""\s!"#$%&()*+,\-./:;<>?@\[\\\]^_{|}~"""
 _WORD_OR_BREAK = f"[^{_WORD_BREAKS}]++[{_WORD_BREAKS}]*+|[{_WORD_BREAKS}]++"
-_ALREADY_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?:[ .-]|\z))++\z"
+# Most names arrive well written, and recognizing that is several times cheaper than rebuilding them.
+_ALREADY_TITLE_CASE = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ']*+(?:[ ,.()-]++|\z))++\z"
 _TO_THE_END = 2**31 - 1
 
 

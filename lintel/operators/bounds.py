@@ -22,6 +22,7 @@ class Bound:
     above: object = None
 
     def allows(self, value: Column) -> Column:
+        """Whether the value keeps to every limit; never null."""
         allowed = value.isNotNull()
         if self.at_least is not None:
             allowed &= value >= self.at_least

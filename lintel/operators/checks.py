@@ -43,6 +43,7 @@ def unique(table: str, column: str) -> Check:
 
 
 def not_null(table: str, column: str) -> Check:
+    """Every row has a value. An empty text and NaN are values."""
     return Check(f"{column}_not_null", "not_null", table, column, condition=f"`{column}` IS NOT NULL")
 
 
@@ -72,7 +73,8 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             failures = F.coalesce(F.sum("rows"), F.lit(0)) if check.parent else F.count("*")
             counted = offending_keys(tables, check).agg(failures.alias("failures"))
             results.append(counted.withColumns(_result(check, F.col("failures"))))
-    return union_all(results).selectExpr("table_name", "column_name", "check_name", "failures", "failures = 0 AS passed")
+    passed = (F.col("failures") == 0).alias("passed")
+    return union_all(results).select("table_name", "column_name", "check_name", "failures", passed)
 
 
 def offending_keys(tables: Tables, check: Check) -> DataFrame:

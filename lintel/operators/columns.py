@@ -18,6 +18,7 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, ColumnRule]) -> DataFrame:
 
 
 def utc_now() -> datetime:
+    """The present time in UTC, without a zone like all stored timestamps."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

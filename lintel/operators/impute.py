@@ -40,11 +40,13 @@ class FillValues:
     group_modes: DataFrame | None = None
 
     def save(self, table: Table) -> None:
+        """Replace ``table`` with these statistics, so that a later job fills gaps with the very same values."""
         notes = {"medians": self.medians, "global_modes": self.global_modes, "by_group": self.group_modes is not None}
         table.replace(self.group_modes if notes["by_group"] else table.spark.range(0), notes=notes)
 
     @classmethod
     def load(cls, table: Table, version: int | None = None) -> FillValues:
+        """The statistics that were saved in ``table``, by default the latest."""
         rows, notes = table.read(version), table.notes(version)
         return cls(notes["medians"], notes["global_modes"], rows if notes["by_group"] else None)
 
@@ -61,9 +63,11 @@ class Imputer:
     group: str | None = None
 
     def only(self, columns: Sequence[str]) -> Imputer:
+        """The imputer for some of the columns, so that the others need not be read."""
         return Imputer({name: self.rules[name] for name in columns}, self.group)
 
     def fit(self, rows: DataFrame) -> FillValues:
+        """Learn the statistics from the non-null values of ``rows``, which are read once."""
         return self.fit_counts(stage(self.count_values(rows)))
 
     def count_values(self, rows: DataFrame, weight: Column | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ def nearest_earlier(
         found = _search_outwards(group, sizes, days.max() - days, asking, k, max_days)
         counts, hits = (found >= 0).sum(axis=1), found[found >= 0]
         askers = np.repeat(asking, counts)
-        fields = [np.abs(sizes[hits] - sizes[askers]), days[askers] - days[hits], table["_payload"].combine_chunks().take(hits)]
+        payloads = table["_payload"].combine_chunks().take(hits)
+        fields = [np.abs(sizes[hits] - sizes[askers]), days[askers] - days[hits], payloads]
         candidates = pa.StructArray.from_arrays(fields, ["difference", "age", "payload"])
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
         return table.select(cell).take(asking).append_column("_found", pa.ListArray.from_arrays(offsets, candidates))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.operators.reshape import as_rows, union_all
+from lintel.operators.reshape import literal_rows, union_all
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,4 +57,4 @@ def _columns_of(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
         for position, (name, kind) in enumerate(rows.dtypes)
     )
-    return spark.range(0, 1, 1, 1).select(as_rows({key: F.lit(value) for key, value in row.items()} for row in described))
+    return literal_rows(spark, described)

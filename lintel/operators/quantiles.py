@@ -7,7 +7,7 @@ and only those bins are opened, until each wanted rank falls on a single value.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,6 +20,7 @@ from lintel.sources.scratch import stage
 
 _BANDS_PER_DOUBLING = 256
 _BINS_PER_SPLIT = 4096
+_BELOW_ALL_EXPONENTS = -1100
 
 
 def quantiles(
@@ -72,7 +73,8 @@ def with_quantiles(
 
 def _weighted(rows: DataFrame, value: Column, weight: str | None) -> DataFrame:
     times = F.col(weight) if weight else F.lit(1)
-    return rows.withColumns({"_value": value.cast("double"), "_weight": times.cast("bigint")}).where("_value IS NOT NULL")
+    weighted = rows.withColumns({"_value": value.cast("double"), "_weight": times.cast("bigint")})
+    return weighted.where("_value IS NOT NULL")
 
 
 def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,10 +86,12 @@ def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _position(share: float) -> Column:
+    """Where the quantile lies among the group's sorted values, counted from zero."""
     return (F.col("_total") - 1) * share
 
 
 def _quantile(share: float, per_group: Callable[[Column], Column]) -> Column:
+    """Interpolate between the values on both sides of the position. ``per_group`` turns an aggregate into a column."""
     position = _position(share)
     below, above = (
         per_group(F.min(F.when(F.col("_through") > rank, F.col("_value"))))
@@ -102,39 +106,40 @@ def _summarize(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, f
     return _ranked(values, keys).groupBy(*keys, "_total").agg(*figures).withColumnRenamed("_total", count)
 
 
-def _condense(values: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+def _condense(values: DataFrame, keys: Sequence[str], shares: Collection[float]) -> DataFrame:
     """Replace each group by a bounded number of weighted values that have the same quantiles at ``shares``.
 
-    The input is read twice: for a histogram on a logarithmic scale, and for the values in the few bands that hold a
-    wanted rank. Each further step splits an open bin 4096 ways, so the 53 bits of a double allow at most four.
+    The input is read twice: for a histogram on a logarithmic scale, and for the values in the few bins that hold a
+    wanted rank. Should such a bin still be too large for a task, it is split 4096 ways, which the 53 bits of a double
+    allow at most four times.
     """
-    shares = list(shares)
-    size = F.floor((F.log2(F.abs("_value")) + 1100) * _BANDS_PER_DOUBLING)
-    banded = values.withColumn("_band", F.signum("_value") * size)
-    band = [*keys, "_band"]
-
-    bins = _mark_open(_bins(banded, band), keys, shares)
-    in_open_bands = join_on(banded, stage(bins.where("_open").select(*band)), band, "left_semi")
-    candidates = stage(in_open_bands.groupBy(*band, "_value").agg(F.sum("_weight").alias("_weight")))
-    fits_one_task = F.col("_size") <= hot_group_rows(values.sparkSession)
-    even_cut = F.floor((F.col("_value") - F.col("_from")) / (F.col("_to") - F.col("_from")) * _BINS_PER_SPLIT)
-
-    while not bins.where("_open").isEmpty():
-        opened = bins.where("_open").selectExpr(*band, "_value AS _from", "_top AS _to", "_weight AS _size")
-        inside = join_on(candidates, opened, band).where("_value BETWEEN _from AND _to")
-        cut = inside.withColumn("_cut", F.when(fits_one_task, F.col("_value")).otherwise(even_cut))
-        finer = _bins(cut, [*band, "_from", "_cut"]).drop("_from", "_cut")
-        bins = _mark_open(bins.where("NOT _open").drop("_open").unionByName(finer), keys, shares)
-    return bins.select(*keys, "_value", "_weight")
+    band, result = [*keys, "_band"], [*keys, "_value", "_weight"]
+    magnitude = F.floor((F.log2(F.abs("_value")) - _BELOW_ALL_EXPONENTS) * _BANDS_PER_DOUBLING)
+    values = values.withColumn("_band", F.signum("_value") * magnitude)
+    bins = _mark_open(_bins(values, band), keys, shares)
+    while True:
+        closed = bins.where("NOT _open").drop("_open")
+        opened = stage(bins.where("_open").selectExpr(*band, "_value AS _from", "_top AS _to", "_rows"))
+        inside = join_on(values, opened, band).where("_value BETWEEN _from AND _to")
+        if opened.where(F.col("_rows") > hot_group_rows(values.sparkSession)).isEmpty():
+            return closed.select(*result).union(inside.select(*result))
+        cut = F.floor(F.expr("(_value - _from) / (_to - _from)") * _BINS_PER_SPLIT)
+        recut = inside.groupBy(*band, F.struct("_from", cut).alias("_bin"), "_value")
+        values = stage(recut.agg(F.sum("_weight").alias("_weight")))
+        bins = _mark_open(closed.unionByName(_bins(values, [*band, "_bin"]).drop("_bin")), keys, shares)
 
 
 def _bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per bin: its lowest value, which stands for all of them, its highest, their weight and their number of rows."""
     return values.groupBy(*keys).agg(
-        F.min("_value").alias("_value"), F.max("_value").alias("_top"), F.sum("_weight").alias("_weight")
+        F.min("_value").alias("_value"),
+        F.max("_value").alias("_top"),
+        F.sum("_weight").alias("_weight"),
+        F.count("*").alias("_rows"),
     )
 
 
-def _mark_open(bins: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _mark_open(bins: DataFrame, keys: Sequence[str], shares: Collection[float]) -> DataFrame:
     """Stage the bins, flagging those that hold a wanted rank and more than one distinct value."""
     first_rank, last_rank = F.col("_through") - F.col("_weight"), F.col("_through") - 1
     wanted = ((first_rank <= F.ceil(_position(share))) & (last_rank >= F.floor(_position(share))) for share in shares)

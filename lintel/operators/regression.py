@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.dedup import top_per_key
+from lintel.operators.quantiles import quantiles
 from lintel.session import in_parallel
+from lintel.sources.scratch import stage
 
 MAX_LEVELS = 50
 _RIDGE = 1e-4
+_RANGE = {"low": 0.002, "middle": 0.5, "high": 0.998}
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,9 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, target: Column, numbers: Sequence[str], categories: Sequence[str]) -> LinearModel:
         """Fit by least squares. The normal equations are summed up in one distributed pass."""
-        ranges, levels = in_parallel(rows.sparkSession, lambda: _ranges(rows, numbers), lambda: _levels(rows, categories))
+        ranges, levels = in_parallel(
+            rows.sparkSession, lambda: _ranges(rows, numbers), lambda: _levels(rows, categories)
+        )
         return cls(ranges, levels).refit(rows, target)
 
     def refit(self, rows: DataFrame, target: Column) -> LinearModel:
@@ -42,10 +47,11 @@ class LinearModel:
             return self
         features = array_to_vector(F.array(*self._features() or [F.lit(0.0)]))
         examples = rows.select(features.alias("features"), target.cast("double").alias("label"))
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         return replace(self, coefficients=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
 
     def prediction(self) -> Column:
+        """The model's value for a row. It is never null."""
         terms = (feature * weight for feature, weight in zip(self._features(), self.coefficients))
         return sum(terms, F.lit(self.intercept))
 
@@ -59,8 +65,10 @@ class LinearModel:
 
 
 def _ranges(rows: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
-    spreads = (F.percentile_approx(F.col(name).cast("double"), [0.002, 0.5, 0.998], 1000).alias(name) for name in numbers)
-    return {name: spread for name, spread in rows.agg(*spreads).first().asDict().items() if spread}
+    """Exact quantiles, because a sketch would make the model depend on the order of the rows."""
+    values = rows.select(*(F.col(name).cast("double") for name in numbers)).unpivot([], list(numbers), "name", "value")
+    ranges = quantiles(stage(values.groupBy("name", "value").count()), ["name"], F.col("value"), _RANGE, "count")
+    return {name: spread for name, *spread in sorted(ranges.select("name", *_RANGE).collect())}
 
 
 def _levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:

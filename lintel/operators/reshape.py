@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.session import shuffle_partitions
@@ -14,6 +14,7 @@ _REPEAT_CHUNK = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables that have the same columns, keeping repeated rows."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -22,6 +23,12 @@ def as_rows(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in variants)))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows of plain values as a table. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    literals = ({name: F.lit(value) for name, value in row.items()} for row in rows)
+    return spark.range(1, numPartitions=1).select(as_rows(literals))
+
+
 def at_levels(rows: DataFrame, level_column: str, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat each row for every named level, as grouping sets do: keys that a level doesn't use become null."""
     keys = list(dict.fromkeys(key for used in levels.values() for key in used))

@@ -29,7 +29,10 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping keys, and the key values whose groups are hot (``None`` if no group is)."""
+    """Grouping keys, and the key values whose groups are hot (``None`` if no group is).
+
+    ``all_hot`` says that the rows at hand have been narrowed to the hot groups already.
+    """
 
     keys: tuple[str, ...]
     hot: DataFrame | None
@@ -38,14 +41,13 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Count the rows of every group, in one pass over the key columns."""
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        hot = stage(sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).drop("_rows"))
-        return cls(tuple(keys), None if hot.isEmpty() else hot)
+        return cls.from_sizes(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
 
     @classmethod
-    def whole_table(cls) -> Groups:
-        """All rows as one group, which is taken to be hot."""
-        return cls((), None, all_hot=True)
+    def from_sizes(cls, groups: DataFrame, keys: Sequence[str], size: str) -> Groups:
+        """Take the counts from a table that has one row per group, with its number of rows in the column ``size``."""
+        hot = stage(groups.where(F.col(size) > hot_group_rows(groups.sparkSession)).select(*keys))
+        return cls(tuple(keys), None if hot.isEmpty() else hot)
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size and stack the results."""

@@ -28,5 +28,9 @@ def value_by_comparables(star: Star, k: int = 5, max_days: int = 365) -> DataFra
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing valued from the five closest in surface of the past year with its location, type and rooms."""
+    """Each listing valued from the five closest in surface of the past year with its location, type and rooms.
+
+    Only earlier listings count, so the estimate is one that could have been made on the day. Listings whose key is
+    ambiguous in the star take no part.
+    """
     return value_by_comparables(Star.read(spark, data_dir))

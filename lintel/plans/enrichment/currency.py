@@ -29,19 +29,20 @@ def daily_rates(rates: DataFrame, max_age_days: int = 7) -> DataFrame:
 def euro_prices(listings: DataFrame, rates: DataFrame) -> DataFrame:
     """Every readable price at the rate of its load day. A price for which there is no rate stays, unconverted."""
     money = parse_money(F.col("price"))
-    priced = listings.select(
-        "listing_id",
-        "ingestion_timestamp",
-        money.amount.alias("amount"),
-        F.coalesce(money.currency, F.lit(HOME_CURRENCY)).alias("currency"),
-        F.col("ingestion_timestamp").cast("date").alias("day"),
-    )
-    rated = lookup(priced.where("amount IS NOT NULL"), daily_rates(rates), ["currency", "day"]).drop("day")
+    reading = F.struct(money.amount.alias("amount"), F.coalesce(money.currency, F.lit(HOME_CURRENCY)).alias("currency"))
+    # Behind a generator, the filter and the join key use the parsed values instead of parsing the text again.
+    priced = listings.select("listing_id", "ingestion_timestamp", F.inline_outer(F.array(reading)))
+    dated = priced.where("amount IS NOT NULL").withColumn("day", F.col("ingestion_timestamp").cast("date"))
+    rated = lookup(dated, daily_rates(rates), ["currency", "day"]).drop("day")
     rate = F.when(F.col("currency") == HOME_CURRENCY, 1.0).otherwise(F.col("rate"))
     rate_date = F.when(F.col("currency") != HOME_CURRENCY, F.col("rate_date"))
     return rated.withColumns({"rate_date": rate_date, "rate": rate, "price_eur": F.col("amount") * rate})
 
 
 def price_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable bronze price in euros, with the rate that was used."""
+    """Every readable bronze price in euros, with the rate that was used.
+
+    A price without a currency is taken as euros. Rates of the week before bridge weekends and holidays; later ones are
+    never used.
+    """
     return euro_prices(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "fx_rates"))

@@ -63,7 +63,8 @@ def misplaced_listings(bronze: DataFrame, directory: DataFrame, rules: SilverRul
     filled = filled_listings(bronze, rules, [*CITY, *MEASURED_COLUMNS], source_suffix="_source")
     places = directory.select(*(lower_case(name).alias(f"_{name}") for name in CITY)).dropna()
     countries = places.groupBy("_city").agg(F.sort_array(F.collect_set("_country")).alias("countries"))
-    known = lookup(filled.where(within_bounds(rules.bounds)).withColumns(_comparable(CITY)), countries, ["_city"], "inner")
+    silver = filled.where(within_bounds(rules.bounds))
+    known = lookup(silver.withColumns(_comparable(CITY)), countries, ["_city"], "inner")
     return known.where(~F.array_contains("countries", F.col("_country"))).select(
         "listing_id",
         *CITY,
@@ -84,7 +85,8 @@ def surrounding_market(facts: DataFrame, geocoded: DataFrame, radius_km: float =
         F.count("*").alias("listings"), F.sum("price").alias("price"), F.sum("surface_m2").alias("surface")
     )
     totals = (F.sum(name).alias(name) for name in ("listings", "price", "surface"))
-    points = positions.join(supply, "location_key", "left").groupBy(*_POSITION).agg(F.count("*").alias("locations"), *totals)
+    supplied = positions.join(supply, "location_key", "left")
+    points = supplied.groupBy(*_POSITION).agg(F.count("*").alias("locations"), *totals)
     axes = dict(zip("xyz", space_position_km(*map(F.col, _POSITION))))
     pairs = neighbours(stage(points.withColumns(axes)), [], dict.fromkeys(axes, radius_km))
 
@@ -110,23 +112,39 @@ def _geocoded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_location_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the location dimension with postal codes and coordinates added, and return it."""
+    """Store the location dimension with postal codes and coordinates added, and return it.
+
+    Names are matched without regard to case and outer spaces. Each dimension row stays exactly once, however many
+    directory entries it has.
+    """
     dimension = scratch_table(spark, "geocoded-locations")
     dimension.replace(_geocoded_locations(spark, data_dir))
     return dimension.read()
 
 
 def city_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official name for every spelling of a city in bronze that is at most two edits away from one."""
+    """The official name for every spelling of a city in bronze that is at most two edits away from one.
+
+    ``distance`` is 0 for a correct name, and ``row_count`` tells how much a repair would change. Spellings are counted
+    before they are looked up, so the search does not grow with the number of listings.
+    """
     return repair_cities(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "postal_places"))
 
 
 def country_conflicts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The silver listings whose city doesn't lie in their country, and whether filling a gap caused that."""
+    """The silver listings whose city doesn't lie in their country, and whether filling a gap caused that.
+
+    Silver fills country and city independently, which can make up a place that does not exist. Cities that the
+    directory doesn't know are not judged.
+    """
     bronze, directory = (read_input(spark, data_dir, name) for name in ("raw_listings", "postal_places"))
     return misplaced_listings(bronze, directory, SilverRules(as_of))
 
 
 def nearby_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply and price per square metre within three kilometres of each location, across all borders."""
+    """Supply and price per square metre within three kilometres of each location, across all borders.
+
+    A small neighborhood has too few listings for a price level of its own, but its surroundings may have enough.
+    Locations without coordinates are left out.
+    """
     return surrounding_market(read_input(spark, data_dir, "mart_facts"), _geocoded_locations(spark, data_dir))

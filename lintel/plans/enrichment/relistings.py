@@ -51,7 +51,9 @@ def find_homes(star: Star, rule: LinkRule = LinkRule()) -> DataFrame:
     shared = components.where("component IS NOT NULL OR listings > 1").drop("days")
     members = stage(shared.withColumn("component", F.coalesce("component", "node")))
     homes = members.groupBy("component").agg(
-        F.min("node").alias("home_key"), F.sum("listings").alias("home_listings"), F.min("first_day").alias("first_listed")
+        F.min("node").alias("home_key"),
+        F.sum("listings").alias("home_listings"),
+        F.min("first_day").alias("first_listed"),
     )
     return join_on(listings, join_on(members, homes, ["component"]), _CELL, "left").selectExpr(
         "listing_key",
@@ -84,7 +86,8 @@ def _links(cells: DataFrame, rule: LinkRule) -> DataFrame:
         return a["high"] * rule.price_ratio.denominator >= b["low"] * rule.price_ratio.numerator
 
     def linked(a: Column, b: Column) -> Column:
-        return (F.abs(F.datediff(a["listing_date"], b["listing_date"])) <= rule.days_gap) & reaches(a, b) & reaches(b, a)
+        days_apart = F.abs(F.datediff(a["listing_date"], b["listing_date"]))
+        return (days_apart <= rule.days_gap) & reaches(a, b) & reaches(b, a)
 
     reach = {"surface_m2": max(rule.surface_gap, 0.5), "period": 1, "band": 2}
     pairs = neighbours(cells.drop("listings", "first_day"), _BLOCK, reach).where("node < other.node")
@@ -93,5 +96,9 @@ def _links(cells: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing with the home that it is an offer of, which removing duplicates by id cannot see."""
+    """Each listing with the home that it is an offer of, which removing duplicates by id cannot see.
+
+    Offers are linked if place, type, rooms, floor and year agree and they are within a square metre, sixty days and
+    five percent of each other. ``first_listed`` shows how long a home has really been on the market.
+    """
     return find_homes(Star.read(spark, data_dir))

@@ -49,6 +49,7 @@ class IncrementalBronze:
         return names.join(stored, "file_name", "left").fillna(0, list(counts))
 
     def _load_step(self, deliveries: DataFrame, files_per_step: int) -> int:
+        """Load the next new deliveries. Steps are limited because their paths are handed to the reader as a list."""
         ledger = self.ledger.read()
         new = stage(deliveries.join(ledger, "file_id", "left_anti").orderBy("received_at").limit(files_per_step))
         if not (count := new.count()):
@@ -65,7 +66,11 @@ class IncrementalBronze:
 
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Let the archived deliveries arrive over several ``runs`` of the loader, and summarize what bronze keeps."""
+    """Let the archived deliveries arrive over several ``runs`` of the loader, and summarize what bronze keeps.
+
+    Each run reads only the files that its ledger lacks. Of several deliveries under one name, the one received last
+    counts, in whichever run it turns up.
+    """
     landing = scratch_folder(spark, "landing")
     bronze = IncrementalBronze(spark, scratch_folder(spark, "bronze"))
     for files, _ in date_increments(read_input(spark, data_dir, "listing_files"), runs, "received_at"):

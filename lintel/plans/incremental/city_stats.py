@@ -26,10 +26,12 @@ class CityStatistics:
         self.totals = Table(spark, f"{path}/totals")
 
     def start(self, bronze: DataFrame) -> None:
+        """Start afresh from the latest version of each listing in ``bronze``."""
         self.listings.start(bronze)
         self.totals.replace(_add_up(_contributions(self.listings.read(), F.lit(1))))
 
     def merge(self, updates: DataFrame, batch: str) -> None:
+        """Add the versions that ``updates`` make current to the totals, and take away those they replace."""
         self.listings.merge(updates, batch)
         for changes, name in self.listings.changes_missing_from(self.totals):
             adjusted = self.totals.read().unionByName(_contributions(changes, F.col("sign")))
@@ -53,6 +55,7 @@ def _city_and_measures(versions: DataFrame) -> DataFrame:
 
 
 def _contributions(listings: DataFrame, sign: Column) -> DataFrame:
+    """What each listing adds to its city, one row per measure; with a ``sign`` of -1, what it takes away."""
     values = listings.withColumn("listings", sign).unpivot([*CITY, "listings"], list(_AVERAGES), "measure", "value")
     value = positive(F.col("value"))
     scaled = values.withColumn("exponent", unit_exponent(value))
@@ -65,7 +68,10 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 
 
 def city_stats_incremental(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
-    """Store the city statistics of bronze, adjust them by the change feed in ``increments`` steps, and return them."""
+    """Store the city statistics of bronze, adjust them by the change feed in ``increments`` steps, and return them.
+
+    The result equals a fresh aggregation of the active listings, with nothing filled in or filtered out.
+    """
     statistics = CityStatistics(spark, scratch_folder(spark, "city-statistics"))
     statistics.start(read_input(spark, data_dir, "raw_listings"))
     for updates, batch in date_increments(read_input(spark, data_dir, "listing_updates"), increments):

@@ -38,7 +38,11 @@ def _clustered(facts: DataFrame) -> DataFrame:
 
 
 def fact_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored facts by month and location, backfill the latest month, and return figures per month."""
+    """Rewrite the stored facts by month and location, backfill the latest month, and return figures per month.
+
+    No fact is lost or changed; those without a known date go to the month null. The figures are read from the stored
+    table, so they can be reconciled with the source.
+    """
     facts = with_month(read_input(spark, data_dir, "mart_facts"), read_input(spark, data_dir, "mart_dates"))
     table = scratch_table(spark, "facts-by-month")
     store_by_month(table, facts)

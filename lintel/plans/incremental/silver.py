@@ -36,6 +36,7 @@ class IncrementalSilver:
         self.silver = KeyedTable(spark, f"{path}/listings", ["listing_id"])
 
     def start(self, bronze: DataFrame) -> None:
+        """Build silver and its state afresh. This is the only time that bronze is read."""
         self.listings.start(bronze)
         typed = self.listings.read()
         self.counts.replace(self.imputer.count_values(typed))
@@ -43,6 +44,7 @@ class IncrementalSilver:
         self.silver.replace(realistic_listings(filled, self.rules), notes=self._notes())
 
     def merge(self, updates: DataFrame, batch: str) -> None:
+        """Bring the listings, then the value counts, then silver up to date. A rerun does what is still missing."""
         if (as_of := self.silver.notes().get("as_of")) != self.rules.as_of.isoformat():
             raise ValueError(f"Silver was started as of {as_of}; start it again to move it to {self.rules.as_of}")
         self.listings.merge(updates, batch)
@@ -53,6 +55,7 @@ class IncrementalSilver:
             self.silver.apply_changes(self._outdated_rows(changes), batch=name, notes=self._notes())
 
     def read(self) -> DataFrame:
+        """The current silver rows."""
         return self.silver.read()
 
     def _outdated_rows(self, changes: DataFrame) -> DataFrame:
@@ -77,7 +80,11 @@ class IncrementalSilver:
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, increments: int = 2, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store silver, apply the change feed in ``increments`` steps, and return the final rows."""
+    """Store silver, apply the change feed in ``increments`` steps, and return the final rows.
+
+    They are the rows of a full build from the active listings. That includes listings which no update mentions but
+    whose gaps are now filled with another median or mode.
+    """
     silver = IncrementalSilver(spark, scratch_folder(spark, "silver"), SilverRules(as_of))
     silver.start(read_input(spark, data_dir, "raw_listings"))
     for updates, batch in date_increments(read_input(spark, data_dir, "listing_updates"), increments):

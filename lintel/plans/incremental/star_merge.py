@@ -88,13 +88,21 @@ def _stored_locations(spark: SparkSession, data_dir: str) -> Table:
 
 
 def dim_location_merge(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Merge silver's locations into a copy of the stored location dimension, and say what became of each."""
+    """Merge silver's locations into a copy of the stored location dimension, and say what became of each.
+
+    A location is ``matched``, ``inserted`` with a key that nothing else has, or ``kept`` although silver has no
+    listing there. Stored keys never change.
+    """
     silver = silver_rows(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))
     return merge_locations(_stored_locations(spark, data_dir), silver)
 
 
 def fact_merge(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Merge silver's facts into a copy of the stored fact table, and return each fact with how it got there."""
+    """Merge silver's facts into a copy of the stored fact table, and return each fact with how it got there.
+
+    The table ends up with one row per listing key: ``updated`` or ``inserted`` from silver, or ``kept`` from the
+    earlier period. Rows without a key cannot be merged and are left out.
+    """
     facts = KeyedTable(spark, scratch_folder(spark, "facts"), ["listing_key"])
     silver, locations, _ = in_parallel(
         spark,

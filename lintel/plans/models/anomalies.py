@@ -18,8 +18,7 @@ from lintel.operators.bounds import within_bounds
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
-from lintel.operators.sequences import in_sequence
-from lintel.operators.skew import Groups
+from lintel.operators.sequences import with_rank
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import filled_listings
 from lintel.schema import CITY, NUMBER_COLUMNS
@@ -52,50 +51,58 @@ _LOOKED_AT = (*CITY, "property_type", "energy_rating", *NUMBER_COLUMNS)
 
 
 def with_anomaly_scores(listings: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the ``main_signal`` with its signed ``main_deviation``, and ``is_suspicious``.
+    """Add ``anomaly_score``, ``is_suspicious``, and the ``main_signal`` with its signed ``main_deviation``.
 
     A listing with too few peers for a signal is compared with the typical peer group instead.
     """
-    cells = as_rows(
-        {"signal": F.lit(name), "peers": F.col(signal.peers), "value": F.expr(f"rint(({signal.value}) * 100) / 100")}
-        for name, signal in SIGNALS.items()
-    )
-    histograms = stage(listings.select(cells).groupBy("signal", "peers", "value").count())
-    quartiles = quantiles(histograms, ["signal", "peers"], F.col("value"), _QUARTILES, "count")
-    norms = stage(quartiles.withColumn("spread", (F.col("q3") - F.col("q1")) / _NORMAL_IQR))
+    norms = stage(_peer_norms(listings))
     averaged = (F.sum(F.col(name) * F.col("value_count")) / F.sum("value_count") for name in ("median", "spread"))
     typical = {signal: figures for signal, *figures in norms.groupBy("signal").agg(*averaged).collect()}
 
-    scored, deviations = listings, {}
+    compared, deviations = listings, {}
     for name, signal in SIGNALS.items():
         trusted = norms.where((F.col("signal") == name) & (F.col("value_count") >= MIN_PEERS))
         norm = trusted.select(F.col("peers").alias(signal.peers), F.array("median", "spread").alias(name))
-        scored = join_on(scored, norm, [signal.peers], "left")
+        compared = join_on(compared, norm, [signal.peers], "left")
         figures = F.coalesce(name, F.lit(typical.get(name, [0.0, 0.0])))
         deviations[name] = (F.expr(signal.value) - figures[0]) / F.greatest(figures[1], F.lit(signal.min_spread))
 
     score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), 6)
-    main = F.greatest(*(F.struct(F.abs(n).alias("size"), F.lit(n).alias("name"), F.col(n).alias("z")) for n in SIGNALS))
-    return scored.withColumns(deviations).select(
+    by_size = (F.struct(F.abs(name), F.lit(name).alias("signal"), F.col(name).alias("deviation")) for name in SIGNALS)
+    main = F.greatest(*by_size)
+    return compared.withColumns(deviations).select(
+        *listings.columns,
         score.alias("anomaly_score"),
         (score >= SUSPICIOUS_SCORE).alias("is_suspicious"),
-        main["name"].alias("main_signal"),
-        main["z"].alias("main_deviation"),
-        *listings.columns,
+        main["signal"].alias("main_signal"),
+        main["deviation"].alias("main_deviation"),
+    )
+
+
+def _peer_norms(listings: DataFrame) -> DataFrame:
+    """The ``median`` and ``spread`` of every signal in every peer group, from counts of its values to two decimals."""
+    cells = as_rows(
+        {"signal": F.lit(name), "peers": F.col(signal.peers), "value": F.rint(F.expr(signal.value) * 100) / 100}
+        for name, signal in SIGNALS.items()
     )
+    histograms = stage(listings.select(cells).groupBy("signal", "peers", "value").count())
+    quartiles = quantiles(histograms, ["signal", "peers"], F.col("value"), _QUARTILES, "count")
+    return quartiles.withColumn("spread", (F.col("q3") - F.col("q1")) / _NORMAL_IQR)
 
 
 def rank_anomalies(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     """Every silver listing with its score and ``anomaly_rank``, and which of its values were filled in."""
     filled = filled_listings(bronze, rules, [*_LOOKED_AT, "listing_date"], source_suffix="_source")
     filled_columns = names_where({name: F.col(f"{name}_source") != "given" for name in _LOOKED_AT})
-    silver = filled.where(within_bounds(rules.bounds)).select("listing_id", *_LOOKED_AT, filled_columns.alias("filled_columns"))
-    scored = with_anomaly_scores(silver)
-    ordered = scored.withColumn("_order", -F.col("anomaly_score"))
-    ranked = in_sequence(ordered, Groups.whole_table(), ["_order", "listing_id"], number="anomaly_rank")
-    return ranked.select("anomaly_rank", "listing_id", *scored.drop("listing_id").columns)
+    silver = filled.where(within_bounds(rules.bounds))
+    scored = with_anomaly_scores(silver.select("listing_id", *_LOOKED_AT, filled_columns.alias("filled_columns")))
+    return with_rank(scored, [F.desc("anomaly_score"), "listing_id"], "anomaly_rank")
 
 
 def listing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """All silver listings ranked by how implausible their values are together, each with the main reason."""
+    """All silver listings ranked by how implausible their values are together, each with the main reason.
+
+    A studio of 400 square metres or a villa at the price of a month's rent passes every bound and comes out on top
+    here. ``filled_columns`` shows where filling a gap may have caused the misfit.
+    """
     return rank_anomalies(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))

@@ -26,6 +26,8 @@ _CATEGORIES = ("property_type", "condition", "heating_type", "parking")
 
 @dataclass(frozen=True)
 class RatingModel:
+    """A regression for the position of a rating in the scale, and the ratings seen in training."""
+
     position: LinearModel
     seen: list[str]
 
@@ -66,5 +68,9 @@ def rate_properties(properties: DataFrame) -> DataFrame:
 
 
 def energy_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted energy ratings for the stored properties that lack one, and for a held-out sample."""
+    """Predicted energy ratings for the stored properties that lack one, and for a held-out sample.
+
+    ``row_role`` is ``missing`` or ``holdout``. The model never sees the held-out ratings, so they show how far to
+    trust it.
+    """
     return rate_properties(read_input(spark, data_dir, "mart_properties"))

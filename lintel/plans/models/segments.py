@@ -48,5 +48,8 @@ def with_segments(rows: DataFrame, features: Sequence[str], k: int = 4, starts:
 
 
 def neighborhood_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighborhood's profile and which of four market types it belongs to, from cheapest (0) to dearest (3)."""
+    """Each neighborhood's profile and which of four market types it belongs to, from cheapest (0) to dearest (3).
+
+    The profile is the mean log price per square metre, surface and building year of at least three listings.
+    """
     return with_segments(stage(location_profiles(Star.read(spark, data_dir))), PROFILE)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import join_on
@@ -30,6 +30,8 @@ _MAX_RESIDUAL = 1.5
 
 @dataclass(frozen=True)
 class PriceModel:
+    """A regression on the features of a home, and a table with the effect of every place."""
+
     features: LinearModel
     places: DataFrame
 
@@ -50,10 +52,12 @@ class PriceModel:
         return placed.select(*listings.columns, price.alias("predicted_price"))
 
     def save(self, table: Table) -> None:
+        """Replace ``table`` with the model. Both of its parts become visible together."""
         table.replace(self.places, notes=asdict(self.features))
 
     @classmethod
     def load(cls, table: Table) -> PriceModel:
+        """The model that was last saved in ``table``."""
         return cls(places=table.read(), features=LinearModel(**table.notes()))
 
 
@@ -67,17 +71,16 @@ def _limited(residual: Column) -> Column:
 
 def _place_effects(rows: DataFrame, residual: Column) -> DataFrame:
     """One row per neighborhood with ``country_effect``, ``city_effect`` and ``neighborhood_effect``."""
-    totals = stage(rows.groupBy(*PLACE).agg(F.count("*").alias("n"), F.sum(_limited(residual)).alias("total")))
-    places, prior = totals.select(*PLACE), F.lit(0.0)
+    totals = rows.groupBy(*PLACE).agg(F.count("*").alias("listings"), F.sum(_limited(residual)).alias("total"))
+    effects, prior = {}, F.lit(0.0)
     for depth, level in enumerate(PLACE, 1):
-        own = totals.groupBy(*PLACE[:depth]).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        effect = (F.col("total") + _PRIOR_LISTINGS * prior) / (F.col("n") + _PRIOR_LISTINGS)
-        places = join_on(places, own, PLACE[:depth]).withColumn(f"{level}_effect", effect).drop("n", "total")
-        prior = F.col(f"{level}_effect")
-    return stage(places)
+        total, listings = (F.sum(name).over(Window.partitionBy(*PLACE[:depth])) for name in ("total", "listings"))
+        effects[f"{level}_effect"] = prior = (total + _PRIOR_LISTINGS * prior) / (listings + _PRIOR_LISTINGS)
+    return stage(totals.withColumns(effects).select(*PLACE, *effects))
 
 
 def _with_place_effect(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``place_effect``: that of the row's neighborhood, or else of its city or country, or else zero."""
     for depth, level in enumerate(PLACE, 1):
         effects = places.groupBy(*PLACE[:depth]).agg(F.first(f"{level}_effect").alias(f"{level}_effect"))
         rows = join_on(rows, effects, PLACE[:depth], "left")
@@ -94,7 +97,10 @@ def valuation_listings(star: Star) -> DataFrame:
 def price_valuation_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2023, 7, 1), model: Table | None = None
 ) -> DataFrame:
-    """Train on the listings before ``cutoff``, save the model in ``model``, and value the later listings with it."""
+    """Train on the listings before ``cutoff``, save the model in ``model``, and value the later listings with it.
+
+    Each later listing is returned with its asking price beside the prediction, which that price had no part in.
+    """
     listings = stage(valuation_listings(Star.read(spark, data_dir)))
     is_past = F.col("listing_date") < cutoff
     model = model or scratch_table(spark, "price-model")

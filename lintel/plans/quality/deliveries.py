@@ -48,10 +48,18 @@ def header_drift(files: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Dat
 
 
 def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each delivered file has, and how many of them the loader has to repair."""
+    """How many records each delivered file has, and how many of them the loader has to repair.
+
+    The loader pads short records and cuts long ones silently. Many of either point to a supplier whose export is
+    broken.
+    """
     return record_audit(read_input(spark, data_dir, "listing_files"))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the headers of delivered files differ from the bronze table."""
+    """Where the headers of delivered files differ from the bronze table.
+
+    A renamed column shows as one missing and one unexpected name, and would otherwise only be noticed as nulls.
+    Positions count from 1. Case, quotes and outer spaces are no drift.
+    """
     return header_drift(read_input(spark, data_dir, "listing_files"))

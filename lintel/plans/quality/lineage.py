@@ -58,29 +58,44 @@ def price_lineage(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     fate = F.when(F.isnull("fact_price"), "rejected").when(F.isnull("parsed_price"), "imputed").otherwise("carried")
     segment = F.when(F.isnotnull("fact_price"), price_segment(F.col("fact_price")))
     traced = kept.select(*row, parsed, F.when(within_bounds(rules.bounds), F.col("price")).alias("fact_price"))
-    return traced.select(*row, "parsed_price", fate.alias("fate"), "fact_price", segment.alias("price_segment")).unionByName(
-        superseded.select(*row, parsed, F.lit("superseded").alias("fate")), allowMissingColumns=True
-    )
+    winners = traced.select(*row, "parsed_price", fate.alias("fate"), "fact_price", segment.alias("price_segment"))
+    losers = superseded.select(*row, parsed, F.lit("superseded").alias("fate"))
+    return winners.unionByName(losers, allowMissingColumns=True)
 
 
 def layer_preview(spark: SparkSession, data_dir: str, n: int = 10, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The newest rows of bronze and of silver, for debugging a run."""
+    """The newest rows of bronze and of silver, for debugging a run.
+
+    Each layer gives its first ``n`` rows by load time, with its own spelling, so that raw and cleaned values can be
+    compared.
+    """
     bronze = read_input(spark, data_dir, "raw_listings")
     return newest_rows(bronze, "bronze", n).union(newest_rows(silver_rows(bronze, SilverRules(as_of)), "silver", n))
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a profile of every column of bronze and the stored star, and return it."""
+    """Store a profile of every column of bronze and the stored star, and return it.
+
+    The profile has exact counts of rows, nulls and distinct values. For text it adds the blanks, the greatest length
+    and the most common value, which is where placeholders show up.
+    """
     catalog = scratch_table(spark, "catalog")
     catalog.replace(profile_columns(checked_tables(spark, data_dir, MART_CHECKS)))
     return catalog.read()
 
 
 def imputation_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """How much of each silver column was delivered, and how much was filled in by which rule."""
+    """How much of each silver column was delivered, and how much was filled in by which rule.
+
+    A source is ``given``, ``median``, ``city_mode``, ``global_mode``, ``constant`` or ``none``. A column that is
+    mostly filled in should not carry an analysis.
+    """
     return value_sources(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))
 
 
 def price_lineage_trace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The way of every bronze price to the fact table, so that a questioned number can be explained."""
+    """The way of every bronze price to the fact table, so that a questioned number can be explained.
+
+    Every bronze row appears once. Those whose fate is ``carried`` or ``imputed`` are the rows of the fact table.
+    """
     return price_lineage(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))

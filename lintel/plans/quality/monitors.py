@@ -77,13 +77,20 @@ def distribution_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -
 
 
 def quality_alerts_daily(spark: SparkSession, data_dir: str, alerts: Table | None = None) -> DataFrame:
-    """The daily missing-value rates of the change feed. Alerting rows are added to the ``alerts`` table."""
+    """The daily missing-value rates of the change feed. Alerting rows are added to the ``alerts`` table.
+
+    A column alerts when its share of blanks is more than ten points above that of the week before. Silver would fill
+    those gaps without a trace, so a broken export has to be caught here.
+    """
     rates = stage(missing_rates(read_input(spark, data_dir, "listing_updates")))
     record_alerts(rates, alerts or scratch_table(spark, "alerts"))
     return rates
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the categories of the change feed have moved from those of bronze, on which the fill values rest."""
+    """How far the categories of the change feed have moved from those of bronze, on which the fill values rest.
+
+    ``distance`` is 0 for the same mix of values and 1 if the two share none. Repeated messages count once.
+    """
     messages = read_input(spark, data_dir, "listing_updates").select("update_id", *CATEGORY_COLUMNS).distinct()
     return distribution_drift(read_input(spark, data_dir, "raw_listings"), messages, CATEGORY_COLUMNS)

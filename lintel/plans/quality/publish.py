@@ -8,11 +8,11 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.checks import Check, ChecksFailed, Tables, with_broken_checks
-from lintel.operators.reshape import union_all
+from lintel.operators.reshape import literal_rows
 from lintel.plans.quality.suite import MART_FACT_CHECKS, checked_tables
 from lintel.session import in_parallel
 from lintel.sources.tables import Table, scratch_table
@@ -31,6 +31,7 @@ class CheckedRows:
 
     @classmethod
     def of(cls, tables: Tables, checks: Sequence[Check]) -> CheckedRows:
+        """Run ``checks``, which must all be on the same table."""
         rows = with_broken_checks(tables, checks)
         failed = rows.select(F.explode("broken_checks").alias("name")).distinct().collect()
         return cls(rows, sorted(row.name for row in failed))
@@ -57,18 +58,24 @@ class CheckedRows:
 
 
 def quality_gated_publish(spark: SparkSession, data_dir: str, policies: Sequence[str] = POLICIES) -> DataFrame:
-    """Publish the stored facts under each policy to a target of its own, and count what ended up where."""
+    """Publish the stored facts under each policy to a target of its own, and count what ended up where.
+
+    The fact checks run once, before anything is visible. The counts show what each policy would cost in rows.
+    """
     checked = CheckedRows.of(checked_tables(spark, data_dir, MART_FACT_CHECKS), MART_FACT_CHECKS)
 
-    def publish(policy: str) -> DataFrame:
-        tables = {"published_rows": scratch_table(spark, "published"), "quarantined_rows": scratch_table(spark, "held")}
+    def stored_rows(table: Table) -> Column:
+        return F.lit(table.read().count() if table.exists() else 0).cast("bigint")
+
+    def publish(policy: str) -> dict:
+        target, quarantine = scratch_table(spark, "published"), scratch_table(spark, "quarantine")
         with suppress(ChecksFailed):
-            checked.publish(tables["published_rows"], policy, tables["quarantined_rows"])
-        counts = {name: table.read().count() if table.exists() else 0 for name, table in tables.items()}
-        return spark.range(0, 1, 1, 1).select(
-            F.lit(policy).alias("policy"),
-            F.lit(len(checked.failed_checks)).alias("failed_checks"),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
-        )
-
-    return union_all(in_parallel(spark, *(partial(publish, policy) for policy in policies)))
+            checked.publish(target, policy, quarantine)
+        return {
+            "policy": policy,
+            "failed_checks": len(checked.failed_checks),
+            "published_rows": stored_rows(target),
+            "quarantined_rows": stored_rows(quarantine),
+        }
+
+    return literal_rows(spark, in_parallel(spark, *(partial(publish, policy) for policy in policies)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,22 @@ from lintel.operators.checks import (
     count_failures,
     holds,
     not_null,
+    offending_keys,
     relationship,
     unique,
     with_broken_checks,
 )
+from lintel.operators.joins import join_on
 from lintel.operators.reshape import as_rows, union_all
+from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
+from lintel.sources.scratch import stage
 
 AUDIT_COLUMNS = ("ingestion_timestamp", "created_at")
 
 
 def key_checks(table: str, key: str) -> list[Check]:
+    """The column identifies the rows: it is unique and never null."""
     return [unique(table, key), not_null(table, key)]
 
 
@@ -41,10 +47,12 @@ def star_checks(bronze: str, facts: str, dimensions: Mapping[str, str]) -> list[
     Bronze keeps all versions of a listing, so its uniqueness check reports how many listings silver has to settle.
     """
     keyed = {"listing_id": bronze, **dimensions}
-    return [*(check for key, table in keyed.items() for check in key_checks(table, key)), *fact_checks(facts, dimensions)]
+    own_keys = [check for key, table in keyed.items() for check in key_checks(table, key)]
+    return [*own_keys, *fact_checks(facts, dimensions)]
 
 
 def measure_checks(facts: str) -> list[Check]:
+    """Prices and surfaces are above zero."""
     return [
         holds("price_positive", facts, "price", "price > 0 AND NOT isnan(price)"),
         holds("surface_positive", facts, "surface_m2", "surface_m2 > 0"),
@@ -66,37 +74,53 @@ def checked_tables(spark: SparkSession, data_dir: str, checks: Sequence[Check])
     return {name: read_input(spark, data_dir, name) for name in dict.fromkeys(names)}
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each non-null key with several rows, and how many of them differ in more than their audit time."""
+def repeated_keys(tables: Tables, check: Check) -> DataFrame:
+    """Each key that fails a uniqueness check, its rows, and how many of those differ in more than their audit time.
+
+    The keys are found from the key column alone, so only the rows of repeated keys are compared in full.
+    """
+    rows, key = tables[check.table], check.column
+    repeated = stage(offending_keys(tables, check).select(F.col("key").alias(key)))
     content = [name for name in rows.columns if name not in AUDIT_COLUMNS]
-    variants = rows.where(F.col(key).isNotNull()).groupBy(*content).agg(F.count("*").alias("_copies"))
-    per_key = variants.groupBy(F.col(key).cast("string").alias("key_value"))
-    return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")).where("row_count > 1")
+    variants = join_on(rows, repeated, [key], "left_semi").groupBy(*content).agg(F.count("*").alias("_copies"))
+    per_key = variants.groupBy(F.lit(check.table).alias("table_name"), F.col(key).cast("string").alias("key_value"))
+    return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
 
 
 def quality_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = tuple(MART_CHECKS)) -> DataFrame:
-    """The number of failures of every declared check on bronze and the stored star."""
+    """The number of failures of every declared check on bronze and the stored star.
+
+    All checks run, whatever the others find. Failures are repeated values for ``unique``, and rows for ``not_null``
+    and ``relationships``. The ``check_`` queries list the offenders.
+    """
     return count_failures(checked_tables(spark, data_dir, checks), checks)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that fail a uniqueness check. ``distinct_rows`` is 1 for mere copies and more for conflicts."""
+    """The keys that fail a uniqueness check. ``distinct_rows`` is 1 for mere copies and more for conflicts.
+
+    Copies can simply be dropped, while somebody has to decide between conflicting rows.
+    """
     checks = [check for check in MART_CHECKS if check.kind == "unique"]
     tables = checked_tables(spark, data_dir, checks)
-    return union_all(
-        repeated_keys(tables[check.table], check.column).select(F.lit(check.table).alias("table_name"), "*")
-        for check in checks
-    )
+    return union_all(in_parallel(spark, *(partial(repeated_keys, tables, check) for check in checks)))
 
 
 def check_row_rules(spark: SparkSession, data_dir: str, rules: Sequence[Check] = tuple(MART_ROW_RULES)) -> DataFrame:
-    """Every fact row once for each row rule that it breaks."""
+    """Every fact row once for each row rule that it breaks.
+
+    By default the keys and the price must not be null, and price and surface must be above zero. No rows means all is
+    well.
+    """
     flagged = with_broken_checks(checked_tables(spark, data_dir, rules), rules)
     return flagged.select(F.explode("broken_checks").alias("rule_name"), "*").drop("broken_checks", *AUDIT_COLUMNS)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact row once for each of its keys that is absent from the dimension."""
+    """Every fact row once for each of its keys that is absent from the dimension.
+
+    These are the facts that an inner join would lose without notice. Null keys are left to the row rules.
+    """
     checks = [check for check in MART_FACT_CHECKS if check.parent]
     keys = as_rows(
         {

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from lintel.functions.text import is_blank, lower_case
 from lintel.operators.dedup import top_per_key
 from lintel.operators.joins import join_on
+from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows, at_levels
 from lintel.plans.warehouse.rules import convert
 from lintel.plans.warehouse.silver import latest_versions
 from lintel.schema import CITY, NUMBER_COLUMNS
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import stage
-from lintel.sources.star import Star, has_price
+from lintel.sources.star import Star, has_price, weighted_count
 from lintel.sources.tables import scratch_table
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -39,19 +40,24 @@ def estimated_medians(rows: DataFrame, columns: Sequence[str], rank_error: float
     return rows.agg(as_rows(figures))
 
 
-def estimated_price_ranges(star: Star, rank_error: float = 0.002) -> DataFrame:
-    """The ``PERCENTILES`` of price for the whole market, each country and each city."""
-    prices = star.facts.where(has_price()).join(star.locations, "location_key").select(*CITY, "price")
-    leveled = at_levels(prices, "geo_level", {"total": (), "country": ("country",), "city": CITY})
-    sketched = leveled.groupBy("geo_level", *CITY).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("price", [pct / 100 for pct in PERCENTILES], round(1 / rank_error)).alias("prices"),
-    )
-    per_percentile = as_rows(
-        {"pct": F.lit(pct), "value_count": F.col("n"), "approx_price": F.col("prices")[position]}
-        for position, pct in enumerate(PERCENTILES)
-    )
-    return sketched.select("geo_level", *CITY, per_percentile)
+def estimated_price_ranges(star: Star, rank_error: float = 0.008) -> DataFrame:
+    """The ``PERCENTILES`` of price for the whole market, each country and each city, to within ``rank_error``.
+
+    The facts are read once, into a sketch per city. Evenly spaced quantiles of each sketch then stand in for the
+    city's listings at all three levels. The sketches use up a third of the allowed error and the spacing the rest.
+    """
+    points = math.ceil(0.75 / rank_error)
+    summary = F.percentile_approx("price", [(n + 0.5) / points for n in range(points)], math.ceil(3 / rank_error))
+    cities = star.joined(CITY).where(has_price()).groupBy(*CITY, "weight")
+    summaries = stage(cities.agg(weighted_count().alias("listings"), summary.alias("price")))
+
+    levels = {"total": (), "country": ("country",), "city": CITY}
+    leveled = at_levels(summaries, "geo_level", levels).withColumn("price", F.explode("price"))
+    wanted = {f"p{pct}": pct / 100 for pct in PERCENTILES}
+    merged = quantiles(leveled, ["geo_level", *CITY], F.col("price"), wanted, "listings")
+    listings = F.expr(f"value_count div {points}")
+    rows = ({"pct": F.lit(pct), "value_count": listings, "approx_price": F.col(f"p{pct}")} for pct in PERCENTILES)
+    return merged.select("geo_level", *CITY, as_rows(rows))
 
 
 def monthly_id_summaries(rows: DataFrame) -> DataFrame:
@@ -59,7 +65,8 @@ def monthly_id_summaries(rows: DataFrame) -> DataFrame:
 
     The sketch keeps the smallest hashes, so it depends on the set of ids alone and not on repeats or their order.
     """
-    months = rows.where(~is_blank("listing_id")).groupBy(F.trunc(F.to_date("ingestion_timestamp"), "month").alias("month"))
+    month = F.trunc(F.to_date("ingestion_timestamp"), "month")
+    months = rows.where(~is_blank("listing_id")).groupBy(month.alias("month"))
     return months.agg(F.count("*").alias("row_count"), F.theta_sketch_agg("listing_id", _LOG_SKETCH_SIZE).alias("ids"))
 
 
@@ -84,7 +91,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     tops = (F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(counters)).alias(name) for name in columns)
     sketched = rows.agg(F.count("*").alias("_rows"), *tops).unpivot("_rows", list(columns), "column_name", "top")
     counted = sketched.select("_rows", "column_name", F.inline("top").alias("frequent_value", "approx_count"))
-    return counted.where(F.isnotnull("frequent_value") & (F.col("approx_count") >= F.col("_rows") * threshold)).drop("_rows")
+    is_frequent = F.col("approx_count") >= F.col("_rows") * threshold
+    return counted.where(F.isnotnull("frequent_value") & is_frequent).drop("_rows")
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:
@@ -95,18 +103,29 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
 
 
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the six medians with which silver fills gaps."""
+    """Estimates of the six medians with which silver fills gaps.
+
+    One pass and a sketch per column replace the count of every distinct value. The rank of each estimate is within
+    0.05% of the middle.
+    """
     typed = convert(latest_versions(read_input(spark, data_dir, "raw_listings")).select(*NUMBER_COLUMNS))
     return estimated_medians(typed, NUMBER_COLUMNS)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price ranges of every city, every country and the whole market."""
+    """Estimated price ranges of every city, every country and the whole market.
+
+    Counts are exact, and the rank of each percentile is off by less than one point.
+    """
     return estimated_price_ranges(Star.read(spark, data_dir))
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of the listing ids of each month, and estimate from those how many each period saw."""
+    """Store a summary of the listing ids of each month, and estimate from those how many each period saw.
+
+    Distinct counts cannot be added up, but the summaries can be merged, so years and the total need no second look at
+    the rows.
+    """
     bronze, updates = (read_input(spark, data_dir, name) for name in ("raw_listings", "listing_updates"))
     summaries = scratch_table(spark, "monthly-ids")
     summaries.replace(monthly_id_summaries(bronze.union(updates.select(*bronze.columns))))
@@ -114,11 +133,19 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant values in bronze's most varied columns: mode candidates, placeholder ids and hot keys."""
+    """The dominant values in bronze's most varied columns: mode candidates, placeholder ids and hot keys.
+
+    A value is sure to be listed if it fills 0.5% of its column, and its count is off by at most 0.1% of the rows.
+    """
     return frequent_values(read_input(spark, data_dir, "raw_listings"), ["listing_id", "city", "neighborhood", "price"])
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
-    """A repeatable random sample of the listings of every city, for checking the cleaning by hand."""
+    """A repeatable random sample of the listings of every city, for checking the cleaning by hand.
+
+    Each city gives ``size`` listings, or all it has, so that small cities and misspelled names are looked at too.
+    Another ``seed`` gives another sample.
+    """
     listings = latest_versions(read_input(spark, data_dir, "raw_listings").where("listing_id IS NOT NULL"))
-    return stratified_sample(stage(listings.select(lower_case("city").alias("city"), "listing_id")), "city", "listing_id", size, seed)
+    population = stage(listings.select(lower_case("city").alias("city"), "listing_id"))
+    return stratified_sample(population, "city", "listing_id", size, seed)

@@ -53,7 +53,8 @@ def _describe_prices(remaining: DataFrame, deviations: float) -> DataFrame:
     offset = F.col("y") - F.col("centre")
     shift = weighted_mean(offset)
     centre = F.first("centre") + shift
-    reach = deviations * _ROUNDING_SLACK * F.sqrt(F.greatest(weighted_mean(offset * offset) - shift * shift, F.lit(0.0)))
+    variance = F.greatest(weighted_mean(offset * offset) - shift * shift, F.lit(0.0))
+    reach = deviations * _ROUNDING_SLACK * F.sqrt(variance)
     lowest, highest = F.min("y"), F.max("y")
     has_extremes = (lowest < highest) & (reach > 0) & ((lowest < centre - reach) | (highest > centre + reach))
     return remaining.groupBy(*CITY).agg(
@@ -69,10 +70,17 @@ def _describe_prices(remaining: DataFrame, deviations: float) -> DataFrame:
 
 
 def local_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings whose price per square metre is far from that of their city and property type."""
+    """The listings whose price per square metre is far from that of their city and property type.
+
+    This finds rents entered as sale prices and slipped digits. Groups of fewer than eight listings are not judged.
+    """
     return beyond_fences(Star.read(spark, data_dir))
 
 
 def iterative_price_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's plausible range of prices per square metre, found by removing extremes again and again."""
+    """Each city's plausible range of prices per square metre, found by removing extremes again and again.
+
+    Gross errors inflate the standard deviation and so hide smaller ones, which is why one pass is not enough. The
+    typical price is the geometric mean of what remains.
+    """
     return clipped_price_ranges(Star.read(spark, data_dir))

@@ -21,7 +21,12 @@ MART_AS_OF = date(2023, 12, 31)
 MARKET_BANDS = {"future": -1, "0-30": 30, "31-90": 90, "91-180": 180, "181-365": 365}
 LONGEST_BAND = "366+"
 
-_BREAKDOWNS = {"all": [], "country": ["country"], "type": ["property_type"], "country_type": ["country", "property_type"]}
+_BREAKDOWNS = {
+    "all": (),
+    "country": ("country",),
+    "type": ("property_type",),
+    "country_type": ("country", "property_type"),
+}
 
 
 def export_wide_table(star: Star, target: Table) -> None:
@@ -32,12 +37,14 @@ def export_wide_table(star: Star, target: Table) -> None:
 
 
 def country_ranking(star: Star) -> DataFrame:
+    """Countries numbered by their listings. The ranking sees one row per country."""
     counts = star.joined(locations=["country"]).groupBy("country").agg(weighted_count().alias("listing_count"))
     largest_first = Window.orderBy(F.desc("listing_count"), F.asc_nulls_last("country"))
     return counts.withColumn("row_no", F.row_number().over(largest_first)).orderBy("row_no")
 
 
 def type_prices(star: Star) -> DataFrame:
+    """Per property type: its listings, those with a finite price, and the mean of these prices."""
     price = finite(F.col("price"))
     return star.joined(properties=["property_type"]).groupBy("property_type").agg(
         weighted_count().alias("listing_count"),
@@ -47,7 +54,10 @@ def type_prices(star: Star) -> DataFrame:
 
 
 def segment_mix(star: Star) -> DataFrame:
-    """The facts are counted once at the finest level; the subtotals are added up from those counts."""
+    """The count and share of each price segment in every breakdown by country and property type.
+
+    The facts are counted once at the finest level; the subtotals are added up from those counts.
+    """
     rows = star.joined(["country"], ["property_type"]).withColumn("price_segment", price_segment(F.col("price")))
     finest = rows.groupBy("country", "property_type", "price_segment").agg(weighted_count().alias("weight"))
     group = ["breakdown", "country", "property_type"]
@@ -56,6 +66,7 @@ def segment_mix(star: Star) -> DataFrame:
 
 
 def market_time_bands(star: Star, as_of: date) -> DataFrame:
+    """Per property type and band of days since the listing date: the listings, their share and mean days."""
     days = F.datediff(F.lit(as_of), "listing_date")
     band = F.coalesce(*(F.when(days <= last, name) for name, last in MARKET_BANDS.items()), F.lit(LONGEST_BAND))
     rows = star.joined(properties=["property_type"], dates=["listing_date"]).where("listing_date IS NOT NULL")
@@ -70,27 +81,44 @@ def _share_of(*group: str) -> Column:
 
 
 def star_join_export(spark: SparkSession, data_dir: str, target: Table | None = None) -> DataFrame:
-    """Export the star as one wide table that neither loses nor multiplies facts, and return the exported rows."""
+    """Export the star as one wide table that neither loses nor multiplies facts, and return the exported rows.
+
+    A fact whose key finds no dimension row gets nulls, and one that finds several gets the row written last.
+    """
     target = target or scratch_table(spark, "export")
     export_wide_table(Star.read(spark, data_dir), target)
     return target.read()
 
 
 def listings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of listings in each country, largest first."""
+    """The number of listings in each country, largest first.
+
+    This is the plain inner join that an analyst would write: facts without a location drop out, and repeated rows
+    count.
+    """
     return country_ranking(Star.read(spark, data_dir))
 
 
 def avg_price_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean asking price of each property type, and how many listings it rests on."""
+    """The mean asking price of each property type, and how many listings it rests on.
+
+    Zero and negative prices count as they are stored; only nulls and values that are not finite are left out of the
+    mean.
+    """
     return type_prices(Star.read(spark, data_dir))
 
 
 def segment_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each price segment overall, by country, by property type and by both."""
+    """The share of each price segment overall, by country, by property type and by both.
+
+    ``breakdown`` tells a subtotal from a group whose name is null. The shares of each group add up to 1.
+    """
     return segment_mix(Star.read(spark, data_dir))
 
 
 def days_on_market_bands(spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF) -> DataFrame:
-    """How long the listings of each property type have been on the market."""
+    """How long the listings of each property type have been on the market.
+
+    Days are counted up to ``as_of`` and sorted into the ``MARKET_BANDS``. Listings without a date are left out.
+    """
     return market_time_bands(Star.read(spark, data_dir), as_of)

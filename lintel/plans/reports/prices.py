@@ -1,4 +1,8 @@
-"""Price levels by place and over time. All medians are exact."""
+"""Price levels by place and over time.
+
+Only facts with a finite price and a surface above zero take part; their quotient is the unit price. All medians are
+exact and nothing is rounded.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from lintel.operators.quantiles import quantiles, with_quantiles
 from lintel.operators.reshape import at_levels
 from lintel.operators.skew import Groups
 from lintel.schema import CITY, FEATURE_COLUMNS, PLACE
+from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.star import Star, weighted_count, weighted_sum
 
@@ -19,22 +24,27 @@ GEO_LEVELS = {"total": (), "country": ("country",), "city": CITY, "neighborhood"
 
 
 def geographic_rollup(star: Star) -> DataFrame:
+    """Count, mean price and the medians of price and unit price for every place at each of the ``GEO_LEVELS``.
+
+    Counts and means are rolled up from the neighborhoods. Medians cannot be, so each level gets its own.
+    """
     rows = star.priced().joined(PLACE).select(*PLACE, "price", "unit_price", "weight")
     keys = ["geo_level", *PLACE]
-    leveled = at_levels(rows, "geo_level", GEO_LEVELS)
-    groups = Groups.measure(leveled, keys)
-
     finest = rows.groupBy(*PLACE).agg(weighted_count().alias("listings"), weighted_sum("price").alias("total"))
-    figures = at_levels(finest, "geo_level", GEO_LEVELS).groupBy(*keys).agg(
-        F.sum("listings").alias("listing_count"), (F.sum("total") / F.sum("listings")).alias("avg_price")
-    )
-    for measure in ("price", "unit_price"):
-        medians = quantiles(leveled, groups, F.col(measure), {f"median_{measure}": 0.5}, "weight")
-        figures = join_on(figures, medians.drop("value_count"), keys)
-    return figures
+    totals = at_levels(finest, "geo_level", GEO_LEVELS).groupBy(*keys)
+    listings = F.sum("listings")
+    figures = stage(totals.agg(listings.alias("listing_count"), (F.sum("total") / listings).alias("avg_price")))
+    leveled, groups = at_levels(rows, "geo_level", GEO_LEVELS), Groups.from_sizes(figures, keys, "listing_count")
+
+    def medians(measure: str) -> DataFrame:
+        return quantiles(leveled, groups, F.col(measure), {f"median_{measure}": 0.5}, "weight").drop("value_count")
+
+    prices, unit_prices = in_parallel(rows.sparkSession, lambda: medians("price"), lambda: medians("unit_price"))
+    return join_on(join_on(figures, prices, keys), unit_prices, keys)
 
 
 def monthly_trend(star: Star) -> DataFrame:
+    """The median unit price per city and month, and its ratio to the medians one and twelve months earlier."""
     rows = _dated_city_rows(star).withColumn("month_start", F.trunc("listing_date", "month"))
     in_time = Window.partitionBy(*CITY).orderBy(month_number("month_start"))
 
@@ -42,11 +52,15 @@ def monthly_trend(star: Star) -> DataFrame:
         earlier = F.max("median_unit_price").over(in_time.rangeBetween(-months, -months))
         return F.try_divide("median_unit_price", earlier)
 
-    return _median_unit_prices(rows, *CITY, "month_start").withColumns({"month_ratio": ratio(1), "year_ratio": ratio(12)})
+    medians = _median_unit_prices(rows, *CITY, "month_start")
+    return medians.withColumns({"month_ratio": ratio(1), "year_ratio": ratio(12)})
 
 
 def trailing_unit_price(star: Star, days: int = 90) -> DataFrame:
-    """The window runs over daily totals, so a city has one row per day in it whatever its size."""
+    """Per city and day with listings: their count, and the count and unit price of the last ``days`` days.
+
+    The window runs over daily totals, so a city has one row per day in it whatever its size.
+    """
     daily = _dated_city_rows(star).groupBy(*CITY, "listing_date").agg(
         weighted_count().alias("day_count"),
         weighted_sum("price").alias("price"),
@@ -63,6 +77,7 @@ def trailing_unit_price(star: Star, days: int = 90) -> DataFrame:
 
 
 def dearest_neighborhoods(star: Star, n: int = 3, min_listings: int = 5) -> DataFrame:
+    """The ``n`` dearest named neighborhoods of each city, among those with ``min_listings`` listings."""
     medians = _median_unit_prices(star.priced().joined(PLACE).dropna(subset=PLACE), *PLACE)
     qualified = medians.where(F.col("listing_count") >= min_listings)
     ranked = top_per_key(qualified, CITY, [F.desc("median_unit_price"), "neighborhood"], n, "rank_no")
@@ -70,6 +85,7 @@ def dearest_neighborhoods(star: Star, n: int = 3, min_listings: int = 5) -> Data
 
 
 def feature_premiums(star: Star, min_peers: int = 3) -> DataFrame:
+    """Per feature value, the median ratio of a listing's unit price to the median of its location and type."""
     peers = ["location_key", "property_type"]
     joined = star.priced().joined(properties=["property_type", *FEATURE_COLUMNS]).dropna(subset=peers)
     rows = stage(joined.select(*peers, *FEATURE_COLUMNS, "unit_price", "weight"))
@@ -77,21 +93,33 @@ def feature_premiums(star: Star, min_peers: int = 3) -> DataFrame:
     ratio = F.try_divide("unit_price", "peer_median").alias("ratio")
     ratios = stage(compared.where(F.col("peer_count") >= min_peers).select(*FEATURE_COLUMNS, ratio, "weight"))
     cells = ratios.unpivot(["ratio", "weight"], list(FEATURE_COLUMNS), "feature", "feature_value")
-    return quantiles(cells, ["feature", "feature_value"], F.col("ratio"), {"median_ratio": 0.5}, "weight", "listing_count")
+    per_value = ["feature", "feature_value"]
+    return quantiles(cells, per_value, F.col("ratio"), {"median_ratio": 0.5}, "weight", "listing_count")
 
 
 def price_index(star: Star, sweeps: int = 5) -> DataFrame:
-    """Median polish of log unit prices: location and quarter effects are re-estimated from each other in turn."""
+    """Each country's price level per quarter, with its earliest quarter as 100.
+
+    A log unit price is taken as the sum of a location effect and a quarter effect. The two are estimated from each
+    other in turn by medians (Tukey's median polish), and the index follows the quarter effect alone.
+    """
     joined = star.priced().joined(["country"], dates=["listing_date"]).dropna(subset=["country", "listing_date"])
     quarter_start = F.trunc("listing_date", "quarter").alias("quarter_start")
     rows = stage(joined.select("country", "location_key", quarter_start, F.log("unit_price").alias("y"), "weight"))
     locations, quarters = (Groups.measure(rows, ["country", key]) for key in ("location_key", "quarter_start"))
+    is_skewed = locations.hot is not None or quarters.hot is not None
+    residual, median = F.expr("y - effect"), {"effect": 0.5}
 
+    # Ordinary groups are sorted back and forth in one plan. With hot groups the rows stay put and the effects travel.
     adjusted = rows.withColumn("effect", F.lit(0.0))
-    for groups in (locations, quarters) * sweeps:
-        effects = stage(quantiles(adjusted, groups, F.expr("y - effect"), {"effect": 0.5}, "weight", "listing_count"))
-        adjusted = rows.join(effects.drop("listing_count"), list(groups.keys))
-
+    for groups in [*(locations, quarters) * (sweeps - 1), locations]:
+        if is_skewed:
+            effects = quantiles(adjusted, groups, residual, median, "weight").drop("value_count")
+            adjusted = rows.join(stage(effects), list(groups.keys))
+        else:
+            adjusted = with_quantiles(adjusted, groups, residual, median, "weight")
+
+    effects = quantiles(adjusted, quarters, residual, median, "weight", "listing_count")
     base = F.first("effect").over(Window.partitionBy("country").orderBy("quarter_start"))
     return effects.withColumn("price_index", 100 * F.exp(F.col("effect") - base)).drop("effect")
 
@@ -105,30 +133,50 @@ def _median_unit_prices(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, mean and median prices for the whole market and for each country, city and neighborhood."""
+    """Counts, mean and median prices for the whole market and for each country, city and neighborhood.
+
+    One table serves a dashboard at every depth. ``geo_level`` tells a subtotal from a place whose name is null.
+    """
     return geographic_rollup(Star.read(spark, data_dir))
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's monthly median price per square metre, relative to the month and to the year before."""
+    """Each city's monthly median price per square metre, relative to the month and to the year before.
+
+    A ratio is null if the city had no listing in the very month that it compares with.
+    """
     return monthly_trend(Star.read(spark, data_dir))
 
 
 def rolling_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's new listings per day, with their count and price per square metre over the last 90 days."""
+    """Each city's new listings per day, with their count and price per square metre over the last 90 days.
+
+    The unit price is total price over total surface. The window counts calendar days, with or without listings.
+    """
     return trailing_unit_price(Star.read(spark, data_dir))
 
 
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three neighborhoods of each city with the highest median price per square metre."""
+    """The three neighborhoods of each city with the highest median price per square metre.
+
+    A neighborhood needs five listings to take part, so that a single villa does not put it on top.
+    """
     return dearest_neighborhoods(Star.read(spark, data_dir))
 
 
 def feature_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each condition, heating, parking and energy rating is worth against peers of the same place and type."""
+    """What each condition, heating, parking and energy rating is worth against peers of the same place and type.
+
+    A ``median_ratio`` of 1.1 means ten percent more per square metre. Comparing within a location keeps the effect of
+    the address out of it.
+    """
     return feature_premiums(Star.read(spark, data_dir))
 
 
 def location_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quarterly price index per country that neither outliers nor a changing mix of locations distort."""
+    """A quarterly price index per country that neither outliers nor a changing mix of locations distort.
+
+    A plain median rises whenever more homes are offered in dear places. This index rises only if prices within places
+    do.
+    """
     return price_index(Star.read(spark, data_dir))

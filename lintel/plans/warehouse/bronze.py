@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load saw and kept. The two counts differ only where copies were dropped."""
+
     columns: int
     records_read: int
     rows_stored: int
@@ -67,12 +69,20 @@ def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered CSV files into a new bronze table and return its rows."""
+    """Load all delivered CSV files into a new bronze table and return its rows.
+
+    Each file is read by its own header, so reordered, missing and extra columns do no harm. Long records are cut and
+    short ones padded with nulls. Nothing is cleaned or left out: bronze is the record of what was delivered, and when.
+    """
     warehouse = Warehouse.in_scratch(spark)
     load_bronze(warehouse, restored_landing_folder(spark, data_dir))
     return warehouse.table("bronze").read()
 
 
 def bronze_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze without exact copies: each distinct record once, with its first load time and its number of copies."""
+    """Bronze without exact copies: each distinct record once, with its first load time and its number of copies.
+
+    Copies are equal in all sixteen fields, down to case and spaces. Versions of a listing that differ in any way all
+    stay, so the table shrinks without losing history.
+    """
     return collapse_copies(read_input(spark, data_dir, "raw_listings"), "ingestion_timestamp")

@@ -130,27 +130,46 @@ def _built_table(spark: SparkSession, data_dir: str, as_of: date, name: str) ->
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the time dimension, and return its rows."""
+    """Build and store the time dimension, and return its rows.
+
+    It has a row for each day on which a silver listing is dated, keyed by the date as a number. Weekdays count from 0
+    for Sunday, and names are English abbreviations wherever the job runs.
+    """
     return _built_table(spark, data_dir, as_of, "dim_time")
 
 
 def gold_dim_location(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the location dimension, and return its rows."""
+    """Build and store the location dimension, and return its rows.
+
+    A location is a country, city and neighborhood, and its key is a hash of those names. Each row also has the figures
+    of its city, rounded to cents, so that dashboards need not aggregate the facts for them.
+    """
     return _built_table(spark, data_dir, as_of, "dim_location")
 
 
 def gold_dim_property(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the property dimension, and return its rows."""
+    """Build and store the property dimension, and return its rows.
+
+    It has one row per listing, keyed by the listing id. Homes that look alike are not merged.
+    """
     return _built_table(spark, data_dir, as_of, "dim_property")
 
 
 def gold_fact_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the fact table, and return its rows."""
+    """Build and store the fact table, and return its rows.
+
+    Each silver listing gives one fact, with the keys of its three dimension rows, its measures, and its price segment
+    from ``BUDGET`` to ``LUXURY``.
+    """
     return _built_table(spark, data_dir, as_of, "fact_listings")
 
 
 def gold_star_build(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store all four gold tables, and return each listing with its main attributes from all of them."""
+    """Build and store all four gold tables, and return each listing with its main attributes from all of them.
+
+    The rows are read back from storage and joined by their keys, as an analyst would do. Each listing appears once,
+    except that one without an id finds no property.
+    """
     return joined_star(warehouse_with_gold(spark, data_dir, as_of)).select(
         "listing_key",
         "price",

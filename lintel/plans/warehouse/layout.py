@@ -36,6 +36,7 @@ class MissingSettings(ValueError):
 
 
 def require_settings(**settings: object) -> None:
+    """Raise ``MissingSettings`` if any of the values is absent or blank."""
     if missing := [name for name, value in settings.items() if value is None or not str(value).strip()]:
         raise MissingSettings(missing)
 
@@ -54,17 +55,21 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def namespace(self, layer: str) -> str:
+        """The name under which a layer is stored and registered."""
         return (self.namespaces.get(layer) or "").strip() or layer
 
     def create_namespaces(self) -> None:
+        """Make the folder of every layer, unless it exists."""
         for layer in NAMESPACE_LAYERS:
             self.folder(self.namespace(layer)).create()
 
     def folder(self, name: str) -> Folder:
+        """A folder below the warehouse's root."""
         require_settings(target=self.root)
         return Folder(self.spark, f"{self.root}/{name}")
 
     def table(self, name: str) -> Table:
+        """One of the ``LAYER_TABLES``, the ``outliers`` or the ``check_results``, whether stored yet or not."""
         layer, stored_name = _TABLES[name]
         return Table(self.spark, self.folder(f"{self.namespace(layer)}/{stored_name}").path)
 

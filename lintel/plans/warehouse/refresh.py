@@ -75,8 +75,12 @@ class Refresh:
     def _check_settings(self, layers: Sequence[str]) -> None:
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
-        needed = {"bronze": {"source": self.source}, "silver": {"as_of": self.rules and self.rules.as_of}}
-        require_settings(target=self.warehouse.root, **{k: v for layer in layers for k, v in needed.get(layer, {}).items()})
+        needed = {"target": self.warehouse.root}
+        if "bronze" in layers:
+            needed["source"] = self.source
+        if "silver" in layers:
+            needed["as_of"] = self._as_of
+        require_settings(**needed)
         for entry in self._entries():
             if self._as_of and entry["as_of"] not in (None, self._as_of):
                 raise ValueError(f"Run {self.run_id} was started as of {entry['as_of']}, not {self._as_of}")
@@ -98,9 +102,12 @@ class Refresh:
             return
         self.before_table(*LAYERS[layer])
         if layer == "bronze":
-            load_bronze(warehouse, self.source, drop_copies=self.drop_copies, keep_unknown_columns=self.keep_unknown_columns)
+            load_bronze(
+                warehouse, self.source, drop_copies=self.drop_copies, keep_unknown_columns=self.keep_unknown_columns
+            )
         elif layer == "silver":
-            build_silver(warehouse, warehouse.table("bronze").read() if self.bronze is None else self.bronze, self.rules)
+            bronze = warehouse.table("bronze").read() if self.bronze is None else self.bronze
+            build_silver(warehouse, bronze, self.rules)
         else:
             check_warehouse(warehouse, self.bronze)
 
@@ -149,7 +156,9 @@ def check_warehouse(warehouse: Warehouse, bronze: DataFrame | None = None) -> Da
 
 def run_report(warehouse: Warehouse) -> DataFrame:
     """The row count of every stored layer table and the failures of every check, as ``measure`` and ``amount``."""
-    counts = warehouse.row_counts().selectExpr("table_name", "'*' AS column_name", "'rows' AS measure", "row_count AS amount")
+    counts = warehouse.row_counts().selectExpr(
+        "table_name", "'*' AS column_name", "'rows' AS measure", "row_count AS amount"
+    )
     results = warehouse.table("check_results").read()
     return counts.union(results.select("table_name", "column_name", "check_name", "failures"))
 
@@ -173,12 +182,20 @@ def segment_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Run all layers from the delivered CSV files, and report row counts and check failures."""
+    """Run all layers from the delivered CSV files, and report row counts and check failures.
+
+    Each layer reads the stored table of the one before. The checks come last and only report, so the result shows both
+    what was built and how far it can be trusted.
+    """
     return full_refresh(spark, restored_landing_folder(spark, data_dir), Warehouse.in_scratch(spark).root, as_of)
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """A recovery drill: stop a run with half of gold stored, start it again, and return the totals of the result."""
+    """A recovery drill: stop a run with half of gold stored, start it again, and return the totals of the result.
+
+    The second start finds silver in the run's journal and builds gold only. Its totals by country and price segment
+    are those of a run that was never stopped.
+    """
 
     def stop_before_large_tables(name: str) -> None:
         if name in ("dim_property", "fact_listings"):

@@ -96,7 +96,8 @@ def build_silver(
 def quarantine_outliers(warehouse: Warehouse, bronze: DataFrame, rules: SilverRules) -> None:
     """Replace the stored table of listings that silver leaves out."""
     with scratch_scope():
-        warehouse.table("outliers").replace(unrealistic_listings(filled_listings(bronze, rules, MEASURED_COLUMNS), rules))
+        filled = filled_listings(bronze, rules, MEASURED_COLUMNS)
+        warehouse.table("outliers").replace(unrealistic_listings(filled, rules))
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
@@ -107,12 +108,20 @@ def warehouse_with_silver(spark: SparkSession, data_dir: str, as_of: date) -> Wa
 
 
 def silver_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store silver, and return its rows."""
+    """Build and store silver, and return its rows.
+
+    The latest version of each listing is standardized and typed, and its gaps are filled. It stays if it is then
+    within all bounds, and gets its price per square metre, its age and its days on the market as of ``as_of``.
+    """
     return warehouse_with_silver(spark, data_dir, as_of).table("silver").read().drop("processed_at")
 
 
 def outlier_flags(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Store the listings that silver drops as unrealistic, with every rule they break, and return them."""
+    """Store the listings that silver drops as unrealistic, with every rule they break, and return them.
+
+    They are the exact complement of silver. Values are shown as they were judged, filled but not rounded, and
+    ``negative_age`` marks a building from the future.
+    """
     warehouse = Warehouse.in_scratch(spark)
     quarantine_outliers(warehouse, read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))
     return warehouse.table("outliers").read()

@@ -46,53 +46,86 @@ def with_normalized_dates(rows: DataFrame, text: str, date_formats: Sequence[str
 
 
 def dedup_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently loaded version of each listing."""
+    """The most recently loaded version of each listing.
+
+    Ids are taken as written, and rows without one count as a single listing. Versions from the same load are settled
+    by their text, so the same rows win in every run.
+    """
     return latest_versions(read_input(spark, data_dir, "raw_listings"))
 
 
 def dedup_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing as it was first loaded, and how many later rows that leaves out."""
+    """Each listing as it was first loaded, and how many later rows that leaves out.
+
+    This is the alternative to keeping the latest version, for studying what homes were first offered at.
+    """
     return first_versions(read_input(spark, data_dir, "raw_listings"))
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories and places of every bronze row in their standard spelling."""
+    """The categories and places of every bronze row in their standard spelling.
+
+    Outer spaces go and blanks become null. Places get a capital at each word, categories go to lower case and energy
+    ratings to upper case. ``apt`` is spelled out, and the ways to say yes or no to parking become ``YES`` and ``NO``.
+    """
     bronze = read_input(spark, data_dir, "raw_listings")
     return standardize(bronze.select("listing_id", *CATEGORY_COLUMNS, "ingestion_timestamp"))
 
 
 def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers, price and date of every bronze row as typed values."""
+    """The numbers, price and date of every bronze row as typed values.
+
+    What cannot be read becomes null and never fails the job. Counts are rounded to whole numbers, a price loses its
+    capital letters, spaces and commas, and a date must be a real day in one of the ``DATE_FORMATS``.
+    """
     bronze = read_input(spark, data_dir, "raw_listings")
     return convert(bronze.select("listing_id", *MEASURED_COLUMNS, "ingestion_timestamp"))
 
 
 def parse_price_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze price split into amount and currency, which saves prices that the plain conversion loses."""
+    """Every bronze price split into amount and currency, which saves prices that the plain conversion loses.
+
+    ``status`` tells a price that is ``missing`` from one that is ``invalid``, such as ``POA`` or ``250K``.
+    """
     prices = read_input(spark, data_dir, "raw_listings").select("listing_id", F.col("price").alias("raw_price"))
     return prices.withColumns(parse_money(F.col("raw_price"))._asdict())
 
 
 def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze date read by the full list of formats, marking those in which day and month could be swapped."""
+    """Every bronze date read by the full list of formats, marking those in which day and month could be swapped.
+
+    The first of ``ALL_DATE_FORMATS`` that gives a real day counts, and is named in ``matched_format``.
+    """
     dates = read_input(spark, data_dir, "raw_listings").select("listing_id", F.col("listing_date").alias("raw_date"))
     return with_normalized_dates(dates, "raw_date")
 
 
 def impute_numeric_median(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each listing's numbers with gaps filled by exact medians, and its date filled by the as-of date."""
+    """Each listing's numbers with gaps filled by exact medians, and its date filled by the as-of date.
+
+    Medians come from the latest version of every listing, outliers included, and are not rounded. Filling with the
+    middle value keeps incomplete listings without moving the centre of the market.
+    """
     bronze = read_input(spark, data_dir, "raw_listings")
     return filled_listings(bronze, SilverRules(as_of), MEASURED_COLUMNS).drop("ingestion_timestamp")
 
 
 def impute_mode_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's categories with gaps filled by its city's most common value, the overall one, or a constant."""
+    """Each listing's categories with gaps filled by its city's most common value, the overall one, or a constant.
+
+    Each column is filled on its own, from values that were really delivered. A neighborhood is never taken from
+    another city, and unknown parking counts as none.
+    """
     bronze = read_input(spark, data_dir, "raw_listings")
     return filled_listings(bronze, SilverRules(DEFAULT_AS_OF), CATEGORY_COLUMNS).drop("ingestion_timestamp")
 
 
 def impute_local_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's surface and price, filled from listings of the same city and type where there are enough."""
+    """Each listing's surface and price, filled from listings of the same city and type where there are enough.
+
+    Zero and negative values count as gaps. The ``LOCAL_MEDIAN_LEVELS`` are tried in turn, and the two source columns
+    say which one supplied the value.
+    """
     sources = {"surface_m2": "surface_source", "price": "price_source"}
     bronze = read_input(spark, data_dir, "raw_listings")
     typed = stage(typed_listings(bronze, SilverRules(DEFAULT_AS_OF), ["city", "property_type", *sources]))

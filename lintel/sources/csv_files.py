@@ -36,7 +36,7 @@ class CsvFiles:
 
     def listing(self) -> DataFrame:
         """``path``, ``uri`` and ``modified_at`` of every file that is not empty. No file is opened."""
-        return self._load("binaryFile").select("path", *file_details())
+        return self._load("binaryFile").select("path", *_file_details())
 
     def column_names(self) -> list[str]:
         """The lower-cased names in the headers of all files with records, ordered by their first position."""
@@ -79,26 +79,28 @@ class CsvFiles:
             return self.spark.read.format(file_format).option("recursiveFileLookup", True).load(self.paths)
 
 
-def file_details() -> list[Column]:
+def _file_details() -> list[Column]:
     return [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("modified_at")]
 
 
 def _describe(files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    """Add the columns one after the other, since each may use those before it."""
     for name, value in per_file.items():
         files = files.withColumn(name, value)
     return files
 
 
 def _records_of_whole_files(files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    split = files.select(*file_details(), split_records(plain_text(F.col("content").cast("string"))).alias("records"))
+    split = files.select(*_file_details(), split_records(plain_text(F.col("content").cast("string"))).alias("records"))
     described = _describe(split.withColumn("header", F.get("records", 0)), per_file)
     numbered = described.select(*per_file, F.posexplode_outer("records").alias("record_no", "record"))
     return numbered.where("record_no > 0").drop("record_no")
 
 
 def _records_of_blocks(text: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    """Read large files line by line. Only the lines of records that span several are gathered again."""
     lines = text.select(
-        *file_details(),
+        *_file_details(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
@@ -140,7 +142,8 @@ def _with_last_line_of_record(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("uri").orderBy("block")
     settled = _track_quotes(summaries, in_file).withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
     end_in_block = F.when(F.col("starts_inside"), F.col("end_if_inside")).otherwise(F.col("end_if_outside"))
-    blocks = stage(settled.select("uri", "block", "starts_inside", F.lead(end_in_block).over(in_file).alias("next_end")))
+    end_in_next_block = F.lead(end_in_block).over(in_file)
+    blocks = stage(settled.select("uri", "block", "starts_inside", end_in_next_block.alias("next_end")))
     return lines.join(blocks, ["uri", "block"]).withColumn("last_line", F.coalesce(end_in_block, "next_end", "line_no"))
 
 
@@ -153,6 +156,7 @@ def _track_quotes(pieces: DataFrame, window: WindowSpec) -> DataFrame:
     """
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
     forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(window)
-    tracked = pieces.withColumn("flipped", F.count_if(outside & ~inside).over(window) % 2 == 1).withColumn("forced", forced)
+    flips = F.count_if(outside & ~inside).over(window)
+    tracked = pieces.withColumn("flipped", flips % 2 == 1).withColumn("forced", forced)
     states = {"if_outside": F.expr("coalesce(forced, false)"), "if_inside": F.expr("coalesce(forced, true)")}
     return tracked.withColumns({case: state != flipped for case, state in states.items()}).drop("flipped", "forced")

@@ -18,9 +18,11 @@ class Folder:
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._at())
 
     def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the entry ``name`` in it, exists."""
         return self._fs.exists(self._at(name))
 
     def names(self) -> list[str]:
@@ -30,6 +32,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
 
     def read_json(self, name: str) -> dict:
+        """The content of a file that ``write_json`` added."""
         stream = self._fs.open(self._at(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -63,5 +66,6 @@ class TemporaryFolder(Folder):
         self._fs.deleteOnExit(self._at())
 
     def remove(self) -> None:
+        """Remove the folder now."""
         self._fs.delete(self._at(), True)
         self._fs.cancelDeleteOnExit(self._at())

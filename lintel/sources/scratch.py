@@ -30,7 +30,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to scratch and return the written table, by default in their own session."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

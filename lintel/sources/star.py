@@ -30,6 +30,7 @@ class Star:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
+        """The star that is stored as the four ``mart_`` tables in ``data_dir``."""
         tables = ("mart_facts", "mart_locations", "mart_properties", "mart_dates")
         return cls(*(read_input(spark, data_dir, name) for name in tables))
 
@@ -54,7 +55,8 @@ class Star:
         rows = self.facts.drop("created_at").withColumn("matches", F.lit(1).cast("bigint"))
         for key, dimension, attributes in self._wanted(locations, properties, dates):
             counted = count_per_key(dimension.select(key, *attributes), key, "rows")
-            rows = lookup(rows, counted, [key], "inner").withColumn("matches", F.greatest("matches", "rows")).drop("rows")
+            matched = lookup(rows, counted, [key], "inner")
+            rows = matched.withColumn("matches", F.greatest("matches", "rows")).drop("rows")
         return drop_repeated_keys(rows, "listing_key", F.col("matches")).drop("matches")
 
     def widened(self, locations: Names = (), properties: Names = (), dates: Names = ()) -> DataFrame:
@@ -76,12 +78,14 @@ class Star:
 
 
 def has_price() -> Column:
+    """Whether the price is a finite number above zero."""
     return (F.col("price") > 0) & is_finite("price")
 
 
 def with_unit_price(facts: DataFrame) -> DataFrame:
     """The facts with a finite price and a surface above zero, and their price per square metre as ``unit_price``."""
-    return facts.where(has_price() & (F.col("surface_m2") > 0)).withColumn("unit_price", F.try_divide("price", "surface_m2"))
+    usable = facts.where(has_price() & (F.col("surface_m2") > 0))
+    return usable.withColumn("unit_price", F.try_divide("price", "surface_m2"))
 
 
 def weighted_sum(value: Column | str) -> Column:
@@ -95,4 +99,5 @@ def weighted_count(value: Column | str | None = None) -> Column:
 
 
 def weighted_mean(value: Column | str) -> Column:
+    """The mean over the joined rows; null if none of them has a value."""
     return F.try_divide(weighted_sum(value), weighted_count(value))

@@ -50,6 +50,7 @@ class Table:
         return max((int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")), default=0)
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self.version > 0
 
     def notes(self, version: int | None = None) -> dict:
@@ -70,6 +71,7 @@ class Table:
         return sorted(written - set(self.folders()))
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``version``."""
         commit = self._load_existing(version)
         if not commit.partition_by and not commit.hidden:
             return self._scan(commit, commit.parts)

@@ -15,6 +15,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_equivalent_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and models have none."""
     return name in _files()
 
 

@@ -84,7 +84,8 @@ class CleanAndQuarantine(MergingJob):
     def reduce(self, rows: DataFrame) -> DataFrame:
         filled = self.imputer.fill(self.rules.clean(rows.distinct()), FillValues.load(self.fill_values))
         reasons = broken_bounds(self.rules.bounds)
-        return filled.withColumns({"route": F.when(reasons.isNull(), "clean").otherwise("quarantine"), "reasons": reasons})
+        route = F.when(reasons.isNull(), "clean").otherwise("quarantine")
+        return filled.withColumns({"route": route, "reasons": reasons})
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Copies of a message share its delivery day, so only stored rows of the batch's days can be repeats."""
@@ -93,7 +94,8 @@ class CleanAndQuarantine(MergingJob):
             if table.exists():
                 rows = rows.join(table.read().where(F.col("batch_date").between(first, last)), "update_id", "left_anti")
         appends = (
-            partial(table.append, rows.where(F.col("route") == route), batch=batch) for route, table in self.routes.items()
+            partial(table.append, rows.where(F.col("route") == route), batch=batch)
+            for route, table in self.routes.items()
         )
         in_parallel(self.spark, *appends)
 
@@ -102,19 +104,30 @@ class CleanAndQuarantine(MergingJob):
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Stream the change feed into a table of each listing's newest version, and return that table."""
+    """Stream the change feed into a table of each listing's newest version, and return that table.
+
+    There is no watermark: however late an update is, it is compared with the stored version and loses only if it is
+    older.
+    """
     return replay_feed(LiveListings.in_scratch(spark), data_dir, waves)
 
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Stream the change feed into a table that has each distinct change once, and return that table."""
+    """Stream the change feed into a table that has each distinct change once, and return that table.
+
+    A change is known by its content and capture time, so it is also recognized when it is sent again under a new id.
+    """
     return replay_feed(DistinctChanges.in_scratch(spark), data_dir, waves)
 
 
 def stream_clean_and_quarantine(
     spark: SparkSession, data_dir: str, waves: int = 3, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Stream the change feed through silver's number rules, and return the clean and the quarantined rows."""
+    """Stream the change feed through silver's number rules, and return the clean and the quarantined rows.
+
+    Gaps are filled with the medians of bronze, which are stored before the stream starts. Each message is routed once,
+    with the ``reasons`` for a quarantine; withdrawals are skipped.
+    """
     job = CleanAndQuarantine.in_scratch(spark, rules=SilverRules(as_of))
     job.learn_fill_values(read_input(spark, data_dir, "raw_listings"))
     return replay_feed(job, data_dir, waves)

@@ -43,7 +43,10 @@ class CsvIngest(StreamJob):
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Let the archived deliveries land in ``waves``, restarting the stream for each, and return the bronze rows."""
+    """Let the archived deliveries land in ``waves``, restarting the stream for each, and return the bronze rows.
+
+    The rows are those of a full load, each with the id of its delivery. A file that is sent again is appended again.
+    """
     job = CsvIngest.in_scratch(spark)
     for files, _ in date_increments(read_input(spark, data_dir, "listing_files"), waves, "received_at"):
         restore_deliveries(files, job.source)

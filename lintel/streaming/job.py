@@ -73,6 +73,7 @@ class MergingJob(StreamJob):
         return self.stream().writeStream.foreachBatch(self._on_batch)
 
     def stream(self) -> DataFrame:
+        """The streaming rows that make up the batches."""
         return self.feed()
 
     def reduce(self, rows: DataFrame) -> DataFrame:

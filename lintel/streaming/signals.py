@@ -37,9 +37,13 @@ class CityActivity(MergingJob):
     def stream(self) -> DataFrame:
         day = F.col("ingestion_timestamp").cast("date")
         timely = self.feed().where(F.datediff("batch_date", day) <= self.max_delay_days)
-        narrow = timely.select("update_id", "batch_date", "is_withdrawn", day.alias("day"), lower_case("city").alias("city"))
-        delivered = thin_out_copies(narrow).withColumn("delivered", F.col("batch_date").cast("timestamp"))
-        return delivered.withWatermark("delivered", f"{self.max_delay_days} days").dropDuplicates(["update_id", "delivered"])
+        city = lower_case("city").alias("city")
+        narrow = thin_out_copies(timely.select("update_id", "batch_date", "is_withdrawn", day.alias("day"), city))
+        return (
+            narrow.withColumn("delivered", F.col("batch_date").cast("timestamp"))
+            .withWatermark("delivered", f"{self.max_delay_days} days")
+            .dropDuplicates(["update_id", "delivered"])
+        )
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         days = rows.groupBy("day", "city").agg(
@@ -154,15 +158,27 @@ class LateArrivals(DailyJob):
 
 
 def stream_city_activity(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Stream the change feed into seven-day counts of updates and withdrawals per city, and return them."""
+    """Stream the change feed into seven-day counts of updates and withdrawals per city, and return them.
+
+    A window starts every midnight. Updates that were delivered more than two weeks after their capture are left out,
+    so older windows are final.
+    """
     return replay_feed(CityActivity.in_scratch(spark), data_dir, waves)
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Stream the change feed, and return the alerts raised for prices that fell by five percent or more."""
+    """Stream the change feed, and return the alerts raised for prices that fell by five percent or more.
+
+    Each listing's last price is kept between batches. Withdrawals and updates without an id or a readable price are
+    skipped, and an alert is never revoked.
+    """
     return replay_feed(PriceDropAlerts.in_scratch(spark), data_dir, waves)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Stream the change feed, and return for each delivery day how many of its updates came late."""
+    """Stream the change feed, and return for each delivery day how many of its updates came late.
+
+    Late means captured more than 48 hours before the newest update of the earlier days. These are the updates that a
+    watermark of that length would drop, so they are also stored in a table of their own.
+    """
     return replay_feed(LateArrivals.in_scratch(spark), data_dir, waves)
