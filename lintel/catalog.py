@@ -1,11 +1,11 @@
-"""The ready-made queries, found by their signature."""
+"""The ready-made queries by name, for the command line and the tests."""
 
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +13,19 @@ from lintel import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_Function = TypeVar("_Function", bound=Query)
+_listed: dict[str, Query] = {}
+
+
+def query(function: _Function) -> _Function:
+    """List a function of ``(spark, data_dir)`` under its own name. The function itself is left as it is."""
+    _listed[function.__name__] = function
+    return function
+
 
 def queries() -> dict[str, Query]:
-    """Every public function of the job packages that gives a DataFrame for just ``(spark, data_dir)``, by name."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
-    return {name: member for module in modules for name, member in vars(module).items() if _is_query(member)}
-
-
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    """Every function of the job packages that is marked as a ``query``."""
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(_listed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -70,6 +71,7 @@ def _refresh(args: argparse.Namespace) -> None:
         args.source,
         drop_copies=args.drop_copies,
         keep_unknown_columns=args.keep_unknown_columns,
+        keep_outliers=args.keep_outliers,
         stop_on_failed_checks=args.stop_on_failed_checks,
         retry_delay_seconds=args.retry_delay,
         **({"run_id": args.run_id} if args.run_id else {}),
@@ -122,7 +124,12 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(queries().items()):
-        print(f"{name:31}{query.__doc__.splitlines()[0]}")
+        print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    query = queries()[args.name]
+    print(f"{query.__module__}.{args.name}\n\n{inspect.getdoc(query)}")
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -174,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         "--drop-copies": "store identical records in bronze only once",
         "--keep-unknown-columns": "store further header columns in bronze",
         "--keep-first-version": "keep each listing as first loaded instead of as last loaded",
+        "--keep-outliers": "store the listings that silver drops, with the reasons",
         "--strip-currency-signs": "also read prices that are written with a currency sign",
         "--all-date-formats": "also read day-first and slashed ISO dates",
         "--stop-on-failed-checks": "exit with status 1 if a check fails",
@@ -208,4 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     command("list", _list, "list the ready-made queries")
+    describe = command("describe", _describe, "say what a ready-made query does")
+    describe.add_argument("name", choices=sorted(queries()), metavar="name")
     return parser

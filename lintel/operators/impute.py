@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
-from lintel.operators.reshape import as_rows
+from lintel.operators.reshape import as_rows, literal_rows
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.tables import Table
@@ -117,6 +117,26 @@ class Imputer:
         filled = F.struct(*(F.coalesce(*self._offers(name, values).values()).alias(name) for name in self.rules))
         return self._with_group_modes(rows, values).withColumn(column, filled).drop("_modes")
 
+    def tabulate(self, spark: SparkSession, values: FillValues) -> DataFrame:
+        """The learned statistics as rows of ``column_name``, ``source``, ``group_value``, ``text`` and ``number``."""
+        overall = (
+            {
+                "column_name": name,
+                "source": statistic,
+                "group_value": F.lit(None).cast("string"),
+                "text": F.lit(values.global_modes.get(name)).cast("string"),
+                "number": F.lit(values.medians.get(name)).cast("double"),
+            }
+            for statistic in (MEDIAN, GLOBAL_MODE)
+            for name in self._columns_using(statistic)
+        )
+        table = literal_rows(spark, overall)
+        if values.group_modes is not None:
+            wide = values.group_modes.select(F.col(self.group).alias("group_value"), "_modes.*")
+            per_group = wide.unpivot("group_value", None, "column_name", "text").withColumn("source", F.lit(GROUP_MODE))
+            table = table.unionByName(per_group, allowMissingColumns=True)
+        return table.dropna(how="all", subset=["text", "number"])
+
     def _with_group_modes(self, rows: DataFrame, values: FillValues) -> DataFrame:
         return rows if values.group_modes is None else join_on(rows, values.group_modes, [self.group], "left")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.numbers import middle_of
 from lintel.operators.nearest import nearest_earlier
 from lintel.sources.scratch import stage
@@ -27,6 +28,7 @@ def value_by_comparables(star: Star, k: int = 5, max_days: int = 365) -> DataFra
     )
 
 
+@query
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing valued from the five closest in surface of the past year with its location, type and rooms.
 

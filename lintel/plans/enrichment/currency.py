@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.money import parse_money
 from lintel.functions.numbers import positive
 from lintel.operators.dedup import first_per_key
@@ -39,6 +40,7 @@ def euro_prices(listings: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumns({"rate_date": rate_date, "rate": rate, "price_eur": F.col("amount") * rate})
 
 
+@query
 def price_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable bronze price in euros, with the rate that was used.
 

@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.geo import great_circle_km, is_on_earth, space_position_km
 from lintel.functions.text import lower_case
-from lintel.operators.bounds import within_bounds
 from lintel.operators.dedup import first_per_key
 from lintel.operators.joins import join_on, lookup
 from lintel.operators.proximity import neighbours, similar_spellings
-from lintel.plans.warehouse.rules import DEFAULT_AS_OF, MEASURED_COLUMNS, SilverRules
-from lintel.plans.warehouse.silver import filled_listings
+from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
+from lintel.plans.warehouse.silver import kept_listings
 from lintel.schema import CITY, PLACE
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import stage
@@ -60,10 +60,9 @@ def repair_cities(listings: DataFrame, directory: DataFrame, max_edits: int = 2)
 
 def misplaced_listings(bronze: DataFrame, directory: DataFrame, rules: SilverRules) -> DataFrame:
     """The silver listings whose city the directory knows only in other countries, and which names were filled in."""
-    filled = filled_listings(bronze, rules, [*CITY, *MEASURED_COLUMNS], source_suffix="_source")
+    silver = kept_listings(bronze, rules, CITY, source_suffix="_source")
     places = directory.select(*(lower_case(name).alias(f"_{name}") for name in CITY)).dropna()
     countries = places.groupBy("_city").agg(F.sort_array(F.collect_set("_country")).alias("countries"))
-    silver = filled.where(within_bounds(rules.bounds))
     known = lookup(silver.withColumns(_comparable(CITY)), countries, ["_city"], "inner")
     return known.where(~F.array_contains("countries", F.col("_country"))).select(
         "listing_id",
@@ -111,6 +110,7 @@ def _geocoded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(read_input(spark, data_dir, "mart_locations"), read_input(spark, data_dir, "postal_places"))
 
 
+@query
 def dim_location_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the location dimension with postal codes and coordinates added, and return it.
 
@@ -122,6 +122,7 @@ def dim_location_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+@query
 def city_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official name for every spelling of a city in bronze that is at most two edits away from one.
 
@@ -131,6 +132,7 @@ def city_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_cities(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "postal_places"))
 
 
+@query
 def country_conflicts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The silver listings whose city doesn't lie in their country, and whether filling a gap caused that.
 
@@ -141,6 +143,7 @@ def country_conflicts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return misplaced_listings(bronze, directory, SilverRules(as_of))
 
 
+@query
 def nearby_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply and price per square metre within three kilometres of each location, across all borders.
 

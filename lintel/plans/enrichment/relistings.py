@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.numbers import positive
 from lintel.operators.components import connected_components
 from lintel.operators.joins import join_on
@@ -95,6 +96,7 @@ def _links(cells: DataFrame, rule: LinkRule) -> DataFrame:
     return links.select(F.xxhash64(*_BLOCK).alias("block"), F.col("node").alias("a"), F.col("other.node").alias("b"))
 
 
+@query
 def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with the home that it is an offer of, which removing duplicates by id cannot see.
 

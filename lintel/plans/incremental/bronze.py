@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.dedup import first_per_key
 from lintel.plans.incremental.increments import date_increments
 from lintel.schema import BRONZE_SCHEMA, TEXT_COLUMNS
@@ -65,6 +66,7 @@ class IncrementalBronze:
         return count
 
 
+@query
 def bronze_incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Let the archived deliveries arrive over several ``runs`` of the loader, and summarize what bronze keeps.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.exact_sums import from_units, to_units, unit_exponent
 from lintel.functions.numbers import positive
 from lintel.plans.incremental.current import CurrentListings
 from lintel.plans.incremental.increments import date_increments
-from lintel.plans.warehouse.rules import convert, standardize
+from lintel.plans.warehouse.rules import clean
 from lintel.schema import CITY
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import scratch_folder
@@ -22,7 +23,7 @@ class CityStatistics:
     """Stored totals per city. They are exact integers, so a version that is taken away again leaves no trace."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.listings = CurrentListings(spark, f"{path}/listings", _city_and_measures)
+        self.listings = CurrentListings(spark, f"{path}/listings", clean, [*CITY, *_AVERAGES])
         self.totals = Table(spark, f"{path}/totals")
 
     def start(self, bronze: DataFrame) -> None:
@@ -49,11 +50,6 @@ class CityStatistics:
         return self.totals.read().groupBy(*CITY).agg(listing_count, *(mean(m).alias(a) for m, a in _AVERAGES.items()))
 
 
-def _city_and_measures(versions: DataFrame) -> DataFrame:
-    narrow = versions.select("listing_id", *CITY, *_AVERAGES, "ingestion_timestamp", "update_id", "is_withdrawn")
-    return convert(standardize(narrow))
-
-
 def _contributions(listings: DataFrame, sign: Column) -> DataFrame:
     """What each listing adds to its city, one row per measure; with a ``sign`` of -1, what it takes away."""
     values = listings.withColumn("listings", sign).unpivot([*CITY, "listings"], list(_AVERAGES), "measure", "value")
@@ -67,6 +63,7 @@ def _add_up(contributions: DataFrame) -> DataFrame:
     return totals.agg(F.sum("listings").alias("listings"), F.sum("units").alias("units")).where("listings <> 0")
 
 
+@query
 def city_stats_incremental(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Store the city statistics of bronze, adjust them by the change feed in ``increments`` steps, and return them.
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.numbers import finite
 from lintel.operators.joins import lookup
 from lintel.sources.inputs import read_input
@@ -37,6 +38,7 @@ def _clustered(facts: DataFrame) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
+@query
 def fact_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored facts by month and location, backfill the latest month, and return figures per month.
 

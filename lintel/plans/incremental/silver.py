@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.bounds import within_bounds
 from lintel.operators.impute import FillValues, add_up_counts
 from lintel.operators.joins import join_on
@@ -77,6 +78,7 @@ class IncrementalSilver:
         return {"as_of": self.rules.as_of.isoformat(), "fill_values": self.fill_values.version}
 
 
+@query
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, increments: int = 2, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

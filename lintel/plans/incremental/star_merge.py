@@ -8,13 +8,14 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.keys import surrogate_key
 from lintel.operators.columns import wall_clock
 from lintel.operators.dedup import first_per_key
 from lintel.operators.joins import join_on
 from lintel.plans.warehouse.gold import fact_table
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
-from lintel.plans.warehouse.silver import silver_rows
+from lintel.plans.warehouse.silver import kept_listings, silver_rows
 from lintel.schema import PLACE
 from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
@@ -65,8 +66,8 @@ def merge_facts(facts: KeyedTable, locations: Table, silver: DataFrame, batch: s
     """Insert or update the facts of silver's listings. Locations are merged first, so no fact is ever an orphan."""
     if batch in facts.batches():
         return
-    keys = merge_locations(locations, silver).select(*PLACE, "location_key")
-    located = join_on(fact_table(silver, carrying=PLACE).drop("location_key"), stage(keys), PLACE)
+    merge_locations(locations, silver)
+    located = join_on(fact_table(silver, carrying=PLACE).drop("location_key"), location_keys(locations.read()), PLACE)
     known = facts.read().selectExpr("listing_key", "'updated' AS outcome")
     rows = located.where("listing_key IS NOT NULL").join(known, "listing_key", "left").select(
         "listing_key",
@@ -87,16 +88,22 @@ def _stored_locations(spark: SparkSession, data_dir: str) -> Table:
     return locations
 
 
+@query
 def dim_location_merge(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge silver's locations into a copy of the stored location dimension, and say what became of each.
 
     A location is ``matched``, ``inserted`` with a key that nothing else has, or ``kept`` although silver has no
     listing there. Stored keys never change.
     """
-    silver = silver_rows(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))
-    return merge_locations(_stored_locations(spark, data_dir), silver)
+    silver, locations = in_parallel(
+        spark,
+        lambda: kept_listings(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of), PLACE),
+        lambda: _stored_locations(spark, data_dir),
+    )
+    return merge_locations(locations, silver)
 
 
+@query
 def fact_merge(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge silver's facts into a copy of the stored fact table, and return each fact with how it got there.
 

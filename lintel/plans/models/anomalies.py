@@ -13,14 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.text import names_where
-from lintel.operators.bounds import within_bounds
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
 from lintel.operators.sequences import with_rank
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
-from lintel.plans.warehouse.silver import filled_listings
+from lintel.plans.warehouse.silver import kept_listings
 from lintel.schema import CITY, NUMBER_COLUMNS
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import stage
@@ -47,7 +47,8 @@ SUSPICIOUS_SCORE = 5.0
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _NORMAL_IQR = 1.349
-_LOOKED_AT = (*CITY, "property_type", "energy_rating", *NUMBER_COLUMNS)
+_CATEGORIES = (*CITY, "property_type", "energy_rating")
+_LOOKED_AT = (*_CATEGORIES, *NUMBER_COLUMNS)
 
 
 def with_anomaly_scores(listings: DataFrame) -> DataFrame:
@@ -92,13 +93,13 @@ def _peer_norms(listings: DataFrame) -> DataFrame:
 
 def rank_anomalies(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     """Every silver listing with its score and ``anomaly_rank``, and which of its values were filled in."""
-    filled = filled_listings(bronze, rules, [*_LOOKED_AT, "listing_date"], source_suffix="_source")
+    silver = kept_listings(bronze, rules, _CATEGORIES, source_suffix="_source")
     filled_columns = names_where({name: F.col(f"{name}_source") != "given" for name in _LOOKED_AT})
-    silver = filled.where(within_bounds(rules.bounds))
     scored = with_anomaly_scores(silver.select("listing_id", *_LOOKED_AT, filled_columns.alias("filled_columns")))
     return with_rank(scored, [F.desc("anomaly_score"), "listing_id"], "anomaly_rank")
 
 
+@query
 def listing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """All silver listings ranked by how implausible their values are together, each with the main reason.
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.dedup import drop_repeated_keys
 from lintel.operators.regression import LinearModel
 from lintel.schema import COUNT_COLUMNS
@@ -67,6 +68,7 @@ def rate_properties(properties: DataFrame) -> DataFrame:
     )
 
 
+@query
 def energy_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted energy ratings for the stored properties that lack one, and for a held-out sample.
 

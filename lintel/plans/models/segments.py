@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.star import Star, weighted_count, weighted_mean
@@ -47,6 +48,7 @@ def with_segments(rows: DataFrame, features: Sequence[str], k: int = 4, starts:
     return best.transform(points).select(*rows.columns, segment.cast("int").alias("segment"))
 
 
+@query
 def neighborhood_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's profile and which of four market types it belongs to, from cheapest (0) to dearest (3).
 

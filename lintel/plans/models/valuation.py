@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.joins import join_on
 from lintel.operators.regression import LinearModel
 from lintel.schema import COUNT_COLUMNS, FEATURE_COLUMNS, PLACE
@@ -94,6 +95,7 @@ def valuation_listings(star: Star) -> DataFrame:
     return joined.where("listing_date IS NOT NULL").select(*columns)
 
 
+@query
 def price_valuation_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2023, 7, 1), model: Table | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.csv_text import first_record, header_names, plain_text, split_fields, split_records
 from lintel.schema import TEXT_COLUMNS
 from lintel.sources.inputs import read_input
@@ -47,6 +48,7 @@ def header_drift(files: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Dat
     return compared.where("drift IS NOT NULL")
 
 
+@query
 def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each delivered file has, and how many of them the loader has to repair.
 
@@ -56,6 +58,7 @@ def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_audit(read_input(spark, data_dir, "listing_files"))
 
 
+@query
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the headers of delivered files differ from the bronze table.
 

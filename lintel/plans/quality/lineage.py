@@ -7,17 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.money import parse_price, price_segment
+from lintel.functions.text import trimmed
 from lintel.operators.bounds import within_bounds
+from lintel.operators.impute import GROUP_MODE
 from lintel.operators.profile import profile_columns
-from lintel.operators.reshape import repeat_rows
+from lintel.operators.reshape import as_rows, repeat_rows
 from lintel.plans.quality.suite import MART_CHECKS, checked_tables
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, MEASURED_COLUMNS, SilverRules
-from lintel.plans.warehouse.silver import filled_listings, silver_rows
+from lintel.plans.warehouse.silver import filled_listings, kept_listings, typed_listings
 from lintel.schema import ATTRIBUTE_COLUMNS, PLACE
 from lintel.sources.inputs import read_input
 from lintel.sources.tables import scratch_table
 
+_CITY_MODE = "city_mode"
+
 
 def newest_rows(rows: DataFrame, layer: str, n: int = 10) -> DataFrame:
     """The ``n`` most recently loaded rows of a layer, numbered, in an order that doesn't depend on the input's."""
@@ -35,12 +40,30 @@ def value_sources(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     patterns = filled.groupBy(within_bounds(rules.bounds).alias("kept"), *sources).count()
     cells = patterns.unpivot(["kept", "count"], list(ATTRIBUTE_COLUMNS), "column_name", "source")
     return (
-        cells.replace("group_mode", "city_mode", "source")
+        cells.replace(GROUP_MODE, _CITY_MODE, "source")
         .groupBy("column_name", "source")
         .agg(F.sum("count").alias("listing_count"), F.expr("sum(IF(kept, count, 0)) AS kept_count"))
     )
 
 
+def fill_values(bronze: DataFrame, rules: SilverRules) -> DataFrame:
+    """Every median and mode with which silver fills gaps, as ``text_value`` or ``number_value``."""
+    learned = rules.imputer.fit(typed_listings(bronze, rules))
+    table = rules.imputer.tabulate(bronze.sparkSession, learned).replace(GROUP_MODE, _CITY_MODE, "source")
+    return table.withColumnsRenamed({"group_value": "city", "text": "text_value", "number": "number_value"})
+
+
+def unreadable_patterns(bronze: DataFrame, rules: SilverRules) -> DataFrame:
+    """The texts that cleaning turns into null although they are not blank, counted by column and ``pattern``."""
+    columns = [*MEASURED_COLUMNS, "parking"]
+    typed = rules.clean(bronze.select(*columns, F.struct(*columns).alias("texts")))
+    lost = typed.select(*(F.when(F.isnull(name), trimmed(f"texts.{name}")).alias(name) for name in columns))
+    cells = lost.select(as_rows({"column_name": F.lit(name), "text": F.col(name)} for name in columns))
+    pattern = F.regexp_replace(F.regexp_replace("text", "[0-9]+", "9"), r"\p{L}+", "a")
+    per_pattern = cells.where("text IS NOT NULL").groupBy("column_name", pattern.alias("pattern"))
+    return per_pattern.agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+
+
 def price_lineage(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     """Every bronze row with its price as text, as parsed and as it stands in the fact table, and its ``fate``.
 
@@ -63,6 +86,7 @@ def price_lineage(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     return winners.unionByName(losers, allowMissingColumns=True)
 
 
+@query
 def layer_preview(spark: SparkSession, data_dir: str, n: int = 10, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The newest rows of bronze and of silver, for debugging a run.
 
@@ -70,9 +94,11 @@ def layer_preview(spark: SparkSession, data_dir: str, n: int = 10, as_of: date =
     compared.
     """
     bronze = read_input(spark, data_dir, "raw_listings")
-    return newest_rows(bronze, "bronze", n).union(newest_rows(silver_rows(bronze, SilverRules(as_of)), "silver", n))
+    silver = kept_listings(bronze, SilverRules(as_of), ["property_type", *PLACE])
+    return newest_rows(bronze, "bronze", n).union(newest_rows(silver, "silver", n))
 
 
+@query
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a profile of every column of bronze and the stored star, and return it.
 
@@ -84,6 +110,7 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+@query
 def imputation_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How much of each silver column was delivered, and how much was filled in by which rule.
 
@@ -93,6 +120,27 @@ def imputation_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return value_sources(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))
 
 
+@query
+def silver_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that silver puts into gaps: each median, each overall mode, and the modes of every city.
+
+    They show up as spikes in any chart of the data, and this table tells such a spike from a real one. Among the city
+    modes, a null city stands for the listings that name none.
+    """
+    return fill_values(read_input(spark, data_dir, "raw_listings"), SilverRules(DEFAULT_AS_OF))
+
+
+@query
+def unreadable_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing a value that cleaning cannot read, with how many bronze rows each of them costs.
+
+    In a pattern, ``9`` stands for a run of digits and ``a`` for a run of letters, so ``85 m2`` is ``9 a9``. The
+    largest counts say which parsing rule to add next, or what to ask a supplier for.
+    """
+    return unreadable_patterns(read_input(spark, data_dir, "raw_listings"), SilverRules(DEFAULT_AS_OF))
+
+
+@query
 def price_lineage_trace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The way of every bronze price to the fact table, so that a questioned number can be explained.
 

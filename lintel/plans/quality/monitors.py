@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.text import is_blank, lower_case
 from lintel.operators.reshape import as_rows
 from lintel.schema import CATEGORY_COLUMNS, TEXT_COLUMNS
@@ -76,6 +77,7 @@ def distribution_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -
     return counts.agg(as_rows(map(figures, columns)))
 
 
+@query
 def quality_alerts_daily(spark: SparkSession, data_dir: str, alerts: Table | None = None) -> DataFrame:
     """The daily missing-value rates of the change feed. Alerting rows are added to the ``alerts`` table.
 
@@ -87,6 +89,7 @@ def quality_alerts_daily(spark: SparkSession, data_dir: str, alerts: Table | Non
     return rates
 
 
+@query
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the categories of the change feed have moved from those of bronze, on which the fill values rest.
 

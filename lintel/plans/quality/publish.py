@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.checks import Check, ChecksFailed, Tables, with_broken_checks
 from lintel.operators.reshape import literal_rows
 from lintel.plans.quality.suite import MART_FACT_CHECKS, checked_tables
@@ -57,6 +58,7 @@ class CheckedRows:
         target.replace(rows.drop("broken_checks"))
 
 
+@query
 def quality_gated_publish(spark: SparkSession, data_dir: str, policies: Sequence[str] = POLICIES) -> DataFrame:
     """Publish the stored facts under each policy to a target of its own, and count what ended up where.
 

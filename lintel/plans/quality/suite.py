@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.checks import (
     Check,
     Tables,
@@ -87,6 +88,7 @@ def repeated_keys(tables: Tables, check: Check) -> DataFrame:
     return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
 
 
+@query
 def quality_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = tuple(MART_CHECKS)) -> DataFrame:
     """The number of failures of every declared check on bronze and the stored star.
 
@@ -96,6 +98,7 @@ def quality_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] =
     return count_failures(checked_tables(spark, data_dir, checks), checks)
 
 
+@query
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that fail a uniqueness check. ``distinct_rows`` is 1 for mere copies and more for conflicts.
 
@@ -106,6 +109,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, *(partial(repeated_keys, tables, check) for check in checks)))
 
 
+@query
 def check_row_rules(spark: SparkSession, data_dir: str, rules: Sequence[Check] = tuple(MART_ROW_RULES)) -> DataFrame:
     """Every fact row once for each row rule that it breaks.
 
@@ -116,6 +120,7 @@ def check_row_rules(spark: SparkSession, data_dir: str, rules: Sequence[Check] =
     return flagged.select(F.explode("broken_checks").alias("rule_name"), "*").drop("broken_checks", *AUDIT_COLUMNS)
 
 
+@query
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row once for each of its keys that is absent from the dimension.
 

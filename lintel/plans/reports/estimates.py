@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.text import is_blank, lower_case
 from lintel.operators.dedup import top_per_key
 from lintel.operators.joins import join_on
@@ -102,16 +103,18 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
     return join_on(drawn, sizes, [stratum]).select(stratum, "draw_no", "stratum_size", key)
 
 
+@query
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the six medians with which silver fills gaps.
 
     One pass and a sketch per column replace the count of every distinct value. The rank of each estimate is within
     0.05% of the middle.
     """
-    typed = convert(latest_versions(read_input(spark, data_dir, "raw_listings")).select(*NUMBER_COLUMNS))
+    typed = convert(latest_versions(read_input(spark, data_dir, "raw_listings"), NUMBER_COLUMNS))
     return estimated_medians(typed, NUMBER_COLUMNS)
 
 
+@query
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price ranges of every city, every country and the whole market.
 
@@ -120,6 +123,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_price_ranges(Star.read(spark, data_dir))
 
 
+@query
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the listing ids of each month, and estimate from those how many each period saw.
 
@@ -132,6 +136,7 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_ids_by_period(summaries.read())
 
 
+@query
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant values in bronze's most varied columns: mode candidates, placeholder ids and hot keys.
 
@@ -140,12 +145,13 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_values(read_input(spark, data_dir, "raw_listings"), ["listing_id", "city", "neighborhood", "price"])
 
 
+@query
 def stratified_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
     """A repeatable random sample of the listings of every city, for checking the cleaning by hand.
 
     Each city gives ``size`` listings, or all it has, so that small cities and misspelled names are looked at too.
     Another ``seed`` gives another sample.
     """
-    listings = latest_versions(read_input(spark, data_dir, "raw_listings").where("listing_id IS NOT NULL"))
+    listings = latest_versions(read_input(spark, data_dir, "raw_listings").where("listing_id IS NOT NULL"), ["city"])
     population = stage(listings.select(lower_case("city").alias("city"), "listing_id"))
     return stratified_sample(population, "city", "listing_id", size, seed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import with_quantiles
 from lintel.operators.reshape import repeat_rows, union_all
@@ -69,6 +70,7 @@ def _describe_prices(remaining: DataFrame, deviations: float) -> DataFrame:
     )
 
 
+@query
 def local_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose price per square metre is far from that of their city and property type.
 
@@ -77,6 +79,7 @@ def local_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return beyond_fences(Star.read(spark, data_dir))
 
 
+@query
 def iterative_price_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's plausible range of prices per square metre, found by removing extremes again and again.
 

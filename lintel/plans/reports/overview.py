@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.money import price_segment
 from lintel.functions.numbers import finite
 from lintel.operators.reshape import at_levels
@@ -80,6 +81,7 @@ def _share_of(*group: str) -> Column:
     return F.col("listing_count") / F.sum("listing_count").over(Window.partitionBy(*group))
 
 
+@query
 def star_join_export(spark: SparkSession, data_dir: str, target: Table | None = None) -> DataFrame:
     """Export the star as one wide table that neither loses nor multiplies facts, and return the exported rows.
 
@@ -90,6 +92,7 @@ def star_join_export(spark: SparkSession, data_dir: str, target: Table | None =
     return target.read()
 
 
+@query
 def listings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of listings in each country, largest first.
 
@@ -99,6 +102,7 @@ def listings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_ranking(Star.read(spark, data_dir))
 
 
+@query
 def avg_price_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean asking price of each property type, and how many listings it rests on.
 
@@ -108,6 +112,7 @@ def avg_price_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_prices(Star.read(spark, data_dir))
 
 
+@query
 def segment_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each price segment overall, by country, by property type and by both.
 
@@ -116,6 +121,7 @@ def segment_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_mix(Star.read(spark, data_dir))
 
 
+@query
 def days_on_market_bands(spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF) -> DataFrame:
     """How long the listings of each property type have been on the market.
 

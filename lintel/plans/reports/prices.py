@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.dates import month_number
 from lintel.operators.dedup import top_per_key
 from lintel.operators.joins import join_on
@@ -132,6 +133,7 @@ def _median_unit_prices(rows: DataFrame, *keys: str) -> DataFrame:
     return quantiles(rows, keys, F.col("unit_price"), {"median_unit_price": 0.5}, "weight", "listing_count")
 
 
+@query
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean and median prices for the whole market and for each country, city and neighborhood.
 
@@ -140,6 +142,7 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return geographic_rollup(Star.read(spark, data_dir))
 
 
+@query
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly median price per square metre, relative to the month and to the year before.
 
@@ -148,6 +151,7 @@ def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(Star.read(spark, data_dir))
 
 
+@query
 def rolling_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's new listings per day, with their count and price per square metre over the last 90 days.
 
@@ -156,6 +160,7 @@ def rolling_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_unit_price(Star.read(spark, data_dir))
 
 
+@query
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three neighborhoods of each city with the highest median price per square metre.
 
@@ -164,6 +169,7 @@ def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return dearest_neighborhoods(Star.read(spark, data_dir))
 
 
+@query
 def feature_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each condition, heating, parking and energy rating is worth against peers of the same place and type.
 
@@ -173,6 +179,7 @@ def feature_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_premiums(Star.read(spark, data_dir))
 
 
+@query
 def location_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarterly price index per country that neither outliers nor a changing mix of locations distort.
 

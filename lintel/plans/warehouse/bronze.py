@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.columns import wall_clock
 from lintel.operators.dedup import collapse_copies
 from lintel.plans.warehouse.layout import Warehouse, require_settings
@@ -68,6 +69,7 @@ def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+@query
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered CSV files into a new bronze table and return its rows.
 
@@ -79,6 +81,7 @@ def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("bronze").read()
 
 
+@query
 def bronze_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze without exact copies: each distinct record once, with its first load time and its number of copies.
 

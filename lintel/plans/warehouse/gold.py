@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.dates import date_key, day_of_week, is_weekend
 from lintel.functions.keys import surrogate_key
 from lintel.functions.money import price_segment
@@ -129,6 +130,7 @@ def _built_table(spark: SparkSession, data_dir: str, as_of: date, name: str) ->
     return warehouse_with_gold(spark, data_dir, as_of, [name]).table(name).read().drop("created_at")
 
 
+@query
 def gold_dim_time(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store the time dimension, and return its rows.
 
@@ -138,6 +140,7 @@ def gold_dim_time(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return _built_table(spark, data_dir, as_of, "dim_time")
 
 
+@query
 def gold_dim_location(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store the location dimension, and return its rows.
 
@@ -147,6 +150,7 @@ def gold_dim_location(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return _built_table(spark, data_dir, as_of, "dim_location")
 
 
+@query
 def gold_dim_property(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store the property dimension, and return its rows.
 
@@ -155,6 +159,7 @@ def gold_dim_property(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return _built_table(spark, data_dir, as_of, "dim_property")
 
 
+@query
 def gold_fact_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store the fact table, and return its rows.
 
@@ -164,6 +169,7 @@ def gold_fact_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return _built_table(spark, data_dir, as_of, "fact_listings")
 
 
+@query
 def gold_star_build(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store all four gold tables, and return each listing with its main attributes from all of them.
 

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.operators.checks import ChecksFailed, count_failures
 from lintel.operators.columns import utc_now
 from lintel.plans.quality.suite import WAREHOUSE_CHECKS
@@ -48,6 +49,7 @@ class Refresh:
     bronze: DataFrame | None = None
     drop_copies: bool = False
     keep_unknown_columns: bool = False
+    keep_outliers: bool = False
     stop_on_failed_checks: bool = False
     retries: int = 1
     retry_delay_seconds: float = 0
@@ -107,7 +109,7 @@ class Refresh:
             )
         elif layer == "silver":
             bronze = warehouse.table("bronze").read() if self.bronze is None else self.bronze
-            build_silver(warehouse, bronze, self.rules)
+            build_silver(warehouse, bronze, self.rules, keep_outliers=self.keep_outliers)
         else:
             check_warehouse(warehouse, self.bronze)
 
@@ -181,6 +183,7 @@ def segment_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@query
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run all layers from the delivered CSV files, and report row counts and check failures.
 
@@ -190,6 +193,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, as_of: date = DEF
     return full_refresh(spark, restored_landing_folder(spark, data_dir), Warehouse.in_scratch(spark).root, as_of)
 
 
+@query
 def warehouse_resume(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """A recovery drill: stop a run with half of gold stored, start it again, and return the totals of the result.
 

@@ -58,6 +58,11 @@ def convert(rows: DataFrame, price_noise: str = PRICE_NOISE, date_formats: Seque
     return apply_rules(rows, rules)
 
 
+def clean(rows: DataFrame) -> DataFrame:
+    """Standardize and type the listing columns that ``rows`` has, by the default rules."""
+    return convert(standardize(rows))
+
+
 @dataclass(frozen=True)
 class SilverRules:
     """The rules of one silver build. ``as_of`` stands for today, so that a build can be repeated exactly."""
@@ -68,7 +73,7 @@ class SilverRules:
     date_formats: Sequence[str] = DATE_FORMATS
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        """Standardize and type the listing columns that ``rows`` has."""
+        """Standardize and type the listing columns that ``rows`` has, with these price and date rules."""
         return convert(standardize(rows), self.price_noise, self.date_formats)
 
     @property

@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.numbers import round_cents
 from lintel.operators.bounds import broken_bounds, within_bounds
 from lintel.operators.columns import wall_clock
@@ -23,20 +24,36 @@ from lintel.sources.inputs import read_input
 from lintel.sources.scratch import scratch_scope, stage
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
-    """The most recently loaded row of each listing id."""
-    return keep_latest(bronze, ["listing_id"], "ingestion_timestamp")
+def tie_breakers(columns: Sequence[str]) -> Sequence[str]:
+    """The attributes that it takes to settle ``columns`` among versions that were loaded together.
 
+    Such versions are compared from left to right, so attributes after the last wanted one cannot change the outcome.
+    They need be neither read nor shuffled.
+    """
+    wanted = [position for position, name in enumerate(ATTRIBUTE_COLUMNS, 1) if name in columns]
+    return ATTRIBUTE_COLUMNS[: max(wanted, default=0)]
+
+
+def latest_versions(bronze: DataFrame, columns: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+    """Id, ``columns`` and load time of the most recently loaded row of each listing id."""
+    latest = keep_latest(_contenders(bronze, columns), ["listing_id"], "ingestion_timestamp")
+    return latest.select("listing_id", *columns, "ingestion_timestamp")
+
+
+def first_versions(bronze: DataFrame, columns: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+    """Id, ``columns`` and load time of the first loaded row of each listing id, and its other rows' number."""
+    first = keep_earliest(_contenders(bronze, columns), ["listing_id"], "ingestion_timestamp")
+    return first.select("listing_id", *columns, "ingestion_timestamp", "removed_rows")
 
-def first_versions(bronze: DataFrame) -> DataFrame:
-    """The first loaded row of each listing id, with the number of its other rows as ``removed_rows``."""
-    return keep_earliest(bronze, ["listing_id"], "ingestion_timestamp")
+
+def _contenders(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return bronze.select("listing_id", *dict.fromkeys([*tie_breakers(columns), *columns]), "ingestion_timestamp")
 
 
 def typed_listings(bronze: DataFrame, rules: SilverRules, columns: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Id, load time and ``columns`` of one version per listing, standardized and typed, with the gaps still open."""
-    versions = first_versions(bronze) if rules.keep_first_version else latest_versions(bronze)
-    return rules.clean(versions.select("listing_id", *columns, "ingestion_timestamp"))
+    pick = first_versions if rules.keep_first_version else latest_versions
+    return rules.clean(pick(bronze, columns).drop("removed_rows"))
 
 
 def filled_listings(
@@ -48,6 +65,14 @@ def filled_listings(
     return imputer.fill(typed, imputer.fit(typed), source_suffix)
 
 
+def kept_listings(
+    bronze: DataFrame, rules: SilverRules, categories: Sequence[str], source_suffix: str | None = None
+) -> DataFrame:
+    """Silver's listings with their unrounded measures and only some ``categories``, for jobs that need no more."""
+    filled = filled_listings(bronze, rules, [*categories, *MEASURED_COLUMNS], source_suffix)
+    return filled.where(within_bounds(rules.bounds))
+
+
 def with_metrics(filled: DataFrame, as_of: date, *extra: Column) -> DataFrame:
     """The silver columns. Metrics are taken from the unrounded values; only then do sizes become whole numbers."""
     whole = {name: F.round(name).try_cast("int").alias(name) for name in ("surface_m2", *COUNT_COLUMNS)}
@@ -85,16 +110,24 @@ def silver_rows(bronze: DataFrame, rules: SilverRules) -> DataFrame:
 
 
 def build_silver(
-    warehouse: Warehouse, bronze: DataFrame, rules: SilverRules, processed_at: datetime | None = None
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    rules: SilverRules,
+    *,
+    processed_at: datetime | None = None,
+    keep_outliers: bool = False,
 ) -> None:
-    """Replace the stored silver table."""
+    """Replace the stored silver table and, with ``keep_outliers``, the table of the listings that it leaves out."""
     with scratch_scope():
-        rows = silver_rows(bronze, rules).withColumn("processed_at", wall_clock(processed_at))
+        filled = filled_listings(bronze, rules)
+        if keep_outliers:
+            warehouse.table("outliers").replace(unrealistic_listings(filled, rules))
+        rows = realistic_listings(filled, rules).withColumn("processed_at", wall_clock(processed_at))
         warehouse.table("silver").replace(rows, notes={"as_of": rules.as_of.isoformat()})
 
 
 def quarantine_outliers(warehouse: Warehouse, bronze: DataFrame, rules: SilverRules) -> None:
-    """Replace the stored table of listings that silver leaves out."""
+    """Replace the stored table of listings that silver leaves out, without building silver."""
     with scratch_scope():
         filled = filled_listings(bronze, rules, MEASURED_COLUMNS)
         warehouse.table("outliers").replace(unrealistic_listings(filled, rules))
@@ -107,6 +140,7 @@ def warehouse_with_silver(spark: SparkSession, data_dir: str, as_of: date) -> Wa
     return warehouse
 
 
+@query
 def silver_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build and store silver, and return its rows.
 
@@ -116,6 +150,7 @@ def silver_listings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return warehouse_with_silver(spark, data_dir, as_of).table("silver").read().drop("processed_at")
 
 
+@query
 def outlier_flags(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Store the listings that silver drops as unrealistic, with every rule they break, and return them.
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.dates import ANY_TIME, parse_date
 from lintel.functions.money import parse_money
 from lintel.functions.numbers import positive
@@ -45,6 +46,7 @@ def with_normalized_dates(rows: DataFrame, text: str, date_formats: Sequence[str
     )
 
 
+@query
 def dedup_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded version of each listing.
 
@@ -54,6 +56,7 @@ def dedup_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(read_input(spark, data_dir, "raw_listings"))
 
 
+@query
 def dedup_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing as it was first loaded, and how many later rows that leaves out.
 
@@ -62,6 +65,7 @@ def dedup_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_versions(read_input(spark, data_dir, "raw_listings"))
 
 
+@query
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and places of every bronze row in their standard spelling.
 
@@ -72,6 +76,7 @@ def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(bronze.select("listing_id", *CATEGORY_COLUMNS, "ingestion_timestamp"))
 
 
+@query
 def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers, price and date of every bronze row as typed values.
 
@@ -82,6 +87,7 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert(bronze.select("listing_id", *MEASURED_COLUMNS, "ingestion_timestamp"))
 
 
+@query
 def parse_price_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze price split into amount and currency, which saves prices that the plain conversion loses.
 
@@ -91,6 +97,7 @@ def parse_price_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.withColumns(parse_money(F.col("raw_price"))._asdict())
 
 
+@query
 def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze date read by the full list of formats, marking those in which day and month could be swapped.
 
@@ -100,6 +107,7 @@ def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_normalized_dates(dates, "raw_date")
 
 
+@query
 def impute_numeric_median(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each listing's numbers with gaps filled by exact medians, and its date filled by the as-of date.
 
@@ -110,6 +118,7 @@ def impute_numeric_median(spark: SparkSession, data_dir: str, as_of: date = DEFA
     return filled_listings(bronze, SilverRules(as_of), MEASURED_COLUMNS).drop("ingestion_timestamp")
 
 
+@query
 def impute_mode_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's categories with gaps filled by its city's most common value, the overall one, or a constant.
 
@@ -120,6 +129,7 @@ def impute_mode_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_listings(bronze, SilverRules(DEFAULT_AS_OF), CATEGORY_COLUMNS).drop("ingestion_timestamp")
 
 
+@query
 def impute_local_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's surface and price, filled from listings of the same city and type where there are enough.
 

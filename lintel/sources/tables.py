@@ -9,9 +9,11 @@ A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells a
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +48,9 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of commits so far; 0 for a table that does not exist."""
-        return max((int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")), default=0)
+        """The number of commits so far, or 0. It is found by bisection, since a stream makes too many to list."""
+        beyond = next(2**n for n in count() if not self._log.exists(_commit_file(2**n)))
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._log.exists(_commit_file(n)))
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -133,11 +136,11 @@ class Table:
 
     def _publish(self, commit: _Commit) -> None:
         commit.version += 1
-        self._log.write_json(f"{commit.version:08d}.json", asdict(commit))
+        self._log.write_json(_commit_file(commit.version), asdict(commit))
 
     def _load(self, version: int | None = None) -> _Commit:
         version = version or self.version
-        return _Commit(**self._log.read_json(f"{version:08d}.json")) if version else _Commit()
+        return _Commit(**self._log.read_json(_commit_file(version))) if version else _Commit()
 
     def _load_existing(self, version: int | None = None) -> _Commit:
         commit = self._load(version)
@@ -211,5 +214,9 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
     return Table(spark, scratch_folder(spark, purpose))
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RETIRED, F.lit(False))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lintel.catalog import query
 from lintel.operators.bounds import broken_bounds
 from lintel.operators.impute import FillValues
 from lintel.operators.reshape import union_all
@@ -103,6 +104,7 @@ class CleanAndQuarantine(MergingJob):
         return union_all(table.read() for table in self.routes.values()).drop("batch_date")
 
 
+@query
 def stream_listing_upsert(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Stream the change feed into a table of each listing's newest version, and return that table.
 
@@ -112,6 +114,7 @@ def stream_listing_upsert(spark: SparkSession, data_dir: str, waves: int = 3) ->
     return replay_feed(LiveListings.in_scratch(spark), data_dir, waves)
 
 
+@query
 def stream_dedup_updates(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Stream the change feed into a table that has each distinct change once, and return that table.
 
@@ -120,6 +123,7 @@ def stream_dedup_updates(spark: SparkSession, data_dir: str, waves: int = 3) ->
     return replay_feed(DistinctChanges.in_scratch(spark), data_dir, waves)
 
 
+@query
 def stream_clean_and_quarantine(
     spark: SparkSession, data_dir: str, waves: int = 3, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

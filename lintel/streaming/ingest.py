@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lintel.catalog import query
 from lintel.plans.incremental.increments import date_increments
 from lintel.schema import BRONZE_SCHEMA, TEXT_COLUMNS
 from lintel.sources.inputs import read_input
@@ -42,6 +43,7 @@ class CsvIngest(StreamJob):
                 self.bronze.append(records, batch=f"batch-{batch_id}")
 
 
+@query
 def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Let the archived deliveries land in ``waves``, restarting the stream for each, and return the bronze rows.
 

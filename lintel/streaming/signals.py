@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.catalog import query
 from lintel.functions.money import parse_price
 from lintel.functions.text import is_blank, lower_case
 from lintel.operators.joins import join_on
@@ -157,6 +158,7 @@ class LateArrivals(DailyJob):
         return self.days.read().drop("newest")
 
 
+@query
 def stream_city_activity(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Stream the change feed into seven-day counts of updates and withdrawals per city, and return them.
 
@@ -166,6 +168,7 @@ def stream_city_activity(spark: SparkSession, data_dir: str, waves: int = 3) ->
     return replay_feed(CityActivity.in_scratch(spark), data_dir, waves)
 
 
+@query
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Stream the change feed, and return the alerts raised for prices that fell by five percent or more.
 
@@ -175,6 +178,7 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str, waves: int = 3)
     return replay_feed(PriceDropAlerts.in_scratch(spark), data_dir, waves)
 
 
+@query
 def stream_late_arrivals(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Stream the change feed, and return for each delivery day how many of its updates came late.
 

@@ -27,7 +27,7 @@ CATEGORIES = {
 }
 DIRT = {
     "property_type": ["Apt.", "\thouse"],
-    "city": ["Avonn", "Aovn", "A", "saint orve", "x=y`z_w", "\U0001f3e0 ville", "Ａvon"],
+    "city": ["Avonn", "Aovn", "A", "saint\xa0orve", "x=y`z_w", "\U0001f3e0 ville", "Ａvon"],
     "neighborhood": ['say "hi"\nagain', "long advert " * 300],
     "surface_m2": ["19.6", "1000.4", "20", "85 m2", "NaN", "85d", "1.2e2", ".5e2", "1e999", "-0", "70\n", "٧٠"],
     "num_rooms": ["2.5", "+3", "10.4", "10.5", "two", "1e1", "-0.5", "99999999999", "1e30", "1e-999999999"],
@@ -114,7 +114,7 @@ def _update(rng, update_id):
     delivered = datetime(2026, 4, 1) + timedelta(rng.choice([0, 1, 2, 3, 5, 8, 20, 21, 40, 41, 42, 95]))
     version = _version(rng, delivered + timedelta(_sometimes(rng, 0, [9], 0.01)), _sometimes(rng, 1, [15, 200], 0.4))
     if rng.random() < 0.5:
-        version |= {"price": rng.choice(["95000", "100000"]), "condition": "good", "heating_type": None, "energy_rating": "C"}
+        version.update(price=rng.choice(["95000", "100000"]), condition="good", heating_type=None, energy_rating="C")
     return {**version, "update_id": update_id, "batch_date": delivered.date(), "is_withdrawn": rng.random() < 0.15}
 
 
@@ -126,7 +126,7 @@ def _delivery(rng, file_id):
     for record in (_record(rng) for _ in range(max(file_id - 1, 0) * 8)):
         fields = [record.get(name) for name in names]
         writer.writerow(_sometimes(rng, fields, [fields[:4], [*fields, "surplus", ""], [], ["  "]], 0.2))
-    content = rng.choice(["", "﻿", "﻿\n"]) + text.getvalue()[: rng.choice([None, -1])]
+    content = rng.choice(["", "\ufeff", "\ufeff\n"]) + text.getvalue()[: rng.choice([None, -1])]
     return {
         "file_id": file_id,
         "file_name": rng.choice(["a.csv", "A.csv", "é/[x]*.csv", "", f"{file_id}.csv"]),
@@ -171,7 +171,8 @@ def _location(rng, key):
 
 
 def _day(rng, key):
-    return _stored(rng, time_key=key, listing_date=date(2021, 7, 1) + timedelta(5 * key + _sometimes(rng, 0, [1, 40], 0.2)))
+    day = date(2021, 7, 1) + timedelta(5 * key + _sometimes(rng, 0, [1, 40], 0.2))
+    return _stored(rng, time_key=key, listing_date=day)
 
 
 def _place(rng, place_id):

@@ -1,15 +1,20 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lintel.schema import INPUT_SCHEMAS
+from lintel.sources.tables import Table
 from lintel.sql import equivalent_sql
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -50,13 +55,20 @@ def update(update_id, listing_id, delivered, captured, withdrawn=False, **fields
 def arrow_table(schema, rows):
     """``schema`` is an input table's name or DDL; ``rows`` are tuples or dicts, with absent fields null."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
+def evaluate(spark, function, inputs, kind="string"):
+    """What a column function gives for each of ``inputs``, as a dict."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in inputs]).repartition(1)
+    return dict(rows.select("value", function(F.col("value"))).collect())
+
+
 def tuples(rows, *columns):
     """The rows of a DataFrame in a fixed order."""
     return sorted((tuple(row) for row in (rows.select(*columns) if columns else rows).collect()), key=_order)
@@ -87,6 +99,34 @@ def assert_matches_sql(result, name, data_dir):
     assert_same_rows(result.collect(), expected)
 
 
+def edit_distance(a, b):
+    """The Levenshtein distance in code points, by the textbook method."""
+    row = list(range(len(b) + 1))
+    for n, letter in enumerate(a, 1):
+        above, row = row, [n]
+        for m, other in enumerate(b):
+            row.append(min(row[m] + 1, above[m + 1] + 1, above[m] + (letter != other)))
+    return row[-1]
+
+
+class Crash(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def crash_on_commit(table):
+    """Expect the block to fail at the worst moment: with the files of ``table`` written, but not yet committed."""
+    publish = Table._publish
+
+    def publish_or_crash(self, commit):
+        if self.path == table.path:
+            raise Crash(f"crashed on {table.path}")
+        publish(self, commit)
+
+    with patch.object(Table, "_publish", publish_or_crash), pytest.raises(Exception, match="crashed on"):
+        yield
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))

@@ -5,38 +5,69 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lintel.catalog import queries
+from lintel.operators.skew import HOT_GROUP_SETTING
+from lintel.sources.csv_files import WHOLE_FILE_SETTING
 from lintel.sql import has_equivalent_sql
 from tests.helpers import assert_matches_sql
 
-STATED = sorted(name for name in queries() if has_equivalent_sql(name))
-UNSTATED = sorted(set(queries()) - set(STATED))
+QUERIES = queries()
+STATED = sorted(name for name in QUERIES if has_equivalent_sql(name))
+UNSTATED = sorted(set(QUERIES) - set(STATED))
+
+# Limits so low that the awkward tables take the routes meant for hot groups and huge files, and who has such routes.
+AS_IF_HUGE = {HOT_GROUP_SETTING: "20", WHOLE_FILE_SETTING: "5000"}
+ROUTED = [
+    "asking_price_changes",
+    "bronze_csv_load",
+    "feature_price_premium",
+    "impute_local_median",
+    "listing_history_scd2",
+    "local_price_outliers",
+    "location_adjusted_price_index",
+    "market_rollup",
+    "relisting_clusters",
+    "silver_listings",
+    "stream_csv_ingest",
+    "stream_price_drop_alerts",
+    "top_neighborhoods",
+]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, awkward_dir, empty_dir):
-    """Start the selected queries side by side; on small tables each one alone leaves most cores idle."""
-    folders, functions = {"ordinary": data_dir, "awkward": awkward_dir, "empty": empty_dir}, queries()
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): (
-            pool.submit(functions[case["name"]], spark.newSession(), folders[case["tables"]]),
-            folders[case["tables"]],
-        )
-        for case in selected
-    }
+def outcomes(request, spark, data_dir, awkward_dir, empty_dir):
+    """Run the selected cases side by side; on small tables each one alone leaves most cores idle."""
+    folders = {"ordinary": data_dir, "awkward": awkward_dir, "as-if-huge": awkward_dir, "empty": empty_dir}
+
+    def run(name, tables):
+        session = spark.newSession()
+        for key, value in AS_IF_HUGE.items() if tables == "as-if-huge" else ():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folders[tables])
+        return assert_matches_sql(result, name, folders[tables]) if name in STATED else result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_sql(results, name, tables):
-    running, folder = results[name, tables]
-    assert_matches_sql(running.result(), name, folder)
+def test_query_returns_the_rows_of_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["as-if-huge"])
+@pytest.mark.parametrize("name", ROUTED)
+def test_routes_for_large_data_return_the_rows_of_the_same_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_without_sql_copes_with_empty_tables(results, name, tables):
-    rows = results[name, tables][0].result().collect()
-    assert all(row.value_count == 0 for row in rows) if name == "approx_imputation_medians" else rows == []
+def test_query_without_sql_copes_with_empty_tables(outcomes, name, tables):
+    rows = outcomes[name, tables].result()
+    if name == "approx_imputation_medians":
+        assert [(row.value_count, row.approx_median) for row in rows] == [(0, None)] * 6
+    else:
+        assert rows == []
