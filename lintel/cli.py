@@ -19,6 +19,7 @@ from lintel.plans.incremental.city_stats import CityStatistics
 from lintel.plans.incremental.current import CurrentListings
 from lintel.plans.incremental.history import ListingHistory
 from lintel.plans.incremental.silver import IncrementalSilver
+from lintel.plans.quality.suite import WAREHOUSE_CHECKS, measure_checks
 from lintel.plans.warehouse.layout import NAMESPACE_LAYERS, MissingSettings, Warehouse, require_settings
 from lintel.plans.warehouse.refresh import LAYERS, Refresh
 from lintel.plans.warehouse.rules import ALL_DATE_FORMATS, DATE_FORMATS, SilverRules
@@ -46,13 +47,13 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if checks stopped a run and 2 if settings are missing."""
+    """Run a command. The exit status is 1 if checks stopped a run and 2 if a setting or table is missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lintel").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (ChecksFailed, MissingSettings) as error:
+    except (ChecksFailed, MissingSettings, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1 if isinstance(error, ChecksFailed) else 2
     return 0
@@ -72,6 +73,7 @@ def _refresh(args: argparse.Namespace) -> None:
         drop_copies=args.drop_copies,
         keep_unknown_columns=args.keep_unknown_columns,
         keep_outliers=args.keep_outliers,
+        checks=WAREHOUSE_CHECKS + (measure_checks("fact_listings") if args.check_measures else []),
         stop_on_failed_checks=args.stop_on_failed_checks,
         retry_delay_seconds=args.retry_delay,
         **({"run_id": args.run_id} if args.run_id else {}),
@@ -184,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-outliers": "store the listings that silver drops, with the reasons",
         "--strip-currency-signs": "also read prices that are written with a currency sign",
         "--all-date-formats": "also read day-first and slashed ISO dates",
+        "--check-measures": "also check that prices and surfaces are above zero",
         "--stop-on-failed-checks": "exit with status 1 if a check fails",
         "--register": "point catalog views at the stored tables",
     }

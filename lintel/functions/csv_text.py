@@ -11,25 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^,\r\n]*+'
+_RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def plain_text(content: Column) -> Column:
-    """A file's content without its byte-order mark and with every line break as LF."""
-    return F.regexp_replace(F.regexp_replace(content, "\\A\ufeff", ""), "\r\n?", "\n")
+def split_records(content: Column) -> Column:
+    """The records of a file. A byte-order mark and empty lines are skipped; a line of spaces is a record."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def split_records(text: Column) -> Column:
-    """The records of a text with LF line breaks. Empty lines are skipped; a line of spaces is a record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def first_record(text: Column) -> Column:
-    """The first record, or null if there is none."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+def first_record(content: Column) -> Column:
+    """The first record of a file, or null if it has none. The others are not split."""
+    return F.regexp_substr(content, F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -39,9 +34,9 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field."""
+    """The value of a field, with every line break as LF."""
     inner = F.replace(F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(inner, "\r\n?", "\n")).otherwise(field)
 
 
 def header_names(record: Column) -> Column:

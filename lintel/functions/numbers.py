@@ -55,7 +55,8 @@ def round_cents(number: Column) -> Column:
     Binary noise is rounded off first, so that a quotient or mean that is exactly half a cent always goes up,
     whatever the order of summation was.
     """
-    return F.round(F.round(number, 8), 2)
+    cents = F.rint(F.abs(number) * 1e8) / 1e6
+    return F.when(cents < 2**52, F.signum(number) * F.floor(cents + 0.5) / 100).otherwise(number)
 
 
 def middle_of(numbers: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows, literal_rows
+from lintel.operators.skew import Groups
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.tables import Table
@@ -156,7 +157,8 @@ class Imputer:
     def _medians(self, counts: DataFrame) -> dict[str, float]:
         if not self._columns_using(MEDIAN):
             return {}
-        per_column = quantiles(counts, ["column_name"], F.col("number"), {"median": 0.5}, "occurrences")
+        columns = Groups.by_total(counts, ["column_name"])
+        per_column = quantiles(counts, columns, F.col("number"), {"median": 0.5}, "occurrences")
         return dict(per_column.select("column_name", "median").collect())
 
     def _global_modes(self, counts: DataFrame) -> dict[str, str]:

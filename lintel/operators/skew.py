@@ -29,10 +29,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping keys, and the key values whose groups are hot (``None`` if no group is).
-
-    ``all_hot`` says that the rows at hand have been narrowed to the hot groups already.
-    """
+    """Grouping keys, and which groups are hot: all of them, those listed in the table ``hot``, or else none."""
 
     keys: tuple[str, ...]
     hot: DataFrame | None
@@ -49,6 +46,15 @@ class Groups:
         hot = stage(groups.where(F.col(size) > hot_group_rows(groups.sparkSession)).select(*keys))
         return cls(tuple(keys), None if hot.isEmpty() else hot)
 
+    @classmethod
+    def by_total(cls, stored: DataFrame, keys: Sequence[str]) -> Groups:
+        """For groups that are few: take all as hot if the table is large, which stored files tell without a scan."""
+        return cls(tuple(keys), None, all_hot=stored.count() > hot_group_rows(stored.sparkSession))
+
+    @property
+    def any_hot(self) -> bool:
+        return self.all_hot or self.hot is not None
+
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size and stack the results."""
         if self.all_hot:

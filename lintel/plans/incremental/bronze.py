@@ -10,9 +10,10 @@ from lintel.operators.dedup import first_per_key
 from lintel.plans.incremental.increments import date_increments
 from lintel.schema import BRONZE_SCHEMA, TEXT_COLUMNS
 from lintel.sources.inputs import read_input
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.landing import arrival_time, delivery_id, list_deliveries, open_deliveries, restore_deliveries
 from lintel.sources.scratch import scratch_folder, scratch_scope, stage
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.tables import Table
 
 
 class IncrementalBronze:
@@ -24,7 +25,7 @@ class IncrementalBronze:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.rows = KeyedTable(spark, f"{path}/raw_listings", ["file_name"])
+        self.rows = KeyedTable(spark, f"{path}/raw_listings", ["file_name"], bucketed=False)
         self.ledger = Table(spark, f"{path}/ledger")
 
     def load(self, source: str, files_per_step: int = 10_000) -> int:

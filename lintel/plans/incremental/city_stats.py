@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.catalog import query
 from lintel.functions.exact_sums import from_units, to_units, unit_exponent
 from lintel.functions.numbers import positive
-from lintel.plans.incremental.current import CurrentListings
+from lintel.plans.incremental.current import FollowedListings
 from lintel.plans.incremental.increments import date_increments
 from lintel.plans.warehouse.rules import clean
 from lintel.schema import CITY
@@ -23,7 +23,7 @@ class CityStatistics:
     """Stored totals per city. They are exact integers, so a version that is taken away again leaves no trace."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.listings = CurrentListings(spark, f"{path}/listings", clean, [*CITY, *_AVERAGES])
+        self.listings = FollowedListings(spark, f"{path}/listings", [*CITY, *_AVERAGES], clean)
         self.totals = Table(spark, f"{path}/totals")
 
     def start(self, bronze: DataFrame) -> None:
@@ -33,8 +33,7 @@ class CityStatistics:
 
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Add the versions that ``updates`` make current to the totals, and take away those they replace."""
-        self.listings.merge(updates, batch)
-        for changes, name in self.listings.changes_missing_from(self.totals):
+        for changes, name in self.listings.merge_for(self.totals, updates, batch):
             adjusted = self.totals.read().unionByName(_contributions(changes, F.col("sign")))
             self.totals.rewrite(_add_up(adjusted), batch=name)
 

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from lintel.catalog import query
 from lintel.operators.bounds import within_bounds
 from lintel.operators.impute import FillValues, add_up_counts
-from lintel.operators.joins import join_on
-from lintel.plans.incremental.current import CurrentListings
+from lintel.plans.incremental.current import FollowedListings
 from lintel.plans.incremental.increments import date_increments
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import realistic_listings, with_metrics
+from lintel.schema import ATTRIBUTE_COLUMNS
 from lintel.sources.inputs import read_input
+from lintel.sources.keyed_tables import RETIRED, KeyedTable
 from lintel.sources.scratch import scratch_folder, scratch_scope
-from lintel.sources.tables import RETIRED, KeyedTable, Table
+from lintel.sources.tables import Table
 
 
 class IncrementalSilver:
@@ -31,7 +32,7 @@ class IncrementalSilver:
     def __init__(self, spark: SparkSession, path: str, rules: SilverRules):
         self.rules = rules
         self.imputer = rules.imputer
-        self.listings = CurrentListings(spark, f"{path}/typed_listings", rules.clean)
+        self.listings = FollowedListings(spark, f"{path}/typed_listings", ATTRIBUTE_COLUMNS, rules.clean)
         self.counts = Table(spark, f"{path}/value_counts")
         self.fill_values = Table(spark, f"{path}/fill_values")
         self.silver = KeyedTable(spark, f"{path}/listings", ["listing_id"])
@@ -46,13 +47,11 @@ class IncrementalSilver:
 
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Bring the listings, then the value counts, then silver up to date. A rerun does what is still missing."""
-        if (as_of := self.silver.notes().get("as_of")) != self.rules.as_of.isoformat():
+        if (as_of := self.silver.stored.notes().get("as_of")) != self.rules.as_of.isoformat():
             raise ValueError(f"Silver was started as of {as_of}; start it again to move it to {self.rules.as_of}")
-        self.listings.merge(updates, batch)
-        for changes, name in self.listings.changes_missing_from(self.counts):
+        for changes, name in self.listings.merge_for(self.silver.stored, updates, batch):
             moved = self.imputer.count_values(changes, F.col("sign"))
             self.counts.rewrite(add_up_counts(self.counts.read().unionByName(moved)), batch=name)
-        for changes, name in self.listings.changes_missing_from(self.silver):
             self.silver.apply_changes(self._outdated_rows(changes), batch=name, notes=self._notes())
 
     def read(self) -> DataFrame:
@@ -61,11 +60,16 @@ class IncrementalSilver:
 
     def _outdated_rows(self, changes: DataFrame) -> DataFrame:
         """New silver rows for the changed and the differently filled listings, retired where they leave silver."""
-        used_before = FillValues.load(self.fill_values, self.silver.notes()["fill_values"])
-        touched = changes.where(~F.col(RETIRED)).select("listing_id", F.lit(True).alias("touched"))
-        typed = join_on(self.listings.table.read(), touched, ["listing_id"], "left")
-        filled = self.imputer.fill(self.imputer.preview(typed, used_before, "before"), self._refit())
-        outdated = filled.where(F.col("touched") | (F.struct(*self.imputer.rules) != F.col("before")))
+        used_before = FillValues.load(self.fill_values, self.silver.stored.notes()["fill_values"])
+        used_now = self._refit()
+
+        def refilled(typed: DataFrame) -> DataFrame:
+            return self.imputer.fill(self.imputer.preview(typed, used_before, "before"), used_now)
+
+        # Changed listings whose fill has moved come with all others, so the two sets need no join to keep them apart.
+        fill_has_moved = F.struct(*self.imputer.rules) != F.col("before")
+        changed = refilled(changes.where(~F.col(RETIRED)).drop(RETIRED, "sign")).where(~fill_has_moved)
+        outdated = refilled(self.listings.table.read()).where(fill_has_moved).unionByName(changed)
         leaves = F.col("is_withdrawn") | ~within_bounds(self.rules.bounds)
         return with_metrics(outdated, self.rules.as_of, leaves.alias(RETIRED))
 

@@ -19,8 +19,9 @@ from lintel.plans.warehouse.silver import kept_listings, silver_rows
 from lintel.schema import PLACE
 from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.scratch import scratch_folder, stage
-from lintel.sources.tables import KeyedTable, Table, scratch_table
+from lintel.sources.tables import Table, scratch_table
 
 
 def location_keys(dimension: DataFrame) -> DataFrame:

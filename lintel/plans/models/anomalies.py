@@ -19,6 +19,7 @@ from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
 from lintel.operators.sequences import with_rank
+from lintel.operators.skew import Groups
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import kept_listings
 from lintel.schema import CITY, NUMBER_COLUMNS
@@ -39,7 +40,7 @@ SIGNALS = {
     "surface_for_type": Signal("ln(surface_m2)", "property_type", 0.25),
     "area_per_room": Signal("ln(surface_m2 / num_rooms)", "property_type", 0.25),
     "bathrooms_per_room": Signal("ln(num_bathrooms / num_rooms)", "property_type", 0.35),
-    "floor_for_type": Signal("floor", "property_type", 2.0),
+    "floor_for_type": Signal("ln(1 + floor)", "property_type", 0.5),
     "age_for_energy_rating": Signal("year_built", "energy_rating", 20.0),
 }
 MIN_PEERS = 8
@@ -87,7 +88,8 @@ def _peer_norms(listings: DataFrame) -> DataFrame:
         for name, signal in SIGNALS.items()
     )
     histograms = stage(listings.select(cells).groupBy("signal", "peers", "value").count())
-    quartiles = quantiles(histograms, ["signal", "peers"], F.col("value"), _QUARTILES, "count")
+    groups = Groups.by_total(histograms, ["signal", "peers"])
+    quartiles = quantiles(histograms, groups, F.col("value"), _QUARTILES, "count")
     return quartiles.withColumn("spread", (F.col("q3") - F.col("q1")) / _NORMAL_IQR)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.catalog import query
-from lintel.functions.csv_text import first_record, header_names, plain_text, split_fields, split_records
+from lintel.functions.csv_text import first_record, header_names, split_fields, split_records
 from lintel.schema import TEXT_COLUMNS
 from lintel.sources.inputs import read_input
 
 
 def record_audit(files: DataFrame) -> DataFrame:
     """Per file: its number of header columns and records, and how many records are short, long or span lines."""
-    split = files.select("file_id", "file_name", split_records(plain_text(F.col("content"))).alias("records"))
+    split = files.select("file_id", "file_name", split_records(F.col("content")).alias("records"))
     header_columns = F.coalesce(F.array_size(split_fields(F.get("records", 0))), F.lit(0))
     records = split.withColumn("header_columns", header_columns).select(
         "file_id", "file_name", "header_columns", F.posexplode_outer("records").alias("record_no", "record")
@@ -26,14 +26,14 @@ def record_audit(files: DataFrame) -> DataFrame:
         F.count("record").alias("rows_read"),
         F.count_if(F.col("surplus") < 0).alias("short_rows"),
         F.count_if(F.col("surplus") > 0).alias("long_rows"),
-        F.count_if(F.col("record").contains("\n")).alias("multiline_rows"),
+        F.count_if(F.col("record").rlike("[\r\n]")).alias("multiline_rows"),
     )
 
 
 def header_drift(files: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Per file, the names that are ``missing`` from its header, ``unexpected`` in it, or ``moved``."""
     expected = F.lit([name.upper() for name in columns])
-    headers = files.select("file_id", header_names(first_record(plain_text(F.col("content")))).alias("found"))
+    headers = files.select("file_id", header_names(first_record(F.col("content"))).alias("found"))
     names = headers.withColumn("column_name", F.explode(F.array_union(expected, "found")))
     positions = {
         f"{side}_position": F.nullifzero(F.array_position(header, F.col("column_name"))).cast("int")

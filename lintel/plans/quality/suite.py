@@ -20,7 +20,6 @@ from lintel.operators.checks import (
     unique,
     with_broken_checks,
 )
-from lintel.operators.joins import join_on
 from lintel.operators.reshape import as_rows, union_all
 from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
@@ -78,12 +77,12 @@ def checked_tables(spark: SparkSession, data_dir: str, checks: Sequence[Check])
 def repeated_keys(tables: Tables, check: Check) -> DataFrame:
     """Each key that fails a uniqueness check, its rows, and how many of those differ in more than their audit time.
 
-    The keys are found from the key column alone, so only the rows of repeated keys are compared in full.
+    The keys are found from the key column alone. If they are few, Spark then compares only their rows in full.
     """
     rows, key = tables[check.table], check.column
     repeated = stage(offending_keys(tables, check).select(F.col("key").alias(key)))
     content = [name for name in rows.columns if name not in AUDIT_COLUMNS]
-    variants = join_on(rows, repeated, [key], "left_semi").groupBy(*content).agg(F.count("*").alias("_copies"))
+    variants = rows.groupBy(*content).agg(F.count("*").alias("_copies")).join(repeated, key, "left_semi")
     per_key = variants.groupBy(F.lit(check.table).alias("table_name"), F.col(key).cast("string").alias("key_value"))
     return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
 

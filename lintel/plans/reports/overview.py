@@ -12,7 +12,7 @@ from lintel.functions.money import price_segment
 from lintel.functions.numbers import finite
 from lintel.operators.reshape import at_levels
 from lintel.schema import PLACE
-from lintel.sources.star import Star, weighted_count, weighted_mean
+from lintel.sources.star import Star, weighted_count, weighted_mean, weighted_sum
 from lintel.sources.tables import Table, scratch_table
 
 # The last day of the period that the stored star covers.
@@ -39,7 +39,8 @@ def export_wide_table(star: Star, target: Table) -> None:
 
 def country_ranking(star: Star) -> DataFrame:
     """Countries numbered by their listings. The ranking sees one row per country."""
-    counts = star.joined(locations=["country"]).groupBy("country").agg(weighted_count().alias("listing_count"))
+    locations = star.totalled("location_key", listings=F.count("*")).joined(locations=["country"])
+    counts = locations.groupBy("country").agg(weighted_sum("listings").alias("listing_count"))
     largest_first = Window.orderBy(F.desc("listing_count"), F.asc_nulls_last("country"))
     return counts.withColumn("row_no", F.row_number().over(largest_first)).orderBy("row_no")
 
@@ -47,10 +48,11 @@ def country_ranking(star: Star) -> DataFrame:
 def type_prices(star: Star) -> DataFrame:
     """Per property type: its listings, those with a finite price, and the mean of these prices."""
     price = finite(F.col("price"))
-    return star.joined(properties=["property_type"]).groupBy("property_type").agg(
-        weighted_count().alias("listing_count"),
-        weighted_count(price).alias("priced_count"),
-        weighted_mean(price).alias("avg_price"),
+    properties = star.totalled("property_key", listings=F.count("*"), priced=F.count(price), total=F.sum(price))
+    return properties.joined(properties=["property_type"]).groupBy("property_type").agg(
+        weighted_sum("listings").alias("listing_count"),
+        weighted_sum("priced").alias("priced_count"),
+        F.try_divide(weighted_sum("total"), weighted_sum("priced")).alias("avg_price"),
     )
 
 

@@ -6,6 +6,8 @@ exact and nothing is rounded.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def feature_premiums(star: Star, min_peers: int = 3) -> DataFrame:
     ratio = F.try_divide("unit_price", "peer_median").alias("ratio")
     ratios = stage(compared.where(F.col("peer_count") >= min_peers).select(*FEATURE_COLUMNS, ratio, "weight"))
     cells = ratios.unpivot(["ratio", "weight"], list(FEATURE_COLUMNS), "feature", "feature_value")
-    per_value = ["feature", "feature_value"]
+    per_value = Groups.by_total(ratios, ["feature", "feature_value"])
     return quantiles(cells, per_value, F.col("ratio"), {"median_ratio": 0.5}, "weight", "listing_count")
 
 
@@ -107,14 +109,14 @@ def price_index(star: Star, sweeps: int = 5) -> DataFrame:
     joined = star.priced().joined(["country"], dates=["listing_date"]).dropna(subset=["country", "listing_date"])
     quarter_start = F.trunc("listing_date", "quarter").alias("quarter_start")
     rows = stage(joined.select("country", "location_key", quarter_start, F.log("unit_price").alias("y"), "weight"))
-    locations, quarters = (Groups.measure(rows, ["country", key]) for key in ("location_key", "quarter_start"))
-    is_skewed = locations.hot is not None or quarters.hot is not None
+    measures = (partial(Groups.measure, rows, ["country", key]) for key in ("location_key", "quarter_start"))
+    locations, quarters = in_parallel(rows.sparkSession, *measures)
     residual, median = F.expr("y - effect"), {"effect": 0.5}
 
     # Ordinary groups are sorted back and forth in one plan. With hot groups the rows stay put and the effects travel.
     adjusted = rows.withColumn("effect", F.lit(0.0))
     for groups in [*(locations, quarters) * (sweeps - 1), locations]:
-        if is_skewed:
+        if locations.any_hot or quarters.any_hot:
             effects = quantiles(adjusted, groups, residual, median, "weight").drop("value_count")
             adjusted = rows.join(stage(effects), list(groups.keys))
         else:

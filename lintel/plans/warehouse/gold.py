@@ -25,6 +25,7 @@ from lintel.plans.warehouse.rules import DEFAULT_AS_OF
 from lintel.plans.warehouse.silver import warehouse_with_silver
 from lintel.schema import CITY, COUNT_COLUMNS, FEATURE_COLUMNS, PLACE
 from lintel.session import in_parallel
+from lintel.sources.star import Star
 
 
 def time_dimension(rows: DataFrame, date_column: str = "listing_date") -> DataFrame:
@@ -111,6 +112,12 @@ def build_gold(
     in_parallel(warehouse.spark, *(partial(store, name) for name in tables))
 
 
+def gold_star(warehouse: Warehouse) -> Star:
+    """The stored gold layer in the form that the reports and models take."""
+    names = ("fact_listings", "dim_location", "dim_property", "dim_time")
+    return Star(*(warehouse.table(name).read() for name in names))
+
+
 def joined_star(warehouse: Warehouse) -> DataFrame:
     """The stored facts with the columns of all three dimensions."""
     time, location, home, facts = (warehouse.table(name).read().drop("created_at") for name in GOLD_TABLES)

@@ -26,6 +26,9 @@ _TABLES = {
     "check_results": ("gold", "check_results"),
 }
 
+# The two gold tables with a row per listing. In the same buckets, they are joined without a shuffle.
+_BUCKET_BY = {"fact_listings": "property_key", "dim_property": "property_key"}
+
 
 class MissingSettings(ValueError):
     """Raised before any work starts, naming every setting that is missing."""
@@ -71,7 +74,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the ``LAYER_TABLES``, the ``outliers`` or the ``check_results``, whether stored yet or not."""
         layer, stored_name = _TABLES[name]
-        return Table(self.spark, self.folder(f"{self.namespace(layer)}/{stored_name}").path)
+        return Table(self.spark, self.folder(f"{self.namespace(layer)}/{stored_name}").path, _BUCKET_BY.get(name))
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the layer tables that are stored."""

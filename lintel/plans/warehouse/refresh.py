@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.catalog import query
-from lintel.operators.checks import ChecksFailed, count_failures
+from lintel.operators.checks import Check, ChecksFailed, count_failures
 from lintel.operators.columns import utc_now
 from lintel.plans.quality.suite import WAREHOUSE_CHECKS
 from lintel.plans.warehouse.bronze import load_bronze, restored_landing_folder
@@ -50,6 +50,7 @@ class Refresh:
     drop_copies: bool = False
     keep_unknown_columns: bool = False
     keep_outliers: bool = False
+    checks: Sequence[Check] = tuple(WAREHOUSE_CHECKS)
     stop_on_failed_checks: bool = False
     retries: int = 1
     retry_delay_seconds: float = 0
@@ -111,7 +112,7 @@ class Refresh:
             bronze = warehouse.table("bronze").read() if self.bronze is None else self.bronze
             build_silver(warehouse, bronze, self.rules, keep_outliers=self.keep_outliers)
         else:
-            check_warehouse(warehouse, self.bronze)
+            check_warehouse(warehouse, self.checks, self.bronze)
 
     def _apply_failure_policy(self) -> None:
         failed = self.warehouse.table("check_results").read().where("NOT passed").collect()
@@ -147,12 +148,12 @@ class Refresh:
         log.info("Run %s: finished %s", self.run_id, layer)
 
 
-def check_warehouse(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
-    """Run the declared checks on the stored bronze and gold tables, store the results and return them."""
+def check_warehouse(warehouse: Warehouse, checks: Sequence[Check], bronze: DataFrame | None = None) -> DataFrame:
+    """Run ``checks`` on the stored bronze and gold tables, store the results and return them."""
     tables = {name: warehouse.table(name).read() for name in GOLD_TABLES}
     tables["bronze"] = warehouse.table("bronze").read() if bronze is None else bronze
     results = warehouse.table("check_results")
-    results.replace(count_failures(tables, WAREHOUSE_CHECKS))
+    results.replace(count_failures(tables, checks))
     return results.read()
 
 

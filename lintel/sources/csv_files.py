@@ -11,14 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lintel.functions.csv_text import (
-    ends_inside_quotes,
-    header_names,
-    plain_text,
-    split_fields,
-    split_records,
-    unquote,
-)
+from lintel.functions.csv_text import ends_inside_quotes, header_names, split_fields, split_records, unquote
 from lintel.session import session_settings
 from lintel.sources.scratch import stage
 
@@ -91,7 +84,7 @@ def _describe(files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
 
 
 def _records_of_whole_files(files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    split = files.select(*_file_details(), split_records(plain_text(F.col("content").cast("string"))).alias("records"))
+    split = files.select(*_file_details(), split_records(F.col("content").cast("string")).alias("records"))
     described = _describe(split.withColumn("header", F.get("records", 0)), per_file)
     numbered = described.select(*per_file, F.posexplode_outer("records").alias("record_no", "record"))
     return numbered.where("record_no > 0").drop("record_no")

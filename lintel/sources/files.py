@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store."""
+    """A folder on local disk, HDFS or an object store. Its ``path`` is absolute and names its file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString()
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

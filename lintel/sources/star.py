@@ -38,6 +38,10 @@ class Star:
         """The star with only the facts that have a ``unit_price``."""
         return replace(self, facts=with_unit_price(self.facts))
 
+    def totalled(self, key: str, **totals: Column) -> Star:
+        """The star with its facts aggregated per ``key``, so that the join on it meets one row per key however hot."""
+        return replace(self, facts=self.facts.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())))
+
     def joined(self, locations: Names = (), properties: Names = (), dates: Names = ()) -> DataFrame:
         """The inner join, in which each row stands for ``weight`` joined rows.
 

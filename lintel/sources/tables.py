@@ -16,35 +16,46 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.operators.joins import join_on
+from lintel.operators.reshape import union_all
+from lintel.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from lintel.sources.files import Folder
 from lintel.sources.scratch import scratch_folder
 
 REMEMBERED_BATCHES = 1000
-RETIRED = "_retired"
 
 
 @dataclass
 class _Commit:
+    """A state of a table.
+
+    ``parts`` are its folders, oldest first. ``hidden`` has the conditions for a part's replaced rows, ``buckets`` its
+    bucket column and count if it has any, and ``batches`` the part that each recent batch wrote.
+    """
+
     version: int = 0
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     hidden: dict[str, list[str]] = field(default_factory=dict)
+    buckets: dict[str, tuple[str, int]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class Table:
-    """A table that is replaced, appended to, or replaced in part."""
+    """A table that is replaced, appended to, or replaced in part.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Where the session asks for buckets, a write of the whole table is bucketed by the column ``bucket_by``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.bucket_by = bucket_by
         self._log = Folder(spark, f"{self.path}/_commits")
+        self._data = Folder(spark, f"{self.path}/data")
 
     @property
     def version(self) -> int:
@@ -70,15 +81,19 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that were never committed."""
-        written = {self._folder(part) for part in Folder(self.spark, f"{self.path}/data").names()}
-        return sorted(written - set(self.folders()))
+        return sorted({self._folder(part) for part in self._data.names()} - set(self.folders()))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier ``version``."""
         commit = self._load_existing(version)
-        if not commit.partition_by and not commit.hidden:
-            return self._scan(commit, commit.parts)
-        return reduce(DataFrame.unionByName, (self._visible_rows(commit, part) for part in commit.parts))
+        if commit.partition_by or commit.hidden:
+            return union_all(self._visible_rows(commit, part) for part in commit.parts)
+        return self._scan(commit, commit.parts)
+
+    def read_writes(self) -> list[DataFrame]:
+        """The current rows by the write that added them, oldest first."""
+        commit = self._load_existing()
+        return [self._visible_rows(commit, part) for part in commit.parts] or [self._scan(commit, [])]
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that the named batch wrote."""
@@ -114,7 +129,7 @@ class Table:
         """Store ``rows`` as the table's next state. Unlike ``replace``, this keeps track of applied batches."""
         commit = self._load()
         if batch not in commit.batches:
-            commit.parts, commit.hidden = [], {}
+            commit.parts, commit.hidden, commit.buckets = [], {}, {}
             self._add(commit, rows, batch, None)
 
     def compact(self) -> None:
@@ -126,8 +141,15 @@ class Table:
         declared = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != declared:
             raise ValueError(f"{self.path} has the columns {declared}, not {dict(rows.dtypes)}")
+
         part = f"{commit.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*commit.partition_by).parquet(self._folder(part))
+        is_whole_table = not commit.parts and not commit.partition_by
+        if self.bucket_by and is_whole_table and (buckets := bucket_count(self.spark)):
+            write_bucketed(rows, self._folder(part), self.bucket_by, buckets)
+            commit.buckets[part] = (self.bucket_by, buckets)
+        else:
+            rows.write.partitionBy(*commit.partition_by).parquet(self._folder(part))
+
         commit.parts.append(part)
         commit.notes.update(notes or {})
         if batch is not None:
@@ -149,66 +171,19 @@ class Table:
         return commit
 
     def _folder(self, part: str) -> str:
-        return f"{self.path}/data/{part}"
+        return f"{self._data.path}/{part}"
 
     def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, parts)).to(schema.toNullable())
+        schema = StructType.fromJson(commit.schema).toNullable()
+        if len(parts) == 1 and parts[0] in commit.buckets:
+            return read_bucketed(self.spark, schema, self._folder(parts[0]), *commit.buckets[parts[0]])
+        return self.spark.read.schema(schema).parquet(*map(self._folder, parts)).to(schema)
 
     def _visible_rows(self, commit: _Commit, part: str) -> DataFrame:
         conditions = (f"({condition}) IS NOT TRUE" for condition in commit.hidden.get(part, []))
         return reduce(DataFrame.where, conditions, self._scan(commit, [part]))
 
 
-class KeyedTable(Table):
-    """A table whose rows are replaced key by key, at a cost that follows the change and not the table.
-
-    An upsert stores only the rows of the keys it touches, and readers take each key from the last write that has
-    it. After ``compact_after`` upserts the table is rewritten as one folder. Null is a key like any other.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 12):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def read(self, version: int | None = None) -> DataFrame:
-        commit = self._load_existing(version)
-        if len(commit.parts) <= 1:
-            return self._scan(commit, commit.parts).where(~F.col(RETIRED)).drop(RETIRED)
-        writes = [self._scan(commit, [part]).withColumn("_write", F.lit(n)) for n, part in enumerate(commit.parts)]
-        touched = reduce(DataFrame.union, writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
-        rows = join_on(reduce(DataFrame.union, writes).where(~F.col(RETIRED)), touched, self.keys, "left")
-        return rows.where("_last IS NULL OR _last = _write").drop(RETIRED, "_write", "_last")
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return join_on(self.read(), keys, self.keys, "left_semi")
-
-    def create(self, schema: str) -> None:
-        super().create(f"{schema}, {RETIRED} boolean")
-
-    def replace(self, rows: DataFrame, **options) -> None:
-        super().replace(_live(rows), **options)
-
-    def rewrite(self, rows: DataFrame, **options) -> None:
-        super().rewrite(_live(rows), **options)
-
-    def upsert(self, rows: DataFrame, *, removing: DataFrame | None = None, **options) -> None:
-        """Let ``rows`` replace all stored rows of their keys, and drop the other keys found in ``removing``."""
-        changes = _live(rows)
-        if removing is not None:
-            markers = removing.select(*self.keys, F.lit(True).alias(RETIRED))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        self.apply_changes(changes, **options)
-
-    def apply_changes(self, changes: DataFrame, **options) -> None:
-        """Store rows flagged by ``RETIRED``: a key loses its stored rows and gets those that are not retired."""
-        self.append(changes, **options)
-        if len(self._load().parts) > self.compact_after:
-            self.compact()
-
-
 def scratch_table(spark: SparkSession, purpose: str) -> Table:
     """A table that lasts as long as the application, for jobs that are run without a target of their own."""
     return Table(spark, scratch_folder(spark, purpose))
@@ -216,7 +191,3 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
 
 def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RETIRED, F.lit(False))

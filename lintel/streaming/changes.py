@@ -18,8 +18,9 @@ from lintel.plans.warehouse.silver import typed_listings
 from lintel.schema import ATTRIBUTE_COLUMNS, BRONZE_COLUMNS, BRONZE_SCHEMA, NUMBER_COLUMNS
 from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.scratch import scratch_scope
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.tables import Table
 from lintel.streaming.job import MergingJob, StreamJob, replay_feed, thin_out_copies
 
 

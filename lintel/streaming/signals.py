@@ -15,8 +15,9 @@ from lintel.operators.joins import join_on
 from lintel.operators.sequences import in_sequence
 from lintel.operators.skew import Groups
 from lintel.schema import UPDATE_SCHEMA
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.scratch import stage
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.tables import Table
 from lintel.streaming.job import DailyJob, MergingJob, replay_feed, thin_out_copies
 
 
@@ -92,7 +93,7 @@ class PriceDropAlerts(DailyJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         if batch in self.last_prices.batches():
             return
-        notes = self.checked_days(rows, self.last_prices)
+        notes = self.checked_days(rows, self.last_prices.stored)
         prices = self.last_prices.rows_for(rows).unionByName(rows)
         earlier_days = Window.partitionBy("listing_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
         reached = prices.groupBy("listing_id", "batch_date").agg(

@@ -7,14 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lintel.functions.csv_text import header_names, plain_text, split_fields, split_records, unquote
+from lintel.functions.csv_text import header_names, split_fields, split_records, unquote
 from tests.helpers import evaluate
 
 TABLES = st.lists(st.lists(st.text('ab ,"\né', max_size=5), min_size=1, max_size=4), max_size=4)
 
 
 def parse(content):
-    return F.transform(split_records(plain_text(content)), lambda record: F.transform(split_fields(record), unquote))
+    return F.transform(split_records(content), lambda record: F.transform(split_fields(record), unquote))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

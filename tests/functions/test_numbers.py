@@ -35,7 +35,7 @@ def test_whole_numbers_keep_all_64_bits_and_no_more(spark):
 
 
 def test_half_a_cent_goes_up_despite_binary_noise(spark):
-    cases = {1.005: 1.01, 100001 / 40: 2500.03, 2.6749999999999994: 2.68, 2.6749: 2.67, -0.125: -0.13}
+    cases = {1.005: 1.01, 100001 / 40: 2500.03, 2.6749999999999994: 2.68, 2.6749: 2.67, -0.125: -0.13, 1e305: 1e305}
     assert evaluate(spark, round_cents, cases, "double") == cases
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lintel.schema import INPUT_SCHEMAS
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.tables import Table
 from lintel.sql import equivalent_sql
 
@@ -116,11 +117,11 @@ class Crash(Exception):
 @contextmanager
 def crash_on_commit(table):
     """Expect the block to fail at the worst moment: with the files of ``table`` written, but not yet committed."""
-    publish = Table._publish
+    publish, path = Table._publish, (table.stored if isinstance(table, KeyedTable) else table).path
 
     def publish_or_crash(self, commit):
-        if self.path == table.path:
-            raise Crash(f"crashed on {table.path}")
+        if self.path == path:
+            raise Crash(f"crashed on {path}")
         publish(self, commit)
 
     with patch.object(Table, "_publish", publish_or_crash), pytest.raises(Exception, match="crashed on"):

@@ -24,7 +24,8 @@ from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import silver_rows
 from lintel.schema import PLACE
 from lintel.sources.inputs import read_input
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.keyed_tables import KeyedTable
+from lintel.sources.tables import Table
 from tests.helpers import assert_matches_sql, crash_on_commit, frame, listing, tuples, update
 
 RULES = SilverRules(DEFAULT_AS_OF)
@@ -70,9 +71,9 @@ def test_a_huge_price_that_is_corrected_leaves_no_trace_even_after_a_crash(spark
     updates = feed(update(1, "2", 1, 1, price="0.3"), update(2, "3", 1, 1, price="-1"))
     with crash_on_commit(statistics.totals):
         statistics.merge(updates, "monday")
-    for _ in range(2):
-        statistics.merge(updates, "monday")
-    assert tuples(statistics.read()) == [("Norland", "Avon", 3, 0.2, 100.0)]
+    statistics.merge(feed(update(3, "4", 2, 2, price="")), "tuesday")
+    statistics.merge(updates, "monday")
+    assert tuples(statistics.read()) == [("Norland", "Avon", 4, 0.2, 100.0)]
 
 
 def test_silver_refills_listings_that_no_update_mentions_even_after_a_crash(spark, bronze, feed, tmp_path):
@@ -145,9 +146,9 @@ def test_each_delivery_is_loaded_once_and_the_latest_of_a_name_counts(spark, tmp
     deliver("delayed/b.csv", ["b0"], 500)
     deliver("c.csv", [], 2000)
     assert loader.load(source) == 3
-    versions = (loader.rows.version, loader.ledger.version)
+    versions = (loader.rows.stored.version, loader.ledger.version)
     assert loader.load(source) == 0
-    assert (loader.rows.version, loader.ledger.version) == versions
+    assert (loader.rows.stored.version, loader.ledger.version) == versions
     assert tuples(loader.rows.read(), "listing_id") == [("a3",), ("b1",)]
 
 

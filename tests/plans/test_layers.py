@@ -6,8 +6,9 @@ import pytest
 
 from lintel.functions.money import PRICE_NOISE_WITH_SIGNS
 from lintel.plans.quality.reconciliation import reconcile
+from lintel.plans.reports.overview import country_ranking, type_prices
 from lintel.plans.warehouse.bronze import LoadReport, load_bronze
-from lintel.plans.warehouse.gold import build_gold, joined_star, warehouse_with_gold
+from lintel.plans.warehouse.gold import build_gold, gold_star, joined_star, warehouse_with_gold
 from lintel.plans.warehouse.layout import GOLD_TABLES, MissingSettings, Warehouse
 from lintel.plans.warehouse.rules import ALL_DATE_FORMATS, DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import build_silver, silver_rows
@@ -124,6 +125,11 @@ def test_the_star_joins_back_to_the_listings_that_have_an_id(built):
     ]
 
 
+def test_reports_run_on_the_gold_layer(built):
+    assert tuples(country_ranking(gold_star(built))) == [("Norland", 2, 1), ("Southland", 1, 2)]
+    assert tuples(type_prices(gold_star(built))) == [("apartment", 1, 1, 100_001), ("house", 1, 1, 41_000)]
+
+
 def test_all_stored_rows_carry_the_time_of_their_build(built, silver):
     stamps = {row.created_at for name in GOLD_TABLES for row in built.table(name).read().collect()}
     assert stamps | {row.processed_at for row in silver.values()} == {BUILT_AT}

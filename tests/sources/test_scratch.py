@@ -1,9 +1,9 @@
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from lintel.session import in_parallel
+from lintel.sources.files import Folder
 from lintel.sources.scratch import scratch_folder, scratch_scope, stage
 from tests.helpers import tuples
 
@@ -18,9 +18,9 @@ def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
     outside = scratch_folder(spark, "outside")
     with scratch_scope():
         inside = [scratch_folder(spark, "inside"), *in_parallel(spark, lambda: scratch_folder(spark, "thread"))]
-        assert all(Path(folder).exists() for folder in inside)
-    assert Path(outside).exists()
-    assert not any(Path(folder).exists() for folder in inside)
+        assert all(Folder(spark, folder).exists() for folder in inside)
+    assert Folder(spark, outside).exists()
+    assert not any(Folder(spark, folder).exists() for folder in inside)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

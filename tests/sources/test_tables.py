@@ -1,9 +1,13 @@
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from lintel.session import session_settings
+from lintel.sources.buckets import BUCKETS_SETTING
 from lintel.sources.files import Folder
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.keyed_tables import KeyedTable
+from lintel.sources.tables import Table
 from tests.helpers import assert_same_rows, crash_on_commit, frame, tuples
 
 SCHEMA = "key string, n int"
@@ -60,23 +64,41 @@ def test_columns_are_matched_by_name_and_others_are_refused(table, rows):
     assert tuples(table.read()) == [("a", 1)]
 
 
-def test_replacing_a_partition_touches_no_stored_file(table, rows):
+def test_replacing_a_partition_touches_no_stored_file(table, rows, tmp_path):
     table.replace(rows(("a", 1), ("b", 2), (None, 3)), partition_by=["key"])
-    before = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     for n in (10, 20):
         table.replace_where(rows(("a", n), ("b", n)), "key = 'a'")
     assert_same_rows(table.read().collect(), [("a", 20), ("b", 2), (None, 3)])
     assert before == {path: path.stat().st_mtime_ns for path in before}
 
 
+@pytest.mark.parametrize("buckets", ["0", "3"])
 @pytest.mark.parametrize("compact_after", [2, 12])
-def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, rows, compact_after):
-    keyed = KeyedTable(spark, tmp_path, ["key"], compact_after)
-    keyed.replace(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    keyed.upsert(rows(("a", 3), (None, 3)), removing=rows(("b", 0), ("c", 0)))
-    keyed.upsert(rows(("c", 4), (None, 4), (None, 5)))
-    assert_same_rows(keyed.read().collect(), [("a", 3), ("c", 4), (None, 4), (None, 5)])
-    assert len(keyed.folders()) == (1 if compact_after == 2 else 3)
+def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, rows, compact_after, buckets):
+    keyed = KeyedTable(spark, tmp_path / "it's 100% odd", ["key"], compact_after)
+    with session_settings(spark, {BUCKETS_SETTING: buckets}):
+        keyed.replace(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1), ("", 1)))
+        keyed.upsert(rows(("a", 3), (None, 3)), removing=rows(("b", 0), ("c", 0)))
+        keyed.upsert(rows(("c", 4), (None, 4), (None, 5)))
+    assert_same_rows(keyed.read().collect(), [("a", 3), ("c", 4), (None, 4), (None, 5), ("", 1)])
+    assert len(keyed.stored.folders()) == (1 if compact_after == 2 else 3)
+    assert spark.catalog.listTables() == []
+
+
+def test_keys_with_the_same_hash_are_still_told_apart(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, tmp_path, ["key"])
+    with patch.object(F, "xxhash64", lambda key: F.zeroifnull(F.length(key)).cast("bigint")):
+        keyed.replace(rows(("a", 1), ("b", 1), ("", 1), (None, 1)))
+        keyed.upsert(rows(("a", 2), (None, 2)))
+        assert_same_rows(keyed.rows_for(rows(("b", 0), (None, 0))).collect(), [("b", 1), (None, 2)])
+
+
+def test_the_latest_of_many_commits_is_found(spark, table):
+    log = Folder(spark, f"{table.path}/_commits")
+    for version in range(1, 20):
+        log.write_json(f"{version:08d}.json", {})
+        assert table.version == version
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):

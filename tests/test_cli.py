@@ -31,11 +31,12 @@ def test_a_warehouse_is_built_checked_and_queried(spark, run, source, tmp_path):
     warehouse = ["--target", tmp_path / "warehouse", "--gold-namespace", "star"]
     options = ["--as-of", "2026-01-10", "--strip-currency-signs", "--all-date-formats", "--keep-outliers"]
     assert run("refresh", *warehouse, "--source", source, *options) == 0
-    assert run("refresh", *warehouse, "--layers", "checks", "--stop-on-failed-checks") == 1
+    assert run("refresh", *warehouse, "--layers", "checks", "--check-measures", "--stop-on-failed-checks") == 1
 
     statement = "SELECT country, price, days_on_market FROM star.fact_listings NATURAL JOIN star.dim_location"
     assert run("sql", statement, *warehouse, "--output", tmp_path / "result") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("Norland", 150_000, 5), ("Norland", 450_000, 4)]
+    assert tuples(spark.table("star.check_results").groupBy("passed").count()) == [(False, 1), (True, 18)]
 
 
 def test_missing_settings_are_reported_together(run, capsys):

@@ -7,10 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from lintel.catalog import queries
-from lintel.plans.warehouse.gold import fact_table, property_dimension
+from lintel.plans.warehouse.gold import fact_table, gold_star, joined_star, property_dimension, warehouse_with_gold
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF
-from lintel.plans.warehouse.silver import warehouse_with_silver
 from lintel.session import session_settings
+from lintel.sources.buckets import BUCKETS_SETTING
+from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.star import Star
 
 # Without broadcasts, small tables get the plans that large ones would.
@@ -58,9 +59,23 @@ def test_searches_and_as_of_joins_use_equi_joins_only(plan, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan(name))
 
 
-def test_the_large_gold_tables_need_no_shuffle(spark, awkward_dir):
-    silver = warehouse_with_silver(spark, awkward_dir, DEFAULT_AS_OF).table("silver").read()
-    assert "Exchange" not in plan_of(fact_table(silver)) + plan_of(property_dimension(silver))
+def test_the_large_gold_tables_are_derived_and_in_buckets_joined_without_a_shuffle(spark, awkward_dir):
+    with session_settings(spark, {**NO_BROADCAST, BUCKETS_SETTING: "5"}):
+        warehouse = warehouse_with_gold(spark, awkward_dir, DEFAULT_AS_OF)
+        silver, star = warehouse.table("silver").read(), gold_star(warehouse)
+        for rows in (fact_table(silver), property_dimension(silver), star.joined(properties=["property_type"])):
+            assert "Exchange" not in plan_of(rows)
+        assert joined_star(warehouse).count() == silver.where("listing_id IS NOT NULL").count()
+
+
+def test_a_bucketed_table_stays_where_it_is_when_it_is_merged_into(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    with session_settings(spark, {**NO_BROADCAST, BUCKETS_SETTING: "8"}):
+        table.replace(spark.range(1000))
+        table.upsert(spark.range(990, 1010))
+        found = table.rows_for(spark.range(980, 2000))
+        assert "Bucketed: true" in plan_of(found)
+        assert found.count() == 30
 
 
 @pytest.mark.parametrize("way", [Star.joined, Star.unambiguous, Star.widened])
