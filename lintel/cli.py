@@ -8,18 +8,21 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.catalog import queries
 from lintel.functions.money import PRICE_NOISE, PRICE_NOISE_WITH_SIGNS
-from lintel.operators.checks import ChecksFailed
+from lintel.operators.checks import ChecksFailed, declared_checks
 from lintel.plans.incremental.bronze import IncrementalBronze
 from lintel.plans.incremental.city_stats import CityStatistics
 from lintel.plans.incremental.current import CurrentListings
 from lintel.plans.incremental.history import ListingHistory
 from lintel.plans.incremental.silver import IncrementalSilver
-from lintel.plans.quality.suite import WAREHOUSE_CHECKS, measure_checks
+from lintel.plans.quality.publish import POLICIES, publish_facts
+from lintel.plans.quality.reconciliation import reconcile
+from lintel.plans.quality.suite import WAREHOUSE_CHECKS
 from lintel.plans.warehouse.layout import NAMESPACE_LAYERS, MissingSettings, Warehouse, require_settings
 from lintel.plans.warehouse.refresh import LAYERS, Refresh
 from lintel.plans.warehouse.rules import ALL_DATE_FORMATS, DATE_FORMATS, SilverRules
@@ -73,7 +76,7 @@ def _refresh(args: argparse.Namespace) -> None:
         drop_copies=args.drop_copies,
         keep_unknown_columns=args.keep_unknown_columns,
         keep_outliers=args.keep_outliers,
-        checks=WAREHOUSE_CHECKS + (measure_checks("fact_listings") if args.check_measures else []),
+        checks=WAREHOUSE_CHECKS + (declared_checks(args.checks.read_text("utf-8")) if args.checks else []),
         stop_on_failed_checks=args.stop_on_failed_checks,
         retry_delay_seconds=args.retry_delay,
         **({"run_id": args.run_id} if args.run_id else {}),
@@ -90,6 +93,15 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _reconcile(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+    _deliver(reconcile(warehouse, warehouse.table("bronze").read()), args)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    publish_facts(_warehouse(args), args.policy)
+
+
 def _load_new(args: argparse.Namespace) -> None:
     print(f"Loaded {IncrementalBronze(_session(args), args.target).load(args.source)} new deliveries")
 
@@ -179,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--layers", nargs="+", choices=LAYERS, default=list(LAYERS))
     refresh.add_argument("--run-id", help="name of the run; give it again to continue a run that stopped")
     refresh.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS", help="wait before a retry")
+    refresh.add_argument("--checks", type=Path, metavar="FILE", help="TOML file of checks to run besides the usual")
     switches = {
         "--drop-copies": "store identical records in bronze only once",
         "--keep-unknown-columns": "store further header columns in bronze",
@@ -186,7 +199,6 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-outliers": "store the listings that silver drops, with the reasons",
         "--strip-currency-signs": "also read prices that are written with a currency sign",
         "--all-date-formats": "also read day-first and slashed ISO dates",
-        "--check-measures": "also check that prices and surfaces are above zero",
         "--stop-on-failed-checks": "exit with status 1 if a check fails",
         "--register": "point catalog views at the stored tables",
     }
@@ -196,6 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run SQL on the warehouse, with tables named like gold.fact_listings", warehouse, result)
     sql.add_argument("statement")
 
+    command("reconcile", _reconcile, "balance the layers of a warehouse built with --keep-outliers", warehouse, result)
+    publish = command("publish", _publish, "check the facts and store them as gold.published_facts", warehouse)
+    publish.add_argument("--policy", choices=POLICIES, default="stop", help="what to do if checks fail")
+
     load_new = command("load-new", _load_new, "load only the deliveries that have not been loaded before")
     load_new.add_argument("--source", required=True, help="folder of CSV files")
     load_new.add_argument("--target", required=True, help="folder for the rows and the ledger")

@@ -40,8 +40,12 @@ def unquote(field: Column) -> Column:
 
 
 def header_names(record: Column) -> Column:
-    """The column names in a header record, in upper case and without outer white space."""
-    return F.transform(split_fields(record), lambda name: F.upper(F.regexp_replace(unquote(name), _OUTER_SPACE, "")))
+    """The column names in a header record, in upper case and without white space around them or their quotes."""
+
+    def stripped(text: Column) -> Column:
+        return F.regexp_replace(text, _OUTER_SPACE, "")
+
+    return F.transform(split_fields(record), lambda name: F.upper(stripped(unquote(stripped(name)))))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -57,6 +58,15 @@ def holds(name: str, table: str, column: str, condition: str) -> Check:
     return Check(name, name, table, column, condition=condition)
 
 
+def declared_checks(toml: str) -> list[Check]:
+    """The checks of a TOML text. Each table is named after one of the four functions above and has its arguments."""
+    builders = {builder.__name__: builder for builder in (unique, not_null, relationship, holds)}
+    declared = tomllib.loads(toml)
+    if unknown := set(declared) - set(builders):
+        raise ValueError(f"Unknown kinds of check: {', '.join(sorted(unknown))}")
+    return [builders[kind](**arguments) for kind, entries in declared.items() for arguments in entries]
+
+
 def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``table_name``, ``column_name``, ``check_name``, ``failures`` and ``passed``.
 

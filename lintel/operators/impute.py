@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows, literal_rows
-from lintel.operators.skew import Groups
+from lintel.operators.skew import fits_one_task
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.tables import Table
@@ -63,6 +63,11 @@ class Imputer:
     rules: Mapping[str, Fill]
     group: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that rows must have: those with a rule, and the group if a rule goes by it."""
+        return list(dict.fromkeys([*self.rules, self.group] if self._columns_using(GROUP_MODE) else self.rules))
+
     def only(self, columns: Sequence[str]) -> Imputer:
         """The imputer for some of the columns, so that the others need not be read."""
         return Imputer({name: self.rules[name] for name in columns}, self.group)
@@ -113,10 +118,15 @@ class Imputer:
                 filled[name + source_suffix] = F.coalesce(*sources, F.lit("none"))
         return self._with_group_modes(rows, values).withColumns(filled).drop("_modes")
 
-    def preview(self, rows: DataFrame, values: FillValues, column: str) -> DataFrame:
-        """Leave the rows unfilled, and add a struct ``column`` of what ``fill`` would make of the ruled columns."""
-        filled = F.struct(*(F.coalesce(*self._offers(name, values).values()).alias(name) for name in self.rules))
-        return self._with_group_modes(rows, values).withColumn(column, filled).drop("_modes")
+    def compare(self, rows: DataFrame, old: FillValues, new: FillValues, column: str) -> DataFrame:
+        """Leave the rows unfilled, and add a ``column`` that says if ``new`` fills them differently than ``old``."""
+        differs = F.lit(False)
+        for name in (name for name, rule in self.rules.items() if rule.statistics):
+            before = F.coalesce(*self._offers(name, old, "_old_modes").values())
+            after = F.coalesce(*self._offers(name, new).values())
+            differs |= F.isnull(name) & ~before.eqNullSafe(after)
+        with_old = self._with_group_modes(rows, old).withColumnRenamed("_modes", "_old_modes")
+        return self._with_group_modes(with_old, new).withColumn(column, differs).drop("_modes", "_old_modes")
 
     def tabulate(self, spark: SparkSession, values: FillValues) -> DataFrame:
         """The learned statistics as rows of ``column_name``, ``source``, ``group_value``, ``text`` and ``number``."""
@@ -141,10 +151,10 @@ class Imputer:
     def _with_group_modes(self, rows: DataFrame, values: FillValues) -> DataFrame:
         return rows if values.group_modes is None else join_on(rows, values.group_modes, [self.group], "left")
 
-    def _offers(self, name: str, values: FillValues) -> dict[str, Column]:
+    def _offers(self, name: str, values: FillValues, modes: str = "_modes") -> dict[str, Column]:
         learned = {
             MEDIAN: lambda: F.lit(values.medians.get(name)).cast("double"),
-            GROUP_MODE: lambda: F.col("_modes")[name],
+            GROUP_MODE: lambda: F.col(modes)[name],
             GLOBAL_MODE: lambda: F.lit(values.global_modes.get(name)),
         }
         rule = self.rules[name]
@@ -157,8 +167,9 @@ class Imputer:
     def _medians(self, counts: DataFrame) -> dict[str, float]:
         if not self._columns_using(MEDIAN):
             return {}
-        columns = Groups.by_total(counts, ["column_name"])
-        per_column = quantiles(counts, columns, F.col("number"), {"median": 0.5}, "occurrences")
+        per_column = quantiles(
+            counts, ["column_name"], F.col("number"), {"median": 0.5}, "occurrences", is_small=fits_one_task(counts)
+        )
         return dict(per_column.select("column_name", "median").collect())
 
     def _global_modes(self, counts: DataFrame) -> dict[str, str]:
@@ -184,5 +195,5 @@ def _text_counts(counts: DataFrame) -> DataFrame:
 
 
 def _most_common(column: str) -> Column:
-    ranking = F.struct((-F.col("occurrences")).alias("rarity"), "text")
-    return F.min(F.when(F.col("column_name") == column, ranking))["text"].alias(column)
+    """An aggregate: the text with the most occurrences among the counts of ``column``, the smallest on a tie."""
+    return F.expr(f"min(struct(-occurrences, text)) FILTER (WHERE column_name = '{column}').text AS `{column}`")

@@ -1,8 +1,7 @@
 """Exact medians and quantiles per group, for groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here an ordinary group is
-sorted, which can spill. A hot group is never brought together: a histogram shows in which bins the wanted ranks lie,
-and only those bins are opened, until each wanted rank falls on a single value.
+Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here no group is ever brought
+together. A histogram shows in which bins the wanted ranks lie, and a second pass fetches only the values of those bins.
 """
 
 from __future__ import annotations
@@ -15,60 +14,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import join_on
-from lintel.operators.skew import Groups, hot_group_rows
+from lintel.operators.skew import hot_group_rows
 from lintel.sources.scratch import stage
 
-_BANDS_PER_DOUBLING = 256
+_BANDS_PER_DOUBLING = 128
 _BINS_PER_SPLIT = 4096
 _BELOW_ALL_EXPONENTS = -1100
 
 
 def quantiles(
     rows: DataFrame,
-    by: Sequence[str] | Groups,
+    keys: Sequence[str],
     value: Column,
     fractions: Mapping[str, float],
     weight: str | None = None,
     count: str = "value_count",
+    *,
+    is_small: bool = False,
 ) -> DataFrame:
     """One row per group that has values: its keys, its number of values, and a column per entry of ``fractions``.
 
     Quantiles interpolate linearly, so the median of an even count is the mean of the middle two. Null values are
-    ignored, null is a group, and a row counts ``weight`` times. Pass measured ``Groups`` to save measuring again.
+    ignored, null is a group, and a row counts ``weight`` times. If the caller has found that the table ``is_small``
+    enough for one task, its groups are simply sorted, which is quicker and gives the same result.
     """
-    weighted = _weighted(rows, value, weight)
-    groups = by if isinstance(by, Groups) else Groups.measure(weighted, by)
-    values = groups.route(
-        weighted.select(*groups.keys, "_value", "_weight"),
-        ordinary=lambda part: part,
-        hot=lambda part: _condense(part, groups.keys, fractions.values()),
-    )
-    return _summarize(values, groups.keys, fractions, count)
+    values = _weighted(rows, value, weight).select(*keys, "_value", "_weight")
+    ranked = _ranked(values, keys) if is_small else _ranked_candidates(values, keys, fractions.values())
+    figures = (_quantile(share, lambda pick: pick).alias(name) for name, share in fractions.items())
+    return ranked.groupBy(*keys, "_total").agg(*figures).withColumnRenamed("_total", count)
 
 
 def with_quantiles(
     rows: DataFrame,
-    by: Sequence[str] | Groups,
+    keys: Sequence[str],
     value: Column,
     fractions: Mapping[str, float],
     weight: str | None = None,
     count: str = "value_count",
+    *,
+    is_small: bool = False,
 ) -> DataFrame:
     """The rows that have a value, each with the figures that ``quantiles`` gives for its group."""
     weighted = _weighted(rows, value, weight).drop(count, *fractions)
-    groups = by if isinstance(by, Groups) else Groups.measure(weighted, by)
-    keys = groups.keys
-
-    def in_place(part: DataFrame) -> DataFrame:
+    if is_small:
         group = Window.partitionBy(*keys)
         figures = {name: _quantile(share, lambda pick: pick.over(group)) for name, share in fractions.items()}
-        return _ranked(part, keys).withColumns({count: F.col("_total"), **figures}).drop("_through", "_total")
-
-    def joined_back(part: DataFrame) -> DataFrame:
-        condensed = _condense(part.select(*keys, "_value", "_weight"), keys, fractions.values())
-        return join_on(part, stage(_summarize(condensed, keys, fractions, count)), keys)
-
-    return groups.route(weighted, in_place, joined_back).drop("_value", "_weight")
+        result = _ranked(weighted, keys).withColumns({count: F.col("_total"), **figures})
+    else:
+        result = join_on(weighted, stage(quantiles(rows, keys, value, fractions, weight, count)), keys)
+    return result.drop("_value", "_weight", "_through", "_total")
 
 
 def _weighted(rows: DataFrame, value: Column, weight: str | None) -> DataFrame:
@@ -77,12 +71,15 @@ def _weighted(rows: DataFrame, value: Column, weight: str | None) -> DataFrame:
     return weighted.where("_value IS NOT NULL")
 
 
+def _weight_through(keys: Sequence[str], last_row: int = Window.currentRow) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy("_value")
+    return F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
+
+
 def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add how many of the group's values come up to and including each row, and how many there are in all."""
-    ordered = Window.partitionBy(*keys).orderBy("_value")
-    through = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns({"_through": F.sum("_weight").over(through), "_total": F.sum("_weight").over(whole)})
+    total = _weight_through(keys, Window.unboundedFollowing)
+    return values.withColumns({"_through": _weight_through(keys), "_total": total})
 
 
 def _position(share: float) -> Column:
@@ -101,47 +98,44 @@ def _quantile(share: float, per_group: Callable[[Column], Column]) -> Column:
     return F.when(below == above, below).otherwise(below * (1 - towards_above) + above * towards_above)
 
 
-def _summarize(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], count: str) -> DataFrame:
-    figures = (_quantile(share, lambda pick: pick).alias(name) for name, share in fractions.items())
-    return _ranked(values, keys).groupBy(*keys, "_total").agg(*figures).withColumnRenamed("_total", count)
-
-
-def _condense(values: DataFrame, keys: Sequence[str], shares: Collection[float]) -> DataFrame:
-    """Replace each group by a bounded number of weighted values that have the same quantiles at ``shares``.
+def _ranked_candidates(values: DataFrame, keys: Sequence[str], shares: Collection[float]) -> DataFrame:
+    """Like ``_ranked``, but only for a bounded number of values around the wanted ranks.
 
-    The input is read twice: for a histogram on a logarithmic scale, and for the values in the few bins that hold a
-    wanted rank. Should such a bin still be too large for a task, it is split 4096 ways, which the 53 bits of a double
-    allow at most four times.
+    The first bins are bands on a logarithmic scale, which suits any data without a look at it. Should a wanted bin be
+    too large for a task, it is split 4096 ways, which the 53 bits of a double allow at most four times.
     """
-    band, result = [*keys, "_band"], [*keys, "_value", "_weight"]
+    band, wanted_bin = [*keys, "_band"], [*keys, "_band", "_before", "_total"]
+    through = F.col("_before") + _weight_through(wanted_bin)
+    cut = F.floor(F.expr("try_divide(_value - _from, _to - _from)") * _BINS_PER_SPLIT)
+    is_too_large = (F.col("_rows") > hot_group_rows(values.sparkSession)) & (F.col("_from") < F.col("_to"))
+
     magnitude = F.floor((F.log2(F.abs("_value")) - _BELOW_ALL_EXPONENTS) * _BANDS_PER_DOUBLING)
     values = values.withColumn("_band", F.signum("_value") * magnitude)
-    bins = _mark_open(_bins(values, band), keys, shares)
+    bins = _ranked(_bins(values, band), keys)
     while True:
-        closed = bins.where("NOT _open").drop("_open")
-        opened = stage(bins.where("_open").selectExpr(*band, "_value AS _from", "_top AS _to", "_rows"))
-        inside = join_on(values, opened, band).where("_value BETWEEN _from AND _to")
-        if opened.where(F.col("_rows") > hot_group_rows(values.sparkSession)).isEmpty():
-            return closed.select(*result).union(inside.select(*result))
-        cut = F.floor(F.expr("(_value - _from) / (_to - _from)") * _BINS_PER_SPLIT)
-        recut = inside.groupBy(*band, F.struct("_from", cut).alias("_bin"), "_value")
-        values = stage(recut.agg(F.sum("_weight").alias("_weight")))
-        bins = _mark_open(closed.unionByName(_bins(values, [*band, "_bin"]).drop("_bin")), keys, shares)
+        wanted = stage(_wanted_bins(bins, band, shares))
+        inside = join_on(values.select(*band, "_value", "_weight"), wanted, band).where("_value BETWEEN _from AND _to")
+        values = inside.groupBy(*wanted_bin, "_from", "_to", "_value").agg(F.sum("_weight").alias("_weight"))
+        if wanted.where(is_too_large).isEmpty():
+            return values.withColumn("_through", through)
+        values = stage(values)
+        bins = _bins(values.withColumn("_cut", cut), [*wanted_bin, "_cut"]).withColumn("_through", through)
 
 
 def _bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bin: its lowest value, which stands for all of them, its highest, their weight and their number of rows."""
+    """Per bin: its lowest value, by which it is ranked, its highest, its weight and its number of rows."""
     return values.groupBy(*keys).agg(
         F.min("_value").alias("_value"),
-        F.max("_value").alias("_top"),
+        F.max("_value").alias("_to"),
         F.sum("_weight").alias("_weight"),
         F.count("*").alias("_rows"),
     )
 
 
-def _mark_open(bins: DataFrame, keys: Sequence[str], shares: Collection[float]) -> DataFrame:
-    """Stage the bins, flagging those that hold a wanted rank and more than one distinct value."""
-    first_rank, last_rank = F.col("_through") - F.col("_weight"), F.col("_through") - 1
-    wanted = ((first_rank <= F.ceil(_position(share))) & (last_rank >= F.floor(_position(share))) for share in shares)
-    is_open = reduce(or_, wanted) & (F.col("_value") < F.col("_top"))
-    return stage(_ranked(bins, keys).select(*bins.columns, is_open.alias("_open")))
+def _wanted_bins(bins: DataFrame, band: Sequence[str], shares: Collection[float]) -> DataFrame:
+    """Those of the ranked bins that hold a wanted rank, with their range and the number of values before them."""
+    before, through = F.col("_through") - F.col("_weight"), F.col("_through")
+    holds_rank = ((before <= F.ceil(_position(share))) & (through > F.floor(_position(share))) for share in shares)
+    return bins.where(reduce(or_, holds_rank)).select(
+        *band, F.col("_value").alias("_from"), "_to", before.alias("_before"), "_total", "_rows"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lintel.operators.dedup import top_per_key
 from lintel.operators.quantiles import quantiles
-from lintel.operators.skew import Groups
+from lintel.operators.skew import fits_one_task
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 
@@ -69,7 +69,7 @@ def _ranges(rows: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
     """Exact quantiles, because a sketch would make the model depend on the order of the rows."""
     values = rows.select(*(F.col(name).cast("double") for name in numbers)).unpivot([], list(numbers), "name", "value")
     counts = stage(values.groupBy("name", "value").count())
-    ranges = quantiles(counts, Groups.by_total(counts, ["name"]), F.col("value"), _RANGE, "count")
+    ranges = quantiles(counts, ["name"], F.col("value"), _RANGE, "count", is_small=fits_one_task(counts))
     return {name: spread for name, *spread in sorted(ranges.select("name", *_RANGE).collect())}
 
 

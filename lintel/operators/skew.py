@@ -1,8 +1,8 @@
 """Finding the groups that are too large for one task.
 
-Operators that need a whole group in order (quantiles, previous and next rows, graph components) measure the groups
-first. Ordinary groups take the direct route with one shuffle. Hot groups take a route that spreads each of them over
-the cluster. Both routes give the same, exact result.
+Operators that need a whole group (previous and next rows, graph components) measure the groups first. Ordinary groups
+take the direct route with one shuffle. Hot groups take a route that spreads each of them over the cluster. Both routes
+give the same, exact result.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def fits_one_task(stored: DataFrame) -> bool:
+    """Whether a table is too small to have a hot group. Stored files tell their number of rows without a scan."""
+    return stored.count() <= hot_group_rows(stored.sparkSession)
+
+
 @dataclass(frozen=True)
 class Groups:
     """Grouping keys, and which groups are hot: all of them, those listed in the table ``hot``, or else none."""
@@ -38,23 +43,10 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Count the rows of every group, in one pass over the key columns."""
-        return cls.from_sizes(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
-
-    @classmethod
-    def from_sizes(cls, groups: DataFrame, keys: Sequence[str], size: str) -> Groups:
-        """Take the counts from a table that has one row per group, with its number of rows in the column ``size``."""
-        hot = stage(groups.where(F.col(size) > hot_group_rows(groups.sparkSession)).select(*keys))
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot = stage(sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).drop("_rows"))
         return cls(tuple(keys), None if hot.isEmpty() else hot)
 
-    @classmethod
-    def by_total(cls, stored: DataFrame, keys: Sequence[str]) -> Groups:
-        """For groups that are few: take all as hot if the table is large, which stored files tell without a scan."""
-        return cls(tuple(keys), None, all_hot=stored.count() > hot_group_rows(stored.sparkSession))
-
-    @property
-    def any_hot(self) -> bool:
-        return self.all_hot or self.hot is not None
-
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size and stack the results."""
         if self.all_hot:

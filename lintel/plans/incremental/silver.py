@@ -62,14 +62,12 @@ class IncrementalSilver:
         """New silver rows for the changed and the differently filled listings, retired where they leave silver."""
         used_before = FillValues.load(self.fill_values, self.silver.stored.notes()["fill_values"])
         used_now = self._refit()
-
-        def refilled(typed: DataFrame) -> DataFrame:
-            return self.imputer.fill(self.imputer.preview(typed, used_before, "before"), used_now)
-
-        # Changed listings whose fill has moved come with all others, so the two sets need no join to keep them apart.
-        fill_has_moved = F.struct(*self.imputer.rules) != F.col("before")
-        changed = refilled(changes.where(~F.col(RETIRED)).drop(RETIRED, "sign")).where(~fill_has_moved)
-        outdated = refilled(self.listings.table.read()).where(fill_has_moved).unionByName(changed)
+        everyone = self.listings.table.read().withColumn("is_change", F.lit(False))
+        changed = changes.where(~F.col(RETIRED)).drop(RETIRED, "sign").withColumn("is_change", F.lit(True))
+        with_gaps = everyone.where(" OR ".join(f"{name} IS NULL" for name in self.imputer.rules))
+        compared = self.imputer.compare(with_gaps.unionByName(changed), used_before, used_now, "fill_has_moved")
+        # A changed listing can be in both sets. It is taken from the first if its fill has moved, else from the second.
+        outdated = self.imputer.fill(compared.where("fill_has_moved <> is_change"), used_now)
         leaves = F.col("is_withdrawn") | ~within_bounds(self.rules.bounds)
         return with_metrics(outdated, self.rules.as_of, leaves.alias(RETIRED))
 

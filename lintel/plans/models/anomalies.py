@@ -19,7 +19,7 @@ from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
 from lintel.operators.sequences import with_rank
-from lintel.operators.skew import Groups
+from lintel.operators.skew import fits_one_task
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import kept_listings
 from lintel.schema import CITY, NUMBER_COLUMNS
@@ -88,8 +88,9 @@ def _peer_norms(listings: DataFrame) -> DataFrame:
         for name, signal in SIGNALS.items()
     )
     histograms = stage(listings.select(cells).groupBy("signal", "peers", "value").count())
-    groups = Groups.by_total(histograms, ["signal", "peers"])
-    quartiles = quantiles(histograms, groups, F.col("value"), _QUARTILES, "count")
+    quartiles = quantiles(
+        histograms, ["signal", "peers"], F.col("value"), _QUARTILES, "count", is_small=fits_one_task(histograms)
+    )
     return quartiles.withColumn("spread", (F.col("q3") - F.col("q1")) / _NORMAL_IQR)
 
 

@@ -63,6 +63,7 @@ MART_DIMENSIONS = {"location_key": "mart_locations", "property_key": "mart_prope
 GOLD_DIMENSIONS = {"location_key": "dim_location", "property_key": "dim_property", "time_key": "dim_time"}
 
 WAREHOUSE_CHECKS = star_checks("bronze", "fact_listings", GOLD_DIMENSIONS)
+GOLD_FACT_CHECKS = [*fact_checks("fact_listings", GOLD_DIMENSIONS), *measure_checks("fact_listings")]
 MART_CHECKS = star_checks("raw_listings", "mart_facts", MART_DIMENSIONS)
 MART_FACT_CHECKS = fact_checks("mart_facts", MART_DIMENSIONS)
 MART_ROW_RULES = [*(check for check in MART_FACT_CHECKS if check.kind == "not_null"), *measure_checks("mart_facts")]

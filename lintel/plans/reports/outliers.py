@@ -9,6 +9,7 @@ from lintel.catalog import query
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import with_quantiles
 from lintel.operators.reshape import repeat_rows, union_all
+from lintel.operators.skew import fits_one_task
 from lintel.schema import CITY
 from lintel.sources.scratch import stage
 from lintel.sources.star import Star, weighted_count, weighted_mean
@@ -22,7 +23,7 @@ def beyond_fences(star: Star, min_listings: int = 8, fence: float = 1.5) -> Data
     peers = [*CITY, "property_type"]
     rows = stage(star.priced().joined(CITY, ["property_type"]).select("listing_key", *peers, "unit_price", "weight"))
     price, q1, q3 = F.col("unit_price"), F.col("q1"), F.col("q3")
-    compared = with_quantiles(rows, peers, price, {"q1": 0.25, "q3": 0.75}, "weight")
+    compared = with_quantiles(rows, peers, price, {"q1": 0.25, "q3": 0.75}, "weight", is_small=fits_one_task(rows))
     side = F.when(price < q1 - fence * (q3 - q1), "low").when(price > q3 + fence * (q3 - q1), "high")
     flagged = compared.where(F.col("value_count") >= min_listings).withColumn("side", side).where("side IS NOT NULL")
     return repeat_rows(flagged.drop("value_count"), "weight")

@@ -6,8 +6,6 @@ exact and nothing is rounded.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from lintel.operators.dedup import top_per_key
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles, with_quantiles
 from lintel.operators.reshape import at_levels
-from lintel.operators.skew import Groups
+from lintel.operators.skew import fits_one_task
 from lintel.schema import CITY, FEATURE_COLUMNS, PLACE
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
@@ -36,11 +34,11 @@ def geographic_rollup(star: Star) -> DataFrame:
     finest = rows.groupBy(*PLACE).agg(weighted_count().alias("listings"), weighted_sum("price").alias("total"))
     totals = at_levels(finest, "geo_level", GEO_LEVELS).groupBy(*keys)
     listings = F.sum("listings")
-    figures = stage(totals.agg(listings.alias("listing_count"), (F.sum("total") / listings).alias("avg_price")))
-    leveled, groups = at_levels(rows, "geo_level", GEO_LEVELS), Groups.from_sizes(figures, keys, "listing_count")
+    figures = totals.agg(listings.alias("listing_count"), (F.sum("total") / listings).alias("avg_price"))
+    leveled = at_levels(rows, "geo_level", GEO_LEVELS)
 
     def medians(measure: str) -> DataFrame:
-        return quantiles(leveled, groups, F.col(measure), {f"median_{measure}": 0.5}, "weight").drop("value_count")
+        return quantiles(leveled, keys, F.col(measure), {f"median_{measure}": 0.5}, "weight").drop("value_count")
 
     prices, unit_prices = in_parallel(rows.sparkSession, lambda: medians("price"), lambda: medians("unit_price"))
     return join_on(join_on(figures, prices, keys), unit_prices, keys)
@@ -92,12 +90,14 @@ def feature_premiums(star: Star, min_peers: int = 3) -> DataFrame:
     peers = ["location_key", "property_type"]
     joined = star.priced().joined(properties=["property_type", *FEATURE_COLUMNS]).dropna(subset=peers)
     rows = stage(joined.select(*peers, *FEATURE_COLUMNS, "unit_price", "weight"))
-    compared = with_quantiles(rows, peers, F.col("unit_price"), {"peer_median": 0.5}, "weight", count="peer_count")
-    ratio = F.try_divide("unit_price", "peer_median").alias("ratio")
-    ratios = stage(compared.where(F.col("peer_count") >= min_peers).select(*FEATURE_COLUMNS, ratio, "weight"))
-    cells = ratios.unpivot(["ratio", "weight"], list(FEATURE_COLUMNS), "feature", "feature_value")
-    per_value = Groups.by_total(ratios, ["feature", "feature_value"])
-    return quantiles(cells, per_value, F.col("ratio"), {"median_ratio": 0.5}, "weight", "listing_count")
+    is_small = fits_one_task(rows)
+    compared = with_quantiles(rows, peers, F.col("unit_price"), {"peer_median": 0.5}, "weight", is_small=is_small)
+    ratio = F.try_divide("unit_price", "peer_median")
+    ratios = compared.where(F.col("value_count") >= min_peers).withColumn("ratio", ratio)
+    feature = ["feature", "feature_value"]
+    cells = ratios.unpivot(["ratio", "weight"], list(FEATURE_COLUMNS), *feature)
+    median = {"median_ratio": 0.5}
+    return quantiles(cells, feature, F.col("ratio"), median, "weight", "listing_count", is_small=is_small)
 
 
 def price_index(star: Star, sweeps: int = 5) -> DataFrame:
@@ -109,20 +109,18 @@ def price_index(star: Star, sweeps: int = 5) -> DataFrame:
     joined = star.priced().joined(["country"], dates=["listing_date"]).dropna(subset=["country", "listing_date"])
     quarter_start = F.trunc("listing_date", "quarter").alias("quarter_start")
     rows = stage(joined.select("country", "location_key", quarter_start, F.log("unit_price").alias("y"), "weight"))
-    measures = (partial(Groups.measure, rows, ["country", key]) for key in ("location_key", "quarter_start"))
-    locations, quarters = in_parallel(rows.sparkSession, *measures)
-    residual, median = F.expr("y - effect"), {"effect": 0.5}
+    locations, quarters = ["country", "location_key"], ["country", "quarter_start"]
+    residual, median, is_small = F.expr("y - effect"), {"effect": 0.5}, fits_one_task(rows)
 
-    # Ordinary groups are sorted back and forth in one plan. With hot groups the rows stay put and the effects travel.
+    # A small table is sorted back and forth in one plan. In a large one the rows stay put and only the effects travel.
     adjusted = rows.withColumn("effect", F.lit(0.0))
-    for groups in [*(locations, quarters) * (sweeps - 1), locations]:
-        if locations.any_hot or quarters.any_hot:
-            effects = quantiles(adjusted, groups, residual, median, "weight").drop("value_count")
-            adjusted = rows.join(stage(effects), list(groups.keys))
+    for keys in [*(locations, quarters) * (sweeps - 1), locations]:
+        if is_small:
+            adjusted = with_quantiles(adjusted, keys, residual, median, "weight", is_small=True)
         else:
-            adjusted = with_quantiles(adjusted, groups, residual, median, "weight")
+            adjusted = rows.join(stage(quantiles(adjusted, keys, residual, median, "weight")), keys)
 
-    effects = quantiles(adjusted, quarters, residual, median, "weight", "listing_count")
+    effects = quantiles(adjusted, quarters, residual, median, "weight", "listing_count", is_small=is_small)
     base = F.first("effect").over(Window.partitionBy("country").orderBy("quarter_start"))
     return effects.withColumn("price_index", 100 * F.exp(F.col("effect") - base)).drop("effect")
 

@@ -22,8 +22,7 @@ _TABLES = {
     "bronze": ("bronze", "raw_listings"),
     "silver": ("silver", "listings"),
     "outliers": ("silver", "outliers"),
-    **{name: ("gold", name) for name in GOLD_TABLES},
-    "check_results": ("gold", "check_results"),
+    **{name: ("gold", name) for name in (*GOLD_TABLES, "check_results", "published_facts", "quarantined_facts")},
 }
 
 # The two gold tables with a row per listing. In the same buckets, they are joined without a shuffle.
@@ -72,7 +71,7 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{name}")
 
     def table(self, name: str) -> Table:
-        """One of the ``LAYER_TABLES``, the ``outliers`` or the ``check_results``, whether stored yet or not."""
+        """One of the ``LAYER_TABLES`` or a side table such as ``outliers``, whether stored yet or not."""
         layer, stored_name = _TABLES[name]
         return Table(self.spark, self.folder(f"{self.namespace(layer)}/{stored_name}").path, _BUCKET_BY.get(name))
 

@@ -149,8 +149,8 @@ class Refresh:
 
 
 def check_warehouse(warehouse: Warehouse, checks: Sequence[Check], bronze: DataFrame | None = None) -> DataFrame:
-    """Run ``checks`` on the stored bronze and gold tables, store the results and return them."""
-    tables = {name: warehouse.table(name).read() for name in GOLD_TABLES}
+    """Run ``checks`` on the stored layers, store the results and return them."""
+    tables = {name: warehouse.table(name).read() for name in ("silver", *GOLD_TABLES)}
     tables["bronze"] = warehouse.table("bronze").read() if bronze is None else bronze
     results = warehouse.table("check_results")
     results.replace(count_failures(tables, checks))

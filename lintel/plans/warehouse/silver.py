@@ -60,8 +60,8 @@ def filled_listings(
     bronze: DataFrame, rules: SilverRules, columns: Sequence[str] = ATTRIBUTE_COLUMNS, source_suffix: str | None = None
 ) -> DataFrame:
     """The rows of ``typed_listings`` with their gaps filled. Outliers are still there and count in the statistics."""
-    typed = stage(typed_listings(bronze, rules, columns))
     imputer = rules.imputer.only([name for name in columns if name in ATTRIBUTE_COLUMNS])
+    typed = stage(typed_listings(bronze, rules, list(dict.fromkeys([*columns, *imputer.columns]))))
     return imputer.fill(typed, imputer.fit(typed), source_suffix)
 
 

@@ -7,6 +7,7 @@ blocks by many tasks, although a quoted field may run over a line break and so o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,12 +67,16 @@ class CsvFiles:
         return records.unionByName(_records_of_blocks(self._load("text").where(is_large), per_file))
 
     def _load(self, file_format: str) -> DataFrame:
-        # Left alone, Spark would start one listing task for every sub-folder.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with few_listing_tasks(self.spark):
             return self.spark.read.format(file_format).option("recursiveFileLookup", True).load(self.paths)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, list folders with one task per core. Left alone, Spark starts one for every sub-folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def _file_details() -> list[Column]:
     return [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("modified_at")]
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lintel.catalog import query
 from lintel.plans.incremental.increments import date_increments
 from lintel.schema import BRONZE_SCHEMA, TEXT_COLUMNS
+from lintel.sources.csv_files import few_listing_tasks
 from lintel.sources.inputs import read_input
 from lintel.sources.landing import arrival_time, delivery_id, open_deliveries, restore_deliveries
 from lintel.sources.scratch import scratch_scope
@@ -23,6 +24,10 @@ class CsvIngest(StreamJob):
         self.bronze = Table(spark, f"{path}/raw_listings")
         self.bronze.create(f"file_id bigint, {BRONZE_SCHEMA}")
 
+    def catch_up(self) -> None:
+        with few_listing_tasks(self.spark):
+            super().catch_up()
+
     def writer(self) -> DataStreamWriter:
         files = (
             self.spark.readStream.format("binaryFile")

@@ -49,5 +49,5 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_header_names_ignore_case_quotes_and_outer_white_space(spark):
-    cases = {' listing_id\t,"City ",,two words': ["LISTING_ID", "CITY", "", "TWO WORDS"]}
+    cases = {' listing_id\t,"City ", "price",,two words': ["LISTING_ID", "CITY", "PRICE", "", "TWO WORDS"]}
     assert evaluate(spark, header_names, cases) == cases

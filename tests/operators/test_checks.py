@@ -1,7 +1,15 @@
 import pytest
 
 from lintel.operators.bounds import Bound, broken_bounds, within_bounds
-from lintel.operators.checks import count_failures, holds, not_null, relationship, unique, with_broken_checks
+from lintel.operators.checks import (
+    count_failures,
+    declared_checks,
+    holds,
+    not_null,
+    relationship,
+    unique,
+    with_broken_checks,
+)
 from tests.helpers import assert_same_rows, frame, tuples
 
 CHECKS = [
@@ -42,6 +50,13 @@ def test_each_row_is_told_what_it_breaks(tables):
     }
 
 
+def test_checks_can_be_declared_in_toml_and_a_misspelled_kind_is_refused():
+    declaration = 'relationship = [{table = "child", column = "parent_id", parent = "parent", parent_column = "id"}]'
+    assert declared_checks(declaration) == [CHECKS[2]]
+    with pytest.raises(ValueError, match="uniq"):
+        declared_checks('uniq = [{table = "child", column = "id"}]')
+
+
 def test_bounds_include_their_ends_and_exclude_null(spark):
     bounds = {"price": Bound(above=0), "size": Bound(20, 1000)}
     expected = [

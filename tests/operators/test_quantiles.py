@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from lintel.operators.quantiles import _condense, quantiles, with_quantiles
+from lintel.operators.quantiles import _ranked_candidates, quantiles, with_quantiles
 from lintel.operators.skew import HOT_GROUP_SETTING
 from lintel.session import session_settings
 from tests.helpers import assert_same_rows, frame
@@ -12,6 +13,12 @@ SHARES = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "highest": 1.0}
 SCHEMA = "key string, value double, weight bigint"
 
 
+@pytest.fixture(params=["sorted", "binned", "binned again and again"])
+def is_small(request, spark):
+    with session_settings(spark, {HOT_GROUP_SETTING: "2"} if "again" in request.param else {}):
+        yield request.param == "sorted"
+
+
 def weighted_rows():
     rng = random.Random(3)
     groups = {
@@ -35,17 +42,17 @@ def by_numpy(rows):
     return {key: (len(values), *np.quantile(values, list(SHARES.values())).tolist()) for key, values in groups.items()}
 
 
-def test_quantiles_are_exact(spark, any_route):
+def test_quantiles_are_exact(spark, is_small):
     rows = weighted_rows()
-    found = quantiles(frame(spark, SCHEMA, rows), ["key"], F.col("value"), SHARES, "weight").collect()
+    found = quantiles(frame(spark, SCHEMA, rows), ["key"], F.col("value"), SHARES, "weight", is_small=is_small)
     expected = by_numpy(rows)
-    assert_same_rows(found, [(key, *figures) for key, figures in expected.items()])
-    assert ("nearly equal", *expected["nearly equal"]) in found
+    assert_same_rows(found.collect(), [(key, *figures) for key, figures in expected.items()])
+    assert ("nearly equal", *expected["nearly equal"]) in found.collect()
 
 
-def test_each_row_gets_the_quantiles_of_its_group(spark, any_route):
+def test_each_row_gets_the_quantiles_of_its_group(spark, is_small):
     rows = [row for row in weighted_rows() if row[0] != "nearly equal"]
-    found = with_quantiles(frame(spark, SCHEMA, rows), ["key"], F.col("value"), SHARES, "weight")
+    found = with_quantiles(frame(spark, SCHEMA, rows), ["key"], F.col("value"), SHARES, "weight", is_small=is_small)
     expected = by_numpy(rows)
     assert_same_rows(found.collect(), [(*row, *expected[row[0]]) for row in rows if row[1] is not None])
 
@@ -53,4 +60,4 @@ def test_each_row_gets_the_quantiles_of_its_group(spark, any_route):
 def test_only_a_sliver_of_a_hot_group_is_ever_sorted(spark):
     values = spark.range(400_000).selectExpr("'hot' AS key", "1e5 + id AS _value", "1L AS _weight")
     with session_settings(spark, {HOT_GROUP_SETTING: "1000"}):
-        assert _condense(values, ["key"], [0.5]).count() < 2000
+        assert _ranked_candidates(values, ["key"], [0.5]).count() < 1000

@@ -11,7 +11,7 @@ from lintel.plans.warehouse.bronze import LoadReport, load_bronze
 from lintel.plans.warehouse.gold import build_gold, gold_star, joined_star, warehouse_with_gold
 from lintel.plans.warehouse.layout import GOLD_TABLES, MissingSettings, Warehouse
 from lintel.plans.warehouse.rules import ALL_DATE_FORMATS, DEFAULT_AS_OF, SilverRules
-from lintel.plans.warehouse.silver import build_silver, silver_rows
+from lintel.plans.warehouse.silver import build_silver, filled_listings, silver_rows
 from lintel.schema import ATTRIBUTE_COLUMNS, PLACE
 from tests.helpers import assert_matches_sql, frame, listing, tuples
 
@@ -103,6 +103,13 @@ def test_columns_without_any_value_take_their_constants(spark):
     assert {row.country, row.city, row.neighborhood, row.energy_rating} == {"UNKNOWN"}
 
 
+def test_a_single_column_is_settled_and_filled_as_in_the_whole_table(spark):
+    tied = [listing("tied", property_type="b", condition="a"), listing("tied", property_type="a", condition="b")]
+    others = [listing("gap", city="Brook", condition=""), listing("neighbour", city="Brook", condition="c")]
+    rows = filled_listings(frame(spark, "raw_listings", tied + others), SilverRules(AS_OF), ["condition"])
+    assert tuples(rows, "listing_id", "condition") == [("gap", "c"), ("neighbour", "c"), ("tied", "b")]
+
+
 def test_the_alternative_rules_keep_the_first_version_and_read_more(spark):
     first = listing(price="$90,000", listing_date="25.12.2025", ingestion_timestamp=datetime(2025, 12, 25))
     rules = SilverRules(AS_OF, True, PRICE_NOISE_WITH_SIGNS, ALL_DATE_FORMATS)

@@ -13,6 +13,17 @@ Listing_ID,property_type,country,city,surface_m2,num_rooms,num_bathrooms,price,l
 2,house,,AVON,120,5,2,$450000,06.01.2026
 3,house,norland,avon,5,5,2,1000,2026-01-07
 """
+MORE_CHECKS = """
+[[unique]]
+table = "silver"
+column = "listing_id"
+
+[[holds]]
+name = "affordable"
+table = "fact_listings"
+column = "price"
+condition = "price < 400000"
+"""
 
 
 @pytest.fixture
@@ -31,12 +42,19 @@ def test_a_warehouse_is_built_checked_and_queried(spark, run, source, tmp_path):
     warehouse = ["--target", tmp_path / "warehouse", "--gold-namespace", "star"]
     options = ["--as-of", "2026-01-10", "--strip-currency-signs", "--all-date-formats", "--keep-outliers"]
     assert run("refresh", *warehouse, "--source", source, *options) == 0
-    assert run("refresh", *warehouse, "--layers", "checks", "--check-measures", "--stop-on-failed-checks") == 1
+    assert run("publish", *warehouse) == 0
+    assert run("reconcile", *warehouse, "--output", tmp_path / "balances") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "balances")), "is_balanced") == [(True,)] * 8
+
+    checks = tmp_path / "checks.toml"
+    checks.write_text(MORE_CHECKS)
+    assert run("refresh", *warehouse, "--layers", "checks", "--checks", checks, "--stop-on-failed-checks") == 1
 
-    statement = "SELECT country, price, days_on_market FROM star.fact_listings NATURAL JOIN star.dim_location"
+    statement = "SELECT country, price, days_on_market FROM star.published_facts NATURAL JOIN star.dim_location"
     assert run("sql", statement, *warehouse, "--output", tmp_path / "result") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("Norland", 150_000, 5), ("Norland", 450_000, 4)]
-    assert tuples(spark.table("star.check_results").groupBy("passed").count()) == [(False, 1), (True, 18)]
+    failed = tuples(spark.table("star.check_results").where("NOT passed"), "table_name", "check_name", "failures")
+    assert failed == [("bronze", "unique", 1), ("fact_listings", "affordable", 1)]
 
 
 def test_missing_settings_are_reported_together(run, capsys):
