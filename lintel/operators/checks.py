@@ -93,7 +93,9 @@ def offending_keys(tables: Tables, check: Check) -> DataFrame:
     if not check.parent:
         return counts.where("rows > 1")
     parent, parent_column = check.parent
-    return counts.join(_key_counts(tables[parent], parent_column), "key", "left_anti")
+    # Asking for the count lets Spark reuse the shuffle of the parent's own uniqueness check.
+    known = _key_counts(tables[parent], parent_column).where("rows > 0")
+    return counts.join(known, "key", "left_anti")
 
 
 def with_broken_checks(tables: Tables, checks: Sequence[Check], column: str = "broken_checks") -> DataFrame:

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.session import shuffle_partitions
+
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, with null matching null. The result has the left side's key columns.
@@ -28,3 +33,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     for key in keys:
         table = table.where(F.col(key).isNotNull())
     return join_on(rows, table, keys, how)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
+    """A ``lookup`` that deals the rows of the ``hot`` keys out to all tasks, and gives each task their matches.
+
+    Adaptive execution goes by compressed bytes, so it can overlook a hot key whose rows are much alike. ``rows`` must
+    come straight from files: a task that is run again then deals them out in the same way.
+    """
+    if not hot:
+        return lookup(rows, table, [key], how)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.monotonically_increasing_id() % salts).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copied = table.where(F.isnotnull(key)).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")

@@ -2,6 +2,7 @@
 
 Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here no group is ever brought
 together. A histogram shows in which bins the wanted ranks lie, and a second pass fetches only the values of those bins.
+Both passes must see the very same values, so stage any that come from a floating-point sum or a sketch.
 """
 
 from __future__ import annotations

@@ -32,6 +32,12 @@ def fits_one_task(stored: DataFrame) -> bool:
     return stored.count() <= hot_group_rows(stored.sparkSession)
 
 
+def dominant_keys(rows: DataFrame, key: str) -> list:
+    """The ten most common values of ``key``, as far as they are hot. A sketch finds them without a shuffle."""
+    (top,) = rows.agg(F.call_function("approx_top_k", F.col(key), F.lit(10))).first()
+    return [value for value, count in top if count > hot_group_rows(rows.sparkSession)]
+
+
 @dataclass(frozen=True)
 class Groups:
     """Grouping keys, and which groups are hot: all of them, those listed in the table ``hot``, or else none."""

@@ -6,6 +6,8 @@ exact and nothing is rounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def monthly_trend(star: Star) -> DataFrame:
         earlier = F.max("median_unit_price").over(in_time.rangeBetween(-months, -months))
         return F.try_divide("median_unit_price", earlier)
 
-    medians = _median_unit_prices(rows, *CITY, "month_start")
+    medians = _median_unit_prices(rows, [*CITY, "month_start"], fits_one_task(star.facts))
     return medians.withColumns({"month_ratio": ratio(1), "year_ratio": ratio(12)})
 
 
@@ -79,7 +81,7 @@ def trailing_unit_price(star: Star, days: int = 90) -> DataFrame:
 
 def dearest_neighborhoods(star: Star, n: int = 3, min_listings: int = 5) -> DataFrame:
     """The ``n`` dearest named neighborhoods of each city, among those with ``min_listings`` listings."""
-    medians = _median_unit_prices(star.priced().joined(PLACE).dropna(subset=PLACE), *PLACE)
+    medians = _median_unit_prices(star.priced().joined(PLACE).dropna(subset=PLACE), PLACE, fits_one_task(star.facts))
     qualified = medians.where(F.col("listing_count") >= min_listings)
     ranked = top_per_key(qualified, CITY, [F.desc("median_unit_price"), "neighborhood"], n, "rank_no")
     return ranked.select(*CITY, "rank_no", "neighborhood", "listing_count", "median_unit_price")
@@ -129,8 +131,9 @@ def _dated_city_rows(star: Star) -> DataFrame:
     return star.priced().joined(CITY, dates=["listing_date"]).where("listing_date IS NOT NULL")
 
 
-def _median_unit_prices(rows: DataFrame, *keys: str) -> DataFrame:
-    return quantiles(rows, keys, F.col("unit_price"), {"median_unit_price": 0.5}, "weight", "listing_count")
+def _median_unit_prices(rows: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+    median = {"median_unit_price": 0.5}
+    return quantiles(rows, keys, F.col("unit_price"), median, "weight", "listing_count", is_small=is_small)
 
 
 @query

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,8 +68,13 @@ class CsvFiles:
         return records.unionByName(_records_of_blocks(self._load("text").where(is_large), per_file))
 
     def _load(self, file_format: str) -> DataFrame:
-        with few_listing_tasks(self.spark):
-            return self.spark.read.format(file_format).option("recursiveFileLookup", True).load(self.paths)
+        try:
+            with few_listing_tasks(self.spark):
+                return self.spark.read.format(file_format).option("recursiveFileLookup", True).load(self.paths)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(error.getMessage()) from None
+            raise
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lintel.functions.numbers import is_finite
 from lintel.operators.dedup import count_per_key, drop_repeated_keys, keep_latest
-from lintel.operators.joins import lookup
+from lintel.operators.joins import salted_lookup
+from lintel.operators.skew import dominant_keys, fits_one_task
 from lintel.sources.inputs import read_input
 
 Names = Sequence[str]
@@ -21,12 +22,16 @@ Names = Sequence[str]
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table and its dimensions. Each way of joining takes the attributes wanted from each dimension."""
+    """A fact table and its dimensions. Each way of joining takes the attributes wanted from each dimension.
+
+    The property dimension grows with the facts, so its join is shuffled, and hot keys are looked for and salted.
+    """
 
     facts: DataFrame
     locations: DataFrame
     properties: DataFrame
     dates: DataFrame
+    is_totalled: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -40,7 +45,8 @@ class Star:
 
     def totalled(self, key: str, **totals: Column) -> Star:
         """The star with its facts aggregated per ``key``, so that the join on it meets one row per key however hot."""
-        return replace(self, facts=self.facts.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())))
+        facts = self.facts.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        return replace(self, facts=facts, is_totalled=True)
 
     def joined(self, locations: Names = (), properties: Names = (), dates: Names = ()) -> DataFrame:
         """The inner join, in which each row stands for ``weight`` joined rows.
@@ -51,7 +57,9 @@ class Star:
         rows = self.facts.drop("created_at").withColumn("weight", F.lit(1).cast("bigint"))
         for key, dimension, attributes in self._wanted(locations, properties, dates):
             counted = dimension.groupBy(key, *attributes).agg(F.count("*").alias("copies"))
-            rows = rows.join(counted, key).withColumn("weight", F.expr("weight * copies")).drop("copies")
+            hot = self._hot_keys(key)
+            matched = salted_lookup(rows, counted, key, hot, "inner") if hot else rows.join(counted, key)
+            rows = matched.withColumn("weight", F.expr("weight * copies")).drop("copies")
         return rows
 
     def unambiguous(self, locations: Names = (), properties: Names = (), dates: Names = ()) -> DataFrame:
@@ -59,7 +67,7 @@ class Star:
         rows = self.facts.drop("created_at").withColumn("matches", F.lit(1).cast("bigint"))
         for key, dimension, attributes in self._wanted(locations, properties, dates):
             counted = count_per_key(dimension.select(key, *attributes), key, "rows")
-            matched = lookup(rows, counted, [key], "inner")
+            matched = salted_lookup(rows, counted, key, self._hot_keys(key), "inner")
             rows = matched.withColumn("matches", F.greatest("matches", "rows")).drop("rows")
         return drop_repeated_keys(rows, "listing_key", F.col("matches")).drop("matches")
 
@@ -68,9 +76,14 @@ class Star:
         rows = self.facts.drop("created_at")
         for key, dimension, attributes in self._wanted(locations, properties, dates):
             latest = keep_latest(dimension.select(key, "created_at", *attributes), [key], "created_at")
-            rows = lookup(rows, latest.drop("created_at"), [key])
+            rows = salted_lookup(rows, latest.drop("created_at"), key, self._hot_keys(key))
         return rows
 
+    def _hot_keys(self, key: str) -> list:
+        if key != "property_key" or self.is_totalled or fits_one_task(self.properties):
+            return []
+        return dominant_keys(self.facts, key)
+
     def _wanted(self, locations: Names, properties: Names, dates: Names) -> Iterator[tuple[str, DataFrame, Names]]:
         """The dimensions to join. The large one comes first, while the fact rows are still narrow."""
         dimensions = (

@@ -1,5 +1,8 @@
 """The commands from end to end, on a delivery that is made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lintel.catalog import queries
@@ -62,6 +65,12 @@ def test_missing_settings_are_reported_together(run, capsys):
     assert "Missing settings: target, source" in capsys.readouterr().err
 
 
+def test_a_source_that_does_not_exist_is_reported_and_nothing_is_written(run, tmp_path, capsys):
+    assert run("refresh", "--source", tmp_path / "typo", "--target", tmp_path / "warehouse", "--retry-delay", 0) == 2
+    assert "typo" in capsys.readouterr().err
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_only_new_deliveries_are_loaded(run, source, tmp_path, capsys):
     for _ in range(2):
         run("load-new", "--source", source, "--target", tmp_path / "bronze")
@@ -87,3 +96,8 @@ def test_queries_are_listed_described_and_run(run, awkward_dir, capsys):
     assert "largest first" in capsys.readouterr().out
     run("query", "listings_by_country", "--data", awkward_dir)
     assert "Norland" in capsys.readouterr().out
+
+
+def test_the_guide_lists_every_query():
+    guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == sorted(queries())

@@ -5,8 +5,10 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.catalog import queries
+from lintel.operators.skew import HOT_GROUP_SETTING
 from lintel.plans.warehouse.gold import fact_table, gold_star, joined_star, property_dimension, warehouse_with_gold
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF
 from lintel.session import session_settings
@@ -59,6 +61,12 @@ def test_searches_and_as_of_joins_use_equi_joins_only(plan, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan(name))
 
 
+def test_a_dimension_is_read_once_for_its_uniqueness_and_its_relationship_check(spark, data_dir):
+    results = queries()["quality_suite"](spark, data_dir)
+    results.collect()
+    assert len(re.findall(r"^\(\d+\) ReusedExchange", plan_of(results), re.MULTILINE)) == 3
+
+
 def test_the_large_gold_tables_are_derived_and_in_buckets_joined_without_a_shuffle(spark, awkward_dir):
     with session_settings(spark, {**NO_BROADCAST, BUCKETS_SETTING: "5"}):
         warehouse = warehouse_with_gold(spark, awkward_dir, DEFAULT_AS_OF)
@@ -86,3 +94,16 @@ def test_a_hot_key_with_copies_on_both_sides_is_split_and_not_multiplied(spark,
         joined = way(Star(facts, None, properties, None), properties=["kind"])
         assert joined.toArrow().num_rows in (60_000, 90_000)
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_a_dominant_key_is_salted_without_the_help_of_adaptive_execution(spark, hot_key):
+    ids = spark.range(0, 90_000, 1, 8).withColumn("created_at", F.lit(0))
+    facts = ids.selectExpr(f"IF(id % 3 = 0, {hot_key}, string(id)) AS property_key")
+    properties = ids.selectExpr("IF(id = 0, 'hot', string(id)) AS property_key", "created_at", "'house' AS kind")
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", HOT_GROUP_SETTING: "1000"}):
+        joined = Star(facts, None, properties, None).widened(properties=["kind"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.count("kind"))
+        _, rows, matches = zip(*tasks.collect())
+    assert (sum(rows), sum(matches)) == (90_000, 60_000 if hot_key == "NULL" else 90_000)
+    assert max(rows) < 90_000 / 5

@@ -25,8 +25,10 @@ ROUTED = [
     "local_price_outliers",
     "location_adjusted_price_index",
     "market_rollup",
+    "monthly_price_trend",
     "relisting_clusters",
     "silver_listings",
+    "star_join_export",
     "stream_csv_ingest",
     "stream_price_drop_alerts",
     "top_neighborhoods",
