@@ -17,6 +17,7 @@ from lintel.operators.dedup import first_per_key
 from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
+from lintel.operators.skew import fits_one_task
 from lintel.plans.incremental.current import newest_first, read_versions
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, clean
 from lintel.sources.inputs import read_input
@@ -38,7 +39,9 @@ def price_changes(versions: DataFrame) -> DataFrame:
         F.expr("sum(IF(cut > 0, listings, 0)) AS cut_count"),
         F.expr("sum(IF(cut < 0, listings, 0)) AS raised_count"),
     )
-    medians = quantiles(cuts.where("cut > 0"), ["city"], F.col("cut"), {"median_cut": 0.5}, "listings")
+    medians = quantiles(
+        cuts.where("cut > 0"), ["city"], F.col("cut"), {"median_cut": 0.5}, "listings", is_small=fits_one_task(cuts)
+    )
     return join_on(counts, medians.drop("value_count"), ["city"], "left")
 
 
