@@ -48,13 +48,20 @@ def _solve_by_contraction(edges: DataFrame, seed: int) -> DataFrame:
     return stage(labelled.select("node", F.coalesce("component", "leader").alias("component")))
 
 
-def _solve_in_memory(edges: pa.Table, _: np.ndarray) -> pa.Table:
-    """Hook the root of one end of every edge to that of the other, flatten the trees, and repeat."""
-    ends = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).combine_chunks().dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+def component_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and the edges from ``a`` to ``b``, the smallest node that each node can reach.
+
+    Hook the root of one end of every edge to that of the other, flatten the trees, and repeat.
+    """
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _solve_in_memory(edges: pa.Table, _: np.ndarray) -> pa.Table:
+    ends = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).combine_chunks().dictionary_encode()
+    root = component_roots(*np.split(ends.indices.to_numpy(), 2), len(ends.dictionary))
     return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
