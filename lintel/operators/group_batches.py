@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,9 +13,18 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 
+import lintel
+
+Batches = Iterator[pa.RecordBatch]
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with the code sent along, so that executors don't need this package installed."""
+    cloudpickle.register_pickle_by_value(lintel)
+    return rows.mapInArrow(function, schema)
+
+
 def map_whole_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], function: GroupFunction, schema: str
 ) -> DataFrame:
@@ -25,14 +33,11 @@ def map_whole_groups(
     Keys must not be null, and the caller must make sure that every group fits in memory.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for table in _cut_between_groups(batches, keys):
             yield from function(table, np.cumsum(_group_starts(table, keys)) - 1).to_batches()
 
-    # Sent along with the task, so that executors don't need this package installed.
-    for module in (__name__, function.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 def _group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -40,7 +45,7 @@ def _group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nd
     return np.concatenate([[True], np.logical_or.reduce(differs)])
 
 
-def _cut_between_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+def _cut_between_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.Table]:
     """Hold back the last group of each batch, since it may continue in the next."""
     held = []
     for batch in batches:
