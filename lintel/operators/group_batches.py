@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 import lintel
 
@@ -25,6 +26,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_values(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
+    """A column computed from Arrow batches of another, with the code sent along as in ``map_batches``."""
+
+    def run(batch: pa.Array) -> pa.Array:
+        return function(batch)
+
+    cloudpickle.register_pickle_by_value(lintel)
+    return F.arrow_udf(run, result_type)(values)
+
+
 def map_whole_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], function: GroupFunction, schema: str
 ) -> DataFrame:
