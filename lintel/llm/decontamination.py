@@ -60,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     pairs = texts.select("key", "items", _shingles(rule).alias("held")).select("key", "held", F.inline("items"))
     shared = F.size(F.array_intersect("held", "shingles")).alias("shared_shingles")
     counted = pairs.select("key", "item_id", F.size("shingles").alias("item_shingles"), shared)
-    matches = counted.where(F.col("shared_shingles") >= rule.required(F.col("item_shingles")))
+    matches = counted.where(F.col("shared_shingles") >= rule.required(F.col("item_shingles"))).distinct()
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     return matches.select("key.doc_id", "item_id", "item_shingles", "shared_shingles", containment, "key")
 
