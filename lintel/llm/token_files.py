@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.batches import even_ranges, text_slices
-from lintel.llm.corpus import read_table, tokenizer_file, whole_text
+from lintel.llm.corpus import locate, read_table, tokenizer_file, whole_text
 from lintel.llm.text_encoder import TextEncoder
-from lintel.llm.token_shard import ShardReader, ShardWriter, locate
+from lintel.llm.token_shard import ShardReader, ShardWriter
 from lintel.operators.group_batches import Batches, map_batches
 from lintel.session import shuffle_partitions
 from lintel.sources.files import Folder

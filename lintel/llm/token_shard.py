@@ -11,11 +11,8 @@ Writer and reader hold the index and a slice of the ids in memory, never the who
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from lintel.llm.batches import offsets
 from lintel.llm.simple8b import BLOCK_IDS, decode, encode
@@ -24,13 +21,6 @@ MAGIC = b"LNTLS8B1"
 _FOOTER_BYTES = 4 * 8 + len(MAGIC)
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path as Hadoop spells it, and the path within it."""
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 class ShardWriter:
     """Appends documents, in order, to an open file."""
 
