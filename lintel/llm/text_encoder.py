@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,71 +14,99 @@ from lintel.llm.batches import even_ranges, offsets
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _CACHE_BYTES = 32 << 20
-_BYTES_PER_CALL = 8 << 10
+_BYTES_PER_CALL = 4 << 10
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across a space that precedes a visible character, or a line break that follows
-    one. Texts are cut there and the ids of each piece are remembered. Other tokenizers get whole texts as pieces.
+    A byte-level tokenizer never merges across certain seams: before a space that a visible character follows, and
+    before a line break, full stop or comma that follows a letter. Texts are cut there, and the ids of each piece are
+    remembered. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        # A byte-level vocabulary spells each byte as one character; added tokens are plain text.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._starts_word = np.arange(256) > 0x20
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
+
         splitter = self._tokenizer.pre_tokenizer
-        self._cuts_words = (
+        self._has_seams = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+            and not self._seams(*_as_bytes(pa.array([token.content for token in added.values()], pa.string()))).any()
         )
-        self._starts_word = np.arange(256) > 0x20
-        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` one after another, and the number of ids of each. No text may be null."""
-        pieces, first_pieces = self._cut(texts.cast(pa.large_string()))
-        pieces = pieces.dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[first_pieces])
-
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """The pieces, as a view of the same bytes, and the offsets of the texts among them."""
-        _, bounds, data = texts.buffers()
-        bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            before, here, after = data[:-2], data[1:-1], data[2:]
-            ends_line = (here == 0x0A) & (before > 0x20) & (before < 0x7F)
-            is_cut[1:-2] = (here == 0x20) & self._starts_word[after] | ends_line
-            is_cut[bounds - 1] = False
+        if not self._has_seams:
+            lists = [self._ask([text]) for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+        data, bounds = _as_bytes(texts)
+        is_cut = self._seams(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return pieces, np.searchsorted(cuts, bounds)
+        pieces = _as_texts(data, cuts).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+
+    def _seams(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether there is a seam before each byte. The last byte of a text has nothing after it to go by."""
+        before, here, after = data[:-2], data[1:-1], data[2:]
+        follows_letter = (before | 0x20) - ord("a") < 26
+        ends_word = follows_letter & ((here == ord(".")) | (here == ord(",")))
+        ends_line = (here == ord("\n")) & (before > 0x20) & (before < 0x7F)
+        is_seam = np.zeros(len(data) + 1, bool)
+        is_seam[1:-2] = (here == 0x20) & self._starts_word[after] | ends_word | ends_line
+        is_seam[bounds - 1] = False
+        return is_seam
 
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
         if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         place = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(place < 0)
-        place[place < 0] = len(self._pieces) + np.arange(len(new))
-        calls = even_ranges(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._ask(new[first:last]) for first, last in calls)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
+        if len(new := distinct.filter(place < 0)):
+            place[place < 0] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(new)])
         return self._ids.take(place)
 
-    def _ask(self, pieces: pa.Array) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return pa.LargeListArray.from_arrays(offsets(lengths), pa.array(encoding.ids, pa.uint32()))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The library is slow on tiny texts. So join pieces that meet in a seam, and part their ids by length."""
+        data, bounds = _as_bytes(pieces)
+        breaks = bounds[~self._seams(data, bounds)[bounds]]
+        runs, calls = _as_texts(data, breaks), even_ranges(np.diff(breaks), _BYTES_PER_CALL)
+        answers = (self._ask(runs[first:last].to_pylist()) for first, last in calls)
+        ids = np.fromiter(chain.from_iterable(answers), np.uint32)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[ids]), bounds), ids)
+
+    def _ask(self, texts: list[str]) -> list[int]:
+        """The ids of several texts, each encoded on its own, one after another."""
+        return self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+
+def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text starts in them."""
+    texts = texts.cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
