@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lintel.llm.joins import spread_lookup
 from lintel.llm.urls import canonical_url
 from lintel.llm.warc import header
+from lintel.operators.dedup import first_per_key
+from lintel.operators.reshape import as_rows
 from lintel.sources.scratch import stage
 
 # The fields that a 304 may update. Those that describe the stored bytes or the connection are not among them.
@@ -41,16 +43,18 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     is_revisit = (by_profile | kind.isin("revisit", "response") & (status == 304)).eqNullSafe(True)
     is_full = (kind == "response") & (status == 200) & ~F.col("truncated").eqNullSafe(True) & F.isnotnull("warc_date")
     content = F.xxhash64("target_uri", "payload_digest", "headers", "payload").alias("content")
-    version = F.when(is_full, F.struct("warc_date", "record_id", content)).alias("version")
-    revisit = F.when(is_revisit, F.struct("record_id", "target_uri", "payload_digest", "headers")).alias("revisit")
+    version = F.when(is_full, F.struct("warc_date", "record_id", content))
+    revisit = F.when(is_revisit, F.struct("record_id", "target_uri", "payload_digest", "headers"))
 
-    captures = stage(records.select("target_uri", "warc_date", version, revisit))
+    captures = records.select("target_uri", "warc_date", as_rows([{"version": version, "revisit": revisit}]))
     captures = captures.where("version IS NOT NULL OR revisit IS NOT NULL")
-    captures = captures.withColumn("canonical_url", canonical_url(F.col("target_uri"))).drop("target_uri")
-    revisits = stage(_as_of(stage(captures)).where("revisit IS NOT NULL"))
+    captures = stage(captures.withColumn("canonical_url", canonical_url(F.col("target_uri"))).drop("target_uri"))
+    wanted = F.col("version").cast("string")
+    revisits = stage(_as_of(captures).where("revisit IS NOT NULL").withColumn("response", wanted))
 
-    responses = records.where(is_full).select(version, F.struct("payload_digest", "headers", "payload").alias("stored"))
-    return _freshened(spread_lookup(revisits, responses.dropDuplicates(["version"]), "version"), permitted)
+    stored = {"response": version.cast("string"), "stored": F.struct("payload_digest", "headers", "payload")}
+    responses = first_per_key(records.where(is_full).select(as_rows([stored])), ["response"], ["response"])
+    return _freshened(spread_lookup(revisits, responses, "response"), permitted)
 
 
 def _as_of(captures: DataFrame) -> DataFrame:

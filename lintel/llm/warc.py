@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from lintel.llm.corpus import locate
 from lintel.operators.group_batches import Batches, map_batches
+from lintel.operators.reshape import as_rows
 
-# The WARC head, the HTTP head if the block has one, and the status code in that.
-_HEADS = r"(?s)\A(WARC/\d.*?\r?\n\r?\n)(HTTP/[\d.]+ +(\d{3}).*?(?:\r?\n\r?\n|\z))?"
+# The WARC head, and the HTTP head if the block has one.
+_LINES = r"(?:[^\r\n]++\r?+\n?+)*+(?:\r?\n)?+"
+_HEADS = rf"\A(WARC/{_LINES})(HTTP/{_LINES})?"
 _CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)")
 _BATCH_BYTES = 8 << 20
 
@@ -35,17 +37,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``headers`` are the HTTP header fields in their order, with names in lower case. ``payload`` is the rest of the
     block. A record is ``truncated`` if it says so, or if it has fewer bytes than it announces.
     """
+    through_heads = F.octet_length(F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 2)) + 4
     # Latin-1 makes one character of each byte, so that positions in the text are positions in the record.
-    heads = F.regexp_extract(F.decode("record", "ISO-8859-1"), _HEADS, 0)
-    split = records.select("record", heads.alias("heads")).withColumns(
-        {name: F.regexp_extract("heads", _HEADS, group) for group, name in enumerate(("warc", "http", "status"), 1)}
-    )
+    start = F.decode(F.substring("record", F.lit(1), through_heads), "ISO-8859-1")
+    warc, http = (F.regexp_extract("start", _HEADS, group) for group in (1, 2))
+    # Behind a generator, the heads are found once, however many filters on the fields Spark pushes down.
+    heads = as_rows([{"warc": warc, "http": http}])
+    split = records.select("record", start.alias("start")).select("record", heads).withColumn("names", F.lower("warc"))
 
     def field(name: str) -> Column:
-        return F.nullif(F.trim(F.regexp_extract("warc", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)), F.lit(""))
+        at = F.nullifzero(F.instr("names", f"\n{name.lower()}:")) + len(name) + 2
+        return F.nullif(F.btrim(F.substring_index(F.substr("warc", at), "\n", 1), F.lit(" \t\r")), F.lit(""))
 
+    head_bytes = F.length("warc") + F.length("http")
     end = F.length("warc") + field("Content-Length").try_cast("int").cast("long")
-    payload_bytes = F.least(end, F.length("record")) - F.length("heads")
+    payload_bytes = F.least(end, F.length("record")) - head_bytes
     return split.select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("warc_type"),
@@ -54,9 +60,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         field("WARC-Profile").alias("profile"),
         field("WARC-Payload-Digest").alias("payload_digest"),
         (field("WARC-Truncated").isNotNull() | (end > F.length("record")).eqNullSafe(True)).alias("truncated"),
-        F.col("status").try_cast("int").alias("status"),
+        F.regexp_extract("http", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         _header_fields(F.col("http")).alias("headers"),
-        F.substring("record", F.length("heads") + 1, payload_bytes.cast("int")).alias("payload"),
+        F.substring("record", head_bytes + 1, payload_bytes.cast("int")).alias("payload"),
     )
 
 
