@@ -46,6 +46,12 @@ class BlockedBloomFilter:
         return probed.withColumn(result, value.isNotNull() & F.isnotnull("_block") & all_set).drop(*self.table.columns)
 
 
+def sift(rows: DataFrame, listed: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be in the stored table ``listed``, and the others, which a join need not shuffle."""
+    probed = BlockedBloomFilter.of(listed, column).probe(rows, column, "_possible")
+    return probed.where("_possible").drop("_possible"), probed.where("NOT _possible").drop("_possible")
+
+
 def _block(value: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(blocks))
 

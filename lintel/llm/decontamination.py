@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.llm.bloom import sift
 from lintel.llm.corpus import keyed_rows, plain_words, read_table, row_key
 from lintel.sources.scratch import stage
 
@@ -56,7 +57,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     candidates = _candidates(docs, stage(_sketches(items, rule)), rule).join(items, "item")
     suspects = stage(candidates.groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
 
-    texts = docs.select(row_key(), "text").join(suspects, "key").withColumn("words", plain_words())
+    texts, _ = sift(docs.select(row_key(), "text"), suspects, "key")
+    texts = texts.join(suspects, "key").withColumn("words", plain_words())
     pairs = texts.select("key", "items", _shingles(rule).alias("held")).select("key", "held", F.inline("items"))
     shared = F.size(F.array_intersect("held", "shingles")).alias("shared_shingles")
     counted = pairs.select("key", "item_id", F.size("shingles").alias("item_shingles"), shared)
@@ -68,7 +70,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
     contaminated = stage(find_contamination(docs, benchmark, rule).select("key").distinct())
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    doubtful, clean = sift(keyed_rows(docs), contaminated, "key")
+    return clean.unionByName(doubtful.join(contaminated, "key", "left_anti")).select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
