@@ -24,7 +24,7 @@ from lintel.sources.scratch import scratch_folder, scratch_scope, stage
 # Each step is stored, so its shuffle files can go at once. Small batches bound the memory of the Python workers.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 # A query that is not itself in the index starts at a few nodes from a fixed random pool.
 _ENTRY_POOL, _ENTRIES = 1024, 16
