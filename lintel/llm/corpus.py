@@ -9,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.llm.bloom import sift
 from lintel.sources.scratch import stage
 
 
@@ -52,11 +53,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def apply_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` as often as ``decisions`` says: of each ``key``, ``copies`` instead of ``present``.
 
-    Only the decisions that change something are joined, so when they are few Spark need not shuffle the texts.
+    Only the rows whose number changes are joined. A Bloom filter clears the others, which are not shuffled.
     """
     changes = stage(decisions.where("present <> copies").select("key", "present", F.col("copies").cast("int")))
-    rows = keyed_rows(docs).join(changes, "key", "left").where("present IS NULL OR present = 1")
+    doubtful, unchanged = sift(keyed_rows(docs), changes, "key")
+    rows = doubtful.join(changes, "key", "left").where("present IS NULL OR present = 1")
     repeated = changes.where("present > 1 AND copies > 0")
     if not repeated.isEmpty():
-        rows = rows.unionByName(keyed_rows(docs).join(repeated, "key").dropDuplicates(["key"]))
+        rows = rows.unionByName(doubtful.join(repeated, "key").dropDuplicates(["key"]))
+    rows = rows.unionByName(unchanged, allowMissingColumns=True)
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
