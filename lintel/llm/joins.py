@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.skew import hot_group_rows
+from lintel.session import shuffle_partitions
 from lintel.sources.scratch import stage
 
+_FEW_ROWS = 100
+
 
 def spread_lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", strategy: str | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, dealing the rows of every hot key out to many tasks.
 
-    Each key gets as many salts as its rows need, and only the table rows of hot keys are copied. ``rows`` must come
-    straight from files, so that a task that is run again deals them out in the same way. ``strategy`` is a join hint.
+    A key is hot if it has more than a task's even share of the rows. It gets as many salts as it needs, and only the
+    table rows of hot keys are copied. ``rows`` must come straight from files, so that a task that is run again deals
+    them out in the same way. ``strategy`` is a join hint.
     """
-    needed = F.ceil(F.count("*") / hot_group_rows(rows.sparkSession)).alias("_salts")
+    spark = rows.sparkSession
+    even_share = max(rows.count() // shuffle_partitions(spark), _FEW_ROWS)
+    needed = F.ceil(F.count("*") / min(even_share, hot_group_rows(spark))).alias("_salts")
     hot = stage(rows.groupBy(F.col(key).alias("_hot")).agg(needed).where("_salts > 1"))
-    keys = [key]
-    if not hot.isEmpty():
-        is_hot, salts = F.col(key).eqNullSafe(F.col("_hot")), F.coalesce("_salts", F.lit(1))
-        rows = rows.withColumn("_salt", F.monotonically_increasing_id()).join(hot, is_hot, "left")
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_salt"), salts)).drop(*hot.columns)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        table = table.join(hot, is_hot, "left").withColumn("_salt", every_salt).drop(*hot.columns)
-        keys.append("_salt")
-    return rows.join(table.hint(strategy) if strategy else table, keys, how).drop("_salt")
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint(strategy) if strategy else right, list(keys), how)
+
+    if hot.isEmpty():
+        return join(rows, table, key)
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    dealt = rows.withColumn("_salt", F.monotonically_increasing_id()).join(hot, is_hot)
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64("_salt"), "_salts")).drop(*hot.columns)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copied = table.join(hot, is_hot).withColumn("_salt", every_salt).drop(*hot.columns)
+    ordinary = join(rows.join(hot, is_hot, "left_anti"), table, key)
+    return ordinary.unionByName(join(dealt, copied, key, "_salt").drop("_salt"))
