@@ -34,6 +34,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal a result that is far smaller than its input out to one task per core, lest it be written as tiny files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what is staged inside the block when it ends. For jobs that finish by storing their result."""
