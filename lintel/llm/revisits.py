@@ -17,7 +17,7 @@ from lintel.llm.urls import canonical_url
 from lintel.llm.warc import header
 from lintel.operators.dedup import first_per_key
 from lintel.operators.reshape import as_rows
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 # The fields that a 304 may update. Those that describe the stored bytes or the connection are not among them.
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -50,7 +50,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     captures = captures.where("version IS NOT NULL OR revisit IS NOT NULL")
     captures = stage(captures.withColumn("canonical_url", canonical_url(F.col("target_uri"))).drop("target_uri"))
     wanted = F.col("version").cast("string")
-    revisits = stage(_as_of(captures).where("revisit IS NOT NULL").withColumn("response", wanted))
+    revisits = stage(in_few_files(_as_of(captures).where("revisit IS NOT NULL")).withColumn("response", wanted))
 
     stored = {"response": version.cast("string"), "stored": F.struct("payload_digest", "headers", "payload")}
     responses = first_per_key(records.where(is_full).select(as_rows([stored])), ["response"], ["response"])
@@ -66,7 +66,7 @@ def _as_of(captures: DataFrame) -> DataFrame:
     order = ["warc_date", F.isnull("revisit")]
     spread = F.xxhash64("version", "revisit.record_id")
     sliced = captures.repartitionByRange("canonical_url", *order, spread).withColumn("slice", F.spark_partition_id())
-    sliced, keys = stage(sliced), ["canonical_url", "slice"]
+    sliced, keys = stage(in_few_files(sliced)), ["canonical_url", "slice"]
 
     earlier_slices = Window.partitionBy("canonical_url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     handed = sliced.groupBy(*keys).agg(F.max(F.max("version")).over(earlier_slices).alias("handed"))
