@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 _WORDS = 8
 _BLOCK_BITS = 64 * _WORDS
@@ -36,7 +36,8 @@ class BlockedBloomFilter:
         """
         blocks = min(rows.count() * bits_per_value // _BLOCK_BITS + 1, max_blocks)
         words = F.array(*(F.bit_or(bit) for bit in _bits(F.col(column)))).alias("_words")
-        return cls(stage(rows.groupBy(_block(F.col(column), blocks).alias("_block")).agg(words)), blocks)
+        table = rows.groupBy(_block(F.col(column), blocks).alias("_block")).agg(words)
+        return cls(stage(in_few_files(table)), blocks)
 
     def probe(self, rows: DataFrame, column: str, result: str) -> DataFrame:
         """Add the column ``result``: false if ``column`` is null or certainly not in the filter. Nothing is shuffled."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.bloom import sift
 from lintel.llm.corpus import keyed_rows, plain_words, read_table, row_key
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 # A match shares at least this many sketch hashes with its item, which spares most chance hits the exact check.
 _SURE_HITS = 3
@@ -53,23 +53,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     Equal rows of either table are reported once; ids may be null or repeated. Other columns are not returned, and if
     either table is empty there is no match.
     """
-    items = stage(_items(benchmark, rule))
-    candidates = _candidates(docs, stage(_sketches(items, rule)), rule).join(items, "item")
-    suspects = stage(candidates.groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
+    items = stage(in_few_files(_items(benchmark, rule)))
+    candidates = _candidates(docs, stage(in_few_files(_sketches(items, rule))), rule).join(items, "item")
+    suspected_items = F.collect_list(F.struct("item_id", "shingles")).alias("items")
+    suspects = stage(in_few_files(candidates.groupBy("key").agg(suspected_items)))
 
     texts, _ = sift(docs.select(row_key(), "text"), suspects, "key")
     texts = texts.join(suspects, "key").withColumn("words", plain_words())
     pairs = texts.select("key", "items", _shingles(rule).alias("held")).select("key", "held", F.inline("items"))
     shared = F.size(F.array_intersect("held", "shingles")).alias("shared_shingles")
     counted = pairs.select("key", "item_id", F.size("shingles").alias("item_shingles"), shared)
-    matches = counted.where(F.col("shared_shingles") >= rule.required(F.col("item_shingles"))).distinct()
+    matches = in_few_files(counted.where(F.col("shared_shingles") >= rule.required(F.col("item_shingles"))).distinct())
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     return matches.select("key.doc_id", "item_id", "item_shingles", "shared_shingles", containment, "key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
-    contaminated = stage(find_contamination(docs, benchmark, rule).select("key").distinct())
+    contaminated = stage(find_contamination(docs, benchmark, rule).select("key"))
     doubtful, clean = sift(keyed_rows(docs), contaminated, "key")
     return clean.unionByName(doubtful.join(contaminated, "key", "left_anti")).select("row.*")
 
