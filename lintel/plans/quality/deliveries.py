@@ -12,14 +12,20 @@ from lintel.functions.csv_text import first_record, header_names, split_fields,
 from lintel.schema import TEXT_COLUMNS
 from lintel.sources.inputs import read_input
 
+_RECORDS_PER_PIECE = 1000
+
 
 def record_audit(files: DataFrame) -> DataFrame:
-    """Per file: its number of header columns and records, and how many records are short, long or span lines."""
+    """Per file: its number of header columns and records, and how many records are short, long or span lines.
+
+    A file is one value of the archive, so one task finds its records. Their fields are split by many.
+    """
     split = files.select("file_id", "file_name", split_records(F.col("content")).alias("records"))
     header_columns = F.coalesce(F.array_size(split_fields(F.get("records", 0))), F.lit(0))
     records = split.withColumn("header_columns", header_columns).select(
         "file_id", "file_name", "header_columns", F.posexplode_outer("records").alias("record_no", "record")
     )
+    records = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     body = records.withColumn("record", F.when(F.col("record_no") > 0, F.col("record")))
     measured = body.withColumn("surplus", F.array_size(split_fields(F.col("record"))) - F.col("header_columns"))
     return measured.groupBy("file_id", "file_name", "header_columns").agg(

@@ -1,7 +1,8 @@
 """Reading CSV files that each have their own header, with every field as text.
 
 Files up to a size limit are split into records where they are read, without a shuffle. Larger files are read in
-blocks by many tasks, although a quoted field may run over a line break and so over the end of a block.
+blocks by many tasks, although a quoted field may run over line breaks and so over any number of blocks. Both ways
+give the same records. Compressed files take the second way at every size, on which Spark decodes them.
 """
 
 from __future__ import annotations
@@ -9,18 +10,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lintel.functions.csv_text import ends_inside_quotes, header_names, split_fields, split_records, unquote
 from lintel.session import session_settings
+from lintel.sources.files import file_status
 from lintel.sources.scratch import stage
 
 WHOLE_FILE_SETTING = "spark.lintel.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 MAX_COLUMNS = 2000
 
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 class CsvFiles:
     """The UTF-8 files in or below ``paths``. Names that start with ``_`` or ``.`` are hidden, as usual in Spark."""
@@ -30,8 +35,19 @@ class CsvFiles:
         self.paths = [paths] if isinstance(paths, str) else list(paths)
 
     def listing(self) -> DataFrame:
-        """``path``, ``uri`` and ``modified_at`` of every file that is not empty. No file is opened."""
-        return self._load("binaryFile").select("path", *_file_details())
+        """``path``, ``uri`` and ``modified_at`` of every file. No file is opened.
+
+        Spark's index knows files of zero bytes, but its scan passes over them, so those are looked up one by one.
+        """
+        files = self._load("binaryFile")
+        scanned, indexed = files.select("path", *_file_details()), files.inputFiles()
+        if len(indexed) == scanned.count():
+            return scanned
+        same_spelling = F.regexp_replace("uri", "^file:/+", "file:/")
+        every = self.spark.createDataFrame(pa.table({"uri": indexed}))
+        skipped = every.select(same_spelling).subtract(scanned.select(same_spelling)).collect()
+        details = pa.Table.from_pylist([{"uri": uri, **file_status(self.spark, uri)} for (uri,) in skipped])
+        return scanned.union(self.spark.createDataFrame(details).select("path", "uri", F.timestamp_millis("modified")))
 
     def column_names(self) -> list[str]:
         """The lower-cased names in the headers of all files with records, ordered by their first position."""
@@ -60,12 +76,12 @@ class CsvFiles:
     def _records(self, per_file: Mapping[str, Column]) -> DataFrame:
         """Every ``record`` after a header, with the ``per_file`` columns of its file."""
         limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-        is_large = F.col("_metadata.file_size") > limit
+        by_lines = (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(_COMPRESSED)
         files = self._load("binaryFile")
-        records = _records_of_whole_files(files.where(~is_large), per_file)
-        if files.where(is_large).isEmpty():
+        records = _records_of_whole_files(files.where(~by_lines), per_file)
+        if files.where(by_lines).isEmpty():
             return records
-        return records.unionByName(_records_of_blocks(self._load("text").where(is_large), per_file))
+        return records.unionByName(_records_of_blocks(self._load("text").where(by_lines), per_file))
 
     def _load(self, file_format: str) -> DataFrame:
         try:
@@ -129,8 +145,8 @@ def _with_last_line_of_record(lines: DataFrame) -> DataFrame:
     """Give every line the number of the line that ends its record.
 
     A task cannot know whether its block starts inside quotes, so it works out both cases. One summary row per block
-    then settles which case holds. A quote still open at the end of the following block counts as broken; its lines
-    become records of their own, so no record can grow beyond two blocks.
+    then settles which case holds. A quote that is still open at the end of the file counts as broken, and its lines
+    become records of their own.
     """
     in_block = Window.partitionBy("uri", "block")
     line = F.col("line")
@@ -146,8 +162,9 @@ def _with_last_line_of_record(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("uri").orderBy("block")
     settled = _track_quotes(summaries, in_file).withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
     end_in_block = F.when(F.col("starts_inside"), F.col("end_if_inside")).otherwise(F.col("end_if_outside"))
-    end_in_next_block = F.lead(end_in_block).over(in_file)
-    blocks = stage(settled.select("uri", "block", "starts_inside", end_in_next_block.alias("next_end")))
+    later_blocks = Window.partitionBy("uri").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    next_end = F.last(end_in_block, ignorenulls=True).over(later_blocks)
+    blocks = stage(settled.select("uri", "block", "starts_inside", next_end.alias("next_end")))
     return lines.join(blocks, ["uri", "block"]).withColumn("last_line", F.coalesce(end_in_block, "next_end", "line_no"))
 
 

@@ -8,6 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_status(spark: SparkSession, uri: str) -> dict:
+    """The unescaped ``path`` of the file at ``uri``, and when it was ``modified``, in milliseconds since 1970."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    return {"path": status.getPath().toString(), "modified": status.getModificationTime()}
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Its ``path`` is absolute and names its file system."""
 
@@ -31,6 +38,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._at()).getLength()
+
     def read_json(self, name: str) -> dict:
         """The content of a file that ``write_json`` added."""
         stream = self._fs.open(self._at(name))

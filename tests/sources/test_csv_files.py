@@ -1,6 +1,8 @@
 """The files here are made up for the tests, and some are broken on purpose."""
 
+import bz2
 import csv
+import gzip
 import random
 from datetime import datetime
 
@@ -42,6 +44,20 @@ def test_quoted_line_breaks_survive_wherever_a_block_ends(spark, tmp_path, eithe
     assert_same_rows(CsvFiles(spark, str(tmp_path)).read(["n", "a", "b"]).collect(), records)
 
 
+def test_a_quoted_field_may_run_over_many_blocks(spark, tmp_path, either_way):
+    advert = "a long, long advert\n\n" * 100
+    (tmp_path / "export.csv").write_text(f'n,a\n1,x\n2,"{advert}"\n3,y\n')
+    assert tuples(CsvFiles(spark, str(tmp_path)).read(["n", "a"])) == [("1", "x"), ("2", advert), ("3", "y")]
+
+
+def test_compressed_files_are_decoded_at_every_size(spark, tmp_path, either_way):
+    content = ("n,a\n" + "".join(f'{n},"x\ny"\n' for n in range(1000))).encode()
+    for name, pack in {"a.csv.gz": gzip.compress, "b.csv.bz2": bz2.compress, "c.csv": bytes}.items():
+        (tmp_path / name).write_bytes(pack(content))
+    expected = [(str(n), "x\ny") for n in range(1000)] * 3
+    assert_same_rows(CsvFiles(spark, str(tmp_path)).read(["n", "a"]).collect(), expected)
+
+
 def test_a_quote_that_is_never_closed_costs_no_other_record(spark, tmp_path, either_way):
     (tmp_path / "broken.csv").write_text('a,b\n0,"open\n' + "".join(f"{n},x\n" for n in range(1, 300)))
     assert {row.a for row in CsvFiles(spark, str(tmp_path)).read(["a"]).collect()} == set(map(str, range(300)))
