@@ -11,6 +11,7 @@ from lintel.session import shuffle_partitions
 
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
+_SIEVE_SLOTS = 1 << 22
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,6 +36,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_on(rows, table, keys, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in ``wanted``, ahead of the exact join.
+
+    Only the occupied ones of about four million hash slots are broadcast, however many keys are wanted.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_SIEVE_SLOTS))
+    return rows.join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
     """A ``lookup`` that deals the rows of the ``hot`` keys out to all tasks, and gives each task their matches.
 

@@ -1,7 +1,7 @@
 """How listings come, change their price and go, from all their versions in bronze and the change feed.
 
-Every job first reduces a listing to one row, or one per week, with partial aggregation. A listing with millions of
-versions therefore costs no more than their scan. Rows without an id cannot be followed and are left out.
+Of versions with the same capture time one counts, by the warehouse's tie rule. Every job reduces a listing to one row,
+or one per day or week, before its rows meet in a task. Rows without an id cannot be followed and are left out.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles
 from lintel.operators.reshape import as_rows
 from lintel.operators.skew import fits_one_task
-from lintel.plans.incremental.current import newest_first, read_versions
+from lintel.plans.incremental.current import newest_first, one_per_moment, read_versions
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, clean
+from lintel.plans.warehouse.silver import tie_breakers
 from lintel.sources.inputs import read_input
 from lintel.sources.scratch import stage
 
@@ -27,7 +28,7 @@ from lintel.sources.scratch import stage
 def price_changes(versions: DataFrame) -> DataFrame:
     """Per city, how many listings last asked less or more than at first, and the median cut as a share of the price."""
     offers = _followed(versions, "city", "price").where("NOT is_withdrawn AND price > 0")
-    in_time = F.struct("ingestion_timestamp", "update_id", "price", "city")
+    in_time = F.struct("ingestion_timestamp", "price", "city")
     first, last = F.min(in_time), F.max(in_time)
     per_listing = offers.groupBy("listing_id").agg(
         last["city"].alias("city"), (1 - last["price"] / first["price"]).alias("cut")
@@ -46,34 +47,48 @@ def price_changes(versions: DataFrame) -> DataFrame:
 
 
 def market_flow(versions: DataFrame) -> DataFrame:
-    """Per week and city, the listings that appeared, came back and were withdrawn, by their state at the week's end."""
-    weekly = _followed(versions, "city").withColumn("week_start", F.trunc(F.to_date("ingestion_timestamp"), "week"))
-    states = first_per_key(weekly, ["listing_id", "week_start"], [*newest_first(), "city"])
-    was_withdrawn = F.lag("is_withdrawn").over(Window.partitionBy("listing_id").orderBy("week_start"))
-    moves = states.withColumn("was_withdrawn", was_withdrawn).where("is_withdrawn <> coalesce(was_withdrawn, true)")
-    flows = moves.groupBy("week_start", "city").agg(
-        F.count_if(F.isnull("was_withdrawn")).alias("new_listings"),
-        F.count_if("was_withdrawn").alias("returned_listings"),
-        F.count_if("is_withdrawn").alias("withdrawn_listings"),
-    )
-    return flows.withColumn("net_change", F.expr("new_listings + returned_listings - withdrawn_listings"))
+    """Per week and city, the listings that entered and left in each way, by their state at the week's end."""
+    week_start = F.trunc(F.to_date("ingestion_timestamp"), "week")
+    weekly = versions.where(~is_blank("listing_id")).withColumn("week_start", week_start)
+    states = first_per_key(weekly, ["listing_id", "week_start"], [*newest_first(), *tie_breakers(["city"])])
+    states = clean(states.selectExpr("listing_id", "week_start", "city", "NOT is_withdrawn AS is_active"))
+
+    so_far = Window.partitionBy("listing_id").orderBy("week_start")
+    is_active, was_active = F.col("is_active"), F.lag("is_active", 1, False).over(so_far)
+    city, old_city = F.col("city"), F.lag("city").over(so_far)
+    has_moved = is_active & was_active & ~city.eqNullSafe(old_city)
+    arrival = F.when(F.count_if(is_active).over(so_far) == 1, "new_listings").otherwise("returned_listings")
+    entering = F.when(has_moved, "moved_in").when(is_active & ~was_active, arrival)
+    leaving = F.when(has_moved, "moved_out").when(was_active & ~is_active, "withdrawn_listings")
+    compared = states.withColumns({"entering": entering, "leaving": leaving, "old_city": old_city})
+
+    sides = (("city", "entering", 1), ("old_city", "leaving", -1))
+    moves = as_rows({"city": F.col(place), "way": F.col(way), "change": F.lit(sign)} for place, way, sign in sides)
+    ways = ("new_listings", "returned_listings", "moved_in", "moved_out", "withdrawn_listings")
+    flows = compared.select("week_start", moves).where("way IS NOT NULL").groupBy("week_start", "city")
+    return flows.agg(*(F.count_if(F.col("way") == way).alias(way) for way in ways), F.sum("change").alias("net_change"))
 
 
 def withdrawal_curves(versions: DataFrame, observed_from: date, observed_to: date) -> DataFrame:
     """Kaplan-Meier curves per property type: the share ``still_listed`` after each week that saw a withdrawal.
 
     A listing's weeks count from the day it was first offered, starting with 0. It is at risk only in those that fall
-    into the observed period, up to its first withdrawal.
+    into the observed period, up to the first withdrawal that follows that offer.
     """
-    day, is_withdrawn = F.to_date("ingestion_timestamp"), F.col("is_withdrawn")
-    first_offer = F.min(F.when(~is_withdrawn, F.struct(day.alias("day"), "property_type")))
-    listings = _followed(versions, "property_type").where(day <= observed_to).groupBy("listing_id")
-    spans = listings.agg(
-        first_offer["property_type"].alias("property_type"),
-        first_offer["day"].alias("offered"),
-        F.greatest(first_offer["day"], F.lit(observed_from)).alias("first_day"),
-        F.coalesce(F.min(F.when(is_withdrawn, day)), F.lit(observed_to)).alias("last_day"),
-        F.bool_or(is_withdrawn).alias("was_withdrawn"),
+    moment, is_withdrawn = F.col("ingestion_timestamp"), F.col("is_withdrawn")
+    observed = _followed(versions, "property_type").where(F.to_date(moment) <= observed_to)
+    days = observed.groupBy("listing_id", F.to_date(moment).alias("day")).agg(
+        F.min(F.when(~is_withdrawn, F.struct(moment.alias("moment"), "property_type"))).alias("offer"),
+        F.max(F.when(is_withdrawn, moment)).alias("withdrawal"),
+    )
+    days = days.withColumn("offer", F.min("offer").over(Window.partitionBy("listing_id")))
+    offered, withdrawn = F.to_date("offer.moment"), F.min(F.when(F.expr("withdrawal > offer.moment"), F.col("day")))
+    spans = days.groupBy("listing_id", "offer").agg(withdrawn.alias("withdrawn")).select(
+        "offer.property_type",
+        offered.alias("offered"),
+        F.greatest(offered, F.lit(observed_from)).alias("first_day"),
+        F.coalesce("withdrawn", F.lit(observed_to)).alias("last_day"),
+        F.isnotnull("withdrawn").alias("was_withdrawn"),
     ).where("offered IS NOT NULL AND first_day <= last_day")
 
     first_week, last_week = (F.floor(F.datediff(end, "offered") / 7).cast("int") for end in ("first_day", "last_day"))
@@ -94,8 +109,8 @@ def withdrawal_curves(versions: DataFrame, observed_from: date, observed_to: dat
 
 
 def _followed(versions: DataFrame, *columns: str) -> DataFrame:
-    narrow = versions.select("listing_id", "ingestion_timestamp", "update_id", "is_withdrawn", *columns)
-    return clean(narrow.where(~is_blank("listing_id")))
+    counting = one_per_moment(versions, columns)
+    return clean(counting.select("listing_id", "ingestion_timestamp", "is_withdrawn", *columns))
 
 
 @query
@@ -112,7 +127,9 @@ def asking_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that enter and leave each city's market per week, which explains why its stock moves.
 
-    Weeks start on Monday. Edits are no movement, and neither is a withdrawal that is undone within its week.
+    Weeks start on Monday. Edits are no movement unless they change the city, and neither is a withdrawal that is
+    undone within its week. A withdrawal counts in the city where the listing was last active, so the ``net_change`` of
+    all weeks so far adds up to a city's stock.
     """
     return market_flow(read_versions(spark, data_dir))
 

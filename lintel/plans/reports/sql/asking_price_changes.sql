@@ -1,5 +1,5 @@
 -- Per city, the listings whose last readable price is below or above their first.
--- uses: listing_versions AS text_rows, typed_rows
+-- uses: followed_versions
 SELECT
     city,
     count(*) AS listing_count,
@@ -8,10 +8,10 @@ SELECT
     median(1 - prices[-1] / prices[1]) FILTER (prices[-1] < prices[1]) AS median_cut
 FROM (
     SELECT
-        list(price ORDER BY ingestion_timestamp, update_id NULLS FIRST, price) AS prices,
-        last(city ORDER BY ingestion_timestamp, update_id NULLS FIRST, price, city NULLS FIRST) AS city
-    FROM typed_rows
-    WHERE trim(listing_id, ' ') <> '' AND NOT is_withdrawn AND price > 0
+        list(price ORDER BY ingestion_timestamp) AS prices,
+        last(city ORDER BY ingestion_timestamp) AS city
+    FROM followed_versions
+    WHERE NOT is_withdrawn AND price > 0
     GROUP BY listing_id
 )
 GROUP BY city

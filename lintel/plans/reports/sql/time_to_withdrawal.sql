@@ -1,13 +1,17 @@
 -- Survival curves, from one row for every week in which a listing was observed up to 2026-06-30.
--- uses: listing_versions AS text_rows, typed_rows
+-- uses: followed_versions
 WITH listings AS (
     SELECT
-        first(property_type ORDER BY day, property_type NULLS FIRST) FILTER (NOT is_withdrawn) AS property_type,
-        min(day) FILTER (NOT is_withdrawn) AS offered,
+        first(property_type ORDER BY ingestion_timestamp) AS property_type,
+        min(day) AS offered,
         min(day) FILTER (is_withdrawn) AS withdrawn,
         coalesce((SELECT min(batch_date) FROM listing_updates), DATE '2026-06-30') AS feed_start
-    FROM (SELECT *, ingestion_timestamp::date AS day FROM typed_rows)
-    WHERE trim(listing_id, ' ') <> '' AND day <= DATE '2026-06-30'
+    FROM (
+        SELECT *, ingestion_timestamp::date AS day
+        FROM followed_versions
+        QUALIFY bool_or(NOT is_withdrawn) OVER (PARTITION BY listing_id ORDER BY ingestion_timestamp)
+    )
+    WHERE day <= DATE '2026-06-30'
     GROUP BY listing_id
 ),
 observed AS (
