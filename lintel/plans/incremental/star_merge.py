@@ -20,7 +20,7 @@ from lintel.schema import PLACE
 from lintel.session import in_parallel
 from lintel.sources.inputs import read_input
 from lintel.sources.keyed_tables import KeyedTable
-from lintel.sources.scratch import scratch_folder, stage
+from lintel.sources.scratch import scratch_folder, scratch_scope, stage
 from lintel.sources.tables import Table, scratch_table
 
 
@@ -65,11 +65,12 @@ def adopt_facts(facts: KeyedTable, stored: DataFrame) -> None:
 
 def merge_facts(facts: KeyedTable, locations: Table, silver: DataFrame, batch: str) -> None:
     """Insert or update the facts of silver's listings. Locations are merged first, so no fact is ever an orphan."""
-    if batch in facts.batches():
+    if facts.has_applied(batch):
         return
     merge_locations(locations, silver)
     located = join_on(fact_table(silver, carrying=PLACE).drop("location_key"), location_keys(locations.read()), PLACE)
-    known = facts.read().selectExpr("listing_key", "'updated' AS outcome")
+    known = facts.rows_for(silver.selectExpr("listing_id AS listing_key"))
+    known = known.selectExpr("listing_key", "'updated' AS outcome")
     rows = located.where("listing_key IS NOT NULL").join(known, "listing_key", "left").select(
         "listing_key",
         "location_key",
@@ -112,11 +113,12 @@ def fact_merge(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     earlier period. Rows without a key cannot be merged and are left out.
     """
     facts = KeyedTable(spark, scratch_folder(spark, "facts"), ["listing_key"])
-    silver, locations, _ = in_parallel(
-        spark,
-        lambda: silver_rows(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of)),
-        lambda: _stored_locations(spark, data_dir),
-        lambda: adopt_facts(facts, read_input(spark, data_dir, "mart_facts")),
-    )
-    merge_facts(facts, locations, silver, batch=f"silver-{as_of}")
+    locations = _stored_locations(spark, data_dir)
+    with scratch_scope():
+        silver, _ = in_parallel(
+            spark,
+            lambda: silver_rows(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of)),
+            lambda: adopt_facts(facts, read_input(spark, data_dir, "mart_facts")),
+        )
+        merge_facts(facts, locations, silver, batch=f"silver-{as_of}")
     return facts.read().select("listing_key", "location_key", "time_key", "price", "surface_m2", "outcome")

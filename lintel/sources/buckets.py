@@ -1,8 +1,7 @@
 """Bucketed Parquet folders, which Spark joins and groups by their bucket column without a shuffle.
 
 Spark learns of buckets only through its catalog, so a folder is listed there as an external table for the moment in
-which it is written or opened. Small tables gain nothing from buckets, so there are none until the session says how
-many it wants.
+which it is written or opened.
 """
 
 from __future__ import annotations
@@ -14,19 +13,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lintel.session import shuffle_partitions
+from lintel.sources.files import Folder
+
 BUCKETS_SETTING = "spark.lintel.buckets"
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets for tables that have a row per listing; 0 for none."""
-    return int(spark.conf.get(BUCKETS_SETTING, "0"))
+    """The number of buckets of a table: one per shuffle partition, or as set. 0 is none."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark))))
 
 
-def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> None:
-    """Write one sorted file per bucket to a new folder."""
+def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> bool:
+    """Write one sorted file per bucket to a new folder. Returns false if there were no rows, and so no file at all."""
     with _catalog_entry(rows.sparkSession) as name:
         writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
         writer.saveAsTable(name, "parquet", path=folder)
+    return Folder(rows.sparkSession, folder).size() > 0
 
 
 def read_bucketed(spark: SparkSession, schema: StructType, folder: str, column: str, buckets: int) -> DataFrame:

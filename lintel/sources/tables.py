@@ -8,10 +8,11 @@ A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells a
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import count
 
@@ -23,7 +24,10 @@ from lintel.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from lintel.sources.files import Folder
 from lintel.sources.scratch import scratch_folder
 
-REMEMBERED_BATCHES = 1000
+MAX_FOLDERS = 32
+
+# A folder is merged with the later ones only once they have grown to this share of it.
+_MERGE_SHARE = 0.25
 
 
 @dataclass
@@ -31,29 +35,41 @@ class _Commit:
     """A state of a table.
 
     ``parts`` are its folders, oldest first. ``hidden`` has the conditions for a part's replaced rows, ``buckets`` its
-    bucket column and count if it has any, and ``batches`` the part that each recent batch wrote.
+    bucket column and count if it has any, and ``last_batch`` the name and the part of the latest batch. Each earlier
+    batch since the version at which the table was ``started`` has a marker file, so commits don't grow with time.
     """
 
     version: int = 0
+    started: int = 0
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     hidden: dict[str, list[str]] = field(default_factory=dict)
     buckets: dict[str, tuple[str, int]] = field(default_factory=dict)
-    batches: dict[str, str] = field(default_factory=dict)
+    last_batch: tuple[str, str] | None = None
     notes: dict = field(default_factory=dict)
 
 
 class Table:
     """A table that is replaced, appended to, or replaced in part.
 
-    Where the session asks for buckets, a write of the whole table is bucketed by the column ``bucket_by``.
+    A write of the whole table is bucketed by the column ``bucket_by``, if there is one. Beyond ``max_folders``, the
+    latest appends are stored again as one folder: what ``merged`` makes of them, told if they are the whole table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_by: str | None = None,
+        max_folders: int = MAX_FOLDERS,
+        merged: Callable[[list[DataFrame], bool], DataFrame] = lambda writes, _: union_all(writes),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.bucket_by = bucket_by
+        self.max_folders = max_folders
+        self.merged = merged
         self._log = Folder(spark, f"{self.path}/_commits")
         self._data = Folder(spark, f"{self.path}/data")
 
@@ -71,17 +87,20 @@ class Table:
         """Small JSON values that were committed together with the rows."""
         return self._load(version).notes
 
-    def batches(self) -> list[str]:
-        """The names of the batches applied most recently, oldest first."""
-        return list(self._load().batches)
+    def has_applied(self, batch: str | None) -> bool:
+        """Whether a write under that name was committed since the table was last started afresh."""
+        if batch is None or not (commit := self._load()).last_batch:
+            return False
+        return batch == commit.last_batch[0] or self._log.exists(_marker_file(commit, batch))
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows."""
-        return [self._folder(part) for part in self._load().parts]
+    def folders(self, version: int | None = None) -> list[str]:
+        """The Parquet folders that hold the current rows, or those of an earlier ``version``."""
+        return [self._folder(part) for part in self._load(version).parts]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that were never committed."""
-        return sorted({self._folder(part) for part in self._data.names()} - set(self.folders()))
+        commit = self._load()
+        return sorted(map(self._folder, set(self._data.names()) - {*commit.parts, *(commit.last_batch or ())}))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier ``version``."""
@@ -90,15 +109,19 @@ class Table:
             return union_all(self._visible_rows(commit, part) for part in commit.parts)
         return self._scan(commit, commit.parts)
 
-    def read_writes(self) -> list[DataFrame]:
-        """The current rows by the write that added them, oldest first."""
-        commit = self._load_existing()
+    def read_writes(self, version: int | None = None) -> list[DataFrame]:
+        """The rows by the write that added them, oldest first."""
+        commit = self._load_existing(version)
         return [self._visible_rows(commit, part) for part in commit.parts] or [self._scan(commit, [])]
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that the named batch wrote."""
+    def last_batch(self) -> str | None:
+        """The name of the batch that was applied last, if any."""
+        return (self._load().last_batch or [None])[0]
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the last batch wrote."""
         commit = self._load_existing()
-        return self._scan(commit, [commit.batches[batch]])
+        return self._scan(commit, [commit.last_batch[1]])
 
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
@@ -107,13 +130,14 @@ class Table:
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), notes: Mapping | None = None) -> None:
         """Start the table afresh with ``rows``; batches applied so far are forgotten."""
-        self._add(_Commit(self.version, partition_by=list(partition_by)), rows, None, notes)
+        self._add(_Commit(self.version, self.version, partition_by=list(partition_by)), rows, None, notes)
 
     def append(self, rows: DataFrame, *, batch: str | None = None, notes: Mapping | None = None) -> None:
         """Add ``rows``, creating the table if needed. A batch name that was applied before changes nothing."""
-        commit = self._load()
-        if batch not in commit.batches:
-            self._add(commit, rows, batch, notes)
+        if not self.has_applied(batch):
+            self._add(self._load(), rows, batch, notes)
+        if len(self.folders()) > self.max_folders:
+            self._merge_latest_writes()
 
     def replace_where(self, rows: DataFrame, condition: str) -> None:
         """Replace the stored rows that meet a SQL ``condition`` with those of ``rows`` that meet it.
@@ -127,15 +151,33 @@ class Table:
 
     def rewrite(self, rows: DataFrame, *, batch: str | None = None) -> None:
         """Store ``rows`` as the table's next state. Unlike ``replace``, this keeps track of applied batches."""
-        commit = self._load()
-        if batch not in commit.batches:
-            commit.parts, commit.hidden, commit.buckets = [], {}, {}
-            self._add(commit, rows, batch, None)
+        if not self.has_applied(batch):
+            self._add(replace(self._load(), parts=[]), rows, batch, None)
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder."""
         self.rewrite(self.read())
 
+    def annotate(self, notes: Mapping, *, batch: str | None = None) -> None:
+        """Commit ``notes`` without rows, for instance the versions of other tables that belong together."""
+        if not self.has_applied(batch):
+            self._finish(self._load(), "", batch, notes)
+
+    def restore(self, version: int) -> None:
+        """Make an earlier version the current one again. Only for tables whose writes carry no batch names."""
+        if version != self.version:
+            self._publish(replace(self._load(version), version=self.version))
+
+    def _merge_latest_writes(self) -> None:
+        """Merge small folders among themselves, so that a row is rewritten a logarithmic number of times in all."""
+        writes = self.read_writes()
+        first, rows = len(writes) - 2, writes[-1].count() + writes[-2].count()
+        while first and rows >= _MERGE_SHARE * (earlier := writes[first - 1].count()):
+            first, rows = first - 1, rows + earlier
+        commit = self._load()
+        commit.parts = commit.parts[:first]
+        self._add(commit, self.merged(writes[first:], first == 0), None, None)
+
     def _add(self, commit: _Commit, rows: DataFrame, batch: str | None, notes: Mapping | None) -> None:
         commit.schema = commit.schema or rows.schema.jsonValue()
         declared = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
@@ -144,16 +186,25 @@ class Table:
 
         part = f"{commit.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         is_whole_table = not commit.parts and not commit.partition_by
-        if self.bucket_by and is_whole_table and (buckets := bucket_count(self.spark)):
-            write_bucketed(rows, self._folder(part), self.bucket_by, buckets)
+        buckets = bucket_count(self.spark) if self.bucket_by and is_whole_table else 0
+        if buckets and write_bucketed(rows, self._folder(part), self.bucket_by, buckets):
             commit.buckets[part] = (self.bucket_by, buckets)
         else:
-            rows.write.partitionBy(*commit.partition_by).parquet(self._folder(part))
+            rows.write.mode("append").partitionBy(*commit.partition_by).parquet(self._folder(part))
 
         commit.parts.append(part)
+        for by_part in (commit.hidden, commit.buckets):
+            for merged_away in by_part.keys() - commit.parts:
+                del by_part[merged_away]
+        self._finish(commit, part, batch, notes)
+
+    def _finish(self, commit: _Commit, part: str, batch: str | None, notes: Mapping | None) -> None:
+        """A batch gets its marker just before the next one takes its place in the commit."""
         commit.notes.update(notes or {})
         if batch is not None:
-            commit.batches = dict([*commit.batches.items(), (batch, part)][-REMEMBERED_BATCHES:])
+            if commit.last_batch and not self._log.exists(marker := _marker_file(commit, commit.last_batch[0])):
+                self._log.write_json(marker, {"batch": commit.last_batch[0]})
+            commit.last_batch = (batch, part)
         self._publish(commit)
 
     def _publish(self, commit: _Commit) -> None:
@@ -191,3 +242,7 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
 
 def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
+
+
+def _marker_file(commit: _Commit, batch: str) -> str:
+    return f"batch-{commit.started}-{hashlib.sha256(batch.encode()).hexdigest()}.json"

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -9,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,6 +112,32 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def counting_rows(rows, column):
+    """The same rows, and an accumulator of how many of them any plan has read through ``column``."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+    passing = F.udf(lambda value: seen.add(1) or value, rows.schema[column].dataType).asNondeterministic()
+    return rows.withColumn(column, passing(column)), seen
+
+
+@contextmanager
+def recorded_writes():
+    """Collect every DataFrame that is written as Parquet within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(self, *arguments, **options):
+        written.append(self._df)
+        write(self, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 class Crash(Exception):
     """Stands for the loss of the process."""
 

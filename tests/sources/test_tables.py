@@ -56,6 +56,36 @@ def test_a_batch_is_applied_once_even_after_compaction(table, rows):
     assert tuples(table.read()) == [("a", 1)]
 
 
+def test_the_oldest_of_any_number_of_batches_is_remembered_until_the_table_starts_afresh(table, rows):
+    table.append(rows(("a", 1)), batch="first")
+    for n in range(1001):
+        table.annotate({}, batch=str(n))
+    table.append(rows(("a", 1)), batch="first")
+    assert tuples(table.read()) == [("a", 1)]
+    table.replace(rows(("b", 1)))
+    for batch in ("new", "first"):
+        table.append(rows((batch, 2)), batch=batch)
+    assert tuples(table.read()) == [("b", 1), ("first", 2), ("new", 2)]
+
+
+def test_appends_are_merged_so_that_the_folders_stay_few(spark, tmp_path):
+    table = Table(spark, tmp_path, max_folders=3)
+    for n in range(8):
+        table.append(spark.range(n, n + 1), batch=str(n))
+        assert len(table.folders()) <= 3
+    assert tuples(table.read()) == [(n,) for n in range(8)]
+
+
+def test_many_tiny_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, tmp_path, ["id"])
+    keyed.replace(spark.range(1000))
+    (first,) = keyed.stored.folders()
+    for n in range(13):
+        keyed.upsert(spark.range(1000 + n, 1001 + n, 1, 1), removing=spark.range(n, n + 1, 1, 1))
+    assert keyed.stored.folders()[0] == first and len(keyed.stored.folders()) == 3
+    assert tuples(keyed.read()) == [(n,) for n in range(13, 1013)]
+
+
 def test_columns_are_matched_by_name_and_others_are_refused(table, rows):
     table.create(SCHEMA)
     table.append(rows(("a", 1)).select("n", "key"))
