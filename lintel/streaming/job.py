@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from lintel.sources.inputs import read_input
 from lintel.sources.scratch import scratch_folder, scratch_scope, stage
 from lintel.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # State lives on disk, since it can outgrow the heap. These apply only where the session has no setting of its own.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,17 +94,27 @@ class MergingJob(StreamJob):
 
 
 class DailyJob(MergingJob):
-    """A job that needs each delivery day whole and in order. Run it when a day has landed; it takes all new files."""
+    """A job that needs each delivery day whole and in order. Run it when a day has landed; it takes all new files.
+
+    Rows of a day that is already finished cannot count any more. They are logged and kept in ``stragglers``.
+    """
 
     files_per_batch = None
 
-    def checked_days(self, rows: DataFrame, table: Table) -> dict:
-        """Refuse a batch that goes back to a day which ``table`` has finished, and return its new notes."""
+    def __init__(self, spark: SparkSession, source: str, path: str):
+        super().__init__(spark, source, path)
+        self.stragglers = Table(spark, f"{path}/stragglers")
+
+    def open_days(self, rows: DataFrame, table: Table, batch: str) -> tuple[DataFrame, dict]:
+        """Set aside the rows of the days that ``table`` has finished. Returns the others, and the table's new notes."""
         first, last = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
         finished = table.notes().get("last_day", "")
         if first and first.isoformat() <= finished:
-            raise ValueError(f"Updates of {first} arrived after the days through {finished} were processed")
-        return {"last_day": last.isoformat() if last else finished}
+            is_straggler = F.col("batch_date") <= date.fromisoformat(finished)
+            stragglers, rows = rows.where(is_straggler), rows.where(~is_straggler)
+            self.stragglers.append(stragglers, batch=batch)
+            log.warning("%d updates of finished days were set aside in %s", stragglers.count(), self.stragglers.path)
+        return rows, {"last_day": max(finished, last.isoformat() if last else "")}
 
 
 def thin_out_copies(stream: DataFrame) -> DataFrame:

@@ -18,14 +18,14 @@ from lintel.schema import UPDATE_SCHEMA
 from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.scratch import stage
 from lintel.sources.tables import Table
-from lintel.streaming.job import DailyJob, MergingJob, replay_feed, thin_out_copies
+from lintel.streaming.job import DailyJob, MergingJob, replay_feed
 
 
 class CityActivity(MergingJob):
     """Updates and withdrawals per city in sliding windows of whole days, by the time they were captured.
 
-    Copies of a message share its delivery day, so the watermark that bounds the state runs on that day. It does not
-    run on capture time, where one wrong clock would make all other updates look late.
+    Copies of a message share its delivery day, so a batch is compared only with the ids counted for its own days. There
+    is no watermark: files may mix days and arrive in any order without an update being lost.
     """
 
     window_days = 7
@@ -35,27 +35,29 @@ class CityActivity(MergingJob):
         super().__init__(spark, source, path)
         self.windows = KeyedTable(spark, f"{path}/windows", ["window_start", "city"])
         self.windows.create("window_start date, city string, update_count bigint, withdrawal_count bigint")
+        self.counted = Table(spark, f"{path}/counted")
+        self.counted.create("update_id bigint, batch_date date")
 
     def stream(self) -> DataFrame:
         day = F.col("ingestion_timestamp").cast("date")
         timely = self.feed().where(F.datediff("batch_date", day) <= self.max_delay_days)
         city = lower_case("city").alias("city")
-        narrow = thin_out_copies(timely.select("update_id", "batch_date", "is_withdrawn", day.alias("day"), city))
-        return (
-            narrow.withColumn("delivered", F.col("batch_date").cast("timestamp"))
-            .withWatermark("delivered", f"{self.max_delay_days} days")
-            .dropDuplicates(["update_id", "delivered"])
-        )
+        return timely.select("update_id", "batch_date", "is_withdrawn", day.alias("day"), city)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("day", "city").agg(
+        return rows.distinct()
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """The ids are stored last, so a batch that is repeated after a crash finds the same ones new."""
+        first, last = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
+        new = rows.join(self.counted.read().where(F.col("batch_date").between(first, last)), "update_id", "left_anti")
+        days = new.groupBy("day", "city").agg(
             F.count("*").alias("update_count"), F.count_if("is_withdrawn").alias("withdrawal_count")
         )
         starts = F.explode(F.sequence(F.date_sub("day", self.window_days - 1), F.col("day")))
-        return self._add_up(days.withColumn("window_start", starts))
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        self.windows.upsert(self._add_up(self.windows.rows_for(rows).unionByName(rows)), batch=batch)
+        counts = stage(self._add_up(days.withColumn("window_start", starts)))
+        self.windows.upsert(self._add_up(self.windows.rows_for(counts).unionByName(counts)), batch=batch)
+        self.counted.append(new.select("update_id", "batch_date").sortWithinPartitions("batch_date"), batch=batch)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -91,9 +93,9 @@ class PriceDropAlerts(DailyJob):
         return rows.where("new_price > 0").distinct()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if batch in self.last_prices.batches():
+        if self.last_prices.has_applied(batch):
             return
-        notes = self.checked_days(rows, self.last_prices.stored)
+        rows, notes = self.open_days(rows, self.last_prices.stored, batch)
         prices = self.last_prices.rows_for(rows).unionByName(rows)
         earlier_days = Window.partitionBy("listing_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
         reached = prices.groupBy("listing_id", "batch_date").agg(
@@ -136,9 +138,9 @@ class LateArrivals(DailyJob):
         return rows.distinct()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if batch in self.days.batches():
+        if self.days.has_applied(batch):
             return
-        notes = self.checked_days(rows, self.days)
+        rows, notes = self.open_days(rows, self.days, batch)
         captured = F.col("ingestion_timestamp")
         days = rows.groupBy("batch_date").agg(F.max(captured).alias("newest"))
         earlier_days = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)

@@ -51,7 +51,7 @@ def test_an_alert_is_not_doubled_by_a_crash_before_the_prices_are_remembered(spa
     assert tuples(job.read(), "update_id", "old_price", "new_price") == [(2, 100, 95), (5, 91, 80)]
 
 
-def test_late_updates_are_set_aside_once_and_finished_days_are_refused(spark):
+def test_late_updates_are_set_aside_once_and_a_straggler_does_not_stop_the_stream(spark):
     job = LateArrivals.in_scratch(spark)
     land(job, update(1, "1", 9, 9), update(2, "1", 10, 7), update(3, None, 10, 6), update(3, None, 10, 6))
     with crash_on_commit(job.days):
@@ -60,9 +60,28 @@ def test_late_updates_are_set_aside_once_and_finished_days_are_refused(spark):
     assert tuples(job.late_updates.read(), "update_id") == [(3,)]
     assert tuples(job.read(), "cutoff", "update_count", "late_count") == [(None, 1, 0), (datetime(2026, 4, 7), 2, 1)]
 
-    land(job, update(4, "1", 10, 10))
-    with pytest.raises(Exception, match="after the days through 2026-04-10"):
+    land(job, update(4, "1", 10, 10), update(5, "1", 11, 11))
+    job.catch_up()
+    assert tuples(job.stragglers.read(), "update_id") == [(4,)]
+    assert [row.update_count for row in job.read().orderBy("batch_date").collect()] == [1, 2, 1]
+
+
+def test_a_straggler_is_reported_and_raises_no_alert(spark, caplog):
+    job = PriceDropAlerts.in_scratch(spark)
+    for update_id, delivered, captured, price in [(1, 5, 5, "100"), (2, 4, 6, "50"), (3, 6, 6, "90")]:
+        land(job, update(update_id, "1", delivered, captured, price=price))
         job.catch_up()
+    assert tuples(job.read(), "update_id", "old_price") == [(3, 100)]
+    assert tuples(job.stragglers.read(), "update_id") == [(2,)] and "1 updates of finished days" in caplog.text
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, None])
+def test_activity_loses_nothing_from_files_that_mix_months_of_deliveries(spark, data_dir, files_per_batch):
+    job = CityActivity.in_scratch(spark)
+    job.files_per_batch = files_per_batch
+    read_input(spark, data_dir, "listing_updates").repartition(4).write.parquet(f"{job.source}/mixed")
+    job.catch_up()
+    assert_matches_sql(job.read(), "stream_city_activity", data_dir)
 
 
 def test_activity_counts_a_message_once_across_batches_and_a_crash(spark):
