@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import join_on
+from lintel.operators.reshape import at_levels
 from lintel.operators.skew import hot_group_rows
 from lintel.sources.scratch import stage
 
@@ -66,6 +67,35 @@ def with_quantiles(
     return result.drop("_value", "_weight", "_through", "_total")
 
 
+def rollup_quantiles(
+    rows: DataFrame,
+    level: str,
+    levels: Mapping[str, Sequence[str]],
+    value: Column,
+    fractions: Mapping[str, float],
+    weight: str | None = None,
+) -> DataFrame:
+    """``quantiles`` and the ``value_sum`` for the groups of every named level, in two passes over ``rows`` in all.
+
+    The histogram of the finest groups is rolled up to the others. The second pass fetches what any level wants.
+    """
+    finest = list(dict.fromkeys(key for used in levels.values() for key in used))
+    keys, fine_band, band = [level, *finest], [*finest, "_band"], [level, *finest, "_band"]
+    values = _weighted(rows, value, weight).withColumn("_band", _band()).select(*fine_band, "_value", "_weight")
+    fine_bins = stage(_bins(values, fine_band, F.sum(F.col("_value") * F.col("_weight")).alias("value_sum")))
+
+    leveled = at_levels(fine_bins.withColumn("_fine", F.struct(*fine_band)), level, levels)
+    merges = {"_value": F.min, "_to": F.max, "_weight": F.sum, "_rows": F.sum}
+    bins = leveled.groupBy(*band).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    wanted = stage(_wanted_bins(_ranked(bins, keys), band, fractions.values()))
+
+    inside = join_on(values, join_on(leveled, wanted, band, "left_semi").select("_fine.*"), fine_band, "left_semi")
+    ranked = _narrowed(at_levels(inside, level, levels), band, wanted, fractions.values())
+    figures = (_quantile(share, lambda pick: pick).alias(name) for name, share in fractions.items())
+    found = ranked.groupBy(*keys, "_total").agg(*figures).withColumnRenamed("_total", "value_count")
+    return join_on(found, leveled.groupBy(*keys).agg(F.sum("value_sum").alias("value_sum")), keys)
+
+
 def _weighted(rows: DataFrame, value: Column, weight: str | None) -> DataFrame:
     times = F.col(weight) if weight else F.lit(1)
     weighted = rows.withColumns({"_value": value.cast("double"), "_weight": times.cast("bigint")})
@@ -105,31 +135,38 @@ def _ranked_candidates(values: DataFrame, keys: Sequence[str], shares: Collectio
     The first bins are bands on a logarithmic scale, which suits any data without a look at it. Should a wanted bin be
     too large for a task, it is split 4096 ways, which the 53 bits of a double allow at most four times.
     """
-    band, wanted_bin = [*keys, "_band"], [*keys, "_band", "_before", "_total"]
+    values, band = values.withColumn("_band", _band()), [*keys, "_band"]
+    return _narrowed(values, band, stage(_wanted_bins(_ranked(_bins(values, band), keys), band, shares)), shares)
+
+
+def _band() -> Column:
+    return F.signum("_value") * F.floor((F.log2(F.abs("_value")) - _BELOW_ALL_EXPONENTS) * _BANDS_PER_DOUBLING)
+
+
+def _narrowed(values: DataFrame, band: Sequence[str], wanted: DataFrame, shares: Collection[float]) -> DataFrame:
+    """The ranked values inside the ``wanted`` bins, after splitting those that are too large."""
+    wanted_bin = [*band, "_before", "_total"]
     through = F.col("_before") + _weight_through(wanted_bin)
     cut = F.floor(F.expr("try_divide(_value - _from, _to - _from)") * _BINS_PER_SPLIT)
     is_too_large = (F.col("_rows") > hot_group_rows(values.sparkSession)) & (F.col("_from") < F.col("_to"))
-
-    magnitude = F.floor((F.log2(F.abs("_value")) - _BELOW_ALL_EXPONENTS) * _BANDS_PER_DOUBLING)
-    values = values.withColumn("_band", F.signum("_value") * magnitude)
-    bins = _ranked(_bins(values, band), keys)
     while True:
-        wanted = stage(_wanted_bins(bins, band, shares))
         inside = join_on(values.select(*band, "_value", "_weight"), wanted, band).where("_value BETWEEN _from AND _to")
         values = inside.groupBy(*wanted_bin, "_from", "_to", "_value").agg(F.sum("_weight").alias("_weight"))
         if wanted.where(is_too_large).isEmpty():
             return values.withColumn("_through", through)
         values = stage(values)
         bins = _bins(values.withColumn("_cut", cut), [*wanted_bin, "_cut"]).withColumn("_through", through)
+        wanted = stage(_wanted_bins(bins, band, shares))
 
 
-def _bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _bins(values: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per bin: its lowest value, by which it is ranked, its highest, its weight and its number of rows."""
     return values.groupBy(*keys).agg(
         F.min("_value").alias("_value"),
         F.max("_value").alias("_to"),
         F.sum("_weight").alias("_weight"),
         F.count("*").alias("_rows"),
+        *extra,
     )
 
 

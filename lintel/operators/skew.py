@@ -33,9 +33,9 @@ def fits_one_task(stored: DataFrame) -> bool:
 
 
 def dominant_keys(rows: DataFrame, key: str) -> list:
-    """The ten most common values of ``key``, as far as they are hot. A sketch finds them without a shuffle."""
-    (top,) = rows.agg(F.call_function("approx_top_k", F.col(key), F.lit(10))).first()
-    return [value for value, count in top if count > hot_group_rows(rows.sparkSession)]
+    """All hot values of ``key``. Each takes more than ``hot_group_rows`` rows, which bounds their number."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    return [row[0] for row in counts.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).collect()]
 
 
 @dataclass(frozen=True)

@@ -15,11 +15,9 @@ from lintel.catalog import query
 from lintel.functions.dates import month_number
 from lintel.operators.dedup import top_per_key
 from lintel.operators.joins import join_on
-from lintel.operators.quantiles import quantiles, with_quantiles
-from lintel.operators.reshape import at_levels
+from lintel.operators.quantiles import quantiles, rollup_quantiles, with_quantiles
 from lintel.operators.skew import fits_one_task
 from lintel.schema import CITY, FEATURE_COLUMNS, PLACE
-from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 from lintel.sources.star import Star, weighted_count, weighted_sum
 
@@ -29,21 +27,21 @@ GEO_LEVELS = {"total": (), "country": ("country",), "city": CITY, "neighborhood"
 def geographic_rollup(star: Star) -> DataFrame:
     """Count, mean price and the medians of price and unit price for every place at each of the ``GEO_LEVELS``.
 
-    Counts and means are rolled up from the neighborhoods. Medians cannot be, so each level gets its own.
+    The facts are read twice: for one histogram of both measures, and for the values around the medians.
     """
-    rows = star.priced().joined(PLACE).select(*PLACE, "price", "unit_price", "weight")
-    keys = ["geo_level", *PLACE]
-    finest = rows.groupBy(*PLACE).agg(weighted_count().alias("listings"), weighted_sum("price").alias("total"))
-    totals = at_levels(finest, "geo_level", GEO_LEVELS).groupBy(*keys)
-    listings = F.sum("listings")
-    figures = totals.agg(listings.alias("listing_count"), (F.sum("total") / listings).alias("avg_price"))
-    leveled = at_levels(rows, "geo_level", GEO_LEVELS)
-
-    def medians(measure: str) -> DataFrame:
-        return quantiles(leveled, keys, F.col(measure), {f"median_{measure}": 0.5}, "weight").drop("value_count")
-
-    prices, unit_prices = in_parallel(rows.sparkSession, lambda: medians("price"), lambda: medians("unit_price"))
-    return join_on(join_on(figures, prices, keys), unit_prices, keys)
+    measures = ("price", "unit_price")
+    values = star.priced().joined(PLACE).unpivot([*PLACE, "weight"], measures, "measure", "value")
+    levels = {level: (*keys, "measure") for level, keys in GEO_LEVELS.items()}
+    figures = rollup_quantiles(values, "geo_level", levels, F.col("value"), {"median": 0.5}, "weight")
+
+    def of(measure: str, figure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.expr(figure)))
+
+    return figures.groupBy("geo_level", *PLACE).agg(
+        of("price", "value_count").alias("listing_count"),
+        of("price", "value_sum / value_count").alias("avg_price"),
+        *(of(measure, "median").alias(f"median_{measure}") for measure in measures),
+    )
 
 
 def monthly_trend(star: Star) -> DataFrame:

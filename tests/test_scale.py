@@ -1,20 +1,25 @@
 """What keeps jobs fast on large data, checked in their physical plans."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.catalog import queries
-from lintel.operators.skew import HOT_GROUP_SETTING
+from lintel.operators.skew import HOT_GROUP_SETTING, dominant_keys
+from lintel.plans.incremental.current import CurrentListings
+from lintel.plans.reports.prices import geographic_rollup
 from lintel.plans.warehouse.gold import fact_table, gold_star, joined_star, property_dimension, warehouse_with_gold
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF
 from lintel.session import session_settings
 from lintel.sources.buckets import BUCKETS_SETTING
+from lintel.sources.files import TemporaryFolder
+from lintel.sources.inputs import read_input
 from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.star import Star
+from tests.helpers import assert_matches_sql, counting_rows, plan_of, recorded_writes
 
 # Without broadcasts, small tables get the plans that large ones would.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,12 +30,6 @@ EAGER_SKEW_HANDLING = {
 }
 
 
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture
 def plan(spark, data_dir):
     with session_settings(spark, NO_BROADCAST):
@@ -107,3 +106,37 @@ def test_a_dominant_key_is_salted_without_the_help_of_adaptive_execution(spark,
         _, rows, matches = zip(*tasks.collect())
     assert (sum(rows), sum(matches)) == (90_000, 60_000 if hot_key == "NULL" else 90_000)
     assert max(rows) < 90_000 / 5
+
+
+def test_all_hot_keys_are_found_however_many(spark):
+    with session_settings(spark, {HOT_GROUP_SETTING: "99"}):
+        hot = dominant_keys(spark.range(5000).selectExpr("IF(id < 2500, id % 25, id) AS key"), "key")
+    assert sorted(hot) == list(range(25))
+
+
+def test_the_rollup_reads_the_facts_twice(spark, awkward_dir):
+    star = Star.read(spark, awkward_dir)
+    facts, seen = counting_rows(star.facts, "location_key")
+    assert_matches_sql(geographic_rollup(replace(star, facts=facts)), "market_rollup", awkward_dir)
+    assert seen.value == 2 * star.facts.count()
+
+
+def shuffled_rows(rows):
+    """Run the plan, and count the rows that its exchanges write."""
+    rows.toArrow()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+        total += node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return total
+
+
+def test_by_default_neither_a_merge_nor_the_read_after_it_shuffles_the_stored_table(spark, data_dir, tmp_path):
+    listings = CurrentListings(spark, str(tmp_path))
+    listings.start(read_input(spark, data_dir, "raw_listings"))
+    day = read_input(spark, data_dir, "listing_updates").where("batch_date = '2026-04-01'")
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        with recorded_writes() as written, patch.object(TemporaryFolder, "remove"):
+            listings.merge(day, "monday")
+        moved = sum(map(shuffled_rows, [*written, listings.read()]))
+    assert 0 < moved < 10 * day.count() < listings.read().count() / 10
