@@ -11,50 +11,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.dedup import top_per_key
+from lintel.operators.joins import lookup
 from lintel.operators.quantiles import quantiles
 from lintel.operators.skew import fits_one_task
 from lintel.session import in_parallel
 from lintel.sources.scratch import stage
 
-MAX_LEVELS = 50
+# A rare level's own rows are weighed against this many that have no effect.
+_PRIOR_ROWS = 1.0
 _RIDGE = 1e-4
 _RANGE = {"low": 0.002, "middle": 0.5, "high": 0.998}
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Plain values only, so the model can be stored as JSON and scored as a column expression.
+    """Coefficients for the numbers and the common levels of the categories, and a table for all other levels.
 
     ``ranges`` holds a low, middle and high value per number column: nulls take the middle, and extremes are pulled
-    in to the ends. ``levels`` lists the most common values of each category column; all others share the baseline.
+    in to the ends. ``levels`` lists the common values of each category column. The columns in ``many_levels`` have
+    more, whose mean residuals are in ``rare_effects`` (``name``, ``level``, ``effect``). An unseen level has no effect.
     """
 
     ranges: dict[str, list[float]]
     levels: dict[str, list[str]]
+    many_levels: Sequence[str] = ()
     coefficients: Sequence[float] = ()
     intercept: float = 0.0
+    rare_effects: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, numbers: Sequence[str], categories: Sequence[str]) -> LinearModel:
-        """Fit by least squares. The normal equations are summed up in one distributed pass."""
-        ranges, levels = in_parallel(
-            rows.sparkSession, lambda: _ranges(rows, numbers), lambda: _levels(rows, categories)
+    def fit(
+        cls, rows: DataFrame, target: Column, numbers: Sequence[str], categories: Sequence[str], common: int = 50
+    ) -> LinearModel:
+        """Fit by least squares, with a coefficient for the ``common`` most frequent levels of each category."""
+        ranges, ranked = in_parallel(
+            rows.sparkSession, lambda: _ranges(rows, numbers), lambda: _ranked_levels(rows, categories, common + 1)
         )
-        return cls(ranges, levels).refit(rows, target)
+        levels = {name: sorted(found[:common]) for name, found in ranked.items()}
+        return cls(ranges, levels, [name for name, found in ranked.items() if found[common:]]).refit(rows, target)
 
     def refit(self, rows: DataFrame, target: Column) -> LinearModel:
-        """The same features fitted to another target."""
+        """The same features fitted to another target. The normal equations are summed up in one distributed pass."""
         if rows.isEmpty():
             return self
         features = array_to_vector(F.array(*self._features() or [F.lit(0.0)]))
         examples = rows.select(features.alias("features"), target.cast("double").alias("label"))
         fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
-        return replace(self, coefficients=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
+        model = LinearModel(self.ranges, self.levels, (), fitted.coefficients.toArray().tolist(), fitted.intercept)
+        for name in self.many_levels:
+            model = model._with_rare_levels(rows, target, name)
+        return model
 
-    def prediction(self) -> Column:
-        """The model's value for a row. It is never null."""
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the model's value for each row as ``column``. It is never null."""
         terms = (feature * weight for feature, weight in zip(self._features(), self.coefficients))
-        return sum(terms, F.lit(self.intercept))
+        rows = rows.withColumn(column, sum(terms, F.lit(self.intercept)))
+        for name in self.many_levels:
+            effects = self.rare_effects.where(F.col("name") == name).select("level", "effect").toDF(name, "_effect")
+            rows = lookup(rows, effects, [name]).withColumn(column, F.col(column) + F.zeroifnull("_effect"))
+            rows = rows.drop("_effect")
+        return rows
+
+    def plain_values(self) -> dict:
+        """All but ``rare_effects``, in a form that can be stored as JSON."""
+        return {name: value for name, value in vars(self).items() if name != "rare_effects"}
+
+    def _with_rare_levels(self, rows: DataFrame, target: Column, name: str) -> LinearModel:
+        rare = self.predict(rows.where(~F.col(name).isin(self.levels[name])), "_expected")
+        effect = (F.sum(target - F.col("_expected")) / (F.count("*") + _PRIOR_ROWS)).alias("effect")
+        effects = rare.groupBy(F.lit(name).alias("name"), F.col(name).alias("level")).agg(effect)
+        effects = effects if self.rare_effects is None else effects.union(self.rare_effects)
+        return replace(self, many_levels=[*self.many_levels, name], rare_effects=stage(effects))
 
     def _features(self) -> list[Column]:
         numbers = [
@@ -73,7 +100,8 @@ def _ranges(rows: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
     return {name: spread for name, *spread in sorted(ranges.select("name", *_RANGE).collect())}
 
 
-def _levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
+def _ranked_levels(rows: DataFrame, categories: Sequence[str], limit: int) -> dict[str, list[str]]:
     counts = rows.unpivot([], list(categories), "name", "level").dropna().groupBy("name", "level").count()
-    common = top_per_key(counts, ["name"], [F.desc("count"), "level"], MAX_LEVELS, "rank").collect()
-    return {name: sorted(row.level for row in common if row.name == name) for name in categories}
+    ranked = top_per_key(counts, ["name"], [F.desc("count"), "level"], limit, "rank").select("rank", "name", "level")
+    common = sorted(ranked.collect())
+    return {name: [row.level for row in common if row.name == name] for name in categories}

@@ -2,7 +2,7 @@
 
 Every signal is a figure that is stable among similar homes, such as the area per room of a studio. A listing's
 deviation is measured in robust standard deviations from the median of its peers, and its score is the length of all
-its deviations taken together.
+its deviations taken together. Only delivered values count: a gap that silver filled says nothing about the listing.
 """
 
 from __future__ import annotations
@@ -28,20 +28,24 @@ from lintel.sources.scratch import stage
 
 
 class Signal(NamedTuple):
-    """A SQL expression, the column that names a listing's peers, and the least spread assumed among them."""
+    """A SQL expression, the columns that name a listing's peers, and the least spread assumed among them."""
 
     value: str
-    peers: str
+    peers: tuple[str, ...]
     min_spread: float
 
+    def measured(self) -> Column:
+        """The value; null if it or the listing's peers are unknown."""
+        return F.when(F.concat(*self.peers).isNotNull(), F.expr(self.value))
+
 
 SIGNALS = {
-    "price_for_city": Signal("ln(price) - ln(surface_m2)", "city", 0.25),
-    "surface_for_type": Signal("ln(surface_m2)", "property_type", 0.25),
-    "area_per_room": Signal("ln(surface_m2 / num_rooms)", "property_type", 0.25),
-    "bathrooms_per_room": Signal("ln(num_bathrooms / num_rooms)", "property_type", 0.35),
-    "floor_for_type": Signal("ln(1 + floor)", "property_type", 0.5),
-    "age_for_energy_rating": Signal("year_built", "energy_rating", 20.0),
+    "price_for_city": Signal("ln(price) - ln(surface_m2)", CITY, 0.25),
+    "surface_for_type": Signal("ln(surface_m2)", ("property_type",), 0.25),
+    "area_per_room": Signal("ln(surface_m2 / num_rooms)", ("property_type",), 0.25),
+    "bathrooms_per_room": Signal("ln(num_bathrooms / num_rooms)", ("property_type",), 0.35),
+    "floor_for_type": Signal("ln(1 + floor)", ("property_type",), 0.5),
+    "age_for_energy_rating": Signal("year_built", ("energy_rating",), 20.0),
 }
 MIN_PEERS = 8
 SUSPICIOUS_SCORE = 5.0
@@ -55,7 +59,8 @@ _LOOKED_AT = (*_CATEGORIES, *NUMBER_COLUMNS)
 def with_anomaly_scores(listings: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, ``is_suspicious``, and the ``main_signal`` with its signed ``main_deviation``.
 
-    A listing with too few peers for a signal is compared with the typical peer group instead.
+    A listing with too few peers for a signal is compared with the typical peer group instead. A signal that needs a
+    null value has no deviation.
     """
     norms = stage(_peer_norms(listings))
     averaged = (F.sum(F.col(name) * F.col("value_count")) / F.sum("value_count") for name in ("median", "spread"))
@@ -64,10 +69,12 @@ def with_anomaly_scores(listings: DataFrame) -> DataFrame:
     compared, deviations = listings, {}
     for name, signal in SIGNALS.items():
         trusted = norms.where((F.col("signal") == name) & (F.col("value_count") >= MIN_PEERS))
-        norm = trusted.select(F.col("peers").alias(signal.peers), F.array("median", "spread").alias(name))
-        compared = join_on(compared, norm, [signal.peers], "left")
+        peers = (F.col("peers")[n].alias(column) for n, column in enumerate(signal.peers))
+        norm = trusted.select(*peers, F.array("median", "spread").alias(name))
+        compared = join_on(compared, norm, signal.peers, "left")
         figures = F.coalesce(name, F.lit(typical.get(name, [0.0, 0.0])))
-        deviations[name] = (F.expr(signal.value) - figures[0]) / F.greatest(figures[1], F.lit(signal.min_spread))
+        spread = F.greatest(figures[1], F.lit(signal.min_spread))
+        deviations[name] = F.zeroifnull((signal.measured() - figures[0]) / spread)
 
     score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), 6)
     by_size = (F.struct(F.abs(name), F.lit(name).alias("signal"), F.col(name).alias("deviation")) for name in SIGNALS)
@@ -84,7 +91,7 @@ def with_anomaly_scores(listings: DataFrame) -> DataFrame:
 def _peer_norms(listings: DataFrame) -> DataFrame:
     """The ``median`` and ``spread`` of every signal in every peer group, from counts of its values to two decimals."""
     cells = as_rows(
-        {"signal": F.lit(name), "peers": F.col(signal.peers), "value": F.rint(F.expr(signal.value) * 100) / 100}
+        {"signal": F.lit(name), "peers": F.array(*signal.peers), "value": F.rint(signal.measured() * 100) / 100}
         for name, signal in SIGNALS.items()
     )
     histograms = stage(listings.select(cells).groupBy("signal", "peers", "value").count())
@@ -98,7 +105,10 @@ def rank_anomalies(bronze: DataFrame, rules: SilverRules) -> DataFrame:
     """Every silver listing with its score and ``anomaly_rank``, and which of its values were filled in."""
     silver = kept_listings(bronze, rules, _CATEGORIES, source_suffix="_source")
     filled_columns = names_where({name: F.col(f"{name}_source") != "given" for name in _LOOKED_AT})
-    scored = with_anomaly_scores(silver.select("listing_id", *_LOOKED_AT, filled_columns.alias("filled_columns")))
+    given = (F.when(F.col(f"{name}_source") == "given", F.col(name)).alias(name) for name in _LOOKED_AT)
+    shown = (F.struct(*_LOOKED_AT).alias("shown"), filled_columns.alias("filled_columns"))
+    scored = with_anomaly_scores(silver.select("listing_id", *given, *shown))
+    scored = scored.withColumns({name: F.col("shown")[name] for name in _LOOKED_AT}).drop("shown")
     return with_rank(scored, [F.desc("anomaly_score"), "listing_id"], "anomaly_rank")
 
 
@@ -107,6 +117,6 @@ def listing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = DEF
     """All silver listings ranked by how implausible their values are together, each with the main reason.
 
     A studio of 400 square metres or a villa at the price of a month's rent passes every bound and comes out on top
-    here. ``filled_columns`` shows where filling a gap may have caused the misfit.
+    here. The values in ``filled_columns`` are silver's own and take no part in a score.
     """
     return rank_anomalies(read_input(spark, data_dir, "raw_listings"), SilverRules(as_of))

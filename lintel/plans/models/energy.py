@@ -43,14 +43,18 @@ class RatingModel:
         )
         return cls(position, sorted(row.energy_rating for row in seen))
 
-    def prediction(self) -> Column:
-        """The nearest of the ratings seen in training; null if there were none."""
+    def predict(self, properties: DataFrame) -> DataFrame:
+        """Add ``predicted_rating``: the nearest of the ratings seen in training, or null if there were none."""
+        placed = self.position.predict(properties, "predicted_rating")
+        return placed.withColumn("predicted_rating", self._nearest_rating(F.col("predicted_rating")))
+
+    def _nearest_rating(self, position: Column) -> Column:
         if not self.seen:
             return F.lit(None).cast("string")
         borders = [(RATINGS.index(better) + RATINGS.index(worse)) / 2 for better, worse in pairwise(self.seen)]
         # Borders fall on half steps of the scale, so one lookup per half step covers them all.
         steps = [self.seen[sum(border <= step / 2 for border in borders)] for step in range(2 * len(RATINGS))]
-        step = F.least(F.greatest(F.floor(self.position.prediction() * 2), F.lit(0)), F.lit(len(steps) - 1))
+        step = F.least(F.greatest(F.floor(position * 2), F.lit(0)), F.lit(len(steps) - 1))
         return F.get(F.lit(steps), step.cast("int"))
 
 
@@ -63,9 +67,8 @@ def rate_properties(properties: DataFrame) -> DataFrame:
     role = F.when(~is_rated, "missing").when(F.col("property_key").rlike(r"[05]\z"), "holdout").otherwise("training")
     rows = stage(drop_repeated_keys(properties.drop("created_at"), "property_key").withColumn("row_role", role))
     model = RatingModel.fit(rows.where("row_role = 'training'"))
-    return rows.where("row_role <> 'training'").select(
-        "property_key", "row_role", "energy_rating", model.prediction().alias("predicted_rating")
-    )
+    rated = model.predict(rows.where("row_role <> 'training'"))
+    return rated.select("property_key", "row_role", "energy_rating", "predicted_rating")
 
 
 @query

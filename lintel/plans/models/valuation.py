@@ -6,7 +6,7 @@ its city and each city on its country as far as its own listings are few.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,25 +41,30 @@ class PriceModel:
         """Fit features, then places, and both once more so that neither keeps what belongs to the other."""
         rows, target = _with_features(listings), F.log(F.col("price") / F.col("surface_m2"))
         rough = LinearModel.fit(rows, target, _NUMBERS, _CATEGORIES)
-        expected = rough.prediction()
+        rows, expected = rough.predict(rows, "expected"), F.col("expected")
         placed = _with_place_effect(rows, _place_effects(rows, target - expected))
         features = rough.refit(placed, expected + _limited(target - expected - F.col("place_effect")))
-        return cls(features, _place_effects(rows, target - features.prediction()))
+        return cls(features, _place_effects(features.predict(rows, "expected"), target - expected))
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to listings with a surface above zero. An unseen place counts as its surroundings."""
-        placed = _with_place_effect(_with_features(listings), self.places)
-        price = F.col("surface_m2") * F.exp(self.features.prediction() + F.col("place_effect"))
+        placed = _with_place_effect(self.features.predict(_with_features(listings), "expected"), self.places)
+        price = F.col("surface_m2") * F.exp(F.col("expected") + F.col("place_effect"))
         return placed.select(*listings.columns, price.alias("predicted_price"))
 
     def save(self, table: Table) -> None:
-        """Replace ``table`` with the model. Both of its parts become visible together."""
-        table.replace(self.places, notes=asdict(self.features))
+        """Replace ``table`` with the model. All of its parts become visible together."""
+        rows = self.places.select(F.struct("*").alias("place"))
+        if (rare := self.features.rare_effects) is not None:
+            rows = rows.unionByName(rare.select(F.struct("*").alias("rare_level")), allowMissingColumns=True)
+        table.replace(rows, notes=self.features.plain_values())
 
     @classmethod
     def load(cls, table: Table) -> PriceModel:
         """The model that was last saved in ``table``."""
-        return cls(places=table.read(), features=LinearModel(**table.notes()))
+        rows = table.read()
+        parts = {part: rows.where(F.isnotnull(part)).select(f"{part}.*") for part in rows.columns}
+        return cls(LinearModel(**table.notes(), rare_effects=parts.get("rare_level")), parts["place"])
 
 
 def _with_features(listings: DataFrame) -> DataFrame:

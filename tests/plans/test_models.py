@@ -68,6 +68,14 @@ def test_a_saved_valuation_ignores_later_prices_and_values_anything(spark, awkwa
     assert 50_000 < PriceModel.load(saved).predict(unknown).first().predicted_price < 500_000
 
 
+def test_each_of_sixty_levels_has_its_own_effect_also_in_a_saved_model(spark, empty_dir, tmp_path):
+    homes = [{"price": 1e5 * math.exp(n % 7 / 10), "surface_m2": 50, "condition": f"state {n}"} for n in range(60)] * 50
+    listings = frame(spark, valuation_listings(Star.read(spark, empty_dir)).schema.toDDL(), homes)
+    PriceModel.fit(listings).save(saved := Table(spark, tmp_path))
+    asked, predicted = zip(*tuples(PriceModel.load(saved).predict(listings), "price", "predicted_price"))
+    assert len(asked) == 3000 and predicted == pytest.approx(asked, rel=0.02)
+
+
 def test_energy_ratings_beat_the_most_common_one(spark, data_dir):
     held_out = energy_rating_model(spark, data_dir).where("row_role = 'holdout'").collect()
     ((_, by_most_common),) = Counter(row.energy_rating for row in held_out).most_common(1)
@@ -165,6 +173,17 @@ def test_listings_that_do_not_fit_together_are_ranked_first(spark):
     ]
 
 
+def test_filled_values_raise_no_suspicion_and_a_city_is_compared_within_its_country(spark):
+    # Made up for the test: silver gives the studio with a gap the surface of a large house.
+    houses = [listing(f"h{n}", surface_m2="400", price="800000") for n in range(30)]
+    studio = {"property_type": "studio", "num_rooms": "1", "price": "50000"}
+    studios = [listing(f"s{n}", surface_m2="25" if n else "", **studio) for n in range(10)]
+    abroad = [listing(f"a{n}", country="Sudland", surface_m2="400", price="40000") for n in range(9)]
+    ranked = rank_anomalies(frame(spark, "raw_listings", houses + studios + abroad), SilverRules(DEFAULT_AS_OF))
+    assert tuples(ranked.where("listing_id = 's0'"), "surface_m2", "filled_columns") == [(400, "surface_m2")]
+    assert ranked.where("anomaly_score > 0.1").isEmpty()
+
+
 def test_every_silver_listing_is_ranked_once_by_a_finite_score(spark, awkward_dir):
     ranked = listing_anomaly_scores(spark, awkward_dir)
     ranks, ids, scores = zip(*tuples(ranked, "anomaly_rank", "listing_id", "anomaly_score"))
