@@ -15,7 +15,7 @@ from lintel.catalog import query
 from lintel.operators.checks import Check, ChecksFailed, Tables, with_broken_checks
 from lintel.operators.reshape import literal_rows
 from lintel.plans.quality.suite import GOLD_FACT_CHECKS, MART_FACT_CHECKS, checked_tables
-from lintel.plans.warehouse.layout import GOLD_TABLES, Warehouse
+from lintel.plans.warehouse.layout import Warehouse
 from lintel.session import in_parallel
 from lintel.sources.tables import Table, scratch_table
 
@@ -61,7 +61,7 @@ class CheckedRows:
 
 def publish_facts(warehouse: Warehouse, policy: str) -> None:
     """Check gold's facts, and store them under ``policy`` as its ``published_facts`` and ``quarantined_facts``."""
-    checked = CheckedRows.of({name: warehouse.table(name).read() for name in GOLD_TABLES}, GOLD_FACT_CHECKS)
+    checked = CheckedRows.of(warehouse.star_tables(), GOLD_FACT_CHECKS)
     checked.publish(warehouse.table("published_facts"), policy, warehouse.table("quarantined_facts"))
 
 

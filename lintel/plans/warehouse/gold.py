@@ -54,6 +54,11 @@ def location_dimension(silver: DataFrame) -> DataFrame:
         F.sum("price").alias("price"),
         F.sum("surface_m2").alias("surface"),
     )
+    return locations_from_totals(neighborhoods)
+
+
+def locations_from_totals(neighborhoods: DataFrame) -> DataFrame:
+    """The location dimension from each neighborhood's listing count and its total ``price`` and ``surface``."""
     listings = F.sum("listing_count_neighborhood")
     cities = neighborhoods.groupBy(*CITY).agg(
         listings.alias("listing_count_city"),
@@ -99,8 +104,12 @@ def build_gold(
     tables: Sequence[str] = GOLD_TABLES,
     created_at: datetime | None = None,
     before_table: Callable[[str], None] | None = None,
+    publish: bool = True,
 ) -> None:
-    """Replace the gold ``tables`` side by side, all from the same version of the stored silver table."""
+    """Replace the gold ``tables`` side by side, all from the same version of the stored silver table.
+
+    Analysts see them only once the star is published. With ``publish`` that happens here, if all four were built.
+    """
     silver = warehouse.table("silver").read()
     stamp = wall_clock(created_at)
 
@@ -110,17 +119,19 @@ def build_gold(
         warehouse.table(name).replace(_BUILDERS[name](silver).withColumn("created_at", stamp))
 
     in_parallel(warehouse.spark, *(partial(store, name) for name in tables))
+    if publish and set(tables) == set(GOLD_TABLES):
+        warehouse.publish_star()
 
 
 def gold_star(warehouse: Warehouse) -> Star:
-    """The stored gold layer in the form that the reports and models take."""
+    """The published gold layer in the form that the reports and models take."""
     names = ("fact_listings", "dim_location", "dim_property", "dim_time")
-    return Star(*(warehouse.table(name).read() for name in names))
+    return Star(*map(warehouse.star_tables().get, names))
 
 
 def joined_star(warehouse: Warehouse) -> DataFrame:
-    """The stored facts with the columns of all three dimensions."""
-    time, location, home, facts = (warehouse.table(name).read().drop("created_at") for name in GOLD_TABLES)
+    """The published facts with the columns of all three dimensions."""
+    time, location, home, facts = (table.drop("created_at") for table in warehouse.star_tables().values())
     return facts.join(home.drop("surface_m2"), "property_key").join(location, "location_key").join(time, "time_key")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.reshape import union_all
+from lintel.plans.warehouse.descriptions import TABLE_DESCRIPTIONS, describe_column
 from lintel.sources.files import Folder
 from lintel.sources.scratch import scratch_folder
 from lintel.sources.tables import Table
@@ -75,6 +76,20 @@ class Warehouse:
         layer, stored_name = _TABLES[name]
         return Table(self.spark, self.folder(f"{self.namespace(layer)}/{stored_name}").path, _BUCKET_BY.get(name))
 
+    def publish_star(self, run_id: str | None = None) -> None:
+        """Make the stored versions of all gold tables visible with one commit."""
+        self._release.annotate({"versions": {name: self.table(name).version for name in GOLD_TABLES}, "run": run_id})
+
+    def published_run(self) -> str | None:
+        """The run that built the visible star."""
+        return self._release.notes().get("run")
+
+    def star_tables(self) -> dict[str, DataFrame]:
+        """The gold tables as analysts see them: all from the same build, whatever has been written since."""
+        if not (versions := self._release.notes().get("versions")):
+            raise FileNotFoundError(f"No star has been published at {self.root}")
+        return {name: self.table(name).read(version) for name, version in versions.items()}
+
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the layer tables that are stored."""
         return union_all(
@@ -83,15 +98,32 @@ class Warehouse:
             if self.table(name).exists()
         )
 
+    def view_name(self, name: str) -> str:
+        """What SQL users call a table, such as ``gold.fact_listings``."""
+        layer, stored_name = _TABLES[name]
+        return f"{_quoted(self.namespace(layer))}.{stored_name}"
+
     def register(self) -> None:
-        """Point catalog views such as ``gold.fact_listings`` at the current tables, for SQL users and dashboards."""
-        for name, (layer, stored_name) in _TABLES.items():
-            if folders := self.table(name).folders():
-                namespace = _quoted(self.namespace(layer))
+        """Point catalog views, with the declared descriptions, at the current tables and the published star."""
+        published = self._release.notes().get("versions", {})
+        for name, (layer, _) in _TABLES.items():
+            table, version = self.table(name), published.get(name)
+            if (folders := table.folders(version)) and (version or name not in GOLD_TABLES):
                 rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders)
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{stored_name} AS {rows}")
+                names = table.read(version).columns
+                columns = ", ".join(_quoted(column) + _comment(describe_column(name, column)) for column in names)
+                view = f"{self.view_name(name)} ({columns}){_comment(TABLE_DESCRIPTIONS[name])}"
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.namespace(layer))}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    @property
+    def _release(self) -> Table:
+        return Table(self.spark, self.folder(f"{self.namespace('gold')}/_published").path)
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _comment(text: str | None) -> str:
+    return " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else ""

@@ -10,7 +10,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.catalog import query
@@ -19,7 +19,7 @@ from lintel.operators.columns import utc_now
 from lintel.plans.quality.suite import WAREHOUSE_CHECKS
 from lintel.plans.warehouse.bronze import load_bronze, restored_landing_folder
 from lintel.plans.warehouse.gold import build_gold
-from lintel.plans.warehouse.layout import GOLD_TABLES, Warehouse, require_settings
+from lintel.plans.warehouse.layout import GOLD_TABLES, LAYER_TABLES, Warehouse, require_settings
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import build_silver
 from lintel.sources.files import Folder
@@ -41,6 +41,10 @@ class Refresh:
 
     Silver is built from the stored bronze table, or from ``bronze`` where those rows are kept elsewhere.
     ``before_table`` is called with the name of each table just before it is built.
+
+    The four gold tables always become visible together. A ``gated`` run checks each layer as soon as it is built, and
+    publishes the star only if nothing beyond bronze fails; otherwise it raises ``ChecksFailed`` and the previous star
+    stays. ``before_checks`` is called with the name of the layer.
     """
 
     warehouse: Warehouse
@@ -52,10 +56,12 @@ class Refresh:
     keep_outliers: bool = False
     checks: Sequence[Check] = tuple(WAREHOUSE_CHECKS)
     stop_on_failed_checks: bool = False
+    gated: bool = False
     retries: int = 1
     retry_delay_seconds: float = 0
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     before_table: Callable[[str], None] = lambda name: None
+    before_checks: Callable[[str], None] = lambda layer: None
 
     def run(self, layers: Sequence[str] = tuple(LAYERS)) -> list[str]:
         """Build those of ``layers`` that this run has not finished, and return their names.
@@ -63,14 +69,19 @@ class Refresh:
         A layer that still fails after its retries raises its error, and later layers don't start.
         """
         self._check_settings(layers)
+        layers = [layer for layer in LAYERS if layer in layers and not (self.gated and layer == "checks")]
         built = []
-        for layer in (layer for layer in LAYERS if layer in layers):
+        for layer in layers:
             if self._is_finished(layer):
                 log.info("Run %s: %s is already finished", self.run_id, layer)
-                continue
-            self._build_with_retries(layer)
-            self._record_finished(layer)
-            built.append(layer)
+            else:
+                self._build_with_retries(layer)
+                self._record_finished(layer)
+                built.append(layer)
+            if self.gated:
+                self._gate(layer, is_first=layer == layers[0])
+            if layer == "gold":
+                self.warehouse.publish_star(self.run_id)
         if "checks" in layers:
             self._apply_failure_policy()
         return built
@@ -101,7 +112,7 @@ class Refresh:
     def _build(self, layer: str) -> None:
         warehouse = self.warehouse
         if layer == "gold":
-            build_gold(warehouse, before_table=self.before_table)
+            build_gold(warehouse, before_table=self.before_table, publish=False)
             return
         self.before_table(*LAYERS[layer])
         if layer == "bronze":
@@ -114,12 +125,25 @@ class Refresh:
         else:
             check_warehouse(warehouse, self.checks, self.bronze)
 
+    def _gate(self, layer: str, is_first: bool) -> None:
+        """Add a layer's checks to the stored results. A run's first layer also answers for those that it builds on."""
+        self.before_checks(layer)
+        names = [name for step in _layers_through(layer) if is_first or step == layer for name in LAYERS[step]]
+        if checks := [check for check in self.checks if check.table in names]:
+            check_warehouse(self.warehouse, checks, self.bronze, append=not is_first)
+            if failed := [row for row in self._failed_checks(names) if row.table_name != "bronze"]:
+                raise ChecksFailed(list(map(_check_name, failed)))
+
     def _apply_failure_policy(self) -> None:
-        failed = self.warehouse.table("check_results").read().where("NOT passed").collect()
+        if (failed := self._failed_checks(LAYER_TABLES)) and self.stop_on_failed_checks:
+            raise ChecksFailed(list(map(_check_name, failed)))
+
+    def _failed_checks(self, tables: Sequence[str]) -> list[Row]:
+        results = self.warehouse.table("check_results").read()
+        failed = results.where(~F.col("passed") & F.col("table_name").isin(*tables)).collect()
         for row in failed:
             log.warning("%s.%s fails %s: %d", row.table_name, row.column_name, row.check_name, row.failures)
-        if failed and self.stop_on_failed_checks:
-            raise ChecksFailed([f"{row.table_name}.{row.column_name} {row.check_name}" for row in failed])
+        return failed
 
     @property
     def _as_of(self) -> str | None:
@@ -134,8 +158,7 @@ class Refresh:
         return [journal.read_json(name) for name in journal.names() if name.endswith(".json")]
 
     def _versions_through(self, layer: str) -> dict[str, int]:
-        upstream = list(LAYERS)[: list(LAYERS).index(layer) + 1]
-        return {name: self.warehouse.table(name).version for step in upstream for name in LAYERS[step]}
+        return {name: self.warehouse.table(name).version for step in _layers_through(layer) for name in LAYERS[step]}
 
     def _is_finished(self, layer: str) -> bool:
         """A recorded layer stays finished only while neither its tables nor those before it have been replaced."""
@@ -148,12 +171,23 @@ class Refresh:
         log.info("Run %s: finished %s", self.run_id, layer)
 
 
-def check_warehouse(warehouse: Warehouse, checks: Sequence[Check], bronze: DataFrame | None = None) -> DataFrame:
-    """Run ``checks`` on the stored layers, store the results and return them."""
-    tables = {name: warehouse.table(name).read() for name in ("silver", *GOLD_TABLES)}
-    tables["bronze"] = warehouse.table("bronze").read() if bronze is None else bronze
+def _layers_through(layer: str) -> list[str]:
+    return list(LAYERS)[: list(LAYERS).index(layer) + 1]
+
+
+def _check_name(result: Row) -> str:
+    return f"{result.table_name}.{result.column_name} {result.check_name}"
+
+
+def check_warehouse(
+    warehouse: Warehouse, checks: Sequence[Check], bronze: DataFrame | None = None, append: bool = False
+) -> DataFrame:
+    """Run ``checks`` on the stored layers, published or not. Store the results, or ``append`` them, and return all."""
+    tables = {} if bronze is None else {"bronze": bronze}
+    names = {check.table for check in checks} | {check.parent[0] for check in checks if check.parent}
+    tables |= {name: warehouse.table(name).read() for name in names - tables.keys()}
     results = warehouse.table("check_results")
-    results.replace(count_failures(tables, checks))
+    (results.append if append else results.replace)(count_failures(tables, checks))
     return results.read()
 
 

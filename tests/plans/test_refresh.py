@@ -6,7 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from lintel.operators.checks import ChecksFailed
+from lintel.operators.checks import ChecksFailed, holds
+from lintel.plans.warehouse.dictionary import data_dictionary
+from lintel.plans.warehouse.gold import joined_star
 from lintel.plans.warehouse.layout import GOLD_TABLES, MissingSettings, Warehouse
 from lintel.plans.warehouse.refresh import Refresh, segment_totals
 from lintel.plans.warehouse.rules import SilverRules
@@ -62,3 +64,51 @@ def test_failed_checks_stop_a_run_only_on_request(refresh):
     with pytest.raises(ChecksFailed) as failure:
         replace(refresh, stop_on_failed_checks=True).run(["checks"])
     assert failure.value.names == ["bronze.listing_id unique"]
+
+
+def visible(warehouse):
+    return warehouse.published_run(), tuples(joined_star(warehouse), "listing_key", "city")
+
+
+def test_a_rejected_or_stopped_run_leaves_the_whole_previous_star_visible(spark, refresh):
+    warehouse, layers = refresh.warehouse, ["silver", "gold"]
+    replace(refresh, gated=True, run_id="sound").run(layers)
+    previous = ("sound", [("1", "Avon"), ("2", "Avon")])
+    assert visible(warehouse) == previous
+
+    def later(run_id, *ids):
+        bronze = frame(spark, "raw_listings", [listing(listing_id, city="Brook") for listing_id in ids])
+        return replace(refresh, gated=True, run_id=run_id, bronze=bronze, retries=0)
+
+    with pytest.raises(ChecksFailed) as failure:
+        later("unsound", "3", None).run(layers)
+    assert len(failure.value.names) == 3 and "fact_listings.listing_key not_null" in failure.value.names
+    assert warehouse.table("check_results").read().count() == len(refresh.checks)
+    with crash_on_commit(warehouse.table("fact_listings")):
+        later("stopped", "4").run(layers)
+    warehouse.register()
+    assert visible(warehouse) == previous and tuples(spark.table("gold.dim_location"), "city") == [("Avon",)]
+
+    assert later("stopped", "4").run(layers) == ["gold"]
+    assert visible(warehouse) == ("stopped", [("4", "Brook")])
+
+
+def test_a_gate_on_silver_stops_the_run_before_gold_is_built(refresh):
+    with pytest.raises(ChecksFailed, match="silver.price cheap"):
+        replace(refresh, gated=True, checks=[holds("cheap", "silver", "price", "price < 9")]).run(["silver", "gold"])
+    assert not refresh.warehouse.table("fact_listings").exists()
+
+
+def test_every_column_is_described_in_the_catalog_after_each_refresh(spark, refresh):
+    warehouse = refresh.warehouse
+    warehouse.table("bronze").replace(refresh.bronze)
+    for run_id in ("first", "second"):
+        replace(refresh, run_id=run_id).run(["silver", "gold"])
+        warehouse.register()
+    entries = {(row.table_name, row.column_name): row for row in data_dictionary(warehouse).collect()}
+    assert len(entries) == 17 + 24 + 11 + 9 + 13 + 10
+    assert all(row.table_description and row.column_description for row in entries.values())
+    assert entries["bronze", "ingestion_timestamp"][2:6] == ("timestamp", None, None, 3)
+    key = entries["fact_listings", "location_key"]
+    assert key[2:6] == ("bigint", "not_null,relationships", "dim_location", 2)
+    assert ("location_key", "bigint", key.column_description) in tuples(spark.sql("DESCRIBE gold.fact_listings"))

@@ -71,5 +71,7 @@ def test_query_without_sql_copes_with_empty_tables(outcomes, name, tables):
     rows = outcomes[name, tables].result()
     if name == "approx_imputation_medians":
         assert [(row.value_count, row.approx_median) for row in rows] == [(0, None)] * 6
+    elif name == "warehouse_data_dictionary":
+        assert {row.row_count for row in rows} == {0}
     else:
         assert rows == []
