@@ -20,9 +20,11 @@ from lintel.plans.incremental.city_stats import CityStatistics
 from lintel.plans.incremental.current import CurrentListings
 from lintel.plans.incremental.history import ListingHistory
 from lintel.plans.incremental.silver import IncrementalSilver
+from lintel.plans.incremental.star import IncrementalStar
 from lintel.plans.quality.publish import POLICIES, publish_facts
 from lintel.plans.quality.reconciliation import reconcile
 from lintel.plans.quality.suite import WAREHOUSE_CHECKS
+from lintel.plans.warehouse.dictionary import data_dictionary
 from lintel.plans.warehouse.layout import NAMESPACE_LAYERS, MissingSettings, Warehouse, require_settings
 from lintel.plans.warehouse.refresh import LAYERS, Refresh
 from lintel.plans.warehouse.rules import ALL_DATE_FORMATS, DATE_FORMATS, SilverRules
@@ -35,6 +37,7 @@ from lintel.streaming.signals import CityActivity, LateArrivals, PriceDropAlerts
 MERGED_TABLES = {
     "listings": CurrentListings,
     "silver": IncrementalSilver,
+    "star": IncrementalStar,
     "city-stats": CityStatistics,
     "history": ListingHistory,
 }
@@ -78,6 +81,7 @@ def _refresh(args: argparse.Namespace) -> None:
         keep_outliers=args.keep_outliers,
         checks=WAREHOUSE_CHECKS + (declared_checks(args.checks.read_text("utf-8")) if args.checks else []),
         stop_on_failed_checks=args.stop_on_failed_checks,
+        gated=args.gated,
         retry_delay_seconds=args.retry_delay,
         **({"run_id": args.run_id} if args.run_id else {}),
     )
@@ -93,6 +97,12 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _dictionary(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+    warehouse.register()
+    _deliver(data_dictionary(warehouse), args)
+
+
 def _reconcile(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     _deliver(reconcile(warehouse, warehouse.table("bronze").read()), args)
@@ -108,7 +118,8 @@ def _load_new(args: argparse.Namespace) -> None:
 
 def _merge(args: argparse.Namespace) -> None:
     spark, kind = _session(args), MERGED_TABLES[args.table]
-    table = kind(spark, args.target, _dated_rules(args)) if kind is IncrementalSilver else kind(spark, args.target)
+    needs_rules = kind in (IncrementalSilver, IncrementalStar)
+    table = kind(spark, args.target, _dated_rules(args)) if needs_rules else kind(spark, args.target)
     if args.start_from:
         table.start(spark.read.schema(BRONZE_SCHEMA).parquet(args.start_from))
     for folder in args.updates:
@@ -200,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strip-currency-signs": "also read prices that are written with a currency sign",
         "--all-date-formats": "also read day-first and slashed ISO dates",
         "--stop-on-failed-checks": "exit with status 1 if a check fails",
+        "--gated": "check each layer first, and keep the previous star if silver or gold fails",
         "--register": "point catalog views at the stored tables",
     }
     for switch, meaning in switches.items():
@@ -208,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run SQL on the warehouse, with tables named like gold.fact_listings", warehouse, result)
     sql.add_argument("statement")
 
+    command("dictionary", _dictionary, "describe every table and column of the warehouse", warehouse, result)
     command("reconcile", _reconcile, "balance the layers of a warehouse built with --keep-outliers", warehouse, result)
     publish = command("publish", _publish, "check the facts and store them as gold.published_facts", warehouse)
     publish.add_argument("--policy", choices=POLICIES, default="stop", help="what to do if checks fail")

@@ -7,6 +7,7 @@ that were updated and for those whose filled values have moved; no other row is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,18 @@ class IncrementalSilver:
 
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Bring the listings, then the value counts, then silver up to date. A rerun does what is still missing."""
+        for _ in self.merge_steps(updates, batch):
+            pass
+
+    def merge_steps(self, updates: DataFrame, batch: str) -> Iterator[str]:
+        """Like ``merge``, but yield after each batch that silver takes: one that an earlier run owes, and this one."""
         if (as_of := self.silver.stored.notes().get("as_of")) != self.rules.as_of.isoformat():
             raise ValueError(f"Silver was started as of {as_of}; start it again to move it to {self.rules.as_of}")
         for changes, name in self.listings.merge_for(self.silver.stored, updates, batch):
             moved = self.imputer.count_values(changes, F.col("sign"))
             self.counts.rewrite(add_up_counts(self.counts.read().unionByName(moved)), batch=name)
             self.silver.apply_changes(self._outdated_rows(changes), batch=name, notes=self._notes())
+            yield name
 
     def read(self) -> DataFrame:
         """The current silver rows."""

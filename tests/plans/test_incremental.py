@@ -2,10 +2,13 @@
 
 import os
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.functions.keys import surrogate_key
+from lintel.operators.skew import HOT_GROUP_SETTING
 from lintel.plans.incremental.bronze import IncrementalBronze
 from lintel.plans.incremental.city_stats import CityStatistics
 from lintel.plans.incremental.clustering import store_by_month
@@ -13,6 +16,7 @@ from lintel.plans.incremental.current import CurrentListings
 from lintel.plans.incremental.history import ListingHistory
 from lintel.plans.incremental.increments import date_increments
 from lintel.plans.incremental.silver import IncrementalSilver
+from lintel.plans.incremental.star import IncrementalStar
 from lintel.plans.incremental.star_merge import (
     adopt_facts,
     dim_location_merge,
@@ -23,10 +27,12 @@ from lintel.plans.incremental.star_merge import (
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.plans.warehouse.silver import silver_rows
 from lintel.schema import PLACE
+from lintel.session import session_settings
+from lintel.sources.files import TemporaryFolder
 from lintel.sources.inputs import read_input
 from lintel.sources.keyed_tables import KeyedTable
 from lintel.sources.tables import Table
-from tests.helpers import assert_matches_sql, crash_on_commit, frame, listing, tuples, update
+from tests.helpers import assert_matches_sql, crash_on_commit, frame, listing, recorded_writes, tuples, update
 
 RULES = SilverRules(DEFAULT_AS_OF)
 
@@ -99,8 +105,9 @@ def test_a_late_version_splits_a_stored_period_even_after_a_crash(spark, bronze,
     assert tuples(history.read(), "valid_from", "valid_to") == [(days[0], None)]
 
     late = feed(update(1, "1", 1, days[1], price="5"))
-    with crash_on_commit(history.periods):
+    with crash_on_commit(history.open):
         history.merge(late, "monday")
+    assert tuples(history.read(), "valid_from", "valid_to") == [(days[0], None)]
     history.merge(late, "monday")
     assert tuples(history.read(), "version_no", "price", "valid_from", "valid_to", "is_current") == [
         (1, 200_000, days[0], days[1], False),
@@ -109,6 +116,50 @@ def test_a_late_version_splits_a_stored_period_even_after_a_crash(spark, bronze,
     ]
 
 
+def test_versions_that_arrive_in_time_read_neither_closed_periods_nor_the_log(spark, bronze, feed, tmp_path):
+    history = ListingHistory(spark, str(tmp_path))
+    history.start(bronze(listing(), listing(price="5", ingestion_timestamp=datetime(2026, 2, 1))))
+    with patch.object(history.closed, "read") as closed, patch.object(history.versions, "read") as log:
+        history.merge(feed(update(1, "1", 1, 1, price="6"), update(2, "2", 1, 1)), "monday")
+    assert not closed.called and not log.called
+    expected = [("1", 1, 200_000, False), ("1", 2, 5, False), ("1", 3, 6, True), ("2", 1, 200_000, True)]
+    assert tuples(history.read(), "listing_id", "version_no", "price", "is_current") == expected
+
+
+def test_no_task_gets_the_history_of_a_listing_with_a_third_of_the_rows(spark, bronze, feed, tmp_path):
+    varying = {
+        "listing_id": F.expr("IF(id % 3 = 0, 'hot', string(id))"),
+        "price": F.expr("string(id)"),
+        "ingestion_timestamp": F.expr("ingestion_timestamp + make_dt_interval(0, 0, 0, id)"),
+    }
+    history = ListingHistory(spark, str(tmp_path))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, {**unaided, HOT_GROUP_SETTING: "500"}):
+        history.start(spark.range(9000).crossJoin(bronze(listing())).withColumns(varying))
+        with recorded_writes() as written, patch.object(TemporaryFolder, "remove"):
+            history.merge(feed(update(1, "hot", 1, datetime(2026, 1, 1))), "late")
+        tasks = [row[1] for rows in written for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert 100 < max(tasks) < 1500
+    assert history.read().agg(F.count("*"), F.max("version_no")).first() == (9001, 3001)
+
+
+def test_an_increment_reaches_all_gold_tables_at_once_and_removes_what_has_no_listing(spark, bronze, feed, tmp_path):
+    star = IncrementalStar(spark, str(tmp_path), RULES)
+    leaving = listing("leaves", neighborhood="Quay", listing_date="2026-02-02")
+    star.start(bronze(listing("stays"), leaving, listing(None)))
+    before, keys = tuples(star.read()), tuples(star.tables()["dim_location"], "neighborhood", "location_key")
+    monday = feed(update(1, "leaves", 1, 1, withdrawn=True), update(2, None, 1, 1, price="100000"))
+    with crash_on_commit(star.release):
+        star.merge(monday, "monday")
+    assert tuples(star.read()) == before
+
+    star.merge(feed(update(3, "new", 2, 2, price="600000")), "tuesday")
+    star.merge(monday, "monday")
+    assert [table.count() for table in star.tables().values()] == [3, 3, 1, 1]
+    assert tuples(star.tables()["dim_location"], "neighborhood", "location_key") == keys[:1]
+    assert set(tuples(star.read(), "listing_count_city", "avg_price_city")) == {(3, 300_000)}
+
+
 @pytest.mark.parametrize(
     "kind, statement",
     [
@@ -151,6 +202,12 @@ def test_each_delivery_is_loaded_once_and_the_latest_of_a_name_counts(spark, tmp
     assert (loader.rows.stored.version, loader.ledger.version) == versions
     assert tuples(loader.rows.read(), "listing_id") == [("a3",), ("b1",)]
 
+    for name in ("a.csv", "new 100%.csv"):
+        (tmp_path / "source" / name).write_bytes(b"")
+    assert (loader.load(source), loader.load(source)) == (2, 0)
+    stored = tuples(loader.summary(), "file_name", "deliveries", "rows_stored")
+    assert stored == [("a.csv", 3, 0), ("b.csv", 2, 1), ("c.csv", 2, 0), ("new 100%.csv", 1, 0)]
+
 
 def test_a_new_location_never_takes_a_stored_key_and_keeps_its_own(spark, tmp_path):
     new = frame(spark, "country string, city string, neighborhood string", [("N", "New", "X")])
