@@ -35,8 +35,14 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """Deal a result that is far smaller than its input out to one task per core, lest it be written as tiny files."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Keep a small result of a shuffle from being written as one tiny file per shuffle partition.
+
+    Adaptive execution sees to that where it may coalesce partitions. Elsewhere the rows go to one task per core.
+    """
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive"
+    if spark.conf.get(f"{adaptive}.enabled") == spark.conf.get(f"{adaptive}.coalescePartitions.enabled") == "true":
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
