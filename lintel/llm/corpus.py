@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.bloom import sift
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +55,8 @@ def apply_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Only the rows whose number changes are joined. A Bloom filter clears the others, which are not shuffled.
     """
-    changes = stage(decisions.where("present <> copies").select("key", "present", F.col("copies").cast("int")))
+    changes = decisions.where("present <> copies").select("key", "present", F.col("copies").cast("int"))
+    changes = stage(in_few_files(changes))
     doubtful, unchanged = sift(keyed_rows(docs), changes, "key")
     rows = doubtful.join(changes, "key", "left").where("present IS NULL OR present = 1")
     repeated = changes.where("present > 1 AND copies > 0")

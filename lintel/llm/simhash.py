@@ -20,7 +20,7 @@ from lintel.llm.corpus import apply_copies, read_table, row_key, whole_text
 from lintel.llm.joins import spread_lookup
 from lintel.operators.components import connected_components
 from lintel.operators.group_batches import Batches, map_batches
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 _HASH_SEED = 42
 _STRETCH = re.compile(rb"(?s).{1,262144}\S*")
@@ -50,15 +50,15 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     members = stage(map_batches(texts, hashing, f"key {dict(texts.dtypes)['key']}, fingerprint long"))
 
     precedence = F.struct(F.isnull("key.doc_id").alias("no_id"), "key")
-    distinct = stage(members.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    links = anchor_links(distinct, settings.max_distance, settings.sections)
+    distinct = stage(in_few_files(members.groupBy("fingerprint").agg(F.min(precedence).alias("first"))))
+    links = in_few_files(anchor_links(distinct, settings.max_distance, settings.sections))
     components = connected_components(links.withColumn("block", F.lit(0))).toDF("fingerprint", "component")
-    linked = stage(components.join(distinct, "fingerprint"))
-    leaders = stage(linked.groupBy("component").agg(F.min("first").alias("leader")))
+    linked = stage(in_few_files(components.join(distinct, "fingerprint")))
+    leaders = stage(in_few_files(linked.groupBy("component").agg(F.min("first").alias("leader"))))
     led = spread_lookup(linked.drop("first"), leaders, "component", "inner")
 
     keeper = F.coalesce("leader", "first")["key"].alias("keeper")
-    keepers = stage(distinct.join(led, "fingerprint", "left").select("fingerprint", keeper))
+    keepers = stage(in_few_files(distinct.join(led, "fingerprint", "left").select("fingerprint", keeper)))
     groups = spread_lookup(members, keepers, "fingerprint", "inner")
     return groups.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "key", "keeper")
 

@@ -20,7 +20,7 @@ from lintel.llm.batches import offsets, text_slices
 from lintel.llm.corpus import read_table, whole_text
 from lintel.llm.pu_learning import SparseRows, fit, sigmoid
 from lintel.operators.group_batches import Batches, map_batches, map_values
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 THRESHOLD = 0.5
 
@@ -127,7 +127,7 @@ def _telling_words(texts: DataFrame, prior: float, limit: int) -> list[str]:
     """The words that at least double the odds of toxicity, beyond chance, the most certain first."""
     partial_counts = map_batches(texts, _count_words, "word string, documents long, confirmed long")
     counts = partial_counts.groupBy("word").agg(F.sum("documents").alias("seen"), F.sum("confirmed").alias("hits"))
-    counts = stage(counts)
+    counts = stage(in_few_files(counts))
     usual = counts.agg(F.try_divide(F.sum("hits"), F.sum("seen"))).first()[0]
     if usual in (None, 0, 1):
         return []
