@@ -52,4 +52,5 @@ def test_linear_model_learns_and_copes_with_nulls_extremes_and_unseen_values(spa
     rows = spark.range(1000).selectExpr("id % 11 AS x", "IF(id % 2 = 0, 'a', 'b') AS kind")
     model = LinearModel.fit(rows, F.expr("3 * x + IF(kind = 'a', 10, 0)"), ["x"], ["kind"])
     probes = frame(spark, "x bigint, kind string", [(2, "a"), (None, "b"), (10**15, "b"), (0, "unseen")])
-    assert [row[0] for row in probes.select(model.prediction()).collect()] == pytest.approx([16, 15, 30, 5], abs=0.05)
+    predicted = [row.value for row in model.predict(probes, "value").collect()]
+    assert predicted == pytest.approx([16, 15, 30, 5], abs=0.05)
