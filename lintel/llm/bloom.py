@@ -28,7 +28,9 @@ class BlockedBloomFilter:
     blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, bits_per_value: int = 12, max_blocks: int = 1 << 20) -> BlockedBloomFilter:
+    def of(
+        cls, rows: DataFrame, column: str, bits_per_value: int = 12, max_blocks: int = 1 << 20
+    ) -> BlockedBloomFilter:
         """A filter of the values of ``column``. With 12 bits for each, about 1 in 200 other values passes it.
 
         It is broadcast, so it never has more than ``max_blocks`` (64 MiB of bits, enough for 45 million values). More
@@ -40,7 +42,7 @@ class BlockedBloomFilter:
         return cls(stage(in_few_files(table)), blocks)
 
     def probe(self, rows: DataFrame, column: str, result: str) -> DataFrame:
-        """Add the column ``result``: false if ``column`` is null or certainly not in the filter. Nothing is shuffled."""
+        """Add ``result``, without a shuffle: false if ``column`` is null or certainly not in the filter."""
         value = F.col(column)
         probed = rows.join(F.broadcast(self.table), _block(value, self.blocks) == F.col("_block"), "left")
         all_set = reduce(and_, (F.col("_words")[n].bitwiseAND(bit) != 0 for n, bit in enumerate(_bits(value))))
@@ -48,7 +50,7 @@ class BlockedBloomFilter:
 
 
 def sift(rows: DataFrame, listed: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``column`` may be in the stored table ``listed``, and the others, which a join need not shuffle."""
+    """The rows whose ``column`` may be in the stored table ``listed``, and the others, which need no join."""
     probed = BlockedBloomFilter.of(listed, column).probe(rows, column, "_possible")
     return probed.where("_possible").drop("_possible"), probed.where("NOT _possible").drop("_possible")
 

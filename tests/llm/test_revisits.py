@@ -52,9 +52,11 @@ def test_files_give_their_records_even_if_a_payload_quotes_one(spark, tmp_path):
 
 
 def test_only_permitted_headers_are_replaced_or_added(spark):
-    stored = ['ETag: "1"', "Content-Length: 3", "Cache-Control: a", "Cache-Control: b", "Set-Cookie: x", "Set-Cookie: y"]
+    stored = ['ETag: "1"', "Content-Length: 3", "Cache-Control: a", "Cache-Control: b"]
+    stored += ["Set-Cookie: x", "Set-Cookie: y"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "CACHE-CONTROL: c", "Expires: never", "Connection: close"]
-    row = resolve(spark, [response("old", 0, stored), revisit("new", 1, fresh, "<HTTP://A.example:80/x/../page#top>")]).first()
+    respelled = "<HTTP://A.example:80/x/../page#top>"
+    row = resolve(spark, [response("old", 0, stored), revisit("new", 1, fresh, respelled)]).first()
     assert (row.outcome, row.response_id, row.payload, row.canonical_url) == ("resolved", "old", b"old", URL)
     assert [": ".join(field) for field in row.headers] == [
         *("content-length: 3", "set-cookie: x", "set-cookie: y"),
