@@ -19,7 +19,7 @@ from lintel.llm.shortlists import OFFER, accept_offers, offers_table, packed_nod
 from lintel.operators.group_batches import Batches, map_batches
 from lintel.operators.joins import join_on
 from lintel.session import session_settings
-from lintel.sources.scratch import scratch_folder, scratch_scope, stage
+from lintel.sources.scratch import in_few_files, scratch_folder, scratch_scope, stage
 
 # Each step is stored, so its shuffle files can go at once. Small batches bound the memory of the Python workers.
 _STEP_SETTINGS = {
@@ -45,7 +45,7 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, path: str, degree: int = 40, tolerance: float = 0.2) -> NeighbourIndex:
-        """Index every row in the folder ``path``, with ``degree`` neighbours each. See ``descend`` for ``tolerance``."""
+        """Index every row in the folder ``path``. See ``descend`` for ``degree`` and ``tolerance``."""
         spark = vectors.sparkSession
         _usable(vectors).write.parquet(f"{path}/members")
         index = cls(spark, path)
@@ -95,7 +95,7 @@ class NeighbourIndex:
         searching, ended = probes, []
         while True:
             offers = map_batches(visits.join(links, "at"), _score_links, OFFER)
-            shortlists = stage(accept_offers(searching, offers, beam))
+            shortlists = stage(in_few_files(accept_offers(searching, offers, beam)))
             ended.append(shortlists.where(~goes_on))
             if (searching := shortlists.where(goes_on)).isEmpty():
                 return reduce(DataFrame.union, ended)
@@ -106,7 +106,8 @@ class NeighbourIndex:
         """The best rows of the nodes found, by exact scores. Of many copies only the smallest ids can be among them."""
         members = self._members.select(F.col("node").alias("found"), "vec_id", F.col("embedding").alias("other"))
         place = F.dense_rank().over(Window.partitionBy("found").orderBy("vec_id"))
-        smallest = members.withColumn("place", place).where(F.col("place") <= wanted).dropDuplicates(["found", "vec_id"])
+        smallest = members.withColumn("place", place).where(F.col("place") <= wanted)
+        smallest = smallest.dropDuplicates(["found", "vec_id"])
         products = F.zip_with("embedding", "other", lambda a, b: F.coalesce(a.cast("double") * b, F.lit(0.0)))
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product).alias("score")
         return _best(join_on(finalists, smallest, ["found"]).select("node", "vec_id", score), "node", wanted)

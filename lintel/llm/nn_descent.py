@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lintel.llm.batches import offsets
 from lintel.llm.shortlists import OFFER, accept_offers, offers_table, score_to_beat, unpack
 from lintel.operators.group_batches import map_whole_groups
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 # To begin with, each node is put into so many random groups of about this size.
 _FIRST_GROUPS, _FIRST_GROUP_SIZE = 4, 512
@@ -30,18 +30,19 @@ _OFFERS_PER_NEIGHBOURHOOD = 4
 def first_graph(nodes: DataFrame, degree: int) -> DataFrame:
     """Shortlists with the best ``degree`` of about 2,000 random others for each of the stored ``nodes``."""
     groups = nodes.count() // _FIRST_GROUP_SIZE + 1
-    homes = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in range(min(_FIRST_GROUPS, groups))]
+    deals = range(min(_FIRST_GROUPS, groups))
+    homes = [F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) + deal * groups for deal in deals]
     unknown = {"fresh": F.lit(True), "to_beat": F.lit(float("-inf"))}
     members = nodes.withColumn("middle", F.explode(F.array(*homes))).withColumns(unknown)
-    return stage(accept_offers(nodes, _local_join(members, degree), degree))
+    return stage(in_few_files(accept_offers(nodes, _local_join(members, degree), degree)))
 
 
 def descend(graph: DataFrame, degree: int, tolerance: float) -> DataFrame:
-    """Improve ``graph`` until a step replaces no more than the share ``tolerance`` of its edges."""
+    """Improve lists of ``degree`` neighbours until a step replaces at most the share ``tolerance`` of them."""
     while _fresh_share(graph) > tolerance:
         ends = graph.select("node", "vector", score_to_beat(degree).alias("to_beat"))
         members = _neighbourhoods(graph, degree).join(ends, "node")
-        graph = stage(accept_offers(graph, _local_join(members, _OFFERS_PER_NEIGHBOURHOOD), degree))
+        graph = stage(in_few_files(accept_offers(graph, _local_join(members, _OFFERS_PER_NEIGHBOURHOOD), degree)))
     return graph
 
 

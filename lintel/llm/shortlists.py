@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.batches import offsets, places
 from lintel.operators.group_batches import Batches, map_batches, map_whole_groups
+from lintel.sources.scratch import in_few_files
 
 OFFER = "node long, neighbours array<long>, scores array<double>"
 SHORTLIST = f"{OFFER}, fresh array<boolean>, vector binary"
@@ -24,7 +25,7 @@ SHORTLIST = f"{OFFER}, fresh array<boolean>, vector binary"
 
 def packed_nodes(rows: DataFrame, dimensions: int) -> DataFrame:
     """Each distinct ``node`` with its ``embedding`` as a packed ``vector``, cut or padded to ``dimensions``."""
-    distinct = rows.select("node", "embedding").dropDuplicates(["node"])
+    distinct = in_few_files(rows.select("node", "embedding").dropDuplicates(["node"]))
     return map_batches(distinct, partial(_pack, dimensions), "node long, vector binary")
 
 
