@@ -85,15 +85,17 @@ def rollup_quantiles(
     fine_bins = stage(_bins(values, fine_band, F.sum(F.col("_value") * F.col("_weight")).alias("value_sum")))
 
     leveled = at_levels(fine_bins.withColumn("_fine", F.struct(*fine_band)), level, levels)
-    merges = {"_value": F.min, "_to": F.max, "_weight": F.sum, "_rows": F.sum}
+    merges = {"_value": F.min, "_to": F.max, "_weight": F.sum, "_rows": F.sum, "value_sum": F.sum}
     bins = leveled.groupBy(*band).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    wanted = stage(_wanted_bins(_ranked(bins, keys), band, fractions.values()))
+    bins = _ranked(bins, keys).withColumn("value_sum", F.sum("value_sum").over(Window.partitionBy(*keys)))
+    wanted = stage(_wanted_bins(bins, [*band, "value_sum"], fractions.values()))
 
     inside = join_on(values, join_on(leveled, wanted, band, "left_semi").select("_fine.*"), fine_band, "left_semi")
     ranked = _narrowed(at_levels(inside, level, levels), band, wanted, fractions.values())
     figures = (_quantile(share, lambda pick: pick).alias(name) for name, share in fractions.items())
-    found = ranked.groupBy(*keys, "_total").agg(*figures).withColumnRenamed("_total", "value_count")
-    return join_on(found, leveled.groupBy(*keys).agg(F.sum("value_sum").alias("value_sum")), keys)
+    with_sums = ranked.unionByName(wanted.select(*keys, "_total", "value_sum"), allowMissingColumns=True)
+    found = with_sums.groupBy(*keys, "_total").agg(*figures, F.max("value_sum").alias("value_sum"))
+    return found.withColumnRenamed("_total", "value_count")
 
 
 def _weighted(rows: DataFrame, value: Column, weight: str | None) -> DataFrame:

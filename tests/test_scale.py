@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lintel.catalog import queries
 from lintel.operators.skew import HOT_GROUP_SETTING, dominant_keys
 from lintel.plans.incremental.current import CurrentListings
+from lintel.plans.quality.deliveries import record_audit
 from lintel.plans.reports.prices import geographic_rollup
 from lintel.plans.warehouse.gold import fact_table, gold_star, joined_star, property_dimension, warehouse_with_gold
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF
@@ -140,3 +141,16 @@ def test_by_default_neither_a_merge_nor_the_read_after_it_shuffles_the_stored_ta
             listings.merge(day, "monday")
         moved = sum(map(shuffled_rows, [*written, listings.read()]))
     assert 0 < moved < 10 * day.count() < listings.read().count() / 10
+
+
+def test_the_change_feed_thins_out_a_hot_listing_before_it_is_joined(spark, data_dir):
+    with session_settings(spark, NO_BROADCAST), recorded_writes() as written:
+        queries()["listing_change_feed"](spark, data_dir)
+        steps = re.findall(r"^\(\d+\) (WindowGroupLimit|SortMergeJoin)", plan_of(written[-1]), re.MULTILINE)
+    assert steps == ["WindowGroupLimit", "WindowGroupLimit", "SortMergeJoin"]
+
+
+def test_the_records_of_a_bulk_export_are_audited_by_many_tasks(spark):
+    export = spark.range(1).selectExpr("id AS file_id", "'bulk' AS file_name", "repeat('a,b\\n', 30000) AS content")
+    audit = record_audit(export)
+    assert re.search(r"hashpartitioning\(file_id#\d+L, FLOOR", plan_of(audit)) and audit.first().rows_read == 29_999
