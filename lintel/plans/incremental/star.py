@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lintel.catalog import query
 from lintel.functions.exact_sums import from_units, to_units, unit_exponent
+from lintel.operators.columns import wall_clock
 from lintel.operators.joins import join_on
 from lintel.plans.incremental.increments import date_increments
 from lintel.plans.incremental.silver import IncrementalSilver
@@ -51,8 +52,8 @@ class IncrementalStar:
         counted = silver.withColumn("listings", F.lit(1))
         in_parallel(
             self.spark,
-            partial(self.facts.replace, fact_table(silver)),
-            partial(self.properties.replace, property_dimension(silver)),
+            partial(self.facts.replace, _stamped(fact_table(silver))),
+            partial(self.properties.replace, _stamped(property_dimension(silver))),
             partial(self.place_totals.replace, _per_place(_price_units(counted))),
             partial(self.day_totals.replace, _per_day(counted)),
         )
@@ -71,7 +72,7 @@ class IncrementalStar:
 
     def read(self) -> DataFrame:
         """The facts with their main attributes. The joins are outer joins, so a leftover dimension row would show."""
-        facts, properties, locations, days = self.tables().values()
+        facts, properties, locations, days = (table.drop("created_at") for table in self.tables().values())
         rows = join_on(facts, properties.drop("surface_m2"), ["property_key"], "full")
         for key, dimension in {"location_key": locations, "time_key": days}.items():
             # Spark can neither broadcast nor split a full outer join, and one place may hold a third of the facts.
@@ -102,10 +103,12 @@ class IncrementalStar:
             moved = stage(moved.select(*PLACE, "listing_date", "price", "surface_m2", "listings"))
             places = _per_place(self.place_totals.read().unionByName(_price_units(moved)))
             days = _per_day(self.day_totals.read().union(moved.select("listing_date", "listings")))
-            row_by_row = ((self.facts, fact_table), (self.properties, property_dimension))
             in_parallel(
                 self.spark,
-                *(partial(table.upsert, rows(new), removing=rows(gone), batch=batch) for table, rows in row_by_row),
+                *(
+                    partial(table.upsert, _stamped(rows_of(new)), removing=rows_of(gone), batch=batch)
+                    for table, rows_of in ((self.facts, fact_table), (self.properties, property_dimension))
+                ),
                 partial(self.place_totals.rewrite, places, batch=batch),
                 partial(self.day_totals.rewrite, days, batch=batch),
             )
@@ -119,13 +122,17 @@ class IncrementalStar:
         )
         in_parallel(
             self.spark,
-            partial(self.locations.replace, locations_from_totals(neighborhoods)),
-            partial(self.days.replace, time_dimension(self.day_totals.read())),
+            partial(self.locations.replace, _stamped(locations_from_totals(neighborhoods))),
+            partial(self.days.replace, _stamped(time_dimension(self.day_totals.read()))),
         )
         silver, versions = self.source.silver, {name: table.version for name, table in self._gold.items()}
         self.release.annotate({**versions, "silver": silver.version, "batch": silver.stored.last_batch()})
 
 
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("created_at", wall_clock())
+
+
 def _price_units(listings: DataFrame) -> DataFrame:
     """What each row adds to its neighborhood, or takes away if it counts for -1 ``listings``."""
     sign, exponent = F.col("listings"), unit_exponent(F.col("price"))

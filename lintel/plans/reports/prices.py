@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lintel.catalog import query
 from lintel.functions.dates import month_number
 from lintel.operators.dedup import top_per_key
-from lintel.operators.joins import join_on
 from lintel.operators.quantiles import quantiles, rollup_quantiles, with_quantiles
 from lintel.operators.skew import fits_one_task
 from lintel.schema import CITY, FEATURE_COLUMNS, PLACE

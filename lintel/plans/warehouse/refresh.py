@@ -209,8 +209,8 @@ def full_refresh(spark: SparkSession, source: str, target: str, as_of: date) ->
 
 def segment_totals(warehouse: Warehouse) -> DataFrame:
     """Listings, their total price and their total days on the market by country and price segment."""
-    countries = warehouse.table("dim_location").read().select("location_key", "country")
-    facts = warehouse.table("fact_listings").read().join(countries, "location_key")
+    star = warehouse.star_tables()
+    facts = star["fact_listings"].join(star["dim_location"].select("location_key", "country"), "location_key")
     return facts.groupBy("country", "price_segment").agg(
         F.count("*").alias("listing_count"),
         F.sum("price").alias("total_price"),
