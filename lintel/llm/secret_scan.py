@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.batches import text_slices
-from lintel.llm.corpus import read_table, whole_text
+from lintel.llm.corpus import read_table, row_key, whole_text
 from lintel.llm.joins import spread_lookup
 from lintel.operators.group_batches import Batches, map_batches
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per candidate in the whole texts of ``docs``, whose columns ``repository`` and ``owner`` say who has it.
 
-    Returns ``doc_id``, ``kind``, ``start`` and ``end`` (code points, end exclusive), ``secret_hash``, the numbers of
-    distinct ``repositories`` and ``owners`` that hold the same value anywhere in the corpus, and a ``verdict``:
+    Returns ``doc_id``, the row's ``key``, ``kind``, ``start`` and ``end`` (code points, end exclusive),
+    ``secret_hash``, the numbers of distinct ``repositories`` and ``owners`` that hold the same value anywhere in the
+    corpus, and a ``verdict``:
 
     - ``example``: at least ``example_owners`` owners hold it;
     - ``implausible``: it is a placeholder, a plain word or number, or too regular to have been generated;
@@ -83,9 +84,9 @@ def scan_secrets(
     columns are ignored.
     """
     holders = (F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"))
-    texts = docs.select(F.col("doc_id").cast("long"), *holders, whole_text())
+    texts = docs.select(row_key(), *holders, whole_text())
     found = "kind string, start long, end long, secret_hash string, looks_live boolean"
-    schema = f"doc_id long, repository string, owner string, {found}"
+    schema = f"key {dict(texts.dtypes)['key']}, repository string, owner string, {found}"
     candidates = stage(map_batches(texts, partial(_find_candidates, detectors), schema))
 
     per_owner = candidates.select("secret_hash", "owner", "repository").distinct().groupBy("secret_hash", "owner")
@@ -98,7 +99,8 @@ def scan_secrets(
         .otherwise("shared")
     )
     judged = spread_lookup(candidates, ownership, "secret_hash", "inner").withColumn("verdict", verdict)
-    return judged.select("doc_id", "kind", "start", "end", "secret_hash", "repositories", "owners", "verdict")
+    doc_id = F.col("key.doc_id").cast("long").alias("doc_id")
+    return judged.select(doc_id, "key", "kind", "start", "end", "secret_hash", "repositories", "owners", "verdict")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +108,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A span reads ``kind:start:end`` and covers the value, not the name it is assigned to. ``spans`` lists all candidates
     of the base detectors, and those of the further ones that ownership does not explain away. ``live_spans`` lists what
-    should be revoked first.
+    should be revoked first. Every row is reported with the spans of its own text, even if its id is null or repeated.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     kind, verdict = F.col("kind"), F.col("verdict")
     is_base = kind.isin([detector.kind for detector in BASE_DETECTORS])
-    secrets = scan_secrets(docs, repository="doc_id", owner="source")
-    per_document = secrets.groupBy("doc_id").agg(
+    secrets = scan_secrets(docs, repository="doc_id", owner="source").distinct()
+    per_document = secrets.groupBy("key").agg(
         *(F.count_if(kind == detector.kind).alias(f"n_{detector.kind}") for detector in BASE_DETECTORS),
         _listed_spans(is_base).alias("base_sha256"),
         _listed_spans(is_base | verdict.isin("live", "shared")).alias("spans"),
@@ -121,7 +123,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("repositories").alias("most_repositories"),
         F.max("owners").alias("most_owners"),
     )
-    report = docs.select("doc_id").join(per_document, "doc_id", "left").fillna("").fillna(0, per_document.columns[1:])
+    figures = per_document.columns[1:]
+    report = spread_lookup(stage(docs.select(row_key())), stage(in_few_files(per_document)), "key")
+    report = report.select("key.doc_id", *figures).fillna("").fillna(0, figures)
     return report.withColumn("base_sha256", F.sha2("base_sha256", 256))
 
 

@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from lintel.llm.secret_scan import document_secrets, scan_secrets
-from tests.helpers import frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, table_rows, with_clashing_columns
 
 FILES = "doc_id long, text string, project string, team string"
@@ -82,3 +82,13 @@ def test_odd_rows_repeat_their_candidates_but_add_no_owner(spark):
     found = scan_secrets(with_clashing_columns(documents(spark, [*ODD_ROWS, leak, leak])), "doc_id", "source")
     assert tuples(found, "doc_id", "start", "repositories", "owners", "verdict") == [(None, 8, 1, 1, "live")] * 2
     assert scan_secrets(documents(spark, []), "doc_id", "source").collect() == []
+
+
+def test_the_report_gives_each_row_its_own_spans_whatever_its_id(spark, tmp_path):
+    token, digest = "token=Zx81kQp0Lm47", "see 0f1e2d3c4b5a69788796"
+    rows = [(1, token, "a"), (1, digest, "a"), (1, None, "a"), (None, token, None), *[(2, digest, "b")] * 300]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        tuples(document_secrets(spark, str(tmp_path)), "doc_id", "n_assign", "n_hex", "spans"),
+        [(doc_id, int(text == token), int(text == digest), ",".join(base_spans(text))) for doc_id, text, _ in rows],
+    )
