@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.bloom import sift
+from lintel.operators.skew import hot_group_rows
+from lintel.session import shuffle_partitions
 from lintel.sources.scratch import in_few_files, stage
 
 
@@ -50,17 +52,33 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), row_key())
 
 
+def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, with a ``copy`` number from 0 in place of that column.
+
+    Rows are told apart by ``key``. Very many copies of one are made in runs, which go to different tasks.
+    """
+    spark, times = rows.sparkSession, F.col(count)
+    run = hot_group_rows(spark)
+    runs = rows.where(times.between(1, run)).withColumn("copy", F.lit(0).cast("long"))
+    if not (floods := rows.where(times > run)).isEmpty():
+        floods = floods.withColumn("copy", F.explode(F.sequence(F.lit(0), times - 1, F.lit(run))))
+        runs = runs.union(floods.repartition(shuffle_partitions(spark), "key", "copy"))
+    return runs.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + run, times) - 1))).drop(count)
+
+
 def apply_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` as often as ``decisions`` says: of each ``key``, ``copies`` instead of ``present``.
 
-    Only the rows whose number changes are joined. A Bloom filter clears the others, which are not shuffled.
+    Only the rows whose number changes are joined. A Bloom filter clears the others, which are not shuffled. Equal rows
+    are folded into one before their join, so a flood of them never meets in one task.
     """
-    changes = decisions.where("present <> copies").select("key", "present", F.col("copies").cast("int"))
-    changes = stage(in_few_files(changes))
-    doubtful, unchanged = sift(keyed_rows(docs), changes, "key")
-    rows = doubtful.join(changes, "key", "left").where("present IS NULL OR present = 1")
-    repeated = changes.where("present > 1 AND copies > 0")
-    if not repeated.isEmpty():
-        rows = rows.unionByName(doubtful.join(repeated, "key").dropDuplicates(["key"]))
-    rows = rows.unionByName(unchanged, allowMissingColumns=True)
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
+    changes = stage(in_few_files(decisions.where("present <> copies").select("key", "present", "copies")))
+    doubtful, settled = sift(keyed_rows(docs), changes, "key")
+    if not (repeated := changes.where("present > 1")).isEmpty():
+        equal, doubtful = sift(doubtful, repeated, "key")
+        folded = equal.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("seen"))
+        wanted = folded.join(changes, "key", "left").select("row", "key", F.coalesce("copies", "seen").alias("copies"))
+        settled = settled.unionByName(numbered_copies(stage(in_few_files(wanted)), "copies").drop("copy"))
+    times = F.coalesce("copies", F.lit(1)).cast("int")
+    single = doubtful.join(changes, "key", "left").select("row", F.explode(F.array_repeat(F.lit(0), times)))
+    return single.select("row").union(settled.select("row")).select("row.*")

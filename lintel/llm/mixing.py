@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.llm.corpus import apply_copies, read_table, row_key, whole_text
+from lintel.llm.corpus import apply_copies, numbered_copies, read_table, row_key, whole_text
 from lintel.llm.cube import balanced_sample
 from lintel.llm.joins import spread_lookup
-from lintel.sources.scratch import stage
+from lintel.sources.scratch import in_few_files, stage
 
 
 @dataclass(frozen=True)
@@ -37,15 +37,17 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix(), block_docs: int = 4096) -> DataF
     draws these so that each source meets its target within half a document, and its number of documents within two.
 
     The same rows give the same plan, however they are partitioned. A null text has size 0, a null source is a source,
-    and a source without words gets nothing. Rows with a null or repeated id are documents like any other. Other
-    columns are not returned, and an empty table gives an empty plan.
+    and a source without words gets nothing. Rows with a null or repeated id are documents like any other, and
+    equal rows are drawn one by one. Other columns are not returned, and an empty table gives an empty plan.
     """
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
-    sized = stage(docs.select(row_key(), F.struct("source").alias("origin"), size))
-    units = spread_lookup(sized, stage(_source_targets(sized, mix)), "origin", "inner")
+    described = docs.select(row_key(), F.struct("source").alias("origin"), size)
+    sized = stage(in_few_files(described.groupBy(*described.columns).count()))
+    targeted = spread_lookup(sized, stage(_source_targets(sized, mix)), "origin", "inner")
+    units = numbered_copies(targeted, "count")
 
     epochs = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(mix.max_epochs)))
-    units = units.withColumns({"probability": epochs % 1, "draw": F.xxhash64(F.lit(mix.seed), "key")})
+    units = units.withColumns({"probability": epochs % 1, "draw": F.xxhash64(F.lit(mix.seed), "key", "copy")})
     copies = (F.floor(epochs) + F.col("probability")).cast("int")
     return balanced_sample(units, block_docs).select(
         "key.doc_id",
@@ -76,7 +78,8 @@ def _source_targets(sized: DataFrame, mix: Mix) -> DataFrame:
     With the sources in the order in which they reach their limit, suppose those before a source have reached it. What
     is left of the budget, per unit of the remaining weight, is then at most the true level, and equals it once.
     """
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("stratum_units"))
+    totals = (F.sum(F.col("size") * F.col("count")).alias("source_size"), F.sum("count").alias("stratum_units"))
+    sources = sized.groupBy("origin").agg(*totals)
     sources = sources.withColumn("stratum", F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))))
     weight, limit = _weight(mix.weights), F.col("source_size") * float(mix.max_epochs)
 

@@ -1,12 +1,18 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lintel.llm import cube
+from lintel.llm.corpus import numbered_copies
 from lintel.llm.cube import LANDING_UNITS, fly, land
 from lintel.llm.mixing import Mix, mix_sources, plan_mix, source_mix
-from tests.helpers import tuples
+from lintel.operators.skew import HOT_GROUP_SETTING
+from lintel.session import session_settings
+from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, table_rows
 
 
@@ -69,6 +75,25 @@ def test_a_hot_source_is_balanced_through_many_blocks_however_it_is_partitioned(
     assert tuples(plan, "doc_id", "copies") == tuples(plan_mix(docs.repartition(5), block_docs=60), "doc_id", "copies")
 
 
+def test_a_flood_of_one_row_is_drawn_in_small_blocks_and_repeated_as_planned(spark):
+    docs = documents(spark, [(None, "one two", "a")] * 600 + [(n, "one two", "a") for n in range(200)])
+    with patch.object(cube, "map_whole_groups", wraps=cube.map_whole_groups) as flights:
+        with session_settings(spark, {HOT_GROUP_SETTING: "50"}):
+            assert_balanced(plan_mix(docs, block_docs=100).collect())
+    blocks = flights.call_args_list[0].args[0].groupBy("stratum", "block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 200
+    copies = Counter(row.doc_id for row in mix_sources(docs).collect())
+    assert copies.total() == 1200 and 850 < copies.pop(None) < 950 and set(copies.values()) == {1, 2}
+
+
+def test_very_many_copies_of_one_row_are_made_by_many_tasks(spark):
+    wanted = [("none", 0), ("one", 1), ("a run", 10), ("flood", 995)]
+    with session_settings(spark, {HOT_GROUP_SETTING: "10"}):
+        copies = numbered_copies(frame(spark, "key string, times long", wanted), "times")
+    assert sorted(tuples(copies)) == sorted((key, n) for key, times in wanted for n in range(times))
+    assert max(Counter(tuples(copies.select(F.spark_partition_id()))).values()) < 300
+
+
 def test_named_weights_leave_out_other_sources(spark):
     docs = documents(spark, [(n, "one two", ["a", "b", None][n % 3]) for n in range(30)])
     mixed = mix_sources(docs, Mix({"a": 3, None: 1}, budget=2 / 3))
