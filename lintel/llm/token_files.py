@@ -37,9 +37,10 @@ _IDS_PER_BATCH = 1 << 20
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode every whole text with the ``tokenizer`` file, append ``end_id``, and store the ids in the folder ``path``.
 
-    A null or empty text is the end id alone. Every row is written: rows with the same id follow each other in the
-    order of their texts, and rows without an id come first. Other columns are ignored. An empty table gives an empty
-    manifest. A folder that already holds a manifest is refused. Executors must be able to reach ``path`` with Arrow.
+    A null or empty text is the end id alone. Every row is written: rows without an id come first, and rows with the
+    same id follow each other by the beginnings and then the hashes of their texts, over several shards if they are
+    many. Other columns are ignored. An empty table gives an empty manifest. A folder that already holds a manifest is
+    refused. Executors must be able to reach ``path`` with Arrow.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.exists("manifest"):
@@ -47,8 +48,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     folder.create()
     definition = Path(tokenizer or tokenizer_file(BYTE_BPE)).read_text(encoding="utf-8")
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    ordered = texts.repartitionByRange("doc_id", F.left("text", F.lit(16))).sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), F.spark_partition_id().alias("split"))
+    order = ("doc_id", F.left("text", F.lit(16)), F.xxhash64("text"))
+    ordered = texts.repartitionByRange(*order, "split").drop("split").sortWithinPartitions(*order)
     write = partial(_write_shard, folder.path, definition, end_id)
     shards = map_batches(ordered, write, "shard int, file string, n_docs long, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

@@ -14,6 +14,7 @@ from lintel.llm.corpus import tokenizer_file
 from lintel.llm.text_encoder import TextEncoder
 from lintel.llm.token_files import BYTE_BPE, read_token_files, stored_tokens, token_file_index, write_token_files
 from lintel.llm.token_shard import ShardReader, ShardWriter
+from lintel.session import session_settings
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, table_rows
 
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
@@ -102,6 +103,14 @@ def test_odd_rows_are_all_written_and_an_empty_table_has_none(spark):
     assert stored_tokens(documents(spark, [])).collect() == []
 
 
+def test_a_flood_of_one_row_is_spread_over_shards(spark, tmp_path):
+    docs = spark.range(0, 900, numPartitions=9).selectExpr("7 AS doc_id", "'one two' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_token_files(docs, str(tmp_path))
+    assert max(shard.n_docs for shard in spark.read.parquet(str(tmp_path / "manifest")).collect()) < 300
+    assert in_file_order(read_token_files(spark, str(tmp_path), False)) == expected_index([(7, "one two")] * 900)
+
+
 def test_files_of_failed_attempts_are_not_read_and_a_finished_folder_is_not_overwritten(spark, tmp_path):
     docs = documents(spark, ["one two", "three"])
     write_token_files(docs, str(tmp_path), end_id=50_256)
