@@ -6,6 +6,7 @@ nodes' links, which carry the vectors at their far ends, and every query keeps t
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from lintel.llm.corpus import read_table
 from lintel.llm.nn_descent import descend, first_graph, strongest_incoming
+from lintel.llm.recall import measure_recall
 from lintel.llm.shortlists import OFFER, accept_offers, offers_table, packed_nodes, score_to_beat, unpack
 from lintel.operators.group_batches import Batches, map_batches
 from lintel.operators.joins import join_on
 from lintel.session import session_settings
 from lintel.sources.scratch import in_few_files, scratch_folder, scratch_scope, stage
 
+log = logging.getLogger(__name__)
+
 # Each step is stored, so its shuffle files can go at once. Small batches bound the memory of the Python workers.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -72,6 +76,22 @@ class NeighbourIndex:
         ranked = _best(answers.where("vec_id <> query_id"), "query_id", k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def search_to_recall(self, queries: DataFrame, k: int = 20, target: float = 0.95, beam: int = 256) -> DataFrame:
+        """The result of ``search`` with its measured ``recall``; ``beam`` is doubled until that reaches ``target``.
+
+        The beam that a recall takes depends on how many vectors there are and how they lie, so no fixed one suits
+        every table. If a wider beam finds no more, the graph needs a higher degree; that is logged, and the best
+        result so far is returned.
+        """
+        asked, best, reached = _usable(queries), None, -1.0
+        while reached < target:
+            found = stage(in_few_files(self.search(queries, k, beam)))
+            if (recall := measure_recall(found, asked, self._members, k)) <= reached:
+                log.warning("Recall stays at %.3f, below %.3f; build the index with a higher degree", reached, target)
+                break
+            best, reached, beam = found, recall, 2 * max(beam, 3 * k)
+        return best.withColumn("recall", F.lit(reached))
+
     @property
     def _members(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/members")
@@ -114,10 +134,13 @@ class NeighbourIndex:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index all embeddings, and find the 20 nearest others for every one whose id is divisible by 20."""
+    """Index all embeddings, and find the 20 nearest others for every one whose id is divisible by 20.
+
+    ``recall`` is the share of the true neighbours that a sample of these queries got, by comparison with brute force.
+    """
     vectors = read_table(spark, data_dir, "embeddings")
     index = NeighbourIndex.build(vectors, scratch_folder(spark, "neighbours"))
-    return index.search(vectors.where(F.col("vec_id") % 20 == 0))
+    return index.search_to_recall(vectors.where(F.col("vec_id") % 20 == 0))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def packed_nodes(rows: DataFrame, dimensions: int) -> DataFrame:
     return map_batches(distinct, partial(_pack, dimensions), "node long, vector binary")
 
 
+def as_matrix(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
+    """One row of doubles for each of the ``embeddings``, cut or padded with zeros to ``dimensions``."""
+    row = np.repeat(np.arange(len(embeddings)), embeddings.value_lengths())
+    column, values = places(row), embeddings.flatten().to_numpy()
+    dense, fits = np.zeros((len(embeddings), dimensions)), column < dimensions
+    dense[row[fits], column[fits]] = values[fits]
+    return dense
+
+
 def unpack(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and the directions of one or more packed vectors."""
     width = len(vectors[0].as_py())
@@ -79,11 +88,7 @@ def _best_entries(width: int, rows: pa.Table, group: np.ndarray) -> pa.Table:
 
 def _pack(dimensions: int, batches: Batches) -> Batches:
     for batch in batches:
-        row = np.repeat(np.arange(len(batch)), batch["embedding"].value_lengths())
-        column, values = places(row), batch["embedding"].flatten().to_numpy()
-        dense, fits = np.zeros((len(batch), dimensions)), column < dimensions
-        dense[row[fits], column[fits]] = values[fits]
-
+        dense = as_matrix(batch["embedding"], dimensions)
         records = np.empty(len(batch), _layout(dimensions))
         records["length"] = np.hypot.reduce(dense, axis=1, initial=0)
         records["direction"] = dense / np.where(records["length"] > 0, records["length"], 1)[:, None]

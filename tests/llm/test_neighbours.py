@@ -1,10 +1,12 @@
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from lintel.llm.neighbours import NeighbourIndex, nearest_embeddings
 from lintel.llm.nn_descent import descend, first_graph
+from lintel.llm.recall import measure_recall
 from lintel.llm.shortlists import packed_nodes
 from tests.helpers import frame, tuples
 from tests.llm.corpora import table_rows, with_clashing_columns
@@ -65,6 +67,24 @@ def test_recall_with_unequal_lengths_tight_clusters_copies_and_outside_queries(s
     assert recall(found.where("query_id < 0"), dict(enumerate(outside, -50)), matrix) >= 0.9
 
 
+def test_measured_recall_is_the_share_of_true_neighbours_with_ties_and_without_the_query_itself(spark):
+    rows = frame(spark, VECTORS, [(0, [9, 0]), (1, [3]), (1, [3]), (2, [2, 1]), (3, [2, 5]), (4, [1, 7, 7])])
+    queries, answers = rows.where("vec_id = 0"), "query_id long, score double"
+    for scores, expected in [((27.0, 18.0), 1.0), ((27.0, 9.0), 0.5), ((), 0.0)]:
+        assert measure_recall(frame(spark, answers, [(0, score) for score in scores]), queries, rows, 2) == expected
+    nothing = frame(spark, answers, [])
+    assert measure_recall(nothing, queries, queries, 2) == measure_recall(nothing, rows.limit(0), rows, 2) == 1.0
+
+
+def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_is_reached(spark, tmp_path):
+    matrix = np.random.default_rng(2).normal(size=(1500, 48)).astype(np.float32)
+    index = NeighbourIndex.build(vectors(spark, matrix), str(tmp_path), degree=6)
+    with patch.object(NeighbourIndex, "search", autospec=True, side_effect=NeighbourIndex.search) as search:
+        found = index.search_to_recall(vectors(spark, matrix[:60]), target=0.9, beam=1)
+    assert search.call_count > 1
+    assert 0.9 <= found.first().recall == pytest.approx(recall(found, dict(enumerate(matrix[:60])), matrix))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 5]), (4, [-2]), (5, [2.0**100, 0, 9]), (None, [9, 9])]
