@@ -10,12 +10,15 @@ import pyarrow.compute as pc
 
 from lintel.operators.group_batches import Batches
 
-# Working arrays take some tens of bytes per byte of text, so this keeps a Python worker well under 200 MB.
-_TEXT_BYTES = 4 << 20
+# Working arrays take some tens of bytes per byte of text, and a Python worker keeps much of what it once needed.
+_TEXT_BYTES = 1 << 20
+
+# Spark's own limit lets a batch of texts grow to tens of megabytes, which the executor and its worker both hold.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES)}
 
 
 def text_slices(batches: Batches) -> Batches:
-    """The same rows in batches with a few megabytes of ``text`` each. No text is cut."""
+    """The same rows in batches with about a megabyte of ``text`` each. No text is cut."""
     for batch in batches:
         for first, last in even_ranges(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES):
             yield batch[first:last]

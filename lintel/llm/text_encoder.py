@@ -13,7 +13,7 @@ from lintel.llm.batches import even_ranges, offsets
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 _BYTES_PER_CALL = 4 << 10
 
 
@@ -74,9 +74,11 @@ class TextEncoder:
         return is_seam
 
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        """The remembered pieces are looked up among the ``distinct`` ones, so only those need a hash table."""
         if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        place = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        asked, place = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        place[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         if len(new := distinct.filter(place < 0)):
             place[place < 0] = len(self._pieces) + np.arange(len(new))
             self._pieces = pa.concat_arrays([self._pieces, new])

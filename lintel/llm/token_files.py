@@ -19,19 +19,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import even_ranges, text_slices
+from lintel.llm.batches import SMALL_BATCHES, even_ranges, text_slices
 from lintel.llm.corpus import locate, read_table, tokenizer_file, whole_text
 from lintel.llm.text_encoder import TextEncoder
 from lintel.llm.token_shard import ShardReader, ShardWriter
 from lintel.operators.group_batches import Batches, map_batches
-from lintel.session import shuffle_partitions
+from lintel.session import session_settings, shuffle_partitions
 from lintel.sources.files import Folder
 from lintel.sources.scratch import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
 
-_IDS_PER_BATCH = 1 << 20
+_IDS_PER_BATCH = 1 << 18
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
@@ -54,7 +54,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     write = partial(_write_shard, folder.path, definition, end_id)
     shards = map_batches(ordered, write, "shard int, file string, n_docs long, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet(f"{folder.path}/manifest")
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        shards.withColumn("start", start).write.parquet(f"{folder.path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import offsets, text_slices
+from lintel.llm.batches import SMALL_BATCHES, offsets, text_slices
 from lintel.llm.corpus import read_table, whole_text
 from lintel.llm.pu_learning import SparseRows, fit, sigmoid
 from lintel.operators.group_batches import Batches, map_batches, map_values
+from lintel.session import session_settings
 from lintel.sources.scratch import in_few_files, stage
 
 THRESHOLD = 0.5
@@ -127,7 +128,8 @@ def _telling_words(texts: DataFrame, prior: float, limit: int) -> list[str]:
     """The words that at least double the odds of toxicity, beyond chance, the most certain first."""
     partial_counts = map_batches(texts, _count_words, "word string, documents long, confirmed long")
     counts = partial_counts.groupBy("word").agg(F.sum("documents").alias("seen"), F.sum("confirmed").alias("hits"))
-    counts = stage(in_few_files(counts))
+    with session_settings(texts.sparkSession, SMALL_BATCHES):
+        counts = stage(in_few_files(counts))
     usual = counts.agg(F.try_divide(F.sum("hits"), F.sum("seen"))).first()[0]
     if usual in (None, 0, 1):
         return []
@@ -144,7 +146,8 @@ def _sample(texts: DataFrame, words: list[str], unlabelled_share: float) -> pa.T
     drawn = drawn.where(F.col("confirmed") | (F.col("draw") < unlabelled_share * _DRAWS))
     schema = "draw long, confirmed boolean, words array<int>, length long"
     examples = map_batches(drawn, partial(_examples, words), schema)
-    sample = examples.groupBy(*examples.columns).count().toArrow()
+    with session_settings(texts.sparkSession, SMALL_BATCHES):
+        sample = examples.groupBy(*examples.columns).count().toArrow()
     return sample.sort_by([("draw", "ascending"), ("confirmed", "ascending")])
 
 
