@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,8 @@ WORD_START = "▁"
 # SentencePiece scores a character outside the vocabulary this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
+# Longer prefixes are hardly ever shared, and an encoded image would fill the trie with millions of them.
+_SHARED_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class ScoredTrie:
         self.clear()
 
     def __len__(self) -> int:
-        return len(self._children)
+        return len(self.tokens) - 1
 
     def clear(self) -> None:
         """Forget all pre-tokens."""
@@ -74,14 +76,23 @@ class ScoredTrie:
     def insert(self, pre_token: str) -> int:
         """The terminal node of ``pre_token``. Only the prefixes that are new get scored."""
         children, node, path = self._children, 0, [0]
-        for character in pre_token:
+        for character in pre_token[:_SHARED_CHARACTERS]:
             edge = node << _CODE_POINT_BITS | ord(character)
             if (node := children.get(edge)) is None:
                 node = children[edge] = self._add_node(pre_token, path)
             path.append(node)
-        return node
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
+        return node if len(path) > len(pre_token) else self._add_tail(pre_token, array("q", path))
+
+    def _add_tail(self, pre_token: str, path: array) -> int:
+        """Score all the rest of a very long pre-token in the same way, but keep only its terminal node."""
+        terminal = len(self.tokens)
+        while len(path) <= len(pre_token):
+            path.append(self._add_node(pre_token, path))
+        for values in (self._best, self.forward, self.tokens):
+            del values[terminal:-1]
+        return terminal
+
+    def _add_node(self, pre_token: str, path: Sequence[int]) -> int:
         """Score the prefix one character longer than ``path``, from its ancestors and the pieces that end here."""
         end, parent = len(path), path[-1]
         score, tokens = self._endings.get(pre_token[end - 1], -math.inf), 1

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from hypothesis import given
@@ -39,6 +40,17 @@ def test_an_unknown_character_is_one_token_or_its_bytes():
     assert [trie.tokens[trie.insert("ab😀é")] for trie in tries] == [3, 7]
 
 
+@pytest.mark.parametrize("length", [255, 256, 257, 258, 50_000])
+def test_a_very_long_word_is_counted_to_its_end_without_filling_the_trie(length):
+    word = "".join(random.Random(length).choices("ab", k=length))
+    library, trie = Tokenizer(models.Unigram(list(PIECES.items()))), ScoredTrie(UnigramModel(PIECES))
+    words = [word, "abab", word + "bab", word[:-1]]
+    terminals = [trie.insert(each) for each in words]
+    assert [trie.tokens[node] for node in terminals] == [len(library.encode(each)) for each in words]
+    assert len(trie) < 270
+    assert trie.forward[trie.insert("b" * length)] == pytest.approx(length * PIECES["b"])
+
+
 def test_counts_are_those_of_the_library_with_the_same_model(spark, data_dir):
     model = UnigramModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"), ranked=True)
     spare = [(piece, min(model.scores.values())) for piece in ("<unk>", *(f"<0x{n:02X}>" for n in range(256)))]
