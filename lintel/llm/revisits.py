@@ -61,12 +61,13 @@ def _as_of(captures: DataFrame) -> DataFrame:
     """Replace each ``version`` by the latest one of the same URL that is strictly earlier.
 
     One URL may have a third of all captures. So they are cut into even slices of the order by URL and time, and each
-    slice is handed the latest version of its URL in the slices before it.
+    slice is handed the latest version of its URL in the slices before it. Equal captures are told apart by their place
+    in the stored table, so even a flood of one record is cut up.
     """
     order = ["warc_date", F.isnull("revisit")]
-    spread = F.xxhash64("version", "revisit.record_id")
-    sliced = captures.repartitionByRange("canonical_url", *order, spread).withColumn("slice", F.spark_partition_id())
-    sliced, keys = stage(in_few_files(sliced)), ["canonical_url", "slice"]
+    placed = captures.withColumn("place", F.monotonically_increasing_id())
+    sliced = placed.repartitionByRange("canonical_url", *order, "place").withColumn("slice", F.spark_partition_id())
+    sliced, keys = stage(in_few_files(sliced.drop("place"))), ["canonical_url", "slice"]
 
     earlier_slices = Window.partitionBy("canonical_url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     handed = sliced.groupBy(*keys).agg(F.max(F.max("version")).over(earlier_slices).alias("handed"))

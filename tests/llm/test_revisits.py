@@ -6,7 +6,7 @@ import random
 from lintel.llm.revisits import resolve_revisits
 from lintel.llm.warc import parse_records, read_warc_files
 from lintel.session import session_settings
-from tests.helpers import frame, tuples
+from tests.helpers import frame, recorded_writes, tuples
 from tests.llm.corpora import with_clashing_columns
 
 URL = "http://a.example/page"
@@ -102,6 +102,15 @@ def test_a_hot_url_is_matched_across_slices_as_by_a_plain_search(spark, any_rout
         assert tuples(resolve(spark, records), "record_id", "response_id") == expected
 
 
+def test_a_flood_of_one_record_is_cut_into_slices_and_all_of_it_is_resolved(spark):
+    records = [response("stored", 0), *[revisit("again", 1)] * 2000, response("later", 1)]
+    no_coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, no_coalescing), recorded_writes() as written:
+        assert tuples(resolve(spark, records), "response_id", "outcome") == [("stored", "resolved")] * 2000
+        (sliced,) = (rows for rows in written if "slice" in rows.columns)
+        assert max(tuples(sliced.groupBy("slice").count(), "count")) < (500,)
+
+
 def test_odd_records(spark):
     long_body = b"x" * 3_000_000
     records = [
