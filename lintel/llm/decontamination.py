@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.bloom import sift
 from lintel.llm.corpus import keyed_rows, plain_words, read_table, row_key
+from lintel.llm.joins import spread_lookup
 from lintel.sources.scratch import in_few_files, stage
 
 # A match shares at least this many sketch hashes with its item, which spares most chance hits the exact check.
@@ -51,10 +52,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     ``key``. Words are runs of letters and digits, in any case. A text with fewer words than a shingle is one shingle,
     so such an item matches only documents that say nothing else. Null texts and texts without words match nothing.
     Equal rows of either table are reported once; ids may be null or repeated. Other columns are not returned, and if
-    either table is empty there is no match.
+    either table is empty there is no match. An item that much of the corpus quotes is dealt out to many tasks.
     """
     items = stage(in_few_files(_items(benchmark, rule)))
-    candidates = _candidates(docs, stage(in_few_files(_sketches(items, rule))), rule).join(items, "item")
+    sketches = stage(in_few_files(_sketches(items, rule)))
+    candidates = spread_lookup(stage(in_few_files(_candidates(docs, sketches, rule))), items, "item", "inner")
     suspected_items = F.collect_list(F.struct("item_id", "shingles")).alias("items")
     suspects = stage(in_few_files(candidates.groupBy("key").agg(suspected_items)))
 

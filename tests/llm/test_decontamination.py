@@ -4,7 +4,7 @@ import re
 import pytest
 
 from lintel.llm.decontamination import Containment, benchmark_contamination, drop_contaminated, find_contamination
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, recorded_writes, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, plan_of, prose, table_rows, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -52,6 +52,17 @@ def test_exactly_the_threshold_matches_whatever_the_case_and_punctuation(spark):
     assert tuples(found, "doc_id", "containment") == [(1, 0.8), (2, 1.0)]
 
 
+def test_an_item_that_a_third_of_the_corpus_quotes_is_salted_and_no_step_runs_python(spark):
+    items = [(n, prose(n, 20)) for n in range(10)]
+    quotes = [items[0][1] if n % 3 == 0 else items[n // 50 % 10][1] * (n % 50 == 0) for n in range(900)]
+    docs = [(n, f"{prose(100 + n, 40)} {quote}") for n, quote in enumerate(quotes)]
+    with recorded_writes() as written:
+        found = find_contamination(documents(spark, docs), frame(spark, ITEMS, items))
+    assert_same_rows(found.drop("key").collect(), all_matches(docs, items))
+    plans = "\n".join(map(plan_of, [*written, found]))
+    assert re.search(r"Join \[item#\w+, .*_salt#", plans) and not re.search("Python|InArrow|Pandas", plans)
+
+
 def test_odd_rows_and_items(spark):
     start, end = " ".join(prose(1).split()[:20]), " ".join(prose(5, 70_000).split()[-15:])
     items = [(1, start), (1, start), (None, end), (3, None), (4, "?!"), (5, start.split()[0]), (6, "X" * 20_000)]
