@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
 
 The graph stays a table. All queries walk it together: each step joins the nodes that they have just found with those
-nodes' links, which carry the vectors at their far ends, and every query keeps the best that it has seen.
+nodes' links, which carry the vectors at their far ends, and every query keeps the best that it has seen. The links are
+stored in buckets, so only the queries move. A long vector can be everybody's neighbour; such hubs are salted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.corpus import read_table
+from lintel.llm.joins import spread_lookup
 from lintel.llm.nn_descent import descend, first_graph, strongest_incoming
 from lintel.llm.recall import measure_recall
 from lintel.llm.shortlists import OFFER, accept_offers, offers_table, packed_nodes, score_to_beat, unpack
@@ -22,6 +24,7 @@ from lintel.operators.group_batches import Batches, map_batches
 from lintel.operators.joins import join_on
 from lintel.session import session_settings
 from lintel.sources.scratch import in_few_files, scratch_folder, scratch_scope, stage
+from lintel.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +59,7 @@ class NeighbourIndex:
         with session_settings(spark, _STEP_SETTINGS), scratch_scope():
             nodes = stage(packed_nodes(index._members, index._dimensions()))
             rough = first_graph(nodes, degree)
-            _links(rough, descend(rough, degree, tolerance), nodes, degree).write.parquet(f"{path}/links")
+            index._graph.replace(_links(rough, descend(rough, degree, tolerance), nodes, degree))
         return index
 
     def search(self, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
@@ -96,17 +99,21 @@ class NeighbourIndex:
     def _members(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/members")
 
+    @property
+    def _graph(self) -> Table:
+        return Table(self.spark, f"{self.path}/links", bucket_by="at")
+
     def _dimensions(self) -> int:
         return self._members.agg(F.max("dimensions")).first()[0] or 1
 
     def _walk(self, probes: DataFrame, wanted: int, beam: int) -> DataFrame:
         """The shortlist of each distinct query vector at the end of its search."""
-        links = self.spark.read.parquet(f"{self.path}/links")
+        links = self._graph.read()
         pool = [row.at for row in links.select("at").orderBy("at").limit(_ENTRY_POOL).collect()]
         first = F.pmod("node", F.lit(max(1, len(pool) - _ENTRIES + 1))).cast("int") + 1
         entries = F.slice(F.from_json(F.lit(str(pool)), "array<long>"), first, _ENTRIES)
         starts = F.when(F.isnull("at"), entries).otherwise(F.array("at"))
-        located = probes.join(links.select("at"), F.col("node") == F.col("at"), "left")
+        located = stage(in_few_files(probes.join(links.select("at"), F.col("node") == F.col("at"), "left")))
         visits = located.select("node", "vector", F.lit(float("-inf")).alias("to_beat"), F.explode(starts).alias("at"))
 
         unexplored = F.filter("neighbours", lambda _, n: F.col("fresh")[n])
@@ -114,7 +121,7 @@ class NeighbourIndex:
         goes_on = moving | (F.size(unexplored) > _UNEXPLORED * F.size("neighbours"))
         searching, ended = probes, []
         while True:
-            offers = map_batches(visits.join(links, "at"), _score_links, OFFER)
+            offers = map_batches(spread_lookup(visits, links, "at", "inner"), _score_links, OFFER)
             shortlists = stage(in_few_files(accept_offers(searching, offers, beam)))
             ended.append(shortlists.where(~goes_on))
             if (searching := shortlists.where(goes_on)).isEmpty():
@@ -164,7 +171,7 @@ def _links(rough: DataFrame, graph: DataFrame, nodes: DataFrame, degree: int) ->
     near = graph.select(at, F.explode(F.array_append("neighbours", F.col("node"))).alias("node"))
     far = rough.select(at, F.explode(F.filter("neighbours", lambda _, n: n % 8 == 7)))
     edges = near.union(far).union(strongest_incoming(graph, degree).select("neighbour", "node"))
-    ends = edges.distinct().join(nodes, "node").repartition("at")
+    ends = spread_lookup(stage(in_few_files(edges.distinct())), nodes, "node", "inner").repartition("at")
     return ends.groupBy("at").agg(F.collect_list(F.struct("node", "vector")).alias("links"))
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from unittest.mock import patch
 
@@ -8,7 +9,9 @@ from lintel.llm.neighbours import NeighbourIndex, nearest_embeddings
 from lintel.llm.nn_descent import descend, first_graph
 from lintel.llm.recall import measure_recall
 from lintel.llm.shortlists import packed_nodes
-from tests.helpers import frame, tuples
+from lintel.operators.skew import HOT_GROUP_SETTING
+from lintel.session import session_settings
+from tests.helpers import frame, plan_of, recorded_writes, tuples
 from tests.llm.corpora import table_rows, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -85,6 +88,18 @@ def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_is_reached(spark,
     assert 0.9 <= found.first().recall == pytest.approx(recall(found, dict(enumerate(matrix[:60])), matrix))
 
 
+def test_a_hub_is_salted_and_the_stored_links_are_read_in_their_buckets(spark, tmp_path):
+    matrix = np.random.default_rng(3).uniform(size=(400, 8)).astype(np.float32)
+    matrix[7] *= 1000
+    settings = {HOT_GROUP_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings), recorded_writes() as written:
+        found = NeighbourIndex.build(vectors(spark, matrix), str(tmp_path)).search(vectors(spark, matrix))
+        assert recall(found, dict(enumerate(matrix)), matrix) >= 0.99
+        steps = [plan for plan in map(plan_of, written) if "_score_links" in plan]
+    assert steps and all("Bucketed: true" in plan for plan in steps)
+    assert any(re.search(r"keys \[2\]: \[at#\w+, _salt#", plan) for plan in steps)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 5]), (4, [-2]), (5, [2.0**100, 0, 9]), (None, [9, 9])]
