@@ -1,8 +1,9 @@
 """Token counts under a unigram model (Kudo, "Subword regularization", 2018), without producing the tokens.
 
 The best segmentation of a word, and the total probability of all its segmentations, follow from those of its prefixes.
-Each task therefore puts its distinct pre-tokens into a trie and scores every node once, however many words and
-documents share that prefix. No text is shuffled.
+The distinct pre-tokens of each batch of texts therefore go into a trie whose nodes are scored once, however many words
+and documents share that prefix. Ordinary ones are scored level by level (see ``trie_levels``), and long ones node by
+node, with the same result. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from lintel.llm.batches import text_slices
 from lintel.llm.corpus import read_table, tokenizer_file, whole_text
+from lintel.llm.trie_levels import CODE_POINT_BITS, LevelScorer
 from lintel.operators.group_batches import Batches, map_batches
 
 WORD_START = "▁"
 
 # SentencePiece scores a character outside the vocabulary this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-_CODE_POINT_BITS = 21
+# Deeper levels have too few nodes to be worth an array operation each.
+_LEVELS = 64
 # Longer prefixes are hardly ever shared, and an encoded image would fill the trie with millions of them.
 _SHARED_CHARACTERS = 256
 
@@ -40,6 +43,11 @@ class UnigramModel:
     scores: Mapping[str, float]
     byte_fallback: bool = False
 
+    @property
+    def unknown_score(self) -> float:
+        """The score of a character that is not a piece."""
+        return min(self.scores.values()) - _UNKNOWN_PENALTY
+
     @classmethod
     def from_sentencepiece(cls, path: str, ranked: bool = False) -> UnigramModel:
         """The pieces of a SentencePiece file.
@@ -60,7 +68,7 @@ class ScoredTrie:
 
     def __init__(self, model: UnigramModel):
         self._byte_fallback = model.byte_fallback
-        self._unknown = min(model.scores.values()) - _UNKNOWN_PENALTY
+        self._unknown = model.unknown_score
         # Every ending of a piece is listed, so that the search for longer pieces can stop at the first miss.
         self._endings = {piece[n:]: -math.inf for piece in model.scores for n in range(len(piece))} | dict(model.scores)
         self.clear()
@@ -77,7 +85,7 @@ class ScoredTrie:
         """The terminal node of ``pre_token``. Only the prefixes that are new get scored."""
         children, node, path = self._children, 0, [0]
         for character in pre_token[:_SHARED_CHARACTERS]:
-            edge = node << _CODE_POINT_BITS | ord(character)
+            edge = node << CODE_POINT_BITS | ord(character)
             if (node := children.get(edge)) is None:
                 node = children[edge] = self._add_node(pre_token, path)
             path.append(node)
@@ -121,7 +129,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, trie_nodes: int = 600_000
 
     A pre-token is a run without white space, marked with ``WORD_START``. ``n_tokens`` counts the pieces of the most
     probable segmentation, where a tie goes to the longer last piece. ``log_likelihood`` sums over all segmentations.
-    A task starts a new trie when it has over ``trie_nodes`` nodes, which bounds its memory and changes no result.
+    The trie of long pre-tokens starts afresh beyond ``trie_nodes`` nodes, which bounds memory and changes no result.
 
     Null, empty and blank texts give zeros, and words may have any length. Rows with a null or repeated id are counted
     like any other. Other columns are ignored, and an empty table gives no rows.
@@ -138,17 +146,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_batches(model: UnigramModel, trie_nodes: int, batches: Batches) -> Batches:
-    trie = ScoredTrie(model)
+    levels, trie = LevelScorer(model.scores, model.unknown_score, model.byte_fallback), ScoredTrie(model)
     for batch in text_slices(batches):
-        if len(trie) > trie_nodes:
-            trie.clear()
         lists = pc.utf8_split_whitespace(batch["text"])
         words, row = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
-        terminals = [trie.insert(WORD_START + word) if word else 0 for word in words.dictionary.to_pylist()]
-        nodes = np.array(terminals, np.int64)[words.indices.to_numpy()]
+        distinct, lengths = words.dictionary.to_pylist(), pc.utf8_length(words.dictionary).to_numpy()
+        pieces, forward = levels.score([WORD_START + word if 0 < len(word) < _LEVELS else "" for word in distinct])
+        for long in np.flatnonzero(lengths >= _LEVELS):
+            if len(trie) > trie_nodes:
+                trie.clear()
+            terminal = trie.insert(WORD_START + distinct[long])
+            pieces[long], forward[long] = trie.tokens[terminal], trie.forward[terminal]
         pre_tokens, tokens, likelihood = (
-            np.bincount(row, values, len(batch))
-            for values in (nodes > 0, np.array(trie.tokens)[nodes], np.array(trie.forward)[nodes])
+            np.bincount(row, values[words.indices.to_numpy()], len(batch)) for values in (lengths > 0, pieces, forward)
         )
         counts = {"n_pre_tokens": pre_tokens.astype(np.int64), "n_tokens": tokens.astype(np.int64)}
         yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "log_likelihood": likelihood})

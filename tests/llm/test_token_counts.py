@@ -8,6 +8,7 @@ from tokenizers import Tokenizer, models
 
 from lintel.llm.corpus import tokenizer_file
 from lintel.llm.token_counts import WORD_START, ScoredTrie, UnigramModel, count_tokens, document_token_counts
+from lintel.llm.trie_levels import LevelScorer
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, table_rows
 
@@ -35,6 +36,15 @@ def test_the_trie_agrees_with_trying_every_segmentation(words):
     assert len(trie) == len({word[: n + 1] for word in words for n in range(len(word))})
 
 
+@given(st.lists(st.text("aabbcé€😀", max_size=12), max_size=12), st.booleans())
+def test_scoring_by_levels_agrees_with_scoring_node_by_node(words, byte_fallback):
+    trie = ScoredTrie(UnigramModel(PIECES, byte_fallback))
+    terminals = [trie.insert(word) for word in words]
+    tokens, forward = LevelScorer(PIECES, UNKNOWN, byte_fallback).score(words)
+    assert tokens.tolist() == [trie.tokens[node] for node in terminals]
+    assert forward.tolist() == pytest.approx([trie.forward[node] for node in terminals])
+
+
 def test_an_unknown_character_is_one_token_or_its_bytes():
     tries = [ScoredTrie(UnigramModel(PIECES, fallback)) for fallback in (False, True)]
     assert [trie.tokens[trie.insert("ab😀é")] for trie in tries] == [3, 7]
