@@ -3,6 +3,9 @@
 Moderators confirm what is toxic; hardly anybody confirms what is clean. So no document is ever taken for a negative
 example here (see ``pu_learning``). Spark counts the words of the whole corpus and keeps those that the confirmed
 documents favour. A linear model over these is fitted on a bounded sample, and then scores whole texts with no shuffle.
+
+A text is read in overlapping windows that cover all of it, and is as toxic as the worst of them. So no amount of other
+text can dilute a toxic passage.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import SMALL_BATCHES, offsets, text_slices
+from lintel.llm.batches import SMALL_BATCHES, offsets, places, text_slices
 from lintel.llm.corpus import read_table, whole_text
 from lintel.llm.pu_learning import SparseRows, fit, sigmoid
 from lintel.operators.group_batches import Batches, map_batches, map_values
@@ -27,8 +30,13 @@ THRESHOLD = 0.5
 
 # The G statistic that a word without any tie to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-# A word weighs less in a long text, which holds more words by chance. This is the length at which it weighs 1.
-_USUAL_WORDS, _SMOOTHING_WORDS = 300, 100
+# Windows overlap by half, so every passage of up to a stride's words lies whole in one of them.
+_STRIDE = 150
+_WINDOW_WORDS = 2 * _STRIDE
+# A word weighs 1 in a full window, and more in a shorter text, which holds fewer words by chance.
+_SMOOTHING_WORDS = 100
+# The first fit sees each text's window with the most telling words, and the next the one that the first finds worst.
+_FITS = 2
 _DRAWS = 1 << 40
 
 
@@ -58,7 +66,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self) -> Column:
-        """The chance, from 0 to 1, that the whole ``text`` is toxic. Null counts as empty."""
+        """The chance, from 0 to 1, that ``text`` is toxic: that of its worst window. Null counts as empty."""
         return map_values(partial(_scores, self.words, self.weights), "double", whole_text())
 
 
@@ -81,14 +89,17 @@ def train_toxicity(
         return ToxicityModel(words, start)
 
     sizes = dict(texts.groupBy("confirmed").count().collect())
-    sample = _sample(texts, words, training.max_unlabelled / sizes.get(False, 1))
-    is_confirmed, copies = sample["confirmed"].to_numpy(), sample["count"].to_numpy()
-    positive, rest = (copies * among / max(1, copies[among].sum()) for among in (is_confirmed, ~is_confirmed))
-    unlabelled = (positive * sizes[True] + rest * sizes.get(False, 0)) / sum(sizes.values())
+    weights = np.ones_like(start)
+    for _ in range(_FITS):
+        sample = _sample(texts, words, weights, training.max_unlabelled / sizes.get(False, 1))
+        is_confirmed, copies = sample["confirmed"].to_numpy(), sample["count"].to_numpy()
+        positive, rest = (copies * among / max(1, copies[among].sum()) for among in (is_confirmed, ~is_confirmed))
+        unlabelled = (positive * sizes[True] + rest * sizes.get(False, 0)) / sum(sizes.values())
 
-    features = _features(sample["words"].combine_chunks(), sample["length"].to_numpy(), len(words))
-    penalties = np.append(np.full(len(words) + 1, training.penalty / len(sample)), 0)
-    return ToxicityModel(words, fit(features, positive, unlabelled, prior, start, penalties))
+        features = _features(sample["words"].combine_chunks(), sample["length"].to_numpy(), len(words))
+        penalties = np.append(np.full(len(words) + 1, training.penalty / len(sample)), 0)
+        weights = fit(features, positive, unlabelled, prior, start, penalties)
+    return ToxicityModel(words, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,12 +151,12 @@ def _telling_words(texts: DataFrame, prior: float, limit: int) -> list[str]:
     return [row.word for row in telling.orderBy(g.desc(), "word").limit(limit).collect()]
 
 
-def _sample(texts: DataFrame, words: list[str], unlabelled_share: float) -> pa.Table:
-    """The known words of the confirmed and of a share of the other texts, with copies counted, in a fixed order."""
+def _sample(texts: DataFrame, words: list[str], weights: np.ndarray, unlabelled_share: float) -> pa.Table:
+    """The worst windows of the confirmed and of a share of the other texts, with copies counted, in a fixed order."""
     drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     drawn = drawn.where(F.col("confirmed") | (F.col("draw") < unlabelled_share * _DRAWS))
     schema = "draw long, confirmed boolean, words array<int>, length long"
-    examples = map_batches(drawn, partial(_examples, words), schema)
+    examples = map_batches(drawn, partial(_examples, words, weights), schema)
     with session_settings(texts.sparkSession, SMALL_BATCHES):
         sample = examples.groupBy(*examples.columns).count().toArrow()
     return sample.sort_by([("draw", "ascending"), ("confirmed", "ascending")])
@@ -160,17 +171,17 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "documents": documents, "confirmed": confirmed})
 
 
-def _examples(words: list[str], batches: Batches) -> Batches:
+def _examples(words: list[str], weights: np.ndarray, batches: Batches) -> Batches:
     vocabulary = pa.array(words, pa.string())
     for batch in text_slices(batches):
-        known, length = _known_words(batch["text"], vocabulary)
+        known, length, _ = _worst_windows(batch["text"], vocabulary, weights)
         yield batch.select(["draw", "confirmed"]).append_column("words", known).append_column("length", length)
 
 
 def _scores(words: list[str], weights: np.ndarray, texts: pa.Array) -> pa.Array:
     vocabulary, margins = pa.array(words, pa.string()), [np.empty(0)]
     for batch in text_slices(iter([pa.record_batch({"text": texts})])):
-        margins.append(_features(*_known_words(batch["text"], vocabulary), len(words)).times(weights))
+        margins.append(_worst_windows(batch["text"], vocabulary, weights)[2])
     return pa.array(sigmoid(np.concatenate(margins)))
 
 
@@ -195,18 +206,42 @@ def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs.astype(np.int32)
 
 
-def _known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-    """Per text, the places in ``vocabulary`` of its distinct words, and its length in words."""
+def _worst_windows(
+    texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Per text, the known words, the length and the margin of the window that ``weights`` score highest."""
+    owners, known, lengths = _windows(texts, vocabulary)
+    margins = _features(known, lengths, len(vocabulary)).times(weights)
+    worst = np.lexsort((-margins, owners))[places(owners) == 0]
+    return known.take(worst), lengths[worst], margins[worst]
+
+
+def _windows(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """Per window, the row of its text, the distinct places of its words in ``vocabulary``, and its length in words.
+
+    Every text has a window. Its last one ends where it does, so only a short text has a short window.
+    """
     rows, numbers, words = _words(texts)
-    places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[numbers]
-    known_rows, known = _distinct_pairs(rows[places >= 0], places[places >= 0])
-    per_text, lengths = (np.bincount(among, minlength=len(texts)) for among in (known_rows, rows))
-    return pa.ListArray.from_arrays(offsets(per_text), known), lengths
+    lengths = np.bincount(rows, minlength=len(texts))
+    last_start = np.maximum(lengths - _WINDOW_WORDS, 0)
+    last = -(-last_start // _STRIDE)
+    owners, first = np.repeat(np.arange(len(texts)), last + 1), offsets(last + 1)
+
+    columns = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[numbers]
+    hits = np.flatnonzero(columns >= 0)
+    rows, columns = rows[hits], columns[hits]
+    at = hits - offsets(lengths)[rows]
+    strided = np.stack([at // _STRIDE - 1, at // _STRIDE])
+    inside = np.vstack([(strided >= 0) & (strided < last[rows]), at >= last_start[rows]])
+    windows = first[rows] + np.vstack([strided, last[rows]])
+    windows, known = _distinct_pairs(windows[inside], np.broadcast_to(columns, inside.shape)[inside])
+    bounds = offsets(np.bincount(windows, minlength=len(owners)))
+    return owners, pa.ListArray.from_arrays(bounds, known), np.minimum(lengths, _WINDOW_WORDS)[owners]
 
 
 def _features(known: pa.ListArray, lengths: np.ndarray, vocabulary_size: int) -> SparseRows:
     rows, every = np.repeat(np.arange(len(known)), np.diff(known.offsets)), np.arange(len(known))
-    relative_length = (lengths + _SMOOTHING_WORDS) / (_USUAL_WORDS + _SMOOTHING_WORDS)
+    relative_length = (lengths + _SMOOTHING_WORDS) / (_WINDOW_WORDS + _SMOOTHING_WORDS)
     return SparseRows(
         rows=np.concatenate([rows, every, every]),
         columns=np.concatenate([known.flatten(), np.repeat([vocabulary_size, vocabulary_size + 1], len(known))]),

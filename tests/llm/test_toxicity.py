@@ -61,6 +61,21 @@ def test_the_end_of_a_text_counts_whatever_its_case_and_punctuation(spark, model
     assert tuples(score_toxicity(documents(spark, texts), model), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_a_long_text_is_toxic_if_all_of_it_or_only_its_end_is(spark, model, length):
+    clean = prose(1, length, 500)
+    throughout = " ".join(word if n % 60 else RUDE[n // 60 % 4] for n, word in enumerate(clean.split()))
+    docs = documents(spark, [clean, throughout, f"{clean} {' '.join(RUDE)}"])
+    assert tuples(score_toxicity(docs, model), "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1)]
+    assert tuples(drop_toxic(docs, model), "doc_id") == [(0,)]
+
+
+def test_a_passage_scores_the_same_wherever_it_stands(spark, model):
+    passage = "grobnik " + "so " * 148 + "dreck "
+    texts = ["so " * n + passage + "so " * (rest - n) for rest in (150, 151, 300, 707) for n in range(rest + 1)]
+    assert score_toxicity(documents(spark, texts), model).select("score").distinct().count() == 1
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = odd_documents(spark)
     scores = score_toxicity(docs, model).collect()
