@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ _SMOOTHING_WORDS = 100
 # The first fit sees each text's window with the most telling words, and the next the one that the first finds worst.
 _FITS = 2
 _DRAWS = 1 << 40
+_SHARED_FEATURES = 1 << 16
+# The seed of Spark's ``xxhash64``.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,9 @@ class Training:
     """Bounds on what the fit holds in memory. The word counts and the prior always cover all rows.
 
     At most ``max_confirmed`` documents are taken as confirmed; any further ones count as unlabelled. Of the unlabelled
-    texts, a random ``max_unlabelled`` or so are used. The model knows at most ``max_words`` words, and each unit of a
-    word's weight must save the loss of ``penalty`` examples.
+    texts, a random ``max_unlabelled`` or so are used. The ``max_words`` most certain of the telling words have a
+    weight of their own; all others share a fixed number of weights and take 8 bytes each. Each unit of a weight must
+    save the loss of ``penalty`` examples.
     """
 
     max_confirmed: int = 50_000
@@ -55,19 +61,47 @@ class Training:
     penalty: float = 0.3
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The telling ``words`` with a feature each, and the sorted hashes of all ``further`` ones, which share some."""
+
+    words: pa.Array
+    further: np.ndarray
+
+    @property
+    def features(self) -> int:
+        """The number of features, own and shared."""
+        return len(self.words) + min(len(self.further), _SHARED_FEATURES)
+
+    def features_of(self, words: pa.Array) -> np.ndarray:
+        """The feature of each word, or -1 if it tells nothing. Shared ones are dealt out in the order of the hashes."""
+        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        if not len(self.further):
+            return own
+        encoded = words.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_HASH_SEED)), np.uint64).view(np.int64)
+        at = np.searchsorted(self.further, hashes) % len(self.further)
+        return np.where(self.further[at] == hashes, len(self.words) + at % _SHARED_FEATURES, own)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has one entry for each of the ``words``, then one for the shortness of the text and the intercept.
+    """``weights`` has one entry per feature of ``vocabulary``, then one for the text's shortness and the intercept.
 
     Only the intercept can be negative. So no word excuses another, and length alone never makes a text toxic.
     """
 
-    words: list[str]
+    vocabulary: Vocabulary
     weights: np.ndarray
 
+    @property
+    def words(self) -> list[str]:
+        """The words that have a weight of their own, in the order of ``weights``."""
+        return self.vocabulary.words.to_pylist()
+
     def score(self) -> Column:
         """The chance, from 0 to 1, that ``text`` is toxic: that of its worst window. Null counts as empty."""
-        return map_values(partial(_scores, self.words, self.weights), "double", whole_text())
+        return map_values(partial(_scores, self.vocabulary, self.weights), "double", whole_text())
 
 
 def train_toxicity(
@@ -83,23 +117,23 @@ def train_toxicity(
     marked = docs.select("doc_id", whole_text()).join(F.broadcast(ids.withColumn("known", F.lit(1))), "doc_id", "left")
     texts = marked.select("text", F.isnotnull("known").alias("confirmed"))
 
-    words = _telling_words(texts, prior, training.max_words)
-    start = np.append(np.zeros(len(words) + 1), np.log(prior / (1 - prior)))
-    if not words:
-        return ToxicityModel(words, start)
+    vocabulary = _telling_words(texts, prior, training.max_words)
+    start = np.append(np.zeros(vocabulary.features + 1), np.log(prior / (1 - prior)))
+    if not vocabulary.features:
+        return ToxicityModel(vocabulary, start)
 
     sizes = dict(texts.groupBy("confirmed").count().collect())
     weights = np.ones_like(start)
     for _ in range(_FITS):
-        sample = _sample(texts, words, weights, training.max_unlabelled / sizes.get(False, 1))
+        sample = _sample(texts, vocabulary, weights, training.max_unlabelled / sizes.get(False, 1))
         is_confirmed, copies = sample["confirmed"].to_numpy(), sample["count"].to_numpy()
         positive, rest = (copies * among / max(1, copies[among].sum()) for among in (is_confirmed, ~is_confirmed))
         unlabelled = (positive * sizes[True] + rest * sizes.get(False, 0)) / sum(sizes.values())
 
-        features = _features(sample["words"].combine_chunks(), sample["length"].to_numpy(), len(words))
-        penalties = np.append(np.full(len(words) + 1, training.penalty / len(sample)), 0)
+        features = _features(sample["words"].combine_chunks(), sample["length"].to_numpy(), vocabulary.features)
+        penalties = np.append(np.full(vocabulary.features + 1, training.penalty / len(sample)), 0)
         weights = fit(features, positive, unlabelled, prior, start, penalties)
-    return ToxicityModel(words, weights)
+    return ToxicityModel(vocabulary, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,28 +169,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def _telling_words(texts: DataFrame, prior: float, limit: int) -> list[str]:
-    """The words that at least double the odds of toxicity, beyond chance, the most certain first."""
+def _telling_words(texts: DataFrame, prior: float, limit: int) -> Vocabulary:
+    """All words that at least double the odds of toxicity, beyond chance; the ``limit`` most certain by name."""
     partial_counts = map_batches(texts, _count_words, "word string, documents long, confirmed long")
     counts = partial_counts.groupBy("word").agg(F.sum("documents").alias("seen"), F.sum("confirmed").alias("hits"))
     with session_settings(texts.sparkSession, SMALL_BATCHES):
         counts = stage(in_few_files(counts))
     usual = counts.agg(F.try_divide(F.sum("hits"), F.sum("seen"))).first()[0]
     if usual in (None, 0, 1):
-        return []
+        return Vocabulary(pa.array([], pa.string()), np.empty(0, np.int64))
     hits, seen = F.col("hits"), F.col("seen")
     misses = seen - hits
     g = 2 * (hits * F.ln(hits / (seen * usual)) + F.coalesce(misses * F.ln(misses / (seen * (1 - usual))), F.lit(0)))
     telling = counts.where((hits >= seen * usual * 2 / (1 + prior)) & (g >= _SIGNIFICANT))
-    return [row.word for row in telling.orderBy(g.desc(), "word").limit(limit).collect()]
+    telling = telling.withColumn("hash", F.xxhash64("word"))
+    named = telling.orderBy(g.desc(), "word").limit(limit).collect()
+    hashes = telling.select("hash").toArrow()["hash"].to_numpy()
+    further = np.setdiff1d(hashes, np.array([row.hash for row in named], np.int64))
+    return Vocabulary(pa.array([row.word for row in named], pa.string()), further)
 
 
-def _sample(texts: DataFrame, words: list[str], weights: np.ndarray, unlabelled_share: float) -> pa.Table:
+def _sample(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, unlabelled_share: float) -> pa.Table:
     """The worst windows of the confirmed and of a share of the other texts, with copies counted, in a fixed order."""
     drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     drawn = drawn.where(F.col("confirmed") | (F.col("draw") < unlabelled_share * _DRAWS))
     schema = "draw long, confirmed boolean, words array<int>, length long"
-    examples = map_batches(drawn, partial(_examples, words, weights), schema)
+    examples = map_batches(drawn, partial(_examples, vocabulary, weights), schema)
     with session_settings(texts.sparkSession, SMALL_BATCHES):
         sample = examples.groupBy(*examples.columns).count().toArrow()
     return sample.sort_by([("draw", "ascending"), ("confirmed", "ascending")])
@@ -171,15 +209,14 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "documents": documents, "confirmed": confirmed})
 
 
-def _examples(words: list[str], weights: np.ndarray, batches: Batches) -> Batches:
-    vocabulary = pa.array(words, pa.string())
+def _examples(vocabulary: Vocabulary, weights: np.ndarray, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         known, length, _ = _worst_windows(batch["text"], vocabulary, weights)
         yield batch.select(["draw", "confirmed"]).append_column("words", known).append_column("length", length)
 
 
-def _scores(words: list[str], weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    vocabulary, margins = pa.array(words, pa.string()), [np.empty(0)]
+def _scores(vocabulary: Vocabulary, weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    margins = [np.empty(0)]
     for batch in text_slices(iter([pa.record_batch({"text": texts})])):
         margins.append(_worst_windows(batch["text"], vocabulary, weights)[2])
     return pa.array(sigmoid(np.concatenate(margins)))
@@ -207,17 +244,17 @@ def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
 
 
 def _worst_windows(
-    texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray
+    texts: pa.Array, vocabulary: Vocabulary, weights: np.ndarray
 ) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
     """Per text, the known words, the length and the margin of the window that ``weights`` score highest."""
     owners, known, lengths = _windows(texts, vocabulary)
-    margins = _features(known, lengths, len(vocabulary)).times(weights)
+    margins = _features(known, lengths, vocabulary.features).times(weights)
     worst = np.lexsort((-margins, owners))[places(owners) == 0]
     return known.take(worst), lengths[worst], margins[worst]
 
 
-def _windows(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
-    """Per window, the row of its text, the distinct places of its words in ``vocabulary``, and its length in words.
+def _windows(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """Per window, the row of its text, the distinct features of its words, and its length in words.
 
     Every text has a window. Its last one ends where it does, so only a short text has a short window.
     """
@@ -227,7 +264,7 @@ def _windows(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.List
     last = -(-last_start // _STRIDE)
     owners, first = np.repeat(np.arange(len(texts)), last + 1), offsets(last + 1)
 
-    columns = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[numbers]
+    columns = vocabulary.features_of(words)[numbers]
     hits = np.flatnonzero(columns >= 0)
     rows, columns = rows[hits], columns[hits]
     at = hits - offsets(lengths)[rows]

@@ -56,6 +56,17 @@ def test_bounded_samples_are_enough(spark):
     assert drop_toxic(docs, small).count() == 1200
 
 
+@pytest.mark.parametrize("copied_words", [30, 70_000])
+def test_the_words_of_a_much_copied_text_do_not_displace_rarer_rude_ones(spark, copied_words):
+    copied = " ".join(f"c{n}" for n in range(copied_words))
+    padding = " ".join(f"p{n}" for n in range(copied_words))
+    texts = [copied] * 20 + [padding] * 60 + [f"{prose(n, 60, 500)} {'grobnik' * (n < 15)}" for n in range(300)]
+    docs, rude = documents(spark, texts), [*range(20), *range(80, 95)]
+    small = train_toxicity(docs, ids(spark, rude), len(rude) / len(texts), Training(max_words=10))
+    assert len(small.words) == 10 and "grobnik" not in small.words
+    assert tuples(score_toxicity(docs, small).where("predicted = 1"), "doc_id") == [(n,) for n in rude]
+
+
 def test_the_end_of_a_text_counts_whatever_its_case_and_punctuation(spark, model):
     texts = [prose(1, 300, 500), prose(1, 300, 500) + " GROBNIK!!snarfle,\n«Dreck»"]
     assert tuples(score_toxicity(documents(spark, texts), model), "doc_id", "predicted") == [(0, 0), (1, 1)]
