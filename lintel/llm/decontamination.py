@@ -49,20 +49,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles``, their ratio ``containment`` and the row's
-    ``key``. Words are runs of letters and digits, in any case. A text with fewer words than a shingle is one shingle,
-    so such an item matches only documents that say nothing else. Null texts and texts without words match nothing.
+    ``key``. Words are runs of letters and digits, in any case. An item with fewer words than a shingle matches
+    every document that has those words in a row. Null texts and texts without words match nothing.
     Equal rows of either table are reported once; ids may be null or repeated. Other columns are not returned, and if
     either table is empty there is no match. An item that much of the corpus quotes is dealt out to many tasks.
     """
     items = stage(in_few_files(_items(benchmark, rule)))
     sketches = stage(in_few_files(_sketches(items, rule)))
     candidates = spread_lookup(stage(in_few_files(_candidates(docs, sketches, rule))), items, "item", "inner")
-    suspected_items = F.collect_list(F.struct("item_id", "shingles")).alias("items")
+    suspected_items = F.collect_list(F.struct("item_id", "shingles", "width")).alias("items")
     suspects = stage(in_few_files(candidates.groupBy("key").agg(suspected_items)))
 
     texts, _ = sift(docs.select(row_key(), "text"), suspects, "key")
     texts = texts.join(suspects, "key").withColumn("words", plain_words())
-    pairs = texts.select("key", "items", _shingles(rule).alias("held")).select("key", "held", F.inline("items"))
+    held = F.flatten(F.transform(F.array_distinct("items.width"), _shingles))
+    pairs = texts.select("key", "items", held.alias("held")).select("key", "held", F.inline("items"))
     shared = F.size(F.array_intersect("held", "shingles")).alias("shared_shingles")
     counted = pairs.select("key", "item_id", F.size("shingles").alias("item_shingles"), shared)
     matches = in_few_files(counted.where(F.col("shared_shingles") >= rule.required(F.col("item_shingles"))).distinct())
@@ -84,9 +85,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """The distinct items, numbered, each with its shingles and the power of two that is its ``size_bound``."""
+    """The distinct items, numbered, each with its shingles of ``width`` words and a power of two as ``size_bound``."""
     worded = benchmark.select("item_id", plain_words().alias("words")).where(F.size("words") > 0).distinct()
-    items = worded.select("item_id", F.array_distinct(_shingles(rule)).alias("shingles"))
+    worded = worded.withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
+    items = worded.select("item_id", "width", F.array_distinct(_shingles(F.col("width"))).alias("shingles"))
     size_bound = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("long")
     return items.withColumns({"item": F.monotonically_increasing_id(), "size_bound": size_bound})
 
@@ -96,9 +98,10 @@ def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
 
     That bound holds for any choice of shingles, so those of templates are taken last.
     """
-    shingles = items.select("item", "size_bound", F.size("shingles").alias("size"), F.explode("shingles").alias("text"))
-    hashes = shingles.withColumn("words", F.split("text", " ")).withColumn("hash", _shingle_hash(F.lit(0), rule))
-    hashes = hashes.drop("text", "words")
+    sized = items.withColumn("size", F.size("shingles"))
+    shingles = sized.select("item", "size_bound", "size", "width", F.explode("shingles").alias("text"))
+    worded = shingles.withColumn("words", F.split("text", " "))
+    hashes = worded.withColumn("hash", _shingle_hash(F.lit(0), rule.shingle_words)).drop("text", "words")
     templates = hashes.groupBy("hash").agg(F.count("*").alias("uses")).where(F.col("uses") > _TEMPLATE_ITEMS)
     smallest_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("uses"), "hash")
     ranked = hashes.join(templates, "hash", "left").withColumn("rank", F.row_number().over(smallest_first))
@@ -106,18 +109,21 @@ def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
     size, bound = F.col("size"), F.col("size_bound")
     length = F.least(size, bound - rule.required(bound) + _SURE_HITS)
     sure = (length - (size - rule.required(size))).alias("sure")
-    return ranked.where(F.col("rank") <= length).select("hash", "item", sure, "size", "size_bound")
+    return ranked.where(F.col("rank") <= length).select("hash", "item", sure, "size", "size_bound", "width")
 
 
 def _candidates(docs: DataFrame, sketches: DataFrame, rule: Containment) -> DataFrame:
-    """The pairs of ``key`` and ``item`` whose sketches share enough hashes."""
+    """The pairs of ``key`` and ``item`` whose sketches share enough hashes. Texts are cut to every width in use."""
     limits = (rule.required(F.min("size")).alias("shortest"), F.max("hash").alias("ceiling"), F.count("*").alias("n"))
-    partitions = sketches.groupBy("size_bound").agg(*limits).collect()
+    partitions = sketches.groupBy("size_bound", "width").agg(*limits).collect()
+    widths = sorted({part.width for part in partitions}) or [rule.shingle_words]
     reachable = (F.when(F.size("words") >= part.shortest, F.lit(part.ceiling)) for part in partitions)
     ceiling = F.array_max(F.array(F.lit(None).cast("long"), *reachable)).alias("ceiling")
 
     worded = docs.select(row_key(), plain_words().alias("words")).select("key", "words", ceiling)
-    hashes = worded.withColumn("at", F.explode(_positions(rule))).withColumn("hash", _shingle_hash(F.col("at"), rule))
+    starts = worded.withColumn("at", F.explode(_positions(F.lit(widths[0]))))
+    by_width = [_shingle_hash(F.col("at"), width) for width in widths]
+    hashes = starts.withColumn("hash", F.explode(F.array(*by_width)) if len(widths) > 1 else by_width[0])
     index = sketches.select("hash", "item", "sure")
     if sum(part.n for part in partitions) <= rule.broadcast_hashes:
         index = F.broadcast(index)
@@ -126,14 +132,14 @@ def _candidates(docs: DataFrame, sketches: DataFrame, rule: Containment) -> Data
     return shared.where("hits >= sure").select("key", "item")
 
 
-def _positions(rule: Containment) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - rule.shingle_words, F.lit(0)))
+def _positions(width: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
 
 
-def _shingles(rule: Containment) -> Column:
-    return F.transform(_positions(rule), lambda at: F.array_join(F.slice("words", at + 1, rule.shingle_words), " "))
+def _shingles(width: Column) -> Column:
+    return F.transform(_positions(width), lambda at: F.array_join(F.slice("words", at + 1, width), " "))
 
 
-def _shingle_hash(at: Column, rule: Containment) -> Column:
+def _shingle_hash(at: Column, width: int) -> Column:
     """The words are hashed in place, so the scan of the corpus builds no shingle texts and stays in generated code."""
-    return F.xxhash64(*(F.get("words", at + n) for n in range(rule.shingle_words)))
+    return F.xxhash64(*(F.get("words", at + n) for n in range(width)))

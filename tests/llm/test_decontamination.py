@@ -17,7 +17,9 @@ def shingles(text, size):
 
 def all_matches(docs, items, rule=Containment()):
     items = [(item_id, wanted) for item_id, text in items if (wanted := shingles(text, rule.shingle_words))]
-    for doc_id, held in ((doc_id, shingles(text, rule.shingle_words)) for doc_id, text in docs):
+    widths = {len(shingle) for _, wanted in items for shingle in wanted}
+    for doc_id, text in docs:
+        held = {shingle for width in widths for shingle in shingles(text, width)}
         for item_id, wanted in items:
             if (share := len(wanted & held) / len(wanted)) >= rule.threshold:
                 yield doc_id, item_id, len(wanted), len(wanted & held), share
@@ -45,6 +47,17 @@ def test_no_match_is_missed_at_any_size_or_share_even_with_a_common_template(spa
     assert_same_rows(found.drop("key").collect(), all_matches(docs, items, rule))
 
 
+@pytest.mark.parametrize("rule", [Containment(), Containment(broadcast_hashes=0)])
+def test_an_item_shorter_than_a_shingle_is_found_wherever_it_is_quoted(spark, rule):
+    items = list(enumerate(["a1", "b1 b2", "c1, C2 c3", "d1 d2 d3 d4", "e1 b1 b2 e4 e5 e6"]))
+    around = [("", ""), ("", prose(1, 30)), (prose(2, 30), ""), (prose(3, 30), prose(4, 30)), ("so", "")]
+    quoting = [f"{before} {text} {after}" for _, text in items for before, after in around]
+    docs = list(enumerate([*quoting, "a11 b2 b1 c1 c2 so c3 d1 d2 d3"]))
+    found = find_contamination(documents(spark, docs), frame(spark, ITEMS, items), rule).drop("key").collect()
+    assert len(found) == len(quoting) + len(around)
+    assert_same_rows(found, all_matches(docs, items, rule))
+
+
 def test_exactly_the_threshold_matches_whatever_the_case_and_punctuation(spark):
     words = prose(3, 14).split()
     docs = documents(spark, [" ".join(words[:11]) + " no " * 9, " ".join(words[:12]), ",\n".join(words).upper()])
@@ -67,7 +80,8 @@ def test_odd_rows_and_items(spark):
     start, end = " ".join(prose(1).split()[:20]), " ".join(prose(5, 70_000).split()[-15:])
     items = [(1, start), (1, start), (None, end), (3, None), (4, "?!"), (5, start.split()[0]), (6, "X" * 20_000)]
     docs, benchmark = odd_documents(spark), with_clashing_columns(frame(spark, ITEMS, items))
-    assert tuples(find_contamination(docs, benchmark), "doc_id", "item_id") == [(-8, 6), (1, 1), (5, None), (9, 1)]
+    expected = [(-8, 6), (1, 1), (1, 5), (5, None), (5, 5), (9, 1), (9, 5)]
+    assert_same_rows(tuples(find_contamination(docs, benchmark), "doc_id", "item_id"), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
     clean = [row for row in ODD_ROWS if row[0] not in (5, -8) and row[1] != prose(1)]
