@@ -3,6 +3,9 @@
 The graph stays a table. All queries walk it together: each step joins the nodes that they have just found with those
 nodes' links, which carry the vectors at their far ends, and every query keeps the best that it has seen. The links are
 stored in buckets, so only the queries move. A long vector can be everybody's neighbour; such hubs are salted.
+
+The walk sees rounded vectors, so it ranks a node by the highest score that it may truly have. Every node found that may
+thus be among the best is followed further and scored exactly, however many there are.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lintel.llm.corpus import read_table
 from lintel.llm.joins import spread_lookup
+from lintel.llm.near_copies import near_copy_edges
 from lintel.llm.nn_descent import descend, first_graph, strongest_incoming
 from lintel.llm.recall import measure_recall
-from lintel.llm.shortlists import OFFER, accept_offers, offers_table, packed_nodes, score_to_beat, unpack
+from lintel.llm.shortlists import OFFER, accept_offers, offers_table, packed_nodes, rounding_error, score_to_beat, unpack
 from lintel.operators.group_batches import Batches, map_batches
 from lintel.operators.joins import join_on
 from lintel.session import session_settings
@@ -67,13 +71,17 @@ class NeighbourIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original vectors in
         double precision. Ties go to the smaller id. Repeated rows count once. A query keeps the ``beam`` best nodes
-        it has seen; a wider beam costs more and finds more. An empty index or query table gives no rows.
+        it has seen; a wider beam costs more and finds more. Nodes that rounding cannot tell from its ``k``-th best are
+        kept beyond that. An empty index or query table gives no rows.
         """
         asked = stage(_usable(queries))
+        embeddings = asked.drop("vec_id").dropDuplicates(["node"])
         with session_settings(self.spark, _STEP_SETTINGS):
             found = self._walk(stage(packed_nodes(asked, self._dimensions())), k + 1, max(beam, 3 * k))
-        finalists = found.select("node", F.explode(F.slice("neighbours", 1, 3 * k)).alias("found"))
-        nearest = self._rescored(finalists.join(asked.drop("vec_id").dropDuplicates(["node"]), "node"), k + 1)
+            leading = found.select("node", F.explode(F.slice("neighbours", 1, k + 1)).alias("found"))
+            assured = self._rescored(leading.join(embeddings, "node"), k + 1)
+            finalists = self._contenders(found, assured.groupBy("node").agg(F.min("score").alias("to_beat")))
+        nearest = self._rescored(finalists.join(embeddings, "node"), k + 1)
 
         answers = join_on(asked.select("node", F.col("vec_id").alias("query_id")).distinct(), nearest, ["node"])
         ranked = _best(answers.where("vec_id <> query_id"), "query_id", k)
@@ -129,6 +137,24 @@ class NeighbourIndex:
             to_beat = score_to_beat(beam).alias("to_beat")
             visits = searching.select("node", "vector", to_beat, F.explode(unexplored).alias("at"))
 
+    def _contenders(self, shortlists: DataFrame, bars: DataFrame) -> DataFrame:
+        """Each query's ``node`` with all ``found`` whose exact score may reach its ``to_beat``, in or beyond its beam.
+
+        A beam that holds nothing else may have turned some away, so all its links are followed again.
+        """
+        links, lists = self._graph.read(), stage(in_few_files(shortlists.join(bars, "node")))
+        queries = lists.select("node", "vector", "to_beat")
+        crowded = (F.array_min("scores") >= F.col("to_beat")).alias("crowded")
+        entries = F.inline(F.arrays_zip("neighbours", "scores", "fresh")).alias("at", "score", "fresh")
+        close = lists.select(*queries.columns, crowded, entries).where("score >= to_beat")
+        kept, visits = close.select("node", "at"), close.where("crowded OR fresh").select(*queries.columns, "at")
+        while not visits.isEmpty():
+            offers = map_batches(spread_lookup(visits, links, "at", "inner"), _score_links, OFFER)
+            reached = offers.select("node", F.explode("neighbours").alias("at")).distinct()
+            visits = stage(in_few_files(reached.join(kept, ["node", "at"], "left_anti").join(queries, "node")))
+            kept = kept.union(visits.select("node", "at"))
+        return kept.withColumnRenamed("at", "found")
+
     def _rescored(self, finalists: DataFrame, wanted: int) -> DataFrame:
         """The best rows of the nodes found, by exact scores. Of many copies only the smallest ids can be among them."""
         members = self._members.select(F.col("node").alias("found"), "vec_id", F.col("embedding").alias("other"))
@@ -165,12 +191,14 @@ def _best(scored: DataFrame, owner: str, k: int) -> DataFrame:
 def _links(rough: DataFrame, graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     """What a search sees ``at`` a node: itself, its neighbours in both directions, and a few of the rough graph.
 
-    The last lie further away, and lead out of tight clusters whose nearest neighbours are all inside them.
+    The last lie further away, and lead out of tight clusters whose nearest neighbours are all inside them. Near copies
+    all have the same few neighbours, so they are linked among themselves as well.
     """
     at = F.col("node").alias("at")
     near = graph.select(at, F.explode(F.array_append("neighbours", F.col("node"))).alias("node"))
     far = rough.select(at, F.explode(F.filter("neighbours", lambda _, n: n % 8 == 7)))
     edges = near.union(far).union(strongest_incoming(graph, degree).select("neighbour", "node"))
+    edges = edges.union(near_copy_edges(nodes, degree))
     ends = spread_lookup(stage(in_few_files(edges.distinct())), nodes, "node", "inner").repartition("at")
     return ends.groupBy("at").agg(F.collect_list(F.struct("node", "vector")).alias("links"))
 
@@ -180,7 +208,8 @@ def _score_links(batches: Batches) -> Batches:
         ends = batch["links"].flatten()
         visit = np.repeat(np.arange(len(batch)), batch["links"].value_lengths())
         (query_lengths, queries), (lengths, directions) = unpack(batch["vector"]), unpack(ends.field("vector"))
-        scores = np.einsum("ij,ij->i", queries[visit], directions) * query_lengths[visit] * lengths
+        cosines = np.einsum("ij,ij->i", queries[visit], directions) + rounding_error(directions.shape[1])
+        scores = cosines * query_lengths[visit] * lengths
         better = scores > batch["to_beat"].to_numpy()[visit]
         offered = ends.field("node").to_numpy()[better]
         yield from offers_table(batch["node"].to_numpy(), visit[better], offered, scores[better]).to_batches()

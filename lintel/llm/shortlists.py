@@ -46,6 +46,11 @@ def unpack(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return records["length"], records["direction"].astype(np.float32)
 
 
+def rounding_error(dimensions: int) -> float:
+    """The most by which the product of two packed directions, summed in single precision, can miss the true one."""
+    return 2.0**-10 + dimensions * 2.0**-21
+
+
 def score_to_beat(width: int) -> Column:
     """The score of the last entry of a shortlist that is full, and otherwise minus infinity."""
     return F.coalesce(F.get("scores", width - 1), F.lit(float("-inf")))

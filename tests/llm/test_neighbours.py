@@ -70,6 +70,16 @@ def test_recall_with_unequal_lengths_tight_clusters_copies_and_outside_queries(s
     assert recall(found.where("query_id < 0"), dict(enumerate(outside, -50)), matrix) >= 0.9
 
 
+def test_the_nearest_of_thousands_of_near_copies_are_found_exactly(spark, tmp_path):
+    generator = np.random.default_rng(4)
+    centre = generator.normal(size=24)
+    crowd = centre + generator.normal(0, 1e-4, (3000, 24))
+    matrix = np.vstack([crowd, generator.normal(size=(500, 24))]).astype(np.float32)
+    asked = np.vstack([centre + generator.normal(0, 0.3, (5, 24)), matrix[:5]]).astype(np.float32)
+    found = NeighbourIndex.build(vectors(spark, matrix), str(tmp_path)).search(vectors(spark, asked, -5))
+    assert recall(found, dict(enumerate(asked, -5)), matrix) == 1
+
+
 def test_measured_recall_is_the_share_of_true_neighbours_with_ties_and_without_the_query_itself(spark):
     rows = frame(spark, VECTORS, [(0, [9, 0]), (1, [3]), (1, [3]), (2, [2, 1]), (3, [2, 5]), (4, [1, 7, 7])])
     queries, answers = rows.where("vec_id = 0"), "query_id long, score double"
