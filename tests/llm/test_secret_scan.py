@@ -14,7 +14,7 @@ BASE = (("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex
 
 def base_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -50,8 +50,8 @@ def test_spans_count_code_points_and_short_matches_fail_without_a_second_try(spa
     ]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = assert_base_spans(spark, str(tmp_path))
-    assert report[2].spans == "assign:15:27,access:29:47"
-    assert report[3].spans == "assign:6:26,hex:6:26"
+    assert report[2].spans == "assign:3:27,access:29:47"
+    assert report[3].spans == "assign:0:26,hex:6:26"
     assert report[4].spans == ""
     assert report[5].spans == report[5].live_spans == "url_password:16:28,provider:44:72"
 
@@ -92,3 +92,12 @@ def test_the_report_gives_each_row_its_own_spans_whatever_its_id(spark, tmp_path
         tuples(document_secrets(spark, str(tmp_path)), "doc_id", "n_assign", "n_hex", "spans"),
         [(doc_id, int(text == token), int(text == digest), ",".join(base_spans(text))) for doc_id, text, _ in rows],
     )
+
+
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, "a token=Zx81kQp0Lm47", "a"), (2, "passwd: 'Zx81kQp0Lm47'", "b"), (3, "password = Zx81kQp0Lm4", "c")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = tuples(document_secrets(spark, str(tmp_path)), "doc_id", "spans", "most_owners")
+    assert report == [(1, "assign:2:20", 2), (2, "assign:0:21", 2), (3, "", 0)]
+    found = scan_secrets(documents(spark, rows), "doc_id", "source")
+    assert tuples(found, "doc_id", "match_start", "start", "end") == [(1, 2, 8, 20), (2, 0, 9, 21)]
