@@ -25,6 +25,7 @@ from lintel.plans.warehouse.rules import DEFAULT_AS_OF
 from lintel.plans.warehouse.silver import warehouse_with_silver
 from lintel.schema import CITY, COUNT_COLUMNS, FEATURE_COLUMNS, PLACE
 from lintel.session import in_parallel
+from lintel.sources.buckets import bucket_by_bucket
 from lintel.sources.star import Star
 
 
@@ -69,10 +70,10 @@ def locations_from_totals(neighborhoods: DataFrame) -> DataFrame:
     return join_on(keyed, cities, CITY, "left")
 
 
-def property_dimension(silver: DataFrame) -> DataFrame:
-    """The characteristics of the home behind each listing."""
-    key = F.col("listing_id").alias("property_key")
-    return silver.select(key, "property_type", "surface_m2", *COUNT_COLUMNS, "property_age", *FEATURE_COLUMNS)
+def property_dimension(silver: DataFrame, carrying: Sequence[str] = ()) -> DataFrame:
+    """The characteristics of the home behind each listing, followed by the silver columns in ``carrying``."""
+    home = ("property_type", "surface_m2", *COUNT_COLUMNS, "property_age", *FEATURE_COLUMNS)
+    return silver.select(F.col("listing_id").alias("property_key"), *home, *carrying)
 
 
 def fact_table(silver: DataFrame, carrying: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +119,8 @@ def build_gold(
             before_table(name)
         warehouse.table(name).replace(_BUILDERS[name](silver).withColumn("created_at", stamp))
 
-    in_parallel(warehouse.spark, *(partial(store, name) for name in tables))
+    with bucket_by_bucket(warehouse.spark):
+        in_parallel(warehouse.spark, *(partial(store, name) for name in tables))
     if publish and set(tables) == set(GOLD_TABLES):
         warehouse.publish_star()
 

@@ -26,8 +26,8 @@ _TABLES = {
     **{name: ("gold", name) for name in (*GOLD_TABLES, "check_results", "published_facts", "quarantined_facts")},
 }
 
-# The two gold tables with a row per listing. In the same buckets, they are joined without a shuffle.
-_BUCKET_BY = {"fact_listings": "property_key", "dim_property": "property_key"}
+# The tables with a row per listing. In the same buckets, they are derived and joined without a shuffle.
+_BUCKET_BY = {"silver": "listing_id", "fact_listings": "property_key", "dim_property": "property_key"}
 
 
 class MissingSettings(ValueError):

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -138,6 +139,21 @@ def recorded_writes():
         yield written
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Once the block has ended, the figures of every stage that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages.extend(store.lastStageAttempt(number) for number in sorted(numbers) if tracker.getStageInfo(number))
+
+
 class Crash(Exception):
     """Stands for the loss of the process."""
 
