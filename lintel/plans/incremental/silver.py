@@ -19,10 +19,11 @@ from lintel.operators.impute import FillValues, add_up_counts
 from lintel.plans.incremental.current import FollowedListings
 from lintel.plans.incremental.increments import date_increments
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
-from lintel.plans.warehouse.silver import realistic_listings, with_metrics
+from lintel.plans.warehouse.silver import with_metrics
 from lintel.schema import ATTRIBUTE_COLUMNS
+from lintel.sources.buckets import bucket_by_bucket
 from lintel.sources.inputs import read_input
-from lintel.sources.keyed_tables import RETIRED, KeyedTable
+from lintel.sources.keyed_tables import KEY_HASH, RETIRED, KeyedTable
 from lintel.sources.scratch import scratch_folder, scratch_scope
 from lintel.sources.tables import Table
 
@@ -41,10 +42,11 @@ class IncrementalSilver:
     def start(self, bronze: DataFrame) -> None:
         """Build silver and its state afresh. This is the only time that bronze is read."""
         self.listings.start(bronze)
-        typed = self.listings.read()
+        typed = self.listings.table.read_hashed()
         self.counts.replace(self.imputer.count_values(typed))
-        filled = self.imputer.fill(typed, self._refit())
-        self.silver.replace(realistic_listings(filled, self.rules), notes=self._notes())
+        kept = self.imputer.fill(typed, self._refit()).where(within_bounds(self.rules.bounds))
+        with bucket_by_bucket(bronze.sparkSession):
+            self.silver.replace(with_metrics(kept, self.rules.as_of, F.col(KEY_HASH)), notes=self._notes())
 
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Bring the listings, then the value counts, then silver up to date. A rerun does what is still missing."""

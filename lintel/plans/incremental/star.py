@@ -22,8 +22,9 @@ from lintel.plans.warehouse.gold import fact_table, locations_from_totals, prope
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
 from lintel.schema import PLACE
 from lintel.session import in_parallel
+from lintel.sources.buckets import bucket_by_bucket
 from lintel.sources.inputs import read_input
-from lintel.sources.keyed_tables import RETIRED, KeyedTable
+from lintel.sources.keyed_tables import KEY_HASH, RETIRED, KeyedTable
 from lintel.sources.scratch import scratch_folder, scratch_scope, stage
 from lintel.sources.tables import Table
 
@@ -48,15 +49,16 @@ class IncrementalStar:
     def start(self, bronze: DataFrame) -> None:
         """Build everything afresh. This is the only time that bronze is read."""
         self.source.start(bronze)
-        silver = self.source.read()
+        silver = self.source.silver.read_hashed()
         counted = silver.withColumn("listings", F.lit(1))
-        in_parallel(
-            self.spark,
-            partial(self.facts.replace, _stamped(fact_table(silver))),
-            partial(self.properties.replace, _stamped(property_dimension(silver))),
-            partial(self.place_totals.replace, _per_place(_price_units(counted))),
-            partial(self.day_totals.replace, _per_day(counted)),
-        )
+        with bucket_by_bucket(self.spark):
+            in_parallel(
+                self.spark,
+                partial(self.facts.replace, _stamped(fact_table(silver, [KEY_HASH]))),
+                partial(self.properties.replace, _stamped(property_dimension(silver, [KEY_HASH]))),
+                partial(self.place_totals.replace, _per_place(_price_units(counted))),
+                partial(self.day_totals.replace, _per_day(counted)),
+            )
         self._publish()
 
     def merge(self, updates: DataFrame, batch: str) -> None:

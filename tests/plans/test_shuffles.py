@@ -2,6 +2,7 @@
 
 import pytest
 
+from lintel.plans.incremental.star import IncrementalStar
 from lintel.plans.warehouse.gold import build_gold
 from lintel.plans.warehouse.layout import Warehouse
 from lintel.plans.warehouse.rules import DEFAULT_AS_OF, SilverRules
@@ -28,3 +29,11 @@ def test_silver_and_gold_share_the_shuffle_that_picks_the_versions(spark, bronze
         build_gold(warehouse)
     assert warehouse.star_tables()["fact_listings"].count() == LISTINGS
     assert 1 <= shuffles_per_listing(stages) < 1.1
+
+
+def test_an_incremental_star_starts_with_one_shuffle_of_the_ids_and_one_of_the_rows(spark, bronze, tmp_path):
+    star = IncrementalStar(spark, str(tmp_path / "star"), SilverRules(DEFAULT_AS_OF))
+    with recorded_stages(spark) as stages:
+        star.start(bronze)
+    assert star.read().count() == LISTINGS
+    assert 2 <= shuffles_per_listing(stages) < 2.1
