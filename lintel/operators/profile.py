@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.reshape import literal_rows, union_all
+from lintel.session import session_settings, shuffle_partitions
+from lintel.sources.scratch import stage
 
+# A task holds the distinct values of what it scans, which take many times their compressed size.
+_SCANNED_PER_TASK = "16m"
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def profile_columns(tables: Mapping[str, DataFrame], cells_per_task: int = 4_000_000) -> DataFrame:
     """One row per column of every table, with its counts of rows, nulls and distinct values.
 
     Text columns also get their number of blank values, their greatest length and their most common value.
-    Each table is scanned once; values are counted before the shuffle, and no column's values meet in one task.
+    Values are read once and counted before the shuffle, and no column's values meet in one task. The number of tasks
+    follows from the tables' row counts, so that none gets more than about ``cells_per_task`` values.
     """
     cells = union_all(
         rows.select(F.lit(table).alias("table_name"), F.posexplode(_comparable(rows)).alias("position", "value"))
@@ -29,6 +35,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
         F.expr("min(struct(-n AS rarity, value)) FILTER (WHERE value IS NOT NULL) AS top"),
     )
+    with session_settings(figures.sparkSession, _task_sizes(tables, cells_per_task)):
+        figures = stage(figures.coalesce(1))
     return _columns_of(tables).join(figures, ["table_name", "position"], "left").selectExpr(
         "table_name",
         "column_name",
@@ -43,6 +51,17 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _task_sizes(tables: Mapping[str, DataFrame], cells_per_task: int) -> dict[str, str]:
+    """Settings that bound a task's values. Adaptive execution would merge tasks again by their compressed bytes."""
+    sizes = union_all(rows.agg((F.count("*") * len(rows.columns)).alias("cells")) for rows in tables.values())
+    tasks = sizes.agg(F.ceil(F.sum("cells") / cells_per_task)).first()[0]
+    return {
+        "spark.sql.files.maxPartitionBytes": _SCANNED_PER_TASK,
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(sizes.sparkSession))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _comparable(rows: DataFrame) -> Column:
     """A row's values as texts that are equal exactly when the values are. Adding zero turns -0.0 into 0.0."""
     values = (f"`{name}` + 0" if kind in ("float", "double") else f"`{name}`" for name, kind in rows.dtypes)

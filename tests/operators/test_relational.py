@@ -6,7 +6,7 @@ from lintel.operators.joins import join_on, lookup
 from lintel.operators.profile import profile_columns
 from lintel.operators.regression import LinearModel
 from lintel.operators.reshape import at_levels, repeat_rows
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, recorded_stages, tuples
 
 
 def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
@@ -54,3 +54,11 @@ def test_linear_model_learns_and_copes_with_nulls_extremes_and_unseen_values(spa
     probes = frame(spark, "x bigint, kind string", [(2, "a"), (None, "b"), (10**15, "b"), (0, "unseen")])
     predicted = [row.value for row in model.predict(probes, "value").collect()]
     assert predicted == pytest.approx([16, 15, 30, 5], abs=0.05)
+
+
+def test_a_profile_takes_more_tasks_instead_of_larger_ones(spark):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("id", "string(id) AS name")
+    with recorded_stages(spark) as stages:
+        profile = tuples(profile_columns({"table": rows}, cells_per_task=5000), "column_name", "distinct_count")
+    assert profile == [("id", 100_000), ("name", 100_000)]
+    assert 0 < max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) <= 5000
