@@ -114,8 +114,7 @@ class Imputer:
             offers = self._offers(name, values)
             filled[name] = F.coalesce(*offers.values())
             if source_suffix:
-                sources = (F.when(offer.isNotNull(), source) for source, offer in offers.items())
-                filled[name + source_suffix] = F.coalesce(*sources, F.lit("none"))
+                filled[name + source_suffix] = _first_source(offers)
         return self._with_group_modes(rows, values).withColumns(filled).drop("_modes")
 
     def compare(self, rows: DataFrame, old: FillValues, new: FillValues, column: str) -> DataFrame:
@@ -190,6 +189,15 @@ def add_up_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*COUNT_KEYS).agg(F.sum("occurrences").alias("occurrences")).where("occurrences <> 0")
 
 
+def _first_source(offers: Mapping[str, Column]) -> Column:
+    """The name of the first offer with a value, as one CASE, so that Spark can test for a name without making it."""
+    (first, value), *others = offers.items()
+    source = F.when(value.isNotNull(), first)
+    for name, offer in others:
+        source = source.when(offer.isNotNull(), name)
+    return source.otherwise("none")
+
+
 def _text_counts(counts: DataFrame) -> DataFrame:
     return counts.where("text IS NOT NULL")
 

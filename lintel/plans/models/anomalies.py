@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.catalog import query
@@ -67,14 +67,12 @@ def with_anomaly_scores(listings: DataFrame) -> DataFrame:
     typical = {signal: figures for signal, *figures in norms.groupBy("signal").agg(*averaged).collect()}
 
     compared, deviations = listings, {}
+    for peers in dict.fromkeys(signal.peers for signal in SIGNALS.values()):
+        compared = join_on(compared, _trusted_norms(norms, peers), peers, "left")
     for name, signal in SIGNALS.items():
-        trusted = norms.where((F.col("signal") == name) & (F.col("value_count") >= MIN_PEERS))
-        peers = (F.col("peers")[n].alias(column) for n, column in enumerate(signal.peers))
-        norm = trusted.select(*peers, F.array("median", "spread").alias(name))
-        compared = join_on(compared, norm, signal.peers, "left")
-        figures = F.coalesce(name, F.lit(typical.get(name, [0.0, 0.0])))
-        spread = F.greatest(figures[1], F.lit(signal.min_spread))
-        deviations[name] = F.zeroifnull((signal.measured() - figures[0]) / spread)
+        usual_median, usual_spread = map(F.lit, typical.get(name, [0.0, 0.0]))
+        spread = F.greatest(F.coalesce(f"{name}_spread", usual_spread), F.lit(signal.min_spread))
+        deviations[name] = F.zeroifnull((signal.measured() - F.coalesce(f"{name}_median", usual_median)) / spread)
 
     score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS)), 6)
     by_size = (F.struct(F.abs(name), F.lit(name).alias("signal"), F.col(name).alias("deviation")) for name in SIGNALS)
@@ -88,6 +86,18 @@ def with_anomaly_scores(listings: DataFrame) -> DataFrame:
     )
 
 
+def _trusted_norms(norms: DataFrame, peers: tuple[str, ...]) -> DataFrame:
+    """One row per group of ``peers``, with the median and spread of each of their signals that has enough values."""
+    names = [name for name, signal in SIGNALS.items() if signal.peers == peers]
+    trusted = norms.where(F.col("signal").isin(names) & (F.col("value_count") >= MIN_PEERS))
+    figures = (
+        F.max(F.when(F.col("signal") == name, F.col(figure))).alias(f"{name}_{figure}")
+        for name in names
+        for figure in ("median", "spread")
+    )
+    return trusted.groupBy(*(F.col("peers")[n].alias(column) for n, column in enumerate(peers))).agg(*figures)
+
+
 def _peer_norms(listings: DataFrame) -> DataFrame:
     """The ``median`` and ``spread`` of every signal in every peer group, from counts of its values to two decimals."""
     cells = as_rows(
@@ -102,10 +112,16 @@ def _peer_norms(listings: DataFrame) -> DataFrame:
 
 
 def rank_anomalies(bronze: DataFrame, rules: SilverRules) -> DataFrame:
-    """Every silver listing with its score and ``anomaly_rank``, and which of its values were filled in."""
+    """Every silver listing with its score and ``anomaly_rank``, and which of its values were filled in.
+
+    The filled listings are staged. Otherwise each of three passes would fill them again, and Spark would fuse filling
+    and scoring into a method too large for the JVM to compile.
+    """
     silver = kept_listings(bronze, rules, _CATEGORIES, source_suffix="_source")
-    filled_columns = names_where({name: F.col(f"{name}_source") != "given" for name in _LOOKED_AT})
-    given = (F.when(F.col(f"{name}_source") == "given", F.col(name)).alias(name) for name in _LOOKED_AT)
+    is_given = ((F.col(f"{name}_source") == "given").alias(f"{name}_given") for name in _LOOKED_AT)
+    silver = stage(silver.select("listing_id", *_LOOKED_AT, *is_given))
+    filled_columns = names_where({name: ~F.col(f"{name}_given") for name in _LOOKED_AT})
+    given = (F.when(F.col(f"{name}_given"), F.col(name)).alias(name) for name in _LOOKED_AT)
     shown = (F.struct(*_LOOKED_AT).alias("shown"), filled_columns.alias("filled_columns"))
     scored = with_anomaly_scores(silver.select("listing_id", *given, *shown))
     scored = scored.withColumns({name: F.col("shown")[name] for name in _LOOKED_AT}).drop("shown")

@@ -154,3 +154,10 @@ def test_the_records_of_a_bulk_export_are_audited_by_many_tasks(spark):
     export = spark.range(1).selectExpr("id AS file_id", "'bulk' AS file_name", "repeat('a,b\\n', 30000) AS content")
     audit = record_audit(export)
     assert re.search(r"hashpartitioning\(file_id#\d+L, FLOOR", plan_of(audit)) and audit.first().rows_read == 29_999
+
+
+def test_anomalies_are_scored_from_filled_rows_with_one_join_per_kind_of_peers(spark, awkward_dir):
+    with recorded_writes() as written:
+        queries()["listing_anomaly_scores"](spark, awkward_dir)
+    (scored,) = (rows for rows in written if "anomaly_score" in rows.columns)
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan_of(scored), re.MULTILINE)) == 3
