@@ -9,11 +9,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.bloom import sift
-from lintel.operators.skew import hot_group_rows
+from lintel.llm.bloom import BlockedBloomFilter, sift
+from lintel.operators.skew import Transform, hot_group_rows
 from lintel.session import shuffle_partitions
 from lintel.sources.scratch import in_few_files, stage
 
+# Each costs every row a lookup. Rows with a rarer number of copies get it from a join.
+_GUESSED_CHANGES = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -66,19 +69,45 @@ def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
     return runs.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + run, times) - 1))).drop(count)
 
 
-def apply_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def guess_once(rows: DataFrame) -> DataFrame:
+    """The ``guess`` that every row stays as it is."""
+    return rows.withColumn("guess", F.lit(1))
+
+
+def guess_from(decisions: DataFrame) -> Transform:
+    """Guess how often a row is wanted, from a Bloom filter for each of the commonest changes in ``decisions``.
+
+    They must be stored and list every key, also the unchanged ones, or ``apply_copies`` cannot correct a wrong guess.
+    """
+    changed = decisions.where("present <> copies AND copies % present = 0")
+    changed = changed.select("key", F.expr("copies div present").alias("times"))
+    commonest = changed.groupBy("times").count().orderBy(F.desc("count"), "times").take(_GUESSED_CHANGES)
+    filters = {times: BlockedBloomFilter.of(changed.where(F.col("times") == times), "key") for times, _ in commonest}
+
+    def guess(rows: DataFrame) -> DataFrame:
+        rows = guess_once(rows)
+        for times, keys in reversed(filters.items()):
+            rows = keys.probe(rows, "key", "_listed")
+            rows = rows.withColumn("guess", F.when(F.col("_listed"), times).otherwise(F.col("guess"))).drop("_listed")
+        return rows
+
+    return guess
+
+
+def apply_copies(docs: DataFrame, decisions: DataFrame, guess: Transform = guess_once) -> DataFrame:
     """Return the rows of ``docs`` as often as ``decisions`` says: of each ``key``, ``copies`` instead of ``present``.
 
-    Only the rows whose number changes are joined. A Bloom filter clears the others, which are not shuffled. Equal rows
-    are folded into one before their join, so a flood of them never meets in one task.
+    Only the rows about which ``guess`` is wrong are joined. A Bloom filter clears the others, which are not shuffled.
+    Equal rows are folded into one before their join, so a flood of them never meets in one task.
     """
-    changes = stage(in_few_files(decisions.where("present <> copies").select("key", "present", "copies")))
-    doubtful, settled = sift(keyed_rows(docs), changes, "key")
+    misjudged = guess(decisions).where("present * guess <> copies")
+    changes = stage(in_few_files(misjudged.select("key", "present", "copies")))
+    doubtful, settled = sift(guess(keyed_rows(docs)), changes, "key")
     if not (repeated := changes.where("present > 1")).isEmpty():
         equal, doubtful = sift(doubtful, repeated, "key")
-        folded = equal.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("seen"))
-        wanted = folded.join(changes, "key", "left").select("row", "key", F.coalesce("copies", "seen").alias("copies"))
-        settled = settled.unionByName(numbered_copies(stage(in_few_files(wanted)), "copies").drop("copy"))
-    times = F.coalesce("copies", F.lit(1)).cast("int")
-    single = doubtful.join(changes, "key", "left").select("row", F.explode(F.array_repeat(F.lit(0), times)))
-    return single.select("row").union(settled.select("row")).select("row.*")
+        folded = equal.groupBy("key").agg(F.first("row").alias("row"), F.sum("guess").alias("guess"))
+        wanted = folded.join(changes, "key", "left").select("row", "key", F.coalesce("copies", "guess").alias("copies"))
+        settled = settled.unionByName(guess_once(numbered_copies(stage(in_few_files(wanted)), "copies").drop("copy")))
+    single = doubtful.join(changes, "key", "left").select("row", F.coalesce("copies", "guess").alias("times"))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))
+    return single.union(settled.select("row", "guess")).select("row", each_copy).select("row.*")

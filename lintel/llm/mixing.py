@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.llm.corpus import apply_copies, numbered_copies, read_table, row_key, whole_text
+from lintel.llm.corpus import apply_copies, guess_from, numbered_copies, read_table, row_key, whole_text
 from lintel.llm.cube import balanced_sample
 from lintel.llm.joins import spread_lookup
 from lintel.sources.scratch import in_few_files, stage
@@ -64,7 +64,8 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix(), block_docs: int = 4096) -> DataF
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says. A repeat has the same ``doc_id``."""
     totals = (F.count("*").alias("present"), F.sum("copies").alias("copies"))
-    return apply_copies(docs, plan_mix(docs, mix).groupBy("key").agg(*totals))
+    decisions = stage(in_few_files(plan_mix(docs, mix).groupBy("key").agg(*totals)))
+    return apply_copies(docs, decisions, guess_from(decisions))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.llm import cube
-from lintel.llm.corpus import numbered_copies
+from lintel.llm.corpus import apply_copies, guess_from, numbered_copies, row_key
 from lintel.llm.cube import LANDING_UNITS, fly, land
 from lintel.llm.mixing import Mix, mix_sources, plan_mix, source_mix
 from lintel.operators.skew import HOT_GROUP_SETTING
 from lintel.session import session_settings
-from tests.helpers import frame, tuples
+from tests.helpers import frame, recorded_stages, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, table_rows
 
 
@@ -112,3 +112,20 @@ def test_odd_rows_are_planned_one_by_one_and_repeated_as_planned(spark):
 def test_tables_without_rows_or_words_give_nothing(spark):
     assert mix_sources(documents(spark, [])).collect() == []
     assert tuples(plan_mix(documents(spark, [None, ""])), "size", "target", "taken") == [(0, 0.0, 0)] * 2
+
+
+def test_a_mix_leaves_nearly_all_texts_where_they_are(spark):
+    text = "concat_ws(' ', transform(sequence(1, 60), n -> sha2(concat(id, '/', n), 256))) AS text"
+    docs = spark.range(0, 3000, 1, 4).selectExpr("id AS doc_id", text, "string(id % 3) AS source")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_stages(spark) as stages:
+        mixed = mix_sources(docs).toArrow()
+    assert Counter(mixed["doc_id"].to_pylist()) == Counter(dict(tuples(plan_mix(docs), "doc_id", "copies")))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 3000 * 60 * 64 / 5
+
+
+def test_wrong_guesses_and_rare_numbers_of_copies_are_corrected(spark):
+    docs = spark.range(0, 6000, 1, 2).selectExpr("id % 5000 AS doc_id", "'text' AS text")
+    decisions = docs.select(row_key()).groupBy("key").agg(F.count("*").alias("present"))
+    decisions = decisions.withColumn("copies", F.col("key.doc_id") % 7)
+    mixed = apply_copies(docs, decisions, guess_from(decisions))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter({n: n % 7 for n in range(5000)})
